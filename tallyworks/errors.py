@@ -14,4 +14,4 @@ class DataQualityError(TallyworksError):
 
 
 class ConfigurationError(TallyworksError):
-    """The Spark session lacks a setting that the job needs."""
+    """A setting or an argument does not let the job run."""

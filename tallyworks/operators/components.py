@@ -5,10 +5,10 @@ The method is that of Bögeholz, Brand and Todor, "In-database connected compone
 every step. Each step is stored, which keeps plans short and survives the loss of executors.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.sources.scratch import materialize
+from tallyworks.sources.scratch import materialize, materialize_if_any
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,14 +17,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The label is some node of the component, the same on every run. Nodes without an edge to
     another node get no row.
     """
-    edges = _stored_edges(edges.toDF("a", "b"))
     steps: list[DataFrame] = []
-    while not steps or not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(steps)), "leaders")
+    graph = _stored_edges(edges.toDF("a", "b"))
+    while graph is not None:
+        leaders = materialize(_leaders(graph, seed=len(steps)), "leaders")
         steps.append(leaders)
-        edges = _stored_edges(_relabel(_relabel(edges, "a", leaders), "b", leaders))
+        graph = _stored_edges(_relabel(_relabel(graph, "a", leaders), "b", leaders))
 
-    labels = steps.pop()
+    labels = edges.limit(0).toDF("node", "component")
     for leaders in reversed(steps):
         labels = _relabel(leaders, "component", labels)
     return labels
@@ -32,9 +32,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each node follows whichever of itself and its neighbours has the smallest hash."""
-    a, b = (F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id")) for end in "ab")
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["id"].alias("component"))
+
+    def ticket(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id"))
+
+    return (
+        edges.withColumn("node", F.explode(F.array("a", "b")))
+        .groupBy("node")
+        .agg(F.min(F.least(ticket("a"), ticket("b")))["id"].alias("component"))
+    )
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -43,7 +49,7 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_leader", column)).select(rows.columns)
 
 
-def _stored_edges(edges: DataFrame) -> DataFrame:
+def _stored_edges(edges: DataFrame) -> DataFrame | None:
     proper = edges.where(F.col("a") != F.col("b"))
     ordered = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.distinct(), "edges")
+    return materialize_if_any(ordered.distinct(), "edges")

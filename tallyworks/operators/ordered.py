@@ -168,9 +168,8 @@ def _sliced(rows: DataFrame, order: Sequence[Column | str], slices: int | None)
 def _numbered(rows: DataFrame, order: Sequence[Column | str], slices: int | None) -> DataFrame:
     """Add `_position` and the row count `_total`, shuffling the rows only once."""
     in_order = _by_range(rows, order, slices).sortWithinPartitions(*order)
-    in_order = checkpoint(
-        in_order.withColumns({_SLICE: F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-    )
+    places = {_SLICE: F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    in_order = checkpoint(in_order.withColumns(places))
     parts = in_order.groupBy(_SLICE).agg(F.count("*").alias("_rows"), F.max("_id").alias("_last"))
     across = Window.orderBy(_SLICE)
     carries = parts.select(

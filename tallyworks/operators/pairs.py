@@ -1,84 +1,162 @@
-"""Pairs of members that share a basket.
+"""Pairs of members that share a basket, for baskets of any size.
 
-Both functions take a table with the columns `basket` and `member`, in which no row repeats, and
-return `basket`, `left` and `right` with `left < right`. Either input column may be a struct.
+Pairs come as rows of `basket`, `left` and `right`, with `left < right`.
 """
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.cleaning import top_per_key
 from tallyworks.operators.quality import count_rows
 from tallyworks.session import shuffle_partitions
-from tallyworks.sources.scratch import materialize
+from tallyworks.sources.scratch import materialize, materialize_if_any
 
 BLOCK_SIZE = 256
 
 
-def pairs_in_baskets(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Every pair in every basket, for results that consist of exactly these pairs.
+@dataclass(frozen=True)
+class Baskets:
+    """Baskets, split by size so that no row or task ever holds a large one whole.
 
-    A basket larger than `block_size` is hashed into blocks of about that size, and each pair of
-    blocks is a join key of its own. The work under any one key is thus bounded, and a huge basket
-    is spread over the whole cluster.
+    `small` has one row per `basket`, with at most `block_size` sorted `members`. `large` has one
+    row per `basket` and `member`, with its number of `copies`; it is None if no basket is large.
     """
-    blocks = F.coalesce(F.ceil(F.col("n_rows") / block_size), F.lit(1)).cast("int")
-    placed = members.join(_large_baskets(members, block_size), "basket", "left").select(
-        "basket",
-        "member",
-        F.pmod(F.xxhash64("member"), blocks).cast("int").alias("own"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
+
+    small: DataFrame
+    large: DataFrame | None
+    block_size: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, block_size: int = BLOCK_SIZE) -> "Baskets":
+        """From non-null rows of basket and member, which are read once now to measure sizes."""
+        rows = rows.toDF("basket", "member")
+        oversized = materialize_if_any(
+            count_rows(rows, "basket").where(F.col("n_rows") > block_size), "large-baskets"
+        )
+        large = None
+        if oversized is not None:
+            large = count_rows(rows.join(oversized, "basket", "left_semi"), "basket", "member")
+            large = large.withColumnRenamed("n_rows", "copies")
+            rows = rows.join(oversized, "basket", "left_anti")
+        small = rows.groupBy("basket").agg(F.sort_array(F.collect_list("member")).alias("members"))
+        return cls(small, large, block_size)
+
+    def among(self, basket_ids: DataFrame) -> "Baskets":
+        """Only the baskets named in a table of one column."""
+        wanted = basket_ids.toDF("basket")
+        small, large = (
+            None if part is None else part.join(wanted, "basket", "left_semi")
+            for part in (self.small, self.large)
+        )
+        return replace(self, small=small, large=large)
+
+    def stored_as_sets(self) -> "Baskets":
+        """The baskets without repeated members, stored for being read several times."""
+        small = materialize(self.small.withColumn("members", F.array_distinct("members")), "sets")
+        if self.large is None:
+            return replace(self, small=small)
+        large = materialize(self.large.withColumn("copies", F.lit(1)), "sets")
+        return replace(self, small=small, large=large)
+
+    def ids(self) -> DataFrame:
+        """One row per `basket`."""
+        ids = self.small.select("basket")
+        return ids if self.large is None else ids.union(self.large.select("basket").distinct())
+
+    def members(self) -> DataFrame:
+        """Rows of `basket` and `member`, of baskets that are sets."""
+        rows = self.small.select("basket", F.explode("members").alias("member"))
+        return rows if self.large is None else rows.union(self.large.select("basket", "member"))
+
+    def pairs(self) -> DataFrame:
+        """Every pair, for results that consist of just that. Sum `copies` to count repeats.
+
+        A small basket yields fewer than `block_size` rows per member. A large one is spread over
+        the cluster in tiles.
+        """
+        pairs = _pairs_in_rows(self.small).withColumn("copies", F.lit(1))
+        if self.large is None:
+            return pairs
+        return pairs.union(_pairs_in_tiles(materialize(self.large, "baskets"), self.block_size))
+
+    def pairs_reaching(self, min_baskets: int) -> DataFrame:
+        """Of baskets that are sets: all rows of each pair in `min_baskets` or more, and some more.
+
+        Unlike `pairs`, this spares the largest baskets their quadratic number of pairs.
+        """
+        pairs = _pairs_in_rows(self.small)
+        if self.large is None:
+            return pairs
+        held = _largest_per_member(self.large, min_baskets - 1)
+        rest = self.large.join(held, ["basket", "member"], "left_anti")
+        met = pairs.union(_pairs_in_tiles(rest, self.block_size).drop("copies"))
+        return met.union(materialize(_found_in_held(met, held, self.large, min_baskets), "pairs"))
+
+
+def _pairs_in_rows(small: DataFrame) -> DataFrame:
+    later_members = F.slice("members", F.col("index") + 2, F.size("members"))
+    return (
+        small.select("*", F.posexplode("members").alias("index", "left"))
+        .select("basket", "left", F.explode(later_members).alias("right"))
+        .where(F.col("left") < F.col("right"))
     )
+
+
+def _pairs_in_tiles(large: DataFrame, block_size: int) -> DataFrame:
+    """Hash each basket into blocks of about `block_size`, and join the blocks two by two."""
+    blocks = F.ceil(F.col("size") / block_size).cast("int")
+    tile = ["basket", "low", "high"]
     # The partition count is fixed, or Spark would merge partitions by the size of the join's
     # input, which says little about the size of its output.
-    tile = ["basket", "low", "high"]
-    tiled = placed.select(
-        "*", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
-    ).repartition(shuffle_partitions(members.sparkSession), *tile)
-    left, right = (
-        tiled.select(*tile, F.col("member").alias(side), F.col("own").alias(f"{side}_block"))
-        for side in ("left", "right")
+    tiled = (
+        _with_size(large)
+        .withColumn("own", F.pmod(F.xxhash64("member"), blocks).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+        .repartition(shuffle_partitions(large.sparkSession), *tile)
     )
-    belongs_here = (F.col("low") == F.col("high")) | (F.col("left_block") != F.col("right_block"))
+    belongs_here = (F.col("low") == F.col("high")) | (F.col("a.own") != F.col("b.own"))
     return (
-        left.join(right, tile)
-        .where(belongs_here & (F.col("left") < F.col("right")))
-        .select("basket", "left", "right")
+        tiled.alias("a")
+        .join(tiled.alias("b"), tile)
+        .where(belongs_here & (F.col("a.member") < F.col("b.member")))
+        .select(
+            "basket",
+            F.col("a.member").alias("left"),
+            F.col("b.member").alias("right"),
+            (F.col("a.copies") * F.col("b.copies")).alias("copies"),
+        )
     )
 
 
-def frequent_pair_baskets(
-    members: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE
-) -> DataFrame:
-    """All shared baskets of each pair that has at least `min_baskets`, and some of rarer pairs.
+def _largest_per_member(large: DataFrame, count: int) -> DataFrame:
+    """The `count` largest baskets of each member, which it holds back from pairing.
 
-    This spares huge baskets their quadratic number of pairs, and loses nothing. Each member holds
-    back up to `min_baskets - 1` of its largest baskets. A frequent pair still meets in the smallest
-    basket that it shares, since neither member can have held that one back. Only pairs that have
-    met are then looked up in the baskets held back. `members` is read several times.
+    A pair with more than `count` shared baskets still meets in the smallest of them, as neither
+    member can have held that one back. So no frequent pair is lost.
     """
-    large = _large_baskets(members, block_size)
-    if min_baskets < 2 or large.isEmpty():
-        return pairs_in_baskets(members, block_size)
+    held = top_per_key(_with_size(large), ["member"], [F.desc("size"), "basket"], count, "place")
+    return materialize(held.select("basket", "member"), "held-baskets")
 
-    largest_first = [F.desc("n_rows"), "basket"]
-    held = top_per_key(members.join(large, "basket"), ["member"], largest_first, min_baskets - 1, "n")
-    held = materialize(held.select("basket", "member"), "held-baskets")
-    met = pairs_in_baskets(members.join(held, ["basket", "member"], "left_anti"), block_size)
-    met = materialize(met, "pairs")
 
-    held_lists = held.groupBy("member").agg(F.collect_list("basket"))
+def _found_in_held(met: DataFrame, held: DataFrame, large: DataFrame, needed: int) -> DataFrame:
+    """Look up the pairs that have met, and can still become frequent, in the baskets held back."""
+    held_lists = materialize(
+        held.groupBy("member").agg(F.collect_list("basket").alias("held")), "held-lists"
+    )
     candidates = count_rows(met, "left", "right")
     for side in ("left", "right"):
         candidates = candidates.join(held_lists.toDF(side, f"{side}_held"), side, "left")
     to_check = F.coalesce(F.array_union("left_held", "right_held"), "left_held", "right_held")
-    found = candidates.where(F.col("n_rows") + F.array_size(to_check) >= min_baskets).select(
+    found = candidates.where(F.col("n_rows") + F.array_size(to_check) >= needed).select(
         F.explode(to_check).alias("basket"), "left", "right"
     )
     for side in ("left", "right"):
-        found = found.join(members.withColumnRenamed("member", side), ["basket", side], "left_semi")
-    return met.unionByName(found)
+        found = found.join(large.withColumnRenamed("member", side), ["basket", side], "left_semi")
+    return found.select("basket", "left", "right")
 
 
-def _large_baskets(members: DataFrame, block_size: int) -> DataFrame:
-    return count_rows(members, "basket").where(F.col("n_rows") > block_size)
+def _with_size(large: DataFrame) -> DataFrame:
+    return large.join(count_rows(large, "basket").toDF("basket", "size"), "basket")

@@ -10,6 +10,10 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, StringType, Struc
 from tallyworks.functions.parsing import ANY_NUMBER, WHOLE_NUMBER, has_shape, parse
 from tallyworks.functions.text import column_named
 
+KINDS_SCHEMA = (
+    "column_name string, column_position int, inferred_kind string, non_null_count bigint"
+)
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of several tables with the same columns."""

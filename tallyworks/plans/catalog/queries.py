@@ -6,6 +6,7 @@ from tallyworks.operators import quality
 from tallyworks.plans.catalog import jobs, listings
 from tallyworks.plans.catalog.listings import CATALOG
 from tallyworks.sources import csv_files
+from tallyworks.sources.literal import literal_table
 from tallyworks.sources.raw import read_raw
 from tallyworks.sources.scratch import new_workspace
 from tallyworks.sources.tables import Warehouse
@@ -52,5 +53,7 @@ def csv_schema_inference(spark: SparkSession, delivery_dir: str) -> DataFrame:
     number columns into text.
     """
     header = csv_files.folder_header(spark, delivery_dir)
+    if not header:
+        return literal_table(spark, [], quality.KINDS_SCHEMA)
     records = csv_files.well_formed(csv_files.scan_folder(spark, delivery_dir, header))
     return quality.infer_kinds(records.drop(csv_files.FILE_NAME))

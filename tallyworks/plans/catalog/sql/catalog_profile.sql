@@ -1,15 +1,15 @@
-WITH summary AS (
-    SELECT {'name': any_value(alias(COLUMNS(*))),
-            'type': lower(any_value(typeof(COLUMNS(*)))),
-            'cells': count(*),
-            'filled': count(nullif(COLUMNS(*)::VARCHAR, if(typeof(COLUMNS(*)) = 'DOUBLE', 'nan', '')))}
+WITH filled AS (
+    SELECT count(nullif(COLUMNS(*)::VARCHAR, if(typeof(COLUMNS(*)) = 'DOUBLE', 'nan', '')))
     FROM product_catalog
-), listed AS (
-    SELECT list_value(*COLUMNS(*)) AS fields FROM summary
+), totals AS (
+    SELECT list_value(*COLUMNS(*)) AS counts, (SELECT count(*) FROM product_catalog) AS row_count
+    FROM filled
+), described AS (
+    SELECT *, (row_number() OVER ())::INTEGER AS column_position FROM (DESCRIBE product_catalog)
 )
-SELECT field.name AS column_name, place::INTEGER AS column_position,
-       CASE field.type WHEN 'varchar' THEN 'string' WHEN 'integer' THEN 'int' ELSE field.type END
-           AS data_type,
-       field.cells AS row_count, len(fields)::INTEGER AS column_count,
-       field.filled AS non_null_count, field.cells - field.filled AS null_count
-FROM (SELECT *, unnest(fields) AS field, generate_subscripts(fields, 1) AS place FROM listed)
+SELECT column_name, column_position,
+       CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
+                        ELSE lower(column_type) END AS data_type,
+       row_count, len(counts)::INTEGER AS column_count, counts[column_position] AS non_null_count,
+       row_count - non_null_count AS null_count
+FROM described, totals

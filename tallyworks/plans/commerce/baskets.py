@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.components import connected_components
-from tallyworks.operators.pairs import frequent_pair_baskets, pairs_in_baskets
+from tallyworks.operators.pairs import Baskets
 from tallyworks.operators.quality import count_rows
 from tallyworks.plans.commerce.shop import Shop
 from tallyworks.sources.scratch import materialize
@@ -13,19 +13,13 @@ from tallyworks.sources.scratch import materialize
 def products_bought_together(shop: Shop) -> DataFrame:
     """How often each two products stand in one order, most frequent first.
 
-    Pairs of lines are counted: an order with lines A, A and B adds 2 to the pair A, B. Repeated
-    lines are folded into one before pairing, and their counts multiplied.
+    Pairs of lines are counted: an order with lines A, A and B adds 2 to the pair A, B.
     """
-    members = _order_contents(shop).select(
-        F.col("order_id").alias("basket"), F.struct("product_id", "n_rows").alias("member")
-    )
     pairs = (
-        pairs_in_baskets(members)
-        .groupBy(
-            F.col("left.product_id").alias("product_a"),
-            F.col("right.product_id").alias("product_b"),
-        )
-        .agg(F.sum(F.col("left.n_rows") * F.col("right.n_rows")).alias("times_bought_together"))
+        _orders_as_baskets(shop)
+        .pairs()
+        .groupBy(F.col("left").alias("product_a"), F.col("right").alias("product_b"))
+        .agg(F.sum("copies").alias("times_bought_together"))
     )
     names = shop.products.select("product_id", "product_name")
     for side in ("product_a", "product_b"):
@@ -42,23 +36,21 @@ def product_bundles(shop: Shop, min_orders: int = 5) -> DataFrame:
     triple consists of frequent pairs, so triples are only sought among the frequent partners that
     their rarest product has in an order. Best sellers and bulk orders then add few candidates.
     """
-    contents = _order_contents(shop)
-    shared = frequent_pair_baskets(_common_products(contents, min_orders), min_orders)
-    pairs = materialize(_frequent(shared, min_orders, "left", "right"), "frequent-pairs")
+    orders = _orders_as_baskets(shop).stored_as_sets()
+    shared = orders.pairs_reaching(min_orders)
+    pairs = materialize(_frequent_pairs(orders, shared, min_orders), "frequent-pairs")
 
-    partners = shared.join(pairs, ["left", "right"], "left_semi").select(
-        F.struct("basket", F.col("left").alias("rarest")).alias("basket"),
-        F.col("right").alias("member"),
+    partners = shared.join(pairs, ["left", "right"]).select(
+        F.struct("basket", "rarer").alias("anchor"), "commoner"
     )
-    found = pairs_in_baskets(materialize(partners, "partners")).select("basket.rarest", "left", "right")
-    triples = _frequent(found, min_orders, "rarest", "left", "right")
+    found = Baskets.of(materialize(partners, "partners")).pairs()
+    triples = _frequent(found, min_orders, "basket.rarer", "left", "right")
 
-    sets = pairs.select(F.array("left", "right").alias("members"), "n_rows").union(
-        triples.select(F.array("rarest", "left", "right"), "n_rows")
+    sets = pairs.select(F.array("rarer", "commoner").alias("members"), "n_rows").union(
+        triples.select(F.array("rarer", "left", "right"), "n_rows")
     )
-    all_orders = contents.agg(F.count_distinct("order_id")).scalar()
     ids = F.sort_array("members.product_id")
-    return sets.withColumn("all_orders", all_orders).select(
+    return sets.withColumn("all_orders", orders.ids().agg(F.count("*")).scalar()).select(
         *[F.get(ids, index).alias(f"product_{letter}") for index, letter in enumerate("abc")],
         F.col("n_rows").alias("order_count"),
         _lift(F.col("n_rows"), F.col("members.orders"), F.col("all_orders")).alias("lift"),
@@ -71,44 +63,46 @@ def copurchase_groups(shop: Shop, min_orders: int = 3, min_percent: int = 5) ->
     Two products are linked if at least `min_orders` orders hold both, and these make up at least
     `min_percent` of the orders of each. A group is named after its smallest product id.
     """
-    links = frequent_pairs(_order_contents(shop), min_orders).where(
-        F.col("n_rows") * 100 >= F.col("right.orders") * min_percent
+    links = frequent_pairs(_orders_as_baskets(shop), min_orders).where(
+        F.col("n_rows") * 100 >= F.col("commoner.orders") * min_percent
     )
-    components = connected_components(links.select("left.product_id", "right.product_id"))
-    linked = materialize(components.toDF("product_id", "component"), "components")
+    linked = materialize(connected_components(links.select("left", "right")), "components")
     groups = linked.groupBy("component").agg(
-        F.min("product_id").alias("group_id"), F.count("*").alias("group_size")
+        F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
     grouped = linked.join(materialize(groups, "groups"), "component")
-    return shop.products.join(grouped, "product_id", "left").select(
+    return shop.products.join(grouped, F.col("product_id") == F.col("node"), "left").select(
         "product_id",
         F.coalesce("group_id", "product_id").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
 
 
-def frequent_pairs(contents: DataFrame, min_orders: int) -> DataFrame:
-    """The pairs in at least `min_orders` orders, from one stored row per order and product.
+def frequent_pairs(orders: Baskets, min_orders: int) -> DataFrame:
+    """The products `left` and `right` that share at least `min_orders` orders, namely `n_rows`.
 
-    `n_rows` counts their orders. `left` is the rarer product and `right` the other; each is a
-    struct of the `product_id` and the number of its own `orders`.
+    `rarer` and `commoner` are the same two, as structs of their `orders` and `product_id`.
     """
-    shared = frequent_pair_baskets(_common_products(contents, min_orders), min_orders)
-    return _frequent(shared, min_orders, "left", "right")
+    orders = orders.stored_as_sets()
+    return _frequent_pairs(orders, orders.pairs_reaching(min_orders), min_orders)
 
 
-def _order_contents(shop: Shop) -> DataFrame:
-    """One stored row per order and listed product, with the number of lines as `n_rows`."""
-    listed = shop.items.join(shop.products, "product_id", "left_semi")
-    return materialize(count_rows(listed, "order_id", "product_id"), "order-contents")
+def _frequent_pairs(orders: Baskets, shared: DataFrame, min_orders: int) -> DataFrame:
+    products = materialize(_frequent(orders.members(), min_orders, "member"), "products").select(
+        "member", F.struct(F.col("n_rows").alias("orders"), F.col("member").alias("product_id"))
+    )
+    return (
+        _frequent(shared, min_orders, "left", "right")
+        .join(products.toDF("left", "a"), "left")
+        .join(products.toDF("right", "b"), "right")
+        .withColumns({"rarer": F.least("a", "b"), "commoner": F.greatest("a", "b")})
+        .drop("a", "b")
+    )
 
 
-def _common_products(contents: DataFrame, min_orders: int) -> DataFrame:
-    """Orders as baskets of the products in `min_orders` or more. Members sort rarest first."""
-    common = materialize(_frequent(contents, min_orders, "product_id"), "common-products")
-    return contents.join(common.toDF("product_id", "orders"), "product_id").select(
-        F.col("order_id").alias("basket"), F.struct("orders", "product_id").alias("member")
-    )
+def _orders_as_baskets(shop: Shop) -> Baskets:
+    listed = shop.lines.join(shop.products, "product_id", "left_semi").dropna(subset="order_id")
+    return Baskets.of(listed.select("order_id", "product_id")).among(shop.orders.select("order_id"))
 
 
 def _frequent(rows: DataFrame, min_rows: int, *keys: str) -> DataFrame:

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.arithmetic import money, percentage
-from tallyworks.functions.months import month_label, month_number, month_start
+from tallyworks.functions.times import month_label, month_number, month_start
 from tallyworks.operators.ordered import with_cumulative_sum, with_tile
-from tallyworks.plans.commerce.gaps import customer_gap_summary, customer_orders
+from tallyworks.plans.commerce.gaps import customer_gap_summary
 from tallyworks.plans.commerce.quality import email_fault
-from tallyworks.plans.commerce.shop import Shop, has_known_customer, is_dated, is_not_cancelled
+from tallyworks.plans.commerce.shop import Shop, has_known_customer, is_not_cancelled
 
 # The value tiers, from the best quarter of the customers to the last.
 TIERS = ("Platinum", "Gold", "Silver", "Bronze")
@@ -49,7 +49,7 @@ def monthly_spend_segments(
     spend = F.sum("revenue")
     segment = F.when(spend > high_above, "High").when(spend >= medium_from, "Medium")
     return (
-        shop.sales.where(has_known_customer() & is_dated())
+        shop.dated_sales.where(has_known_customer())
         .groupBy("customer_id", month_start("order_date").alias("month"))
         .agg(segment.otherwise("Low").alias("customer_segment"))
         .groupBy("month", "customer_segment")
@@ -105,7 +105,7 @@ def category_shift(shop: Shop) -> DataFrame:
     same = F.col("first_category") == F.col("last_category")
     return (
         shop.lines.join(shop.products, "product_id")
-        .join(customer_orders(shop.orders), "order_id")
+        .join(shop.customer_orders, "order_id")
         .groupBy("customer_id")
         .agg(
             F.min(purchase)["category"].alias("first_category"),
@@ -121,7 +121,7 @@ def cohort_retention(shop: Shop, months: int = 3) -> DataFrame:
     Cancelled orders do not count. A cohort in which nobody ever ordered has no row.
     """
     active = (
-        shop.orders.where(has_known_customer() & is_not_cancelled())
+        shop.dated_orders.where(has_known_customer() & is_not_cancelled())
         .groupBy("customer_id")
         .agg(F.collect_set(month_number("order_date")).alias("active_months"))
     )
@@ -136,7 +136,7 @@ def cohort_retention(shop: Shop, months: int = 3) -> DataFrame:
     return (
         members.join(active, "customer_id", "left")
         .groupBy("cohort")
-        .agg(*figures, F.bool_or(F.array_size("active_months") > 0).alias("has_orders"))
+        .agg(*figures, (F.count("active_months") > 0).alias("has_orders"))
         .where("has_orders")
         .select(month_label("cohort").alias("cohort_month"), "*")
         .drop("cohort", "has_orders")
@@ -145,7 +145,7 @@ def cohort_retention(shop: Shop, months: int = 3) -> DataFrame:
 
 def customer_scorecard(shop: Shop) -> DataFrame:
     """One row per listed customer with value tier, lapse risk, category shift and two checks."""
-    risk = customer_gap_summary(customer_orders(shop.orders))
+    risk = customer_gap_summary(shop.customer_orders)
     card = shop.customers
     for facts in (_order_counts(shop), customer_value_quartiles(shop), risk, category_shift(shop)):
         card = card.join(facts, "customer_id", "left")

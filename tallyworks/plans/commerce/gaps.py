@@ -8,23 +8,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators.ordered import with_gaps
-from tallyworks.plans.commerce.shop import Shop, has_known_customer, is_dated
+from tallyworks.plans.commerce.shop import Shop
 
 AT_RISK_ABOVE_DAYS = 30
 
 _SECONDS_PER_TENTH = 8640
 
 
-def customer_orders(orders: DataFrame) -> DataFrame:
-    """The cleaned orders that have a known customer and a time."""
-    return orders.where(has_known_customer() & is_dated()).select(
-        "order_id", "customer_id", "order_date"
-    )
-
-
 def order_gap_risk(shop: Shop, limit_days: int = AT_RISK_ABOVE_DAYS) -> DataFrame:
     """One row per order after a customer's first, with its gap and the customer's risk flag."""
-    gaps = with_gaps(customer_orders(shop.orders), "customer_id", "order_date", _gap_in_tenths)
+    gaps = with_gaps(shop.customer_orders, "customer_id", "order_date", _gap_in_tenths)
     return gaps.where(F.col("previous").isNotNull()).select(
         "customer_id",
         "order_date",
@@ -35,7 +28,7 @@ def order_gap_risk(shop: Shop, limit_days: int = AT_RISK_ABOVE_DAYS) -> DataFram
 
 
 def customer_gap_summary(orders: DataFrame, limit_days: int = AT_RISK_ABOVE_DAYS) -> DataFrame:
-    """One row per customer with two or more of `customer_orders`: their mean gap and risk flag.
+    """One row per customer with two or more dated orders: their mean gap and risk flag.
 
     Gaps within a day come from that day's distinct times, of which there are at most 86,400.
     Gaps between days come from a window over one row per day. So however many orders a customer

@@ -4,7 +4,7 @@ Under the output folder, `cleaned/` holds CSV, `tables/` the typed tables, `qual
 found wrong, `validated/` the accepted and quarantined items, and `analyses/` and `period/` results.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from functools import partial
 
@@ -21,7 +21,7 @@ from tallyworks.session import run_together
 from tallyworks.sources.csv_files import read_csv, write_csv
 from tallyworks.sources.schemas import RAW_SCHEMAS, retyped
 from tallyworks.sources.scratch import cached, materialize
-from tallyworks.sources.tables import Warehouse
+from tallyworks.sources.tables import Warehouse, register_views
 
 CLEANED_SCHEMAS = {
     name: retyped(RAW_SCHEMAS[name], order_date=TimestampNTZType()) for name in TABLES
@@ -111,8 +111,10 @@ def loaded_tables(output: Warehouse) -> Shop:
 def save_analyses(output: Warehouse, as_of: date) -> dict[str, int]:
     """Save every analysis of the loaded tables in full; returns the row counts."""
     shop = loaded_tables(output)
-    # Six analyses start from the orders with their revenue. They share that largest join.
-    shop.sales = materialize(shop.sales.drop("order_id"), "sales")
+    # Six analyses start from the revenue per order and four from that per product.
+    shared = {"sales": shop.sales.drop("order_id"), "product-sales": shop.product_sales}
+    stores = {label: partial(materialize, rows, label) for label, rows in shared.items()}
+    shop.sales, shop.product_sales = run_together(output.spark, stores).values()
 
     def save(name: str, analysis: Callable[[Shop], DataFrame]) -> int:
         return output.table("analyses", name).replace(analysis(shop))
@@ -133,6 +135,14 @@ def save_period_report(output: Warehouse, period: periods.Period) -> dict[str, i
     return output.replace_all("period", results)
 
 
+def run_sql(
+    output: Warehouse, statement: str, parameters: Mapping[str, object] | Sequence | None = None
+) -> DataFrame:
+    """Run Spark SQL on the loaded tables, binding `:name` or `?` markers to values."""
+    register_views(output.spark, {name: output.table("tables", name) for name in TABLES})
+    return output.spark.sql(statement, args=parameters)
+
+
 def save_quality_report(raw: RawShop, output: Warehouse) -> dict[str, int]:
     """Save the five quality counts, with the invalid emails and orphan items behind them."""
     findings = {
@@ -146,11 +156,11 @@ def save_quality_report(raw: RawShop, output: Warehouse) -> dict[str, int]:
 
 def quarantine_items(raw: RawShop, output: Warehouse, checked_at: datetime) -> dict[str, int]:
     """Split the raw items into accepted ones and quarantined ones with their reasons."""
-    with cached(quality.judge_items(raw, checked_at)) as judged:
+    with cached(quality.items_with_faults(raw, checked_at)) as items:
         sound = F.col("reasons").isNull()
         return output.replace_all(
             "validated",
-            {"accepted": judged.where(sound).drop("reasons"), "quarantined": judged.where(~sound)},
+            {"accepted": items.where(sound).drop("reasons"), "quarantined": items.where(~sound)},
         )
 
 

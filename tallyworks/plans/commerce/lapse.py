@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.logistic import fit_probability
-from tallyworks.plans.commerce.gaps import customer_orders
 from tallyworks.plans.commerce.shop import Shop
 from tallyworks.sources.scratch import materialize
 
@@ -29,8 +28,7 @@ def customer_lapse_prediction(shop: Shop, as_of: date, horizon_days: int = 90) -
     }
     lapsed = F.count_if(age.between(1 - horizon_days, 0)) == 0
     snapshots = materialize(
-        customer_orders(shop.orders)
-        .withColumn("cutoff", F.explode(F.lit([rehearsal, as_of])))
+        shop.customer_orders.withColumn("cutoff", F.explode(F.lit([rehearsal, as_of])))
         .withColumn("age", F.datediff("cutoff", "order_date"))
         .groupBy("cutoff", "customer_id")
         .agg(lapsed.cast("int").alias("lapsed"), *[history[name].alias(name) for name in history])

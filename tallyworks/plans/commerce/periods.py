@@ -7,9 +7,10 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.errors import ConfigurationError
 from tallyworks.functions.arithmetic import money, percentage
-from tallyworks.plans.commerce.products import product_totals
-from tallyworks.plans.commerce.shop import Shop, is_dated, is_not_cancelled
+from tallyworks.functions.times import local_time
+from tallyworks.plans.commerce.shop import Shop, is_not_cancelled, product_totals
 from tallyworks.sources.literal import literal_table
 
 METRICS = ("total_orders", "unique_customers", "total_revenue")
@@ -26,7 +27,7 @@ class Period:
 
     def __post_init__(self) -> None:
         if self.end < self.start:
-            raise ValueError(f"the period ends on {self.end}, before its start on {self.start}")
+            raise ConfigurationError(f"a period cannot start on {self.start} and end on {self.end}")
 
     @classmethod
     def parse(cls, start: str, end: str) -> "Period":
@@ -40,8 +41,7 @@ class Period:
 
     def holds(self, time: Column) -> Column:
         """Whether a time lies in the period, in a form that reaches the scan of a stored table."""
-        first, after = (F.lit(day).cast("timestamp_ntz") for day in (self.start, self.end + _ONE_DAY))
-        return (time >= first) & (time < after)
+        return (time >= local_time(self.start)) & (time < local_time(self.end + _ONE_DAY))
 
 
 def period_summary(shop: Shop, periods: Mapping[str, Period]) -> DataFrame:
@@ -50,7 +50,7 @@ def period_summary(shop: Shop, periods: Mapping[str, Period]) -> DataFrame:
 
 
 def period_report(shop: Shop, period: Period) -> DataFrame:
-    """Each metric against the period before. The change is 0 unless the earlier value is above 0."""
+    """Each metric against the period before. The change is 0 unless that value is positive."""
     totals = _period_totals(shop, {"current": period, "previous": period.previous()})
     values = [F.col(metric).cast("decimal(38,6)").alias(metric) for metric in METRICS]
     current, previous = (
@@ -72,7 +72,7 @@ def period_report(shop: Shop, period: Period) -> DataFrame:
 
 def period_top_products(shop: Shop, period: Period, count: int = 3) -> DataFrame:
     """The listed products with the most revenue in a period; ties go to the smaller id."""
-    orders = shop.orders.where(is_not_cancelled() & period.holds(F.col("order_date")))
+    orders = shop.dated_orders.where(is_not_cancelled() & period.holds(F.col("order_date")))
     items = shop.lines.join(orders, "order_id", "left_semi")
     best_first = [F.desc("revenue"), "product_id"]
     best = product_totals(items, shop.products).orderBy(*best_first).limit(count)
@@ -90,7 +90,7 @@ def period_report_calendar(shop: Shop) -> DataFrame:
     One pass totals every span of days that some report needs. Each total is then handed to the
     reports that use it: as their own figures, or as their earlier ones.
     """
-    orders = _with_revenue(shop, is_dated())
+    orders = _with_revenue(shop, shop.dated_orders)
     spans = _totals(orders.select("*", F.inline(_spans_holding(F.col("day")))), "start", "days")
     uses = F.array(
         F.struct(F.col("start").alias("period_start"), F.lit(True).alias("own")),
@@ -114,7 +114,7 @@ def period_report_calendar(shop: Shop) -> DataFrame:
 
 def _period_totals(shop: Shop, periods: Mapping[str, Period]) -> DataFrame:
     if not periods:
-        raise ValueError("name at least one period")
+        raise ConfigurationError("name at least one period")
     named = literal_table(
         shop.orders.sparkSession,
         [(name, period.start, period.end) for name, period in periods.items()],
@@ -126,16 +126,17 @@ def _period_totals(shop: Shop, periods: Mapping[str, Period]) -> DataFrame:
         min(period.start for period in periods.values()),
         max(period.end for period in periods.values()),
     )
-    orders = _with_revenue(shop, extent.holds(F.col("order_date"))).join(F.broadcast(days), "day")
+    in_extent = shop.dated_orders.where(extent.holds(F.col("order_date")))
+    orders = _with_revenue(shop, in_extent).join(F.broadcast(days), "day")
     # A row without an order keeps each period in the result, even if nothing falls into it.
     padded = orders.unionByName(named.select("period_name"), allowMissingColumns=True)
     return _totals(padded, "period_name")
 
 
-def _with_revenue(shop: Shop, wanted: Column) -> DataFrame:
-    """The wanted orders that count, with or without items: `customer_id`, `day` and `revenue`."""
+def _with_revenue(shop: Shop, orders: DataFrame) -> DataFrame:
+    """Those of the orders that count, with or without items: `customer_id`, `day`, `revenue`."""
     return (
-        shop.orders.where(is_not_cancelled() & wanted)
+        orders.where(is_not_cancelled())
         .join(shop.revenue_per_order, "order_id", "left")
         .select("customer_id", F.col("order_date").cast("date").alias("day"), "revenue")
     )

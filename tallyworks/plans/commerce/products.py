@@ -5,29 +5,13 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.arithmetic import money, percentage
 from tallyworks.operators.ordered import with_dense_rank
-from tallyworks.plans.commerce.shop import Shop, line_revenue
-
-
-def product_totals(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Each listed product that has items, with its revenue and units.
-
-    The items are summed before the join, so a best seller reaches it as a single row.
-    """
-    quantity = F.col("quantity").cast("bigint")
-    totals = items.groupBy("product_id").agg(
-        F.sum(line_revenue()).alias("revenue"),
-        F.sum(quantity).alias("net_quantity"),
-        F.sum(F.abs(quantity)).alias("moved_units"),
-        F.sum(F.greatest(-quantity, F.lit(0))).alias("returned_units"),
-    )
-    return totals.join(products, "product_id")
+from tallyworks.plans.commerce.shop import Shop
 
 
 def revenue_by_category(shop: Shop) -> DataFrame:
     """Net revenue per category, highest first."""
     return (
-        product_totals(shop.items, shop.products)
-        .groupBy("category")
+        shop.product_sales.groupBy("category")
         .agg(money(F.sum("revenue")).alias("total_revenue"))
         .orderBy(F.desc("total_revenue"), "category")
     )
@@ -36,8 +20,7 @@ def revenue_by_category(shop: Shop) -> DataFrame:
 def net_returned_products(shop: Shop) -> DataFrame:
     """The products of which more units came back than were sold."""
     return (
-        product_totals(shop.items, shop.products)
-        .where(F.col("net_quantity") < 0)
+        shop.product_sales.where(F.col("net_quantity") < 0)
         .select("product_id", "product_name", "net_quantity")
     )
 
@@ -45,8 +28,7 @@ def net_returned_products(shop: Shop) -> DataFrame:
 def return_rate_by_category(shop: Shop) -> DataFrame:
     """Returned units as a share of all units sold or returned, per category, highest first."""
     return (
-        product_totals(shop.items, shop.products)
-        .groupBy("category")
+        shop.product_sales.groupBy("category")
         .agg(
             F.sum("returned_units").alias("returned_items"),
             F.sum("moved_units").alias("total_items"),
@@ -59,8 +41,7 @@ def return_rate_by_category(shop: Shop) -> DataFrame:
 def product_rank_in_category(shop: Shop) -> DataFrame:
     """Product names ranked by unrounded revenue within their category. Namesakes count as one."""
     by_name = (
-        product_totals(shop.items, shop.products)
-        .groupBy("category", "product_name")
+        shop.product_sales.groupBy("category", "product_name")
         .agg(F.sum("revenue").alias("revenue"))
     )
     return with_dense_rank(by_name, "revenue", "rank_in_category", within=["category"]).select(

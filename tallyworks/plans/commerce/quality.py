@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.parsing import is_day_first_date, parse_mixed_timestamp
 from tallyworks.functions.text import empty_to_null
+from tallyworks.functions.times import local_time
 from tallyworks.operators.cleaning import orphans
 from tallyworks.operators.quality import count_rows, named_counts, union_all
 from tallyworks.plans.commerce.cleaning import tidy_name
@@ -51,7 +52,7 @@ def future_dated_orders(orders: DataFrame, checked_at: datetime) -> DataFrame:
         "order_id",
         F.col("order_date").alias("raw_order_date"),
         parse_mixed_timestamp(F.col("order_date")).alias("order_date"),
-    ).where(F.col("order_date") > _local_time(checked_at))
+    ).where(F.col("order_date") > local_time(checked_at))
 
 
 def unreadable_order_dates(orders: DataFrame) -> DataFrame:
@@ -64,10 +65,10 @@ def unreadable_order_dates(orders: DataFrame) -> DataFrame:
     return count_rows(texts, "raw_order_date")
 
 
-def judge_items(raw: RawShop, checked_at: datetime) -> DataFrame:
+def items_with_faults(raw: RawShop, checked_at: datetime) -> DataFrame:
     """The raw items with `reasons`: their faults joined by commas, or null if they have none."""
     items = raw.read(ITEMS)
-    in_future = parse_mixed_timestamp(F.col("order_date")) > _local_time(checked_at)
+    in_future = parse_mixed_timestamp(F.col("order_date")) > local_time(checked_at)
     orders = raw.read(ORDERS).select("order_id", in_future.eqNullSafe(True).alias("in_future"))
     products = raw.read(PRODUCTS).select("product_id", F.lit(True).alias("listed"))
     faults = {
@@ -109,8 +110,3 @@ def quality_summary(raw: RawShop, orphan_items: DataFrame | None = None) -> Data
 
 def _names_that_hold(conditions: dict[str, Column]) -> Column:
     return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))
-
-
-def _local_time(time: datetime) -> Column:
-    """A literal without time zone; `lit` would read the time in the zone of this machine."""
-    return F.lit(time.isoformat()).cast("timestamp_ntz")

@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.times import local_time
 from tallyworks.operators.cleaning import top_per_key
 from tallyworks.operators.ordered import with_position
+from tallyworks.operators.pairs import Baskets
 from tallyworks.operators.quality import count_rows
 from tallyworks.plans.commerce.baskets import frequent_pairs
-from tallyworks.plans.commerce.gaps import customer_orders
 from tallyworks.plans.commerce.shop import Shop
 from tallyworks.sources.scratch import materialize
 
@@ -23,7 +24,7 @@ _RANKS_PER_ROW = 1024
 
 
 def product_recommendations(
-    shop: Shop, as_of: date, count: int = 5, min_orders: int = 2, min_percent: int = 2
+    shop: Shop, as_of: date, count: int = 5, min_orders: int = 3, min_percent: int = 2
 ) -> DataFrame:
     """`count` products for each customer that they had not bought before `as_of`, best first.
 
@@ -33,7 +34,7 @@ def product_recommendations(
     """
     purchases = materialize(_purchases(shop, as_of), "purchases")
     owned = materialize(purchases.select("customer_id", "product_id").distinct(), "owned")
-    popularity = _popularity(owned, shop.products)
+    popularity = materialize(_popularity(owned, shop.products), "popularity")
     rules = materialize(
         _rules(purchases, min_orders, min_percent).join(popularity, "product_id"), "rules"
     )
@@ -58,34 +59,32 @@ def product_recommendations(
 
 
 def _purchases(shop: Shop, as_of: date) -> DataFrame:
-    """One row per earlier order of a known customer and listed product bought in it."""
-    orders = customer_orders(shop.orders).where(
-        F.col("order_date") < F.lit(as_of).cast("timestamp_ntz")
-    )
+    """The earlier items of listed products that known customers bought rather than returned."""
+    orders = shop.customer_orders.where(F.col("order_date") < local_time(as_of))
     return (
         shop.lines.where(F.col("quantity") > 0)
         .join(shop.products, "product_id", "left_semi")
-        .select("order_id", "product_id")
-        .distinct()
-        .join(orders.drop("order_date"), "order_id")
+        .join(orders, "order_id")
+        .select("order_id", "customer_id", "product_id")
     )
 
 
 def _popularity(owned: DataFrame, products: DataFrame) -> DataFrame:
     """Every listed product with its place by number of buyers, from 1."""
-    buyers = products.select("product_id").join(count_rows(owned, "product_id"), "product_id", "left")
-    return with_position(buyers, [F.desc("n_rows"), "product_id"], "popularity").drop("n_rows")
+    buyers = count_rows(owned, "product_id")
+    listed = products.select("product_id").join(buyers, "product_id", "left")
+    return with_position(listed, [F.desc("n_rows"), "product_id"], "popularity").drop("n_rows")
 
 
 def _rules(purchases: DataFrame, min_orders: int, min_percent: int) -> DataFrame:
     """Rules from `bought` to `product_id`, with their `score`."""
     both_ways = F.array(
-        F.struct(F.col("left").alias("source"), F.col("right").alias("target")),
-        F.struct(F.col("right").alias("source"), F.col("left").alias("target")),
+        F.struct(F.col("rarer").alias("source"), F.col("commoner").alias("target")),
+        F.struct(F.col("commoner").alias("source"), F.col("rarer").alias("target")),
     )
     together, alone = F.col("n_rows"), F.col("source.orders")
     return (
-        frequent_pairs(purchases, min_orders)
+        frequent_pairs(Baskets.of(purchases.select("order_id", "product_id")), min_orders)
         .select("n_rows", F.inline(both_ways))
         .where(together * 100 >= alone * min_percent)
         .select(

@@ -17,11 +17,28 @@ ORDERS = "shop_orders"
 ITEMS = "shop_order_items"
 TABLES = (CUSTOMERS, PRODUCTS, ORDERS, ITEMS)
 
+_ATTRIBUTES = {CUSTOMERS: "customers", PRODUCTS: "products", ORDERS: "orders", ITEMS: "items"}
 
-def line_revenue() -> Column:
-    """What an item brings in after its discount, as an exact decimal. Returns are negative."""
-    share_paid = (100 - F.col("discount_percent")) * Decimal("0.01")
-    return F.col("quantity") * F.col("unit_price") * share_paid
+
+def sum_revenue() -> Column:
+    """Aggregate: what items bring in after discounts, as an exact decimal. Returns subtract."""
+    hundredths = F.col("quantity") * F.col("unit_price") * (100 - F.col("discount_percent"))
+    return F.sum(hundredths) * Decimal("0.01")
+
+
+def product_totals(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Each listed product that has items, with its revenue and units.
+
+    The items are summed before the join, so a best seller reaches it as a single row.
+    """
+    quantity = F.col("quantity").cast("bigint")
+    totals = items.groupBy("product_id").agg(
+        sum_revenue().alias("revenue"),
+        F.sum(quantity).alias("net_quantity"),
+        F.sum(F.abs(quantity)).alias("moved_units"),
+        F.sum(F.greatest(-quantity, F.lit(0))).alias("returned_units"),
+    )
+    return totals.join(products, "product_id")
 
 
 def has_known_customer() -> Column:
@@ -29,11 +46,6 @@ def has_known_customer() -> Column:
     return F.col("customer_id") != UNKNOWN_CUSTOMER
 
 
-def is_dated() -> Column:
-    """Whether an order's date could be read."""
-    return F.col("order_date").isNotNull()
-
-
 def is_not_cancelled() -> Column:
     """Whether an order has a status other than exactly `CANCELLED`."""
     return F.col("status") != "CANCELLED"
@@ -70,17 +82,37 @@ class Shop:
     @cached_property
     def revenue_per_order(self) -> DataFrame:
         """`order_id` and `revenue`. Summing before any join leaves no order to skew it."""
-        return self.lines.groupBy("order_id").agg(F.sum(line_revenue()).alias("revenue"))
+        return self.lines.groupBy("order_id").agg(sum_revenue().alias("revenue"))
 
     @cached_property
     def sales(self) -> DataFrame:
         """The orders that have items, with their `revenue`."""
         return self.orders.join(self.revenue_per_order, "order_id")
 
+    @cached_property
+    def dated_orders(self) -> DataFrame:
+        """The orders whose date could be read."""
+        return self.orders.where(F.col("order_date").isNotNull())
+
+    @cached_property
+    def dated_sales(self) -> DataFrame:
+        """The sales whose date could be read."""
+        return self.sales.where(F.col("order_date").isNotNull())
+
+    @cached_property
+    def customer_orders(self) -> DataFrame:
+        """The id, customer and time of the orders that have a known customer and a time."""
+        known = self.dated_orders.where(has_known_customer())
+        return known.select("order_id", "customer_id", "order_date")
+
+    @cached_property
+    def product_sales(self) -> DataFrame:
+        """The `product_totals` over all orders."""
+        return product_totals(self.items, self.products)
+
     def table(self, name: str) -> DataFrame:
         """One of the four cleaned tables, by the name of its raw table."""
-        attributes = {CUSTOMERS: "customers", PRODUCTS: "products", ORDERS: "orders", ITEMS: "items"}
-        return getattr(self, attributes[name])
+        return getattr(self, _ATTRIBUTES[name])
 
 
 class RawShop(Shop):
@@ -109,3 +141,14 @@ class RawShop(Shop):
     @cached_property
     def items(self) -> DataFrame:
         return drop_orphans(self.lines, self.orders, "order_id")
+
+    @cached_property
+    def dated_orders(self) -> DataFrame:
+        # Spark copies a column's expression into every filter on it, but not past an explode.
+        # This way each date is parsed once, however many conditions follow.
+        parsed = self.orders.withColumn("order_date", F.explode(F.array("order_date")))
+        return parsed.where(F.col("order_date").isNotNull())
+
+    @cached_property
+    def dated_sales(self) -> DataFrame:
+        return self.dated_orders.join(self.revenue_per_order, "order_id")

@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.arithmetic import money, percentage
-from tallyworks.functions.months import month_label, month_start
-from tallyworks.plans.commerce.shop import Shop, is_dated, is_not_cancelled
+from tallyworks.functions.times import month_label, month_start
+from tallyworks.plans.commerce.shop import Shop, is_not_cancelled
 
 
 def monthly_order_counts(shop: Shop, as_of: date, months: int = 12) -> DataFrame:
     """Orders per month, from the day `months` before `as_of` on, newest first."""
     cutoff = F.add_months(F.lit(as_of), -months).cast("timestamp_ntz")
     return (
-        shop.orders.where(F.col("order_date") >= cutoff)
+        shop.dated_orders.where(F.col("order_date") >= cutoff)
         .groupBy(month_start("order_date").alias("month"))
         .agg(F.count("*").alias("total_orders"))
         .select(month_label("month").alias("order_month"), "total_orders")
@@ -29,8 +29,7 @@ def regional_running_revenue(shop: Shop) -> DataFrame:
     """Revenue per region and day, and the region's total up to that day."""
     so_far = F.sum("revenue").over(Window.partitionBy("region_code").orderBy("order_day"))
     return (
-        shop.sales.where(is_dated())
-        .groupBy("region_code", F.col("order_date").cast("date").alias("order_day"))
+        shop.dated_sales.groupBy("region_code", F.col("order_date").cast("date").alias("order_day"))
         .agg(F.sum("revenue").alias("revenue"))
         .select(
             "region_code",
@@ -48,8 +47,8 @@ def revenue_year_over_year(shop: Shop) -> DataFrame:
     earlier = F.sum("revenue").over(same_month.rangeBetween(-1, -1))
     growth = percentage(F.col("revenue") - F.col("earlier"), F.col("earlier"))
     return (
-        shop.sales.where(is_dated())
-        .groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"))
+        shop.dated_sales.withColumns({"year": F.year("order_date"), "month": F.month("order_date")})
+        .groupBy("year", "month")
         .agg(F.sum("revenue").alias("revenue"))
         .withColumn("earlier", earlier)
         .select(
@@ -70,7 +69,7 @@ def approx_monthly_unique_customers(shop: Shop, precision_bits: int = 14) -> Dat
     """
     to_date = F.hll_union_agg("sketch").over(Window.orderBy("month"))
     return (
-        shop.orders.where(is_dated() & is_not_cancelled())
+        shop.dated_orders.where(is_not_cancelled())
         .groupBy(month_start("order_date").alias("month"))
         .agg(
             F.count("*").alias("total_orders"),

@@ -14,6 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.errors import ConfigurationError
 from tallyworks.plans.learning import audit, silver
 from tallyworks.plans.learning.bronze import (
     BRONZE_TABLES,
@@ -53,9 +54,9 @@ def refresh(
     """
     wanted = set(stages)
     if not wanted <= set(STAGES):
-        raise ValueError(f"unknown stages {sorted(wanted - set(STAGES))}; choose from {STAGES}")
+        raise ConfigurationError(f"the stages are {STAGES}, not {sorted(wanted - set(STAGES))}")
     if "bronze" in wanted and raw_dir is None:
-        raise ValueError("the bronze stage needs the folder of raw files")
+        raise ConfigurationError("the bronze stage needs the folder of raw files")
     steps = {
         "bronze": lambda: load_raw(raw_dir, lake),
         "silver": lambda: {SILVER: build_silver(lake, strict).rows_after},

@@ -117,7 +117,8 @@ def learning_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learning_unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw values that cannot take their silver type, and would stop a strict load."""
-    return audit.unreadable_values({name: read_raw(spark, data_dir, name) for name in BRONZE_TABLES})
+    tables = {name: read_raw(spark, data_dir, name) for name in BRONZE_TABLES}
+    return audit.unreadable_values(tables)
 
 
 def learning_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tallyworks.operators.cleaning import backfill, convert_columns, empty_text_to_null, keep_first
+from tallyworks.operators.cleaning import backfill, convert_columns, empty_text_to_null
 from tallyworks.plans.learning.bronze import COURSES, ENROLMENTS, INSTRUCTORS, LEARNERS
 from tallyworks.sources.schemas import DATE, INT, RAW_SCHEMAS
 
@@ -63,7 +63,8 @@ def winning_rows(enrolments: DataFrame) -> DataFrame:
 
 def best_per_id(typed_enrolments: DataFrame) -> DataFrame:
     """The row of each id that takes precedence."""
-    return keep_first(typed_enrolments, ["enrolment_id"], _PRECEDENCE)
+    best = typed_enrolments.groupBy("enrolment_id").agg(_best(F.lit(True)).alias("best"))
+    return best.select("enrolment_id", "best.*").select(*ENROLMENT_COLUMNS)
 
 
 def with_details(winners: DataFrame, details: Details) -> DataFrame:

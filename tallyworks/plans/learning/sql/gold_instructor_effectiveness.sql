@@ -13,7 +13,8 @@ WITH by_course AS (
            round(avg(feedback)::DECIMAL(38,10), 2)::DOUBLE AS avg_feedback_rating
     FROM by_course GROUP BY ALL
 )
-SELECT *, (dense_rank() OVER (ORDER BY avg_completion_rate_pct DESC))::INTEGER AS rank_by_completion,
+SELECT *, (dense_rank() OVER (ORDER BY avg_completion_rate_pct DESC))::INTEGER
+           AS rank_by_completion,
        if(avg_completion_rate_pct < 40, 'Needs Review',
           if(avg_completion_rate_pct < 55, 'Average', 'Top Performer')) AS performance_tier
 FROM by_instructor

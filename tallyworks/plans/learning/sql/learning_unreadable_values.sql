@@ -3,7 +3,8 @@ SELECT table_name, cell[1] AS column_name, cell[2] AS raw_value, count(*) AS n_r
 FROM (
     SELECT 'enrolment_activity' AS table_name, unnest([
         ('enrol_date', raw.enrol_date, enrol_date IS NULL),
-        ('expected_completion_date', raw.expected_completion_date, expected_completion_date IS NULL),
+        ('expected_completion_date', raw.expected_completion_date,
+         expected_completion_date IS NULL),
         ('actual_completion_date', raw.actual_completion_date, actual_completion_date IS NULL),
         ('last_activity_date', raw.last_activity_date, last_activity_date IS NULL),
         ('progress_pct', raw.progress_pct, progress_pct IS NULL),

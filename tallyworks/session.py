@@ -11,15 +11,23 @@ Result = TypeVar("Result")
 
 MAX_PARALLEL_JOBS = 8
 
-_SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+# Settings that change how joins run, but never their results.
+_JOIN_SETTINGS = {
+    # Split a hot key over many tasks even where that costs another shuffle. By default it stays
+    # in one task if the next step groups by the same key, as it does after most joins here.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash instead of sorting where every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
-_DEFAULT_SETTINGS = {
+_SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    _SPLIT_SKEWED_JOINS: "true",
+    # A full run compiles more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -30,22 +38,19 @@ def build_session(
     builder = SparkSession.builder.appName("tallyworks")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
-
+    return builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
-def set_default(spark: SparkSession, key: str, value: str) -> None:
-    """Apply a runtime setting unless the session's owner has chosen a value."""
-    if spark.conf.get(key, None) is None:
-        spark.conf.set(key, value)
 
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply runtime settings, except those for which the session's owner has chosen a value."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
-def split_skewed_joins(spark: SparkSession) -> None:
-    """Have Spark split a hot join key over many tasks even where that costs another shuffle.
 
-    By default Spark leaves the key in one task if the next step groups by the same key, which
-    is just what follows most joins here.
-    """
-    set_default(spark, _SPLIT_SKEWED_JOINS, "true")
+def tune_joins(spark: SparkSession) -> None:
+    """Give a session the join settings on which the plans count. Reading a table does this."""
+    apply_defaults(spark, _JOIN_SETTINGS)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

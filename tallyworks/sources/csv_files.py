@@ -6,6 +6,7 @@ comes back as null. As a cell may hold line breaks, Spark spreads the work by wh
 large inputs should come as folders of many files.
 """
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,8 +58,9 @@ def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def folder_header(spark: SparkSession, folder: str) -> list[str]:
-    """The column names shared by the `.csv` files of a folder."""
-    return spark.read.options(**_READING, **_CSV_FILES_ONLY).csv(folder).columns
+    """The column names shared by the `.csv` files of a folder; none if it has no such file."""
+    lines = spark.read.options(**_CSV_FILES_ONLY).text(folder).where(F.col("value") != "")
+    return next(csv.reader(line.value for line in lines.take(1)), [])
 
 
 def scan_folder(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:

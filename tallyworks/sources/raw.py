@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.errors import MissingTableError
-from tallyworks.session import split_skewed_joins
+from tallyworks.session import tune_joins
 from tallyworks.sources import csv_files, files
 from tallyworks.sources.schemas import RAW_SCHEMAS
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a raw table under its declared schema."""
-    split_skewed_joins(spark)
+    tune_joins(spark)
     path = _locate(spark, data_dir, name)
     if path.endswith(".csv"):
         return csv_files.read_csv(spark, path, RAW_SCHEMAS[name])

@@ -5,7 +5,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallyworks.errors import ConfigurationError
 from tallyworks.sources import files
@@ -46,6 +47,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_if_any(rows: DataFrame, label: str) -> DataFrame | None:
+    """Like `materialize`, but None if there are no rows."""
+    written = Observation()
+    table = materialize(rows.observe(written, F.count("*").alias("rows")), label)
+    return table if written.get["rows"] else None
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once onto shared storage, keeping their partitions and their order."""
     shared_folder(rows.sparkSession)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.errors import MissingTableError
-from tallyworks.session import run_together, split_skewed_joins
+from tallyworks.session import run_together, tune_joins
 from tallyworks.sources import files
 from tallyworks.sources.scratch import new_workspace
 
@@ -51,7 +51,7 @@ class Table:
     def read(self) -> DataFrame:
         if not self.exists():
             raise MissingTableError(f"no complete table at {self.path}")
-        split_skewed_joins(self.spark)
+        tune_joins(self.spark)
         return self.spark.read.format(self.file_format).load(self.path)
 
     def replace(self, rows: DataFrame) -> int:

@@ -1,13 +1,13 @@
 """Shop data as a stream: daily revenue per region, and each customer's gaps between orders."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyworks.functions.arithmetic import money
 from tallyworks.plans.commerce.cleaning import clean_orders
-from tallyworks.plans.commerce.gaps import customer_gap_summary, customer_orders
-from tallyworks.plans.commerce.shop import line_revenue
+from tallyworks.plans.commerce.gaps import customer_gap_summary
+from tallyworks.plans.commerce.shop import ORDERS, RawShop, sum_revenue
 from tallyworks.sources.scratch import cached
 from tallyworks.sources.tables import Warehouse
 from tallyworks.streaming.sinks import batch_log, keep_current
@@ -34,11 +34,11 @@ def track_daily_revenue(items: DataFrame, orders: DataFrame, output: Warehouse)
         with cached(batch.join(order_days, "order_id", "left")) as placed:
             orphans = placed.where(F.col("has_order").isNull()).select(batch.columns)
             batch_log(output, ORPHAN_ITEMS).append(orphans, batch_id)
-            lines = placed.where(F.col("order_day").isNotNull()).withColumns(
-                {"line_count": F.lit(1), "exact_revenue": line_revenue()}
-            )
-            days = batch_log(output, DAILY_REVENUE).append(_daily_totals(lines), batch_id)
-        return days if present is None else _daily_totals(days.unionByName(present))
+            days = _daily_totals(placed.dropna(subset="order_day"), F.count("*"), sum_revenue())
+            days = batch_log(output, DAILY_REVENUE).append(days, batch_id)
+        if present is None:
+            return days
+        return _daily_totals(days.unionByName(present), F.sum("line_count"), F.sum("exact_revenue"))
 
     return keep_current(items, output, DAILY_REVENUE, update)
 
@@ -52,7 +52,8 @@ def track_gap_risk(orders: DataFrame, output: Warehouse) -> DataStreamWriter:
     history = batch_log(output, "order_times")
 
     def update(batch: DataFrame, batch_id: int, present: DataFrame | None) -> DataFrame:
-        times = history.append(customer_orders(clean_orders(batch)).drop("order_id"), batch_id)
+        arrived = RawShop({ORDERS: batch}.get).customer_orders
+        times = history.append(arrived.drop("order_id"), batch_id)
         if present is None:
             return customer_gap_summary(times)
         earlier = history.read(before=batch_id).join(times, "customer_id", "left_semi")
@@ -62,9 +63,9 @@ def track_gap_risk(orders: DataFrame, output: Warehouse) -> DataStreamWriter:
     return keep_current(orders, output, GAP_RISK, update)
 
 
-def _daily_totals(rows: DataFrame) -> DataFrame:
+def _daily_totals(rows: DataFrame, lines: Column, revenue: Column) -> DataFrame:
     return rows.groupBy("region_code", "order_day").agg(
-        F.sum("line_count").alias("line_count"),
-        money(F.sum("exact_revenue")).alias("daily_revenue"),
-        F.sum("exact_revenue").alias("exact_revenue"),
+        lines.alias("line_count"),
+        money(revenue).alias("daily_revenue"),
+        revenue.alias("exact_revenue"),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyworks.session import split_skewed_joins
+from tallyworks.session import tune_joins
 from tallyworks.sources.csv_files import reading_options
 from tallyworks.sources.schemas import RAW_SCHEMAS
 
@@ -16,7 +16,7 @@ def read_feed(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """The files that appear in a folder, as a stream under the declared schema of `table`."""
-    split_skewed_joins(spark)
+    tune_joins(spark)
     schema = RAW_SCHEMAS[table]
     reader = spark.readStream.format(file_format).schema(schema)
     if file_format == "csv":
@@ -26,6 +26,7 @@ def read_feed(
     return reader.load(folder)
 
 
-def catch_up(writer: DataStreamWriter) -> None:
-    """Process everything that has arrived so far, batch by batch, and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+def run_stream(writer: DataStreamWriter, every: str | None = None) -> None:
+    """Process what has arrived and stop; or, given an interval like `5 minutes`, run on."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer.trigger(**trigger).start().awaitTermination()

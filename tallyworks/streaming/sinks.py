@@ -46,7 +46,9 @@ def live_table(output: Warehouse, name: str) -> UpdatableTable:
     return output.updatable_table("live", name)
 
 
-def keep_current(stream: DataFrame, output: Warehouse, name: str, update: Update) -> DataStreamWriter:
+def keep_current(
+    stream: DataFrame, output: Warehouse, name: str, update: Update
+) -> DataStreamWriter:
     """Replace a live table after each batch by `update(batch, batch_id, present_rows)`.
 
     `present_rows` is None in the first batch. The table's version is the id of the last batch in
@@ -73,5 +75,5 @@ def upsert(present: DataFrame | None, changed: DataFrame, key: str) -> DataFrame
     """`present` with the `changed` rows replacing those of the same key. Null is a key too."""
     if present is None:
         return changed
-    versions = changed.withColumn("_age", F.lit(0)).unionByName(present.withColumn("_age", F.lit(1)))
-    return keep_first(versions, [key], ["_age"]).drop("_age")
+    new, old = changed.withColumn("_age", F.lit(0)), present.withColumn("_age", F.lit(1))
+    return keep_first(new.unionByName(old), [key], ["_age"]).drop("_age")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyworks.plans.stores.transactions import distinct_sales, total_revenue
-from tallyworks.session import set_default
+from tallyworks.session import apply_defaults
 from tallyworks.sources.tables import Warehouse
 from tallyworks.streaming.sinks import keep_current, upsert
 
@@ -25,8 +25,7 @@ def track_store_revenue(transactions: DataFrame, output: Warehouse) -> DataStrea
     Spark's state store remembers every sale. As that outgrows the heap, it is kept in RocksDB
     unless the session names another provider.
     """
-    for key, value in _STATE_ON_DISK.items():
-        set_default(transactions.sparkSession, key, value)
+    apply_defaults(transactions.sparkSession, _STATE_ON_DISK)
     totals = (
         distinct_sales(transactions)
         .groupBy("store_id")
