@@ -11,6 +11,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.errors import TallyworksError
+from tallyworks.operators.quality import profile
 from tallyworks.plans.catalog import jobs as catalog
 from tallyworks.plans.commerce import jobs as shop
 from tallyworks.plans.commerce.periods import Period
@@ -19,6 +20,7 @@ from tallyworks.plans.learning import jobs as courses
 from tallyworks.plans.registry import QUERIES
 from tallyworks.plans.stores import jobs as stores
 from tallyworks.session import build_session
+from tallyworks.sources.inference import read_csv_inferred
 from tallyworks.sources.raw import read_raw
 from tallyworks.sources.tables import Warehouse
 from tallyworks.streaming.commerce import track_daily_revenue, track_gap_risk
@@ -28,7 +30,7 @@ from tallyworks.streaming.stores import track_store_revenue
 
 log = logging.getLogger("tallyworks")
 
-SHOWN_ROWS = 20
+SHOWN_ROWS = 40
 
 
 def shop_run(spark: SparkSession, args: Namespace) -> None:
@@ -151,6 +153,11 @@ def stream_store_revenue(spark: SparkSession, args: Namespace) -> None:
     run_stream(track_store_revenue(feed, _warehouse(spark, args)), args.every)
 
 
+def csv_profile(spark: SparkSession, args: Namespace) -> None:
+    """Infer the types of any folder of CSV files, and count the missing cells of each column."""
+    _deliver(profile(read_csv_inferred(spark, args.landing)), args.save)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run one query straight from raw tables. `query --help` lists them all."""
     _deliver(QUERIES[args.name](spark, args.raw), args.save)
@@ -211,6 +218,7 @@ _COMMANDS = {
     stream_daily_revenue: ("--raw", *_FEED),
     stream_gap_risk: _FEED,
     stream_store_revenue: _FEED,
+    csv_profile: ("--landing", "--save"),
     query: ("name", "--raw", "--save"),
 }
 

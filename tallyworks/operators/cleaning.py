@@ -1,6 +1,6 @@
 """Filling gaps, converting types and removing repeats."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,9 +27,23 @@ def convert_columns(rows: DataFrame, types: Mapping[str, DataType]) -> DataFrame
     )
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Keep the first row of each key in the given order. Null keys group together."""
-    return top_per_key(rows, keys, order, 1, "_place").drop("_place")
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep the row of each key that is smallest in the `order` columns. Null is smallest.
+
+    Null keys group together. The other columns settle ties, so the order of the input does not
+    matter. This is an aggregation: each map task passes on one row of a key, however hot it is.
+    """
+    return _keep(F.min, rows, keys, order)
+
+
+def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like `keep_first`, but keep the greatest row."""
+    return _keep(F.max, rows, keys, order)
+
+
+def comparable(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
+    """All but the keys as one struct, which compares by `order` and then in table order."""
+    return F.struct(*order, *[name for name in rows.columns if name not in (*keys, *order)])
 
 
 def top_per_key(
@@ -59,3 +73,10 @@ def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
 def drop_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """The children whose key matches a parent."""
     return children.join(parents.select(key), key, "left_semi").select(children.columns)
+
+
+def _keep(
+    extreme: Callable[[Column], Column], rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    kept = rows.groupBy(*keys).agg(extreme(comparable(rows, keys, order)).alias("_kept"))
+    return kept.select(*keys, "_kept.*").select(rows.columns)

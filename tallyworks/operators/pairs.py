@@ -159,4 +159,5 @@ def _found_in_held(met: DataFrame, held: DataFrame, large: DataFrame, needed: in
 
 
 def _with_size(large: DataFrame) -> DataFrame:
-    return large.join(count_rows(large, "basket").toDF("basket", "size"), "basket")
+    sizes = materialize(count_rows(large, "basket").toDF("basket", "size"), "basket-sizes")
+    return large.join(sizes, "basket")

@@ -68,11 +68,10 @@ def apply_delivery(folder: str, output: Warehouse) -> DataFrame:
     stored = catalog_table(output).read()
     incoming = listings.latest_listings(load_delivery(folder, output))
 
-    delivered = incoming.select("product_id", F.lit(False).alias("known"))
-    known = stored.join(delivered, "product_id", "left_semi").select("product_id", F.lit(True))
-    action = F.when(F.bool_or("known"), "updated").otherwise("inserted")
+    known = stored.select("product_id", F.lit("updated").alias("merge_action")).distinct()
+    delivered = incoming.select("product_id").distinct().join(known, "product_id", "left")
     products = output.table("delivery", "products")
-    products.replace(delivered.union(known).groupBy("product_id").agg(action.alias("merge_action")))
+    products.replace(delivered.fillna({"merge_action": "inserted"}))
 
     actions = products.read()
     untouched = stored.join(actions, "product_id", "left_anti")

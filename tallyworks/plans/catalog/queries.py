@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.operators import quality
 from tallyworks.plans.catalog import jobs, listings
 from tallyworks.plans.catalog.listings import CATALOG
-from tallyworks.sources import csv_files
-from tallyworks.sources.literal import literal_table
+from tallyworks.sources import inference
 from tallyworks.sources.raw import read_raw
 from tallyworks.sources.scratch import new_workspace
 from tallyworks.sources.tables import Warehouse
@@ -47,13 +46,5 @@ def catalog_rejected_records(spark: SparkSession, delivery_dir: str) -> DataFram
 
 
 def csv_schema_inference(spark: SparkSession, delivery_dir: str) -> DataFrame:
-    """The columns of a folder of CSV files, and the kind of value that each holds.
-
-    Spark's own inference would let a single malformed record, whose fields have slipped, turn
-    number columns into text.
-    """
-    header = csv_files.folder_header(spark, delivery_dir)
-    if not header:
-        return literal_table(spark, [], quality.KINDS_SCHEMA)
-    records = csv_files.well_formed(csv_files.scan_folder(spark, delivery_dir, header))
-    return quality.infer_kinds(records.drop(csv_files.FILE_NAME))
+    """The columns of a folder of CSV files, and the kind of value that each holds."""
+    return inference.infer_columns(spark, delivery_dir)

@@ -118,7 +118,8 @@ def category_shift(shop: Shop) -> DataFrame:
 def cohort_retention(shop: Shop, months: int = 3) -> DataFrame:
     """How many customers of each registration month order in that month and the following ones.
 
-    Cancelled orders do not count. A cohort in which nobody ever ordered has no row.
+    Cancelled orders do not count. A cohort in which nobody ever ordered has no row. Before the
+    join, a customer's orders shrink to their distinct months, which the calendar bounds.
     """
     active = (
         shop.dated_orders.where(has_known_customer() & is_not_cancelled())

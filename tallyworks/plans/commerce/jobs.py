@@ -93,14 +93,16 @@ def cleaned_files(output: Warehouse) -> Shop:
     return Shop(read)
 
 
-def load_tables(shop: Shop, output: Warehouse, names: tuple[str, ...] = TABLES) -> dict[str, int]:
+def load_tables(shop: Shop, output: Warehouse) -> dict[str, int]:
     """Replace the typed tables. If a primary key repeats in any of them, none is touched."""
-    tables = {name: shop.table(name) for name in names}
-    run_together(
-        output.spark,
-        {name: partial(_require_unique_key, name, rows) for name, rows in tables.items()},
-    )
-    return output.replace_all("tables", tables)
+    checks = {name: partial(_require_unique_key, name, shop.table(name)) for name in TABLES}
+    run_together(output.spark, checks)
+    return store_tables(shop, output, TABLES)
+
+
+def store_tables(shop: Shop, output: Warehouse, names: Sequence[str]) -> dict[str, int]:
+    """Replace some of the typed tables, taking their keys on trust."""
+    return output.replace_all("tables", {name: shop.table(name) for name in names})
 
 
 def loaded_tables(output: Warehouse) -> Shop:

@@ -103,7 +103,7 @@ def period_report(
 ) -> DataFrame:
     """Load the tables, save a period's report, and return its comparison with the days before."""
     output = Warehouse.temporary(spark, "shop")
-    jobs.load_tables(RawShop.in_folder(spark, data_dir), output, (PRODUCTS, ORDERS, ITEMS))
+    jobs.store_tables(RawShop.in_folder(spark, data_dir), output, (PRODUCTS, ORDERS, ITEMS))
     jobs.save_period_report(output, period)
     return output.table("period", "comparison").read()
 

@@ -63,4 +63,4 @@ def label_counts(silver: DataFrame, engagement: DataFrame, reenrolment: DataFram
             quality.value_counts(engagement, "engagement_status"),
             quality.value_counts(reenrolment, "is_reenrolment", "learner_outcome"),
         ]
-    )
+    ).orderBy("column_name", F.desc("n_rows"), "label")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.arithmetic import mean, percentage, ratio
-from tallyworks.operators.cleaning import keep_first
+from tallyworks.operators.cleaning import keep_last
 from tallyworks.operators.ordered import with_dense_rank
 
 COMPLETION = "gold_course_completion"
@@ -157,30 +157,24 @@ def assessment_performance(
 
 def dropout_reenrolment(silver: DataFrame) -> DataFrame:
     """Where each learner stands in each course, going by their latest enrolment."""
-    return latest_outcomes(silver).select(
-        *_LEARNER_IN_COURSE,
-        "enrol_date",
-        "status",
-        "progress_pct",
-        "attempts",
-        "is_reenrolment",
-        "learner_outcome",
-        "assessment_score",
-        "certificate_issued",
+    standing = (*_LEARNER_IN_COURSE, "enrol_date", "status", "progress_pct", "attempts")
+    results = ("assessment_score", "certificate_issued")
+    return latest_outcomes(silver, *standing, *results).select(
+        *standing, "is_reenrolment", "learner_outcome", *results
     )
 
 
-def latest_outcomes(silver: DataFrame) -> DataFrame:
-    """The latest enrolment per learner and course, with `is_reenrolment` and `learner_outcome`."""
+def latest_outcomes(silver: DataFrame, *columns: str) -> DataFrame:
+    """The latest enrolment per learner and course: `columns`, its flag and its outcome."""
+    keys, order = ["learner_id", "course_id"], ["enrol_date", "enrolment_id"]
+    needed = dict.fromkeys([*keys, *order, "status", "attempts", *columns])
     outcome = F.when(is_dropped(), "Dropped - At Risk").when(
         F.col("status").isin("Completed", "In Progress"), F.col("status")
     )
-    latest_first = [F.desc("enrol_date"), F.desc("enrolment_id")]
-    return keep_first(silver, ["learner_id", "course_id"], latest_first).withColumns(
-        {
-            "is_reenrolment": F.when(is_reenrolment(), "Yes").otherwise("No"),
-            "learner_outcome": outcome.otherwise("Not Started"),
-        }
+    return keep_last(silver.select(*needed), keys, order).select(
+        *columns,
+        F.when(is_reenrolment(), "Yes").otherwise("No").alias("is_reenrolment"),
+        outcome.otherwise("Not Started").alias("learner_outcome"),
     )
 
 

@@ -176,7 +176,8 @@ def category_completion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reenrolment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How re-enrolments fare against first attempts."""
-    return reports.reenrolment_outcomes(gold.latest_outcomes(_enrolments(spark, data_dir)))
+    latest = gold.latest_outcomes(_enrolments(spark, data_dir), "assessment_score", "progress_pct")
+    return reports.reenrolment_outcomes(latest)
 
 
 def city_completion(spark: SparkSession, data_dir: str) -> DataFrame:

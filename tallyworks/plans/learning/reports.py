@@ -49,21 +49,22 @@ def course_rank_in_category(silver: DataFrame) -> DataFrame:
 def latest_enrolments(silver: DataFrame) -> DataFrame:
     """Each learner's latest enrolment per course, most attempts first."""
     kind = F.when(gold.is_reenrolment(), "Re-enrolment").otherwise("First Attempt")
+    latest = gold.latest_outcomes(
+        silver,
+        "enrolment_id",
+        "learner_id",
+        "learner_name",
+        "course_id",
+        "course_title",
+        "enrol_date",
+        "status",
+        "progress_pct",
+        "attempts",
+        "assessment_score",
+    )
     return (
-        gold.latest_outcomes(silver)
-        .select(
-            "enrolment_id",
-            "learner_id",
-            "learner_name",
-            "course_id",
-            "course_title",
-            "enrol_date",
-            "status",
-            "progress_pct",
-            "attempts",
-            "assessment_score",
-            kind.alias("enrolment_type"),
-        )
+        latest.withColumn("enrolment_type", kind)
+        .drop("is_reenrolment", "learner_outcome")
         .orderBy(F.desc("attempts"), "enrolment_id")
     )
 

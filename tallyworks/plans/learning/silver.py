@@ -3,11 +3,17 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tallyworks.operators.cleaning import backfill, convert_columns, empty_text_to_null
+from tallyworks.operators.cleaning import (
+    backfill,
+    comparable,
+    convert_columns,
+    empty_text_to_null,
+    keep_first,
+)
 from tallyworks.plans.learning.bronze import COURSES, ENROLMENTS, INSTRUCTORS, LEARNERS
 from tallyworks.sources.schemas import DATE, INT, RAW_SCHEMAS
 
@@ -33,9 +39,8 @@ ENROLMENT_COLUMNS = tuple(RAW_SCHEMAS[ENROLMENTS].names)
 LEARNER_DETAILS = ("learner_name", "email", "city", "subscription_type", "registration_date")
 COURSE_DETAILS = tuple(RAW_SCHEMAS[COURSES].names[1:])
 
-# Among the rows of one id the earliest enrolment wins, and an undated one before all. The other
-# columns settle ties, so that the winner does not depend on the order in which rows arrive.
-_PRECEDENCE = ("enrol_date", *(name for name in ENROLMENT_COLUMNS[1:] if name != "enrol_date"))
+# Among the rows of one id the earliest enrolment wins, and an undated one before all.
+_PRECEDENCE = {"keys": ["enrolment_id"], "order": ["enrol_date"]}
 
 
 @dataclass(frozen=True)
@@ -63,8 +68,7 @@ def winning_rows(enrolments: DataFrame) -> DataFrame:
 
 def best_per_id(typed_enrolments: DataFrame) -> DataFrame:
     """The row of each id that takes precedence."""
-    best = typed_enrolments.groupBy("enrolment_id").agg(_best(F.lit(True)).alias("best"))
-    return best.select("enrolment_id", "best.*").select(*ENROLMENT_COLUMNS)
+    return keep_first(typed_enrolments, **_PRECEDENCE)
 
 
 def with_details(winners: DataFrame, details: Details) -> DataFrame:
@@ -111,12 +115,17 @@ def new_winners(delivery: DataFrame, held: DataFrame | None) -> DataFrame:
     `replaced` is the best held row as a struct, or null for a new id. `held` is first narrowed
     to the delivered ids, so for a small delivery it is scanned but not shuffled.
     """
-    rows = typed(delivery, ENROLMENTS).withColumn("is_held", F.lit(False))
+    rows = typed(delivery, ENROLMENTS)
+    whole_row = comparable(rows, **_PRECEDENCE)
+    rivals = rows.limit(0)
     if held is not None:
-        rivals = join_on_id(held, rows, "left_semi").withColumn("is_held", F.lit(True))
-        rows = rows.unionByName(rivals.select(rows.columns))
-    contest = rows.groupBy("enrolment_id").agg(
-        _best(~F.col("is_held")).alias("arrived"), _best(F.col("is_held")).alias("replaced")
+        rivals = join_on_id(held, rows.select("enrolment_id").distinct(), "left_semi")
+    arrived = rows.select("enrolment_id", whole_row.alias("arrived"))
+    replaced = rivals.select("enrolment_id", whole_row.alias("replaced"))
+    contest = (
+        arrived.unionByName(replaced, allowMissingColumns=True)
+        .groupBy("enrolment_id")
+        .agg(F.min("arrived").alias("arrived"), F.min("replaced").alias("replaced"))
     )
     wins = F.col("replaced").isNull() | (F.col("arrived") < F.col("replaced"))
     return (
@@ -131,7 +140,3 @@ def join_on_id(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
     others = others.withColumnRenamed("enrolment_id", "other_id")
     same_id = F.col("enrolment_id").eqNullSafe(F.col("other_id"))
     return rows.join(others, same_id, how).drop("other_id")
-
-
-def _best(among: Column) -> Column:
-    return F.min(F.when(among, F.struct(*_PRECEDENCE)))

@@ -37,9 +37,9 @@ def distinct_sales(transactions: DataFrame) -> DataFrame:
     return transactions.select("transaction_id", "store_id", price.alias("price")).distinct()
 
 
-def total_revenue() -> Column:
-    """Aggregate: the sum of the prices, in which a missing price is 0."""
-    return F.coalesce(F.sum(_known_price()), F.lit(0.0))
+def price_or_zero() -> Column:
+    """What a record adds to revenue: its price, or 0 if that is null or NaN."""
+    return F.coalesce(_known_price(), F.lit(0.0))
 
 
 def store_revenue(transactions: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def store_revenue(transactions: DataFrame) -> DataFrame:
     return (
         distinct_sales(transactions)
         .groupBy("store_id")
-        .agg(total_revenue().alias("total_revenue"))
+        .agg(F.sum(price_or_zero()).alias("total_revenue"))
         .orderBy("store_id")
     )
 

@@ -2,8 +2,10 @@
 
 Spark's defaults differ: they escape with a backslash, trim on writing and end a record at any
 line break. With the options here, every text survives a round trip, except that empty text
-comes back as null. As a cell may hold line breaks, Spark spreads the work by whole files, so
-large inputs should come as folders of many files.
+comes back as null.
+
+As a cell may hold line breaks, Spark spreads the work by whole files. If the input is a few huge
+files without such cells, set `spark.tallyworks.csv.multiLine` to false, and they are split too.
 """
 
 import csv
@@ -19,6 +21,7 @@ from tallyworks.sources.tables import overwrite
 
 FILE_NAME = "file_name"
 MALFORMED = "malformed_record"
+MULTI_LINE_SETTING = "spark.tallyworks.csv.multiLine"
 
 _DIALECT = {
     "header": True,
@@ -28,7 +31,6 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
-_READING = {**_DIALECT, "multiLine": True}
 _CSV_FILES_ONLY = {"pathGlobFilter": "*.csv"}
 
 
@@ -37,24 +39,25 @@ def write_csv(rows: DataFrame, path: str) -> int:
     return overwrite(rows, path, "csv", _DIALECT)
 
 
-def reading_options(schema: StructType) -> dict[str, object]:
+def reading_options(spark: SparkSession, schema: StructType) -> dict[str, object]:
     """Options for reading CSV under a declared schema, in batch or as a stream.
 
     A header that does not match the schema stops the job, and so does a value that does not fit
     its type. Tables of nothing but text accept every record.
     """
     only_text = all(field.dataType == TEXT for field in schema)
-    return {**_READING, "enforceSchema": False, "mode": "PERMISSIVE" if only_text else "FAILFAST"}
+    mode = "PERMISSIVE" if only_text else "FAILFAST"
+    return {**_reading(spark), "enforceSchema": False, "mode": mode}
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV file or folder under a declared schema."""
-    return spark.read.schema(schema).options(**reading_options(schema)).csv(path)
+    return spark.read.schema(schema).options(**reading_options(spark, schema)).csv(path)
 
 
 def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV file or folder with the columns that its header names, all as text."""
-    return spark.read.options(**_READING, enforceSchema=False).csv(path)
+    return spark.read.options(**_reading(spark), enforceSchema=False).csv(path)
 
 
 def folder_header(spark: SparkSession, folder: str) -> list[str]:
@@ -67,13 +70,14 @@ def scan_folder(spark: SparkSession, folder: str, columns: Sequence[str]) -> Dat
     """Read the records of all `.csv` files in a folder as text, taking fields by position.
 
     Each row names its file in `FILE_NAME`. A record with too few or too many fields has its text
-    in `MALFORMED`, which is null on all other rows.
+    in `MALFORMED`, which is null on all other rows. As everywhere in Spark, a file whose name
+    starts with a dot or an underscore is hidden, which suits files that are still being uploaded.
     """
     # Left to detect line ends, the reader would rewrite CRLF inside quoted cells. So records end
     # at LF, the CR of a blank CRLF line is read as a comment, and the last field loses its CR.
     records = (
         spark.read.schema(text_schema(*columns, MALFORMED))
-        .options(**_READING, **_CSV_FILES_ONLY)
+        .options(**_DIALECT, **_CSV_FILES_ONLY, multiLine=True)
         .options(lineSep="\n", comment="\r", columnNameOfCorruptRecord=MALFORMED)
         .csv(folder)
     )
@@ -86,6 +90,10 @@ def well_formed(records: DataFrame) -> DataFrame:
     return records.where(F.col(MALFORMED).isNull()).drop(MALFORMED)
 
 
+def _reading(spark: SparkSession) -> dict[str, object]:
+    return {**_DIALECT, "multiLine": spark.conf.get(MULTI_LINE_SETTING, "true")}
+
+
 def _file_name() -> Column:
     """Spark reports file names percent-encoded, but leaves a plus sign as it is."""
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))

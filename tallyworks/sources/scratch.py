@@ -39,7 +39,9 @@ def new_workspace(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into a Parquet table on shared storage and return that table.
 
-    Later steps get column pruning and a true size for choosing their joins.
+    Later steps get column pruning and a true size for choosing their joins. Store an aggregate
+    before joining it back to rows with a hot key: Spark splits a skewed join only if it shuffles
+    both sides for it, and it does not shuffle an aggregate that is already grouped by that key.
     """
     spark = rows.sparkSession
     path = new_workspace(spark, label)

@@ -49,15 +49,16 @@ def track_gap_risk(orders: DataFrame, output: Warehouse) -> DataStreamWriter:
     A late order splits a gap, and each gap is rounded by itself, so no running figure is enough.
     The order times are logged, and a batch recomputes just the customers that it touches.
     """
-    history = batch_log(output, "order_times")
+    history, changes = batch_log(output, "order_times"), batch_log(output, "touched_customers")
 
     def update(batch: DataFrame, batch_id: int, present: DataFrame | None) -> DataFrame:
         arrived = RawShop({ORDERS: batch}.get).customer_orders
         times = history.append(arrived.drop("order_id"), batch_id)
         if present is None:
             return customer_gap_summary(times)
-        earlier = history.read(before=batch_id).join(times, "customer_id", "left_semi")
-        untouched = present.join(times, "customer_id", "left_anti")
+        touched = changes.append(times.select("customer_id").distinct(), batch_id)
+        earlier = history.read(before=batch_id).join(touched, "customer_id", "left_semi")
+        untouched = present.join(touched, "customer_id", "left_anti")
         return untouched.unionByName(customer_gap_summary(times.unionByName(earlier)))
 
     return keep_current(orders, output, GAP_RISK, update)

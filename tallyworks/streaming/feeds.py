@@ -20,7 +20,7 @@ def read_feed(
     schema = RAW_SCHEMAS[table]
     reader = spark.readStream.format(file_format).schema(schema)
     if file_format == "csv":
-        reader = reader.options(**reading_options(schema))
+        reader = reader.options(**reading_options(spark, schema))
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(folder)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyworks.errors import ConfigurationError
-from tallyworks.operators.cleaning import keep_first
 from tallyworks.sources import files
 from tallyworks.sources.tables import UpdatableTable, Warehouse, overwrite
 
@@ -69,11 +68,3 @@ def keep_current(
     return stream.writeStream.option(
         "checkpointLocation", output.path("checkpoints", name)
     ).foreachBatch(apply)
-
-
-def upsert(present: DataFrame | None, changed: DataFrame, key: str) -> DataFrame:
-    """`present` with the `changed` rows replacing those of the same key. Null is a key too."""
-    if present is None:
-        return changed
-    new, old = changed.withColumn("_age", F.lit(0)), present.withColumn("_age", F.lit(1))
-    return keep_first(new.unionByName(old), [key], ["_age"]).drop("_age")

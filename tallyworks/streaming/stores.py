@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyworks.plans.stores.transactions import distinct_sales, total_revenue
+from tallyworks.plans.stores.transactions import distinct_sales, price_or_zero
 from tallyworks.session import apply_defaults
 from tallyworks.sources.tables import Warehouse
-from tallyworks.streaming.sinks import keep_current, upsert
+from tallyworks.streaming.sinks import keep_current
 
 STORE_REVENUE = "store_revenue"
 
@@ -26,13 +26,15 @@ def track_store_revenue(transactions: DataFrame, output: Warehouse) -> DataStrea
     unless the session names another provider.
     """
     apply_defaults(transactions.sparkSession, _STATE_ON_DISK)
-    totals = (
-        distinct_sales(transactions)
-        .groupBy("store_id")
-        .agg(F.count("*").alias("record_count"), total_revenue().alias("total_revenue"))
-    )
 
-    def update(changed: DataFrame, _batch_id: int, present: DataFrame | None) -> DataFrame:
-        return upsert(present, changed, "store_id")
-
-    return keep_current(totals, output, STORE_REVENUE, update).outputMode("update")
+    def update(new_sales: DataFrame, _batch_id: int, present: DataFrame | None) -> DataFrame:
+        totals = new_sales.select(
+            "store_id", F.lit(1).alias("record_count"), price_or_zero().alias("total_revenue")
+        )
+        if present is not None:
+            totals = totals.unionByName(present)
+        return totals.groupBy("store_id").agg(
+            *[F.sum(name).alias(name) for name in ("record_count", "total_revenue")]
+        )
+
+    return keep_current(distinct_sales(transactions), output, STORE_REVENUE, update)

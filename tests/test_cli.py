@@ -54,6 +54,7 @@ def test_catalog_and_store_commands(run, tmp_path):
     for command in ("catalog-export", "catalog-store", "stores-export", "stores-export-sorted"):
         assert run(f"{command} --raw RAW --out OUT") == 0
     assert run("catalog-upsert --landing LANDING --out OUT") == 0
+    assert run("csv-profile --landing LANDING") == 0
     assert len(list((tmp_path / "out" / "exports").glob("*/_SUCCESS"))) == 3
 
 

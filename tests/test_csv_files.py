@@ -7,6 +7,7 @@ from py4j.protocol import Py4JJavaError
 
 from tallyworks.sources import csv_files
 from tallyworks.sources.csv_files import FILE_NAME, MALFORMED
+from tallyworks.sources.inference import read_csv_inferred
 from tallyworks.sources.literal import literal_table
 from tallyworks.sources.schemas import INT, TEXT, schema_of
 from tests.support import assert_same_rows, tuples
@@ -44,6 +45,26 @@ def test_a_wrong_value_or_header_stops_a_typed_read(spark, tmp_path, content):
         rows.collect()
 
 
+def test_a_file_without_line_breaks_in_cells_can_be_split(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(csv_files.MULTI_LINE_SETTING, False)
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    (tmp_path / "table.csv").write_text("id,text\n" + "".join(f'{n},"a,b"\n' for n in range(500)))
+
+    rows = csv_files.read_csv(session, str(tmp_path), schema_of(id=INT, text=TEXT))
+
+    assert rows.rdd.getNumPartitions() > 1
+    assert_same_rows(rows, [(number, "a,b") for number in range(500)])
+
+
+def test_inferred_types_lose_no_value(spark, tmp_path):
+    huge = 2**63
+    (tmp_path / "a.csv").write_text(f"file_name,count,huge,price\nNA,7,{huge},1\n3,,1,2.5\nx,y\n")
+    rows = read_csv_inferred(spark, str(tmp_path))
+    assert [kind for _, kind in rows.dtypes] == ["string", "bigint", "string", "double"]
+    assert tuples(rows) == [("NA", 7, str(huge), 1.0), ("3", None, "1", 2.5)]
+
+
 def test_a_folder_scan_keeps_cells_whatever_the_line_ends(spark, tmp_path):
     records = scan(
         spark,

@@ -34,7 +34,7 @@ def test_exported_files_are_sorted_in_name_order(spark, tmp_path):
         (queries.electronics_prices, "EqualTo(product_category,Electronics)"),
         (queries.busy_cities, "ReadSchema: struct<city:string>"),
         (queries.transactions_head_tail, "TakeOrderedAndProject"),
-        (queries.first_transaction_per_user_day, "row_number(), 1, Partial"),
+        (queries.first_transaction_per_user_day, "partial_min"),
     ],
 )
 def test_work_is_cut_down_before_any_shuffle(spark, data_root, query, step):
