@@ -15,6 +15,19 @@ from tallyworks.sources.scratch import materialize, materialize_if_any
 
 BLOCK_SIZE = 256
 
+_SIDES = ("left", "right")
+
+
+@dataclass(frozen=True)
+class FrequentPairs:
+    """`counts` has each frequent pair with its number of baskets, `n_rows`.
+
+    `rows` has every basket of every frequent pair, among some rows of rarer pairs.
+    """
+
+    counts: DataFrame
+    rows: DataFrame
+
 
 @dataclass(frozen=True)
 class Baskets:
@@ -81,18 +94,31 @@ class Baskets:
             return pairs
         return pairs.union(_pairs_in_tiles(materialize(self.large, "baskets"), self.block_size))
 
-    def pairs_reaching(self, min_baskets: int) -> DataFrame:
-        """Of baskets that are sets: all rows of each pair in `min_baskets` or more, and some more.
+    def frequent_pairs(self, min_baskets: int) -> FrequentPairs:
+        """Of baskets that are sets: exactly the pairs that share `min_baskets` or more.
 
-        Unlike `pairs`, this spares the largest baskets their quadratic number of pairs.
+        Unlike `pairs`, this spares the largest baskets their quadratic number of pairs. Each member
+        holds back up to `min_baskets - 1` of its largest. A frequent pair still meets in the
+        smallest basket that it shares, as neither member can have held that one back. Only pairs
+        that have met are then looked up in the baskets held back.
         """
-        pairs = _pairs_in_rows(self.small)
+        met = _pairs_in_rows(self.small)
+        is_frequent = F.col("n_rows") >= min_baskets
         if self.large is None:
-            return pairs
+            return FrequentPairs(count_rows(met, *_SIDES).where(is_frequent), met)
+
         held = _largest_per_member(self.large, min_baskets - 1)
         rest = self.large.join(held, ["basket", "member"], "left_anti")
-        met = pairs.union(_pairs_in_tiles(rest, self.block_size).drop("copies"))
-        return met.union(materialize(_found_in_held(met, held, self.large, min_baskets), "pairs"))
+        met = met.union(_pairs_in_tiles(rest, self.block_size).drop("copies"))
+        candidates = _candidates(met, held, min_baskets)
+        found = _look_up(candidates, self.large)
+        counts = (
+            candidates.drop("to_check")
+            .unionByName(count_rows(found, *_SIDES))
+            .groupBy(*_SIDES)
+            .agg(F.sum("n_rows").alias("n_rows"))
+        )
+        return FrequentPairs(counts.where(is_frequent), met.unionByName(found))
 
 
 def _pairs_in_rows(small: DataFrame) -> DataFrame:
@@ -132,30 +158,29 @@ def _pairs_in_tiles(large: DataFrame, block_size: int) -> DataFrame:
 
 
 def _largest_per_member(large: DataFrame, count: int) -> DataFrame:
-    """The `count` largest baskets of each member, which it holds back from pairing.
-
-    A pair with more than `count` shared baskets still meets in the smallest of them, as neither
-    member can have held that one back. So no frequent pair is lost.
-    """
     held = top_per_key(_with_size(large), ["member"], [F.desc("size"), "basket"], count, "place")
     return materialize(held.select("basket", "member"), "held-baskets")
 
 
-def _found_in_held(met: DataFrame, held: DataFrame, large: DataFrame, needed: int) -> DataFrame:
-    """Look up the pairs that have met, and can still become frequent, in the baskets held back."""
-    held_lists = materialize(
-        held.groupBy("member").agg(F.collect_list("basket").alias("held")), "held-lists"
-    )
-    candidates = count_rows(met, "left", "right")
-    for side in ("left", "right"):
-        candidates = candidates.join(held_lists.toDF(side, f"{side}_held"), side, "left")
-    to_check = F.coalesce(F.array_union("left_held", "right_held"), "left_held", "right_held")
-    found = candidates.where(F.col("n_rows") + F.array_size(to_check) >= needed).select(
-        F.explode(to_check).alias("basket"), "left", "right"
-    )
-    for side in ("left", "right"):
+def _candidates(met: DataFrame, held: DataFrame, min_baskets: int) -> DataFrame:
+    """The pairs that are frequent, or can become so in the held baskets `to_check`."""
+    held_lists = held.groupBy("member").agg(F.collect_list("basket").alias("held"))
+    held_lists = materialize(held_lists, "held-lists")
+    pairs = count_rows(met, *_SIDES)
+    for side in _SIDES:
+        pairs = pairs.join(held_lists.toDF(side, f"{side}_held"), side, "left")
+    # A member that holds nothing back is in no large basket, which leaves nothing to check.
+    to_check = F.array_union("left_held", "right_held")
+    at_most = F.col("n_rows") + F.coalesce(F.array_size(to_check), F.lit(0))
+    hopeful = pairs.where(at_most >= min_baskets)
+    return materialize(hopeful.select(*_SIDES, "n_rows", to_check.alias("to_check")), "candidates")
+
+
+def _look_up(candidates: DataFrame, large: DataFrame) -> DataFrame:
+    found = candidates.select(F.explode("to_check").alias("basket"), *_SIDES)
+    for side in _SIDES:
         found = found.join(large.withColumnRenamed("member", side), ["basket", side], "left_semi")
-    return found.select("basket", "left", "right")
+    return materialize(found, "held-pairs")
 
 
 def _with_size(large: DataFrame) -> DataFrame:

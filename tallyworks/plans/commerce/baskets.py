@@ -37,14 +37,16 @@ def product_bundles(shop: Shop, min_orders: int = 5) -> DataFrame:
     their rarest product has in an order. Best sellers and bulk orders then add few candidates.
     """
     orders = _orders_as_baskets(shop).stored_as_sets()
-    shared = orders.pairs_reaching(min_orders)
-    pairs = materialize(_frequent_pairs(orders, shared, min_orders), "frequent-pairs")
+    frequent = orders.frequent_pairs(min_orders)
+    pairs = materialize(_with_order_counts(frequent.counts, orders), "frequent-pairs")
 
-    partners = shared.join(pairs, ["left", "right"]).select(
+    partners = frequent.rows.join(pairs, ["left", "right"]).select(
         F.struct("basket", "rarer").alias("anchor"), "commoner"
     )
     found = Baskets.of(materialize(partners, "partners")).pairs()
-    triples = _frequent(found, min_orders, "basket.rarer", "left", "right")
+    triples = count_rows(found, "basket.rarer", "left", "right").where(
+        F.col("n_rows") >= min_orders
+    )
 
     sets = pairs.select(F.array("rarer", "commoner").alias("members"), "n_rows").union(
         triples.select(F.array("rarer", "left", "right"), "n_rows")
@@ -84,16 +86,15 @@ def frequent_pairs(orders: Baskets, min_orders: int) -> DataFrame:
     `rarer` and `commoner` are the same two, as structs of their `orders` and `product_id`.
     """
     orders = orders.stored_as_sets()
-    return _frequent_pairs(orders, orders.pairs_reaching(min_orders), min_orders)
+    return _with_order_counts(orders.frequent_pairs(min_orders).counts, orders)
 
 
-def _frequent_pairs(orders: Baskets, shared: DataFrame, min_orders: int) -> DataFrame:
-    products = materialize(_frequent(orders.members(), min_orders, "member"), "products").select(
+def _with_order_counts(pairs: DataFrame, orders: Baskets) -> DataFrame:
+    products = materialize(count_rows(orders.members(), "member"), "products").select(
         "member", F.struct(F.col("n_rows").alias("orders"), F.col("member").alias("product_id"))
     )
     return (
-        _frequent(shared, min_orders, "left", "right")
-        .join(products.toDF("left", "a"), "left")
+        pairs.join(products.toDF("left", "a"), "left")
         .join(products.toDF("right", "b"), "right")
         .withColumns({"rarer": F.least("a", "b"), "commoner": F.greatest("a", "b")})
         .drop("a", "b")
@@ -105,10 +106,6 @@ def _orders_as_baskets(shop: Shop) -> Baskets:
     return Baskets.of(listed.select("order_id", "product_id")).among(shop.orders.select("order_id"))
 
 
-def _frequent(rows: DataFrame, min_rows: int, *keys: str) -> DataFrame:
-    return count_rows(rows, *keys).where(F.col("n_rows") >= min_rows)
-
-
 def _lift(together: Column, each_alone: Column, all_orders: Column) -> Column:
     return F.aggregate(
         each_alone, together / all_orders, lambda lift, alone: lift / (alone / all_orders)

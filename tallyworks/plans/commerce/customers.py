@@ -1,4 +1,8 @@
-"""What customers are worth and how they behave."""
+"""What customers are worth and how they behave, to decide whom to reward and whom to win back.
+
+A customer is known if an order names them, and listed if the customer table has them too. Orders
+booked to `UNKNOWN` belong to nobody. Cancelled orders count unless a function says otherwise.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +49,10 @@ def customers_never_delivered(shop: Shop) -> DataFrame:
 def monthly_spend_segments(
     shop: Shop, high_above: int = 10000, medium_from: int = 5000
 ) -> DataFrame:
-    """The number of high, medium and low spenders in each month, newest first."""
+    """The number of high, medium and low spenders in each month, newest first.
+
+    The unrounded spend decides. A month of net returns, or of unpriced items only, is low.
+    """
     spend = F.sum("revenue")
     segment = F.when(spend > high_above, "High").when(spend >= medium_from, "Medium")
     return (
@@ -60,7 +67,11 @@ def monthly_spend_segments(
 
 
 def customer_value_quartiles(shop: Shop) -> DataFrame:
-    """The customers in four equally large tiers by lifetime revenue."""
+    """The known customers in four tiers by lifetime revenue.
+
+    The tiers differ in size by at most one, so equal customers can fall on both sides of a
+    boundary. The smaller id then gets the better tier.
+    """
     best_first = [F.desc("revenue"), "customer_id"]
     return with_tile(lifetime_revenue(shop), best_first, len(TIERS), "quartile").select(
         "customer_id",
@@ -89,7 +100,11 @@ def approx_customer_value_cutoffs(shop: Shop, accuracy: int = 10000) -> DataFram
 
 
 def revenue_concentration(shop: Shop) -> DataFrame:
-    """The Pareto curve: revenue and its share, summed from the largest customer downwards."""
+    """The Pareto curve, which shows how much the shop depends on its largest customers.
+
+    Revenue is summed from the largest customer downwards, and equal customers share one point.
+    Those who returned more than they bought come last, so the curve can pass 100% before its end.
+    """
     curve = with_cumulative_sum(lifetime_revenue(shop), "revenue", "cumulative", "total")
     return curve.select(
         "customer_id",
@@ -100,7 +115,10 @@ def revenue_concentration(shop: Shop) -> DataFrame:
 
 
 def category_shift(shop: Shop) -> DataFrame:
-    """The categories of each customer's first and last purchase, and whether they differ."""
+    """The categories of each customer's first and last purchase, and whether they differ.
+
+    Purchases at the same time follow their item id. A missing category counts as a shift.
+    """
     purchase = F.struct("order_date", "item_id", "category")
     same = F.col("first_category") == F.col("last_category")
     return (
@@ -145,7 +163,10 @@ def cohort_retention(shop: Shop, months: int = 3) -> DataFrame:
 
 
 def customer_scorecard(shop: Shop) -> DataFrame:
-    """One row per listed customer with value tier, lapse risk, category shift and two checks."""
+    """Everything about a listed customer in one row, for account managers and campaigns.
+
+    Tier, risk and shift are null for a customer who has too few orders to have them.
+    """
     risk = customer_gap_summary(shop.customer_orders)
     card = shop.customers
     for facts in (_order_counts(shop), customer_value_quartiles(shop), risk, category_shift(shop)):

@@ -1,4 +1,8 @@
-"""Revenue and returns by product and category. Orders of every status count."""
+"""Revenue and returns by product and category: what earns the money, and what comes back.
+
+Items count whatever their order's status or date, unless their product is not listed. Products
+without a category form a null category of their own.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +23,8 @@ def revenue_by_category(shop: Shop) -> DataFrame:
 
 def net_returned_products(shop: Shop) -> DataFrame:
     """The products of which more units came back than were sold."""
-    return (
-        shop.product_sales.where(F.col("net_quantity") < 0)
-        .select("product_id", "product_name", "net_quantity")
-    )
+    returned = shop.product_sales.where(F.col("net_quantity") < 0)
+    return returned.select("product_id", "product_name", "net_quantity")
 
 
 def return_rate_by_category(shop: Shop) -> DataFrame:
@@ -40,9 +42,8 @@ def return_rate_by_category(shop: Shop) -> DataFrame:
 
 def product_rank_in_category(shop: Shop) -> DataFrame:
     """Product names ranked by unrounded revenue within their category. Namesakes count as one."""
-    by_name = (
-        shop.product_sales.groupBy("category", "product_name")
-        .agg(F.sum("revenue").alias("revenue"))
+    by_name = shop.product_sales.groupBy("category", "product_name").agg(
+        F.sum("revenue").alias("revenue")
     )
     return with_dense_rank(by_name, "revenue", "rank_in_category", within=["category"]).select(
         "category", "product_name", money("revenue").alias("total_revenue"), "rank_in_category"

@@ -20,6 +20,7 @@ _SCORE_UNIT = 1_000_000
 # A rule's confidence is damped as if its product had this many further orders without the partner.
 _PRIOR_ORDERS = 10
 
+# A customer's run of best sellers is generated in pieces of this length, by many tasks.
 _RANKS_PER_ROW = 1024
 
 

@@ -21,7 +21,10 @@ _ATTRIBUTES = {CUSTOMERS: "customers", PRODUCTS: "products", ORDERS: "orders", I
 
 
 def sum_revenue() -> Column:
-    """Aggregate: what items bring in after discounts, as an exact decimal. Returns subtract."""
+    """Aggregate: what items bring in after discounts, as an exact decimal. Returns subtract.
+
+    An item that lacks its quantity, price or discount is skipped; if all are, the sum is null.
+    """
     hundredths = F.col("quantity") * F.col("unit_price") * (100 - F.col("discount_percent"))
     return F.sum(hundredths) * Decimal("0.01")
 
@@ -116,7 +119,7 @@ class Shop:
 
 
 class RawShop(Shop):
-    """Raw shop tables, cleaned as part of each plan that uses them."""
+    """Raw shop tables, cleaned as part of each plan that uses them. `read` gives them uncleaned."""
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> "RawShop":

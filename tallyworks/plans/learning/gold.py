@@ -1,4 +1,8 @@
-"""Gold: five tables of metrics, each computed from silver. Bands follow the rounded rates."""
+"""Gold: five tables that show which courses, instructors and learners need attention.
+
+Each is computed from silver alone. Null and unlisted ids form groups like any other, so that no
+enrolment drops out of a total. Means skip nulls, and bands follow the rounded rates.
+"""
 
 from collections.abc import Callable
 

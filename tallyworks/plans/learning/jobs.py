@@ -116,6 +116,8 @@ def merge_delivery(
     Earlier deliveries are not read again, and only new and replaced rows are joined to `details`,
     by default the stored ones. Merging a delivery twice changes nothing, so a stopped merge is
     simply run again. Returns the merged table, with each row's `merge_action`.
+
+    Bronze stays as it is, so the exports of the next full refresh must include the delivery.
     """
     if strict:
         audit.require_readable({ENROLMENTS: delivery})

@@ -13,5 +13,8 @@ def export_csv(transactions: DataFrame, path: str, required: str = "user_id") ->
 
 
 def export_sorted(transactions: DataFrame, path: str) -> int:
-    """Write the numbered records as Parquet files that, read in name order, are sorted."""
+    """Write the numbered records as Parquet files that, read in name order, are sorted.
+
+    Spark numbers files with five digits, so this holds for up to 100,000 shuffle partitions.
+    """
     return overwrite(in_export_order(transactions), path, "parquet")

@@ -1,14 +1,14 @@
 """Shop data as a stream: daily revenue per region, and each customer's gaps between orders."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyworks.functions.arithmetic import money
+from tallyworks.operators.cleaning import orphans
 from tallyworks.plans.commerce.cleaning import clean_orders
 from tallyworks.plans.commerce.gaps import customer_gap_summary
 from tallyworks.plans.commerce.shop import ORDERS, RawShop, sum_revenue
-from tallyworks.sources.scratch import cached
 from tallyworks.sources.tables import Warehouse
 from tallyworks.streaming.sinks import batch_log, keep_current
 
@@ -20,25 +20,31 @@ ORPHAN_ITEMS = "orphan_items"
 def track_daily_revenue(items: DataFrame, orders: DataFrame, output: Warehouse) -> DataStreamWriter:
     """Keep revenue per region and day current as items arrive. `orders` is a static raw table.
 
+    A batch is summed per order and then joined, so that a small one is broadcast and the orders
+    are scanned but not shuffled. Items without an order are set aside in the log `ORPHAN_ITEMS`.
     The table carries the unrounded sum as `exact_revenue`, so that rounding never adds up.
-    Items without an order are set aside in the log `ORPHAN_ITEMS`.
     """
-    order_days = clean_orders(orders).select(
-        "order_id",
-        "region_code",
-        F.col("order_date").cast("date").alias("order_day"),
-        F.lit(True).alias("has_order"),
-    )
+    sales_log, orphan_log = batch_log(output, "order_revenue"), batch_log(output, ORPHAN_ITEMS)
 
     def update(batch: DataFrame, batch_id: int, present: DataFrame | None) -> DataFrame:
-        with cached(batch.join(order_days, "order_id", "left")) as placed:
-            orphans = placed.where(F.col("has_order").isNull()).select(batch.columns)
-            batch_log(output, ORPHAN_ITEMS).append(orphans, batch_id)
-            days = _daily_totals(placed.dropna(subset="order_day"), F.count("*"), sum_revenue())
-            days = batch_log(output, DAILY_REVENUE).append(days, batch_id)
-        if present is None:
-            return days
-        return _daily_totals(days.unionByName(present), F.sum("line_count"), F.sum("exact_revenue"))
+        per_order = batch.groupBy("order_id").agg(
+            F.count("*").alias("line_count"), sum_revenue().alias("exact_revenue")
+        )
+        sales = sales_log.append(per_order.join(orders, "order_id"), batch_id)
+        orphan_log.append(orphans(batch, sales, "order_id"), batch_id)
+
+        days = clean_orders(sales).withColumn("order_day", F.col("order_date").cast("date"))
+        if present is not None:
+            days = days.unionByName(present, allowMissingColumns=True)
+        return (
+            days.where(F.col("order_day").isNotNull())
+            .groupBy("region_code", "order_day")
+            .agg(
+                F.sum("line_count").alias("line_count"),
+                money(F.sum("exact_revenue")).alias("daily_revenue"),
+                F.sum("exact_revenue").alias("exact_revenue"),
+            )
+        )
 
     return keep_current(items, output, DAILY_REVENUE, update)
 
@@ -62,11 +68,3 @@ def track_gap_risk(orders: DataFrame, output: Warehouse) -> DataStreamWriter:
         return untouched.unionByName(customer_gap_summary(times.unionByName(earlier)))
 
     return keep_current(orders, output, GAP_RISK, update)
-
-
-def _daily_totals(rows: DataFrame, lines: Column, revenue: Column) -> DataFrame:
-    return rows.groupBy("region_code", "order_day").agg(
-        lines.alias("line_count"),
-        money(revenue).alias("daily_revenue"),
-        revenue.alias("exact_revenue"),
-    )

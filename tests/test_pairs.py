@@ -48,17 +48,18 @@ def test_no_basket_of_a_frequent_pair_is_lost_or_repeated(spark, block_size, min
     counts = Counter(row[1:] for row in every)
     needed = {row for row in every if counts[row[1:]] >= min_baskets}
 
-    sets = baskets_of(spark, CONTENTS, block_size).stored_as_sets()
-    found = tuples(sets.pairs_reaching(min_baskets))
+    frequent = baskets_of(spark, CONTENTS, block_size).stored_as_sets().frequent_pairs(min_baskets)
+    found = tuples(frequent.rows)
 
     assert len(found) == len(set(found))
     assert needed and needed <= set(found) <= every
+    assert_same_rows(frequent.counts, {(*row[1:], counts[row[1:]]) for row in needed})
 
 
 def test_huge_baskets_are_not_paired_out(spark):
     contents = {0: range(3000), 1: range(3000), 2: [7, 8]}
-    found = baskets_of(spark, contents, 16).stored_as_sets().pairs_reaching(3)
-    assert_same_rows(found, [(0, 7, 8), (1, 7, 8), (2, 7, 8)])
+    frequent = baskets_of(spark, contents, 16).stored_as_sets().frequent_pairs(3)
+    assert_same_rows(frequent.rows, [(0, 7, 8), (1, 7, 8), (2, 7, 8)])
 
 
 def test_baskets_of_both_sizes_can_be_narrowed(spark):
