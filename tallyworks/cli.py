@@ -163,9 +163,14 @@ def query(spark: SparkSession, args: Namespace) -> None:
     _deliver(QUERIES[args.name](spark, args.raw), args.save)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _parameter(text: str) -> tuple[str, object]:
     """`NAME=VALUE`, where the value is read as JSON if it can be, and else is text."""
-    name, value = text.split("=", 1)
+    name, value = _setting(text)
     try:
         return name, json.loads(value)
     except json.JSONDecodeError:
@@ -189,6 +194,7 @@ _ARGUMENTS = {
     "--stages": {"nargs": "+", "choices": courses.STAGES, "default": courses.STAGES},
     "--strict": {"action": "store_true", "help": "stop if a value cannot take its silver type"},
     "--param": {"type": _parameter, "action": "append", "default": [], "metavar": "NAME=VALUE"},
+    "--conf": {"type": _setting, "action": "append", "default": [], "metavar": "SPARK_KEY=VALUE"},
     "--feed-format": {"choices": ("csv", "parquet"), "default": "csv"},
     "--files-per-batch": {"type": int, "help": "most files in one batch (default: all new ones)"},
     "--every": {"help": "keep running with this interval, such as '5 minutes' (default: catch up)"},
@@ -227,6 +233,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. Each is named and described by the function that runs it."""
     parser = argparse.ArgumentParser(prog="tallyworks", description=__doc__)
     parser.add_argument("--master", help="Spark master (default: that of spark-submit, or local)")
+    parser.add_argument("--conf", **_ARGUMENTS["--conf"])
     parser.add_argument("--table-format", choices=("parquet", "orc"), default="parquet")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for run, arguments in _COMMANDS.items():
@@ -249,7 +256,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        args.run(spark or build_session(args.master), args)
+        args.run(spark or build_session(args.master, dict(args.conf)), args)
     except TallyworksError as error:
         log.error("%s", error)
         return 1

@@ -11,12 +11,12 @@ from tallyworks.sources.scratch import materialize
 
 
 def products_bought_together(shop: Shop) -> DataFrame:
-    """How often each two products stand in one order, most frequent first.
+    """How often each two listed products stand in one order, most frequent first.
 
     Pairs of lines are counted: an order with lines A, A and B adds 2 to the pair A, B.
     """
     pairs = (
-        _orders_as_baskets(shop)
+        _orders_as_baskets(shop.lines, shop.orders)
         .pairs()
         .groupBy(F.col("left").alias("product_a"), F.col("right").alias("product_b"))
         .agg(F.sum("copies").alias("times_bought_together"))
@@ -36,7 +36,8 @@ def product_bundles(shop: Shop, min_orders: int = 5) -> DataFrame:
     triple consists of frequent pairs, so triples are only sought among the frequent partners that
     their rarest product has in an order. Best sellers and bulk orders then add few candidates.
     """
-    orders = _orders_as_baskets(shop).stored_as_sets()
+    listed = shop.lines.join(shop.products, "product_id", "left_semi")
+    orders = _orders_as_baskets(listed, shop.orders).stored_as_sets()
     frequent = orders.frequent_pairs(min_orders)
     pairs = materialize(_with_order_counts(frequent.counts, orders), "frequent-pairs")
 
@@ -65,9 +66,11 @@ def copurchase_groups(shop: Shop, min_orders: int = 3, min_percent: int = 5) ->
     Two products are linked if at least `min_orders` orders hold both, and these make up at least
     `min_percent` of the orders of each. A group is named after its smallest product id.
     """
-    links = frequent_pairs(_orders_as_baskets(shop), min_orders).where(
+    links = frequent_pairs(_orders_as_baskets(shop.lines, shop.orders), min_orders).where(
         F.col("n_rows") * 100 >= F.col("commoner.orders") * min_percent
     )
+    for side in ("left", "right"):
+        links = links.join(shop.products, F.col(side) == F.col("product_id"), "left_semi")
     linked = materialize(connected_components(links.select("left", "right")), "components")
     groups = linked.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
@@ -101,9 +104,11 @@ def _with_order_counts(pairs: DataFrame, orders: Baskets) -> DataFrame:
     )
 
 
-def _orders_as_baskets(shop: Shop) -> Baskets:
-    listed = shop.lines.join(shop.products, "product_id", "left_semi").dropna(subset="order_id")
-    return Baskets.of(listed.select("order_id", "product_id")).among(shop.orders.select("order_id"))
+def _orders_as_baskets(lines: DataFrame, orders: DataFrame) -> Baskets:
+    members = lines.select("order_id", "product_id").where(
+        F.col("order_id").isNotNull() & F.col("product_id").isNotNull()
+    )
+    return Baskets.of(members).among(orders.select("order_id"))
 
 
 def _lift(together: Column, each_alone: Column, all_orders: Column) -> Column:

@@ -52,22 +52,21 @@ def period_summary(shop: Shop, periods: Mapping[str, Period]) -> DataFrame:
 def period_report(shop: Shop, period: Period) -> DataFrame:
     """Each metric against the period before. The change is 0 unless that value is positive."""
     totals = _period_totals(shop, {"current": period, "previous": period.previous()})
-    values = [F.col(metric).cast("decimal(38,6)").alias(metric) for metric in METRICS]
-    current, previous = (
-        F.max(F.when(F.col("period_name") == name, F.col("value")))
-        for name in ("current", "previous")
-    )
-    change = F.when(previous > 0, percentage(current - previous, previous, 1)).otherwise(0.0)
-    return (
-        totals.select("period_name", *values)
-        .unpivot("period_name", list(METRICS), "metric", "value")
-        .groupBy("metric")
-        .agg(
+
+    def comparison(metric: str) -> Column:
+        current, previous = (
+            F.max(F.when(F.col("period_name") == name, F.col(metric)))
+            for name in ("current", "previous")
+        )
+        change = F.when(previous > 0, percentage(current - previous, previous, 1)).otherwise(0.0)
+        return F.struct(
+            F.lit(metric).alias("metric"),
             money(current).alias("current_value"),
             money(previous).alias("previous_value"),
             change.alias("change_pct"),
         )
-    )
+
+    return totals.agg(F.array(*map(comparison, METRICS)).alias("rows")).select(F.inline("rows"))
 
 
 def period_top_products(shop: Shop, period: Period, count: int = 3) -> DataFrame:
@@ -87,11 +86,9 @@ def period_top_products(shop: Shop, period: Period, count: int = 3) -> DataFrame
 def period_report_calendar(shop: Shop) -> DataFrame:
     """The figures of every day, week and month with an order, beside those of the days before.
 
-    One pass totals every span of days that some report needs. Each total is then handed to the
+    Every span of days that some report needs is totalled once. Each total is then handed to the
     reports that use it: as their own figures, or as their earlier ones.
     """
-    orders = _with_revenue(shop, shop.dated_orders)
-    spans = _totals(orders.select("*", F.inline(_spans_holding(F.col("day")))), "start", "days")
     uses = F.array(
         F.struct(F.col("start").alias("period_start"), F.lit(True).alias("own")),
         F.struct(F.date_add("start", "days").alias("period_start"), F.lit(False).alias("own")),
@@ -103,7 +100,8 @@ def period_report_calendar(shop: Shop) -> DataFrame:
     ]
     period_end = F.date_add("period_start", F.col("days") - 1)
     return (
-        spans.select("*", F.inline(uses))
+        _span_totals(shop)
+        .select("*", F.inline(uses))
         .groupBy("period_start", period_end.alias("period_end"))
         .agg(*figures)
         .select(_report_type(F.col("period_start"), F.col("period_end")).alias("report_type"), "*")
@@ -130,7 +128,11 @@ def _period_totals(shop: Shop, periods: Mapping[str, Period]) -> DataFrame:
     orders = _with_revenue(shop, in_extent).join(F.broadcast(days), "day")
     # A row without an order keeps each period in the result, even if nothing falls into it.
     padded = orders.unionByName(named.select("period_name"), allowMissingColumns=True)
-    return _totals(padded, "period_name")
+    return padded.groupBy("period_name").agg(
+        F.count("customer_id").alias("total_orders"),
+        F.count_distinct("customer_id").alias("unique_customers"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).alias("total_revenue"),
+    )
 
 
 def _with_revenue(shop: Shop, orders: DataFrame) -> DataFrame:
@@ -142,12 +144,31 @@ def _with_revenue(shop: Shop, orders: DataFrame) -> DataFrame:
     )
 
 
-def _totals(orders: DataFrame, *keys: str) -> DataFrame:
-    return orders.groupBy(*keys).agg(
-        F.count("customer_id").alias("total_orders"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        F.coalesce(F.sum("revenue"), F.lit(0)).alias("total_revenue"),
+def _span_totals(shop: Shop) -> DataFrame:
+    """The metrics of each span that has an order.
+
+    Orders and revenue add up from daily totals. Distinct customers do not, so each customer's
+    days, which the calendar bounds, are brought together once and only then fanned out to spans.
+    """
+    spans = F.inline(_spans_holding(F.col("day")))
+    sums = (
+        _with_revenue(shop, shop.dated_orders)
+        .groupBy("day")
+        .agg(F.count("*").alias("orders"), F.sum("revenue").alias("revenue"))
+        .select("*", spans)
+        .groupBy("start", "days")
+        .agg(F.sum("orders").alias("total_orders"), F.sum("revenue").alias("total_revenue"))
+    )
+    customers = (
+        shop.dated_orders.where(is_not_cancelled())
+        .groupBy("customer_id")
+        .agg(F.collect_set(F.col("order_date").cast("date")).alias("order_days"))
+        .select("customer_id", F.explode("order_days").alias("day"))
+        .select("customer_id", spans)
+        .groupBy("start", "days")
+        .agg(F.count_distinct("customer_id").alias("unique_customers"))
     )
+    return sums.join(customers, ["start", "days"])
 
 
 def _spans_holding(day: Column) -> Column:

@@ -34,9 +34,12 @@ _DIALECT = {
 _CSV_FILES_ONLY = {"pathGlobFilter": "*.csv"}
 
 
-def write_csv(rows: DataFrame, path: str) -> int:
-    """Replace `path` with CSV files that each have a header. Returns the row count."""
-    return overwrite(rows, path, "csv", _DIALECT)
+def write_csv(rows: DataFrame, path: str, rows_per_file: int = 1_000_000) -> int:
+    """Replace `path` with CSV files, each with a header and small enough for one task to read.
+
+    Returns the row count.
+    """
+    return overwrite(rows, path, "csv", {**_DIALECT, "maxRecordsPerFile": rows_per_file})
 
 
 def reading_options(spark: SparkSession, schema: StructType) -> dict[str, object]:

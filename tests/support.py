@@ -17,6 +17,15 @@ from tallyworks.sources.schemas import RAW_SCHEMAS
 Rows = Sequence[Mapping[str, object]]
 
 
+def as_if_large(spark: SparkSession) -> SparkSession:
+    """A session that runs small tables like large ones: in many partitions, none broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", 5)
+    return session
+
+
 def arrow_table(table: str, rows: Rows) -> pa.Table:
     """Rows of a raw table. Columns that a row leaves out are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(RAW_SCHEMAS[table]))

@@ -8,7 +8,13 @@ import pytest
 from tallyworks.plans.definitions import sql_definition
 from tallyworks.plans.registry import QUERIES
 from tests.messy_tables import messy_tables
-from tests.support import assert_matches_sql, physical_plan, tuples, write_parquet_tables
+from tests.support import (
+    as_if_large,
+    assert_matches_sql,
+    physical_plan,
+    tuples,
+    write_parquet_tables,
+)
 
 # These have no fixed result, or read a folder of files. They have tests of their own.
 TESTED_ELSEWHERE = {
@@ -47,13 +53,6 @@ LISTED_BY = {
     "store_revenue": ["store_id"],
 }
 
-# Small tables are run as large ones would be: in many partitions, with no table broadcast.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.shuffle.partitions": "5",
-}
-
 
 @pytest.fixture(scope="module", params=["sample", "messy", "empty"])
 def runs(request, spark, data_root, tmp_path_factory):
@@ -65,9 +64,7 @@ def runs(request, spark, data_root, tmp_path_factory):
         data_dir = write_parquet_tables(tmp_path_factory.mktemp("empty"), {})
     else:
         data_dir = write_parquet_tables(tmp_path_factory.mktemp("messy"), messy_tables())
-        session = spark.newSession()
-        for key, value in AS_IF_LARGE.items():
-            session.conf.set(key, value)
+        session = as_if_large(spark)
 
     def run(name):
         result = QUERIES[name](session, data_dir)
