@@ -16,8 +16,6 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from tallyworks.functions.text import strip
-
 WHOLE_NUMBER = r"[+-]?\d+"
 PLAIN_NUMBER = r"[+-]?(?:\d++\.?\d*|\.\d+)"
 ANY_NUMBER = PLAIN_NUMBER + r"(?:[eE][+-]?\d+)?"
@@ -25,9 +23,10 @@ ANY_NUMBER = PLAIN_NUMBER + r"(?:[eE][+-]?\d+)?"
 _YEAR = r"(?!0000)\d\d\d\d"
 _DAY = _YEAR + r"-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d"
-_DAY_AND_CLOCK = rf"\A{_DAY} {_CLOCK}\z"
-_YEAR_FIRST = rf"\A{_DAY}(?: {_CLOCK})?\z"
-_DAY_FIRST = rf"\A(\d\d)-(\d\d)-({_YEAR})\z"
+_PADDING = r"\p{IsWhite_Space}*"
+_USUAL = rf"\A{_DAY} {_CLOCK}\z"
+_YEAR_FIRST = rf"\A{_PADDING}({_DAY}(?: {_CLOCK})?){_PADDING}\z"
+_DAY_FIRST = rf"\A{_PADDING}(\d\d)-(\d\d)-({_YEAR}){_PADDING}\z"
 
 _SHAPES = {
     IntegerType: WHOLE_NUMBER,
@@ -57,17 +56,16 @@ def parse(text: Column, data_type: DataType, shape: str | None = None) -> Column
 def parse_mixed_timestamp(text: Column) -> Column:
     """Read `yyyy-MM-dd HH:mm:ss`, `yyyy-MM-dd` or `dd-MM-yyyy`, ignoring outer white space.
 
-    The usual form is tried before any stripping, which halves the cost.
+    The usual form needs no rewriting, and trying it first halves the cost.
     """
-    bare = strip(text)
     year_first = (
-        F.when(text.rlike(_DAY_AND_CLOCK), text)
-        .when(bare.rlike(_YEAR_FIRST), bare)
-        .when(bare.rlike(_DAY_FIRST), F.regexp_replace(bare, _DAY_FIRST, "$3-$2-$1"))
+        F.when(text.rlike(_USUAL), text)
+        .when(text.rlike(_DAY_FIRST), F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1"))
+        .when(text.rlike(_YEAR_FIRST), F.regexp_extract(text, _YEAR_FIRST, 1))
     )
     return year_first.try_cast("timestamp_ntz")
 
 
 def is_day_first_date(text: Column) -> Column:
     """Whether the text, apart from outer white space, is a real day written `dd-MM-yyyy`."""
-    return strip(text).rlike(_DAY_FIRST) & parse_mixed_timestamp(text).isNotNull()
+    return text.rlike(_DAY_FIRST) & parse_mixed_timestamp(text).isNotNull()

@@ -3,13 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r \x85\xa0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
-
+# The look-behind keeps long runs of inner white space from being scanned again and again.
+_OUTER_WHITE_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
 _CASED_LETTER = r"[\p{Lu}\p{Ll}\p{Lt}]"
 
 
@@ -24,8 +19,8 @@ def empty_to_null(text: Column) -> Column:
 
 
 def strip(text: Column) -> Column:
-    """Remove outer white space of any kind; Spark's `trim` removes only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove outer Unicode white space; Spark's `trim` removes only spaces."""
+    return F.regexp_replace(text, _OUTER_WHITE_SPACE, "")
 
 
 def title_case(text: Column) -> Column:

@@ -11,9 +11,10 @@ why that table can be broadcast.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyworks.session import shuffle_partitions
 from tallyworks.sources.scratch import checkpoint, materialize
 
 _SLICE = "_slice"
@@ -48,6 +49,8 @@ def with_dense_rank(
     )
     ranked = materialize(ranked, "ranks")
 
+    # A slice starts after the ranks that earlier slices have closed. A tie that goes on in the
+    # next slice is still open. A group's first slice has nothing before it, and so no carry.
     parts = ranked.groupBy(_SLICE, *within).agg(
         F.max("_rank").alias("_ranks"),
         F.min_by(value, "_rank").alias("_first"),
@@ -79,6 +82,8 @@ def with_cumulative_sum(
     )
     summed = materialize(summed, "sums")
 
+    # Every row adds the sums of earlier slices. Rows with a slice's last value also add the rest
+    # of their tie, with which one or more later slices open.
     parts = summed.groupBy(_SLICE).agg(
         F.min_by(value, "_rank").alias("_first"),
         F.max_by(value, "_rank").alias("_last"),
@@ -109,8 +114,8 @@ def with_gaps(
 ) -> DataFrame:
     """Relate each row to the one before it of the same key. `time` must not be null.
 
-    Adds `previous`, the earlier time, and `gap`, which is `measure(previous, time)`; both are
-    null on a key's first row. `gap_sum` and `gap_count` cover all gaps of the key.
+    Returns `key`, `time`, the earlier time `previous`, and `gap`, which is `measure` of the two.
+    The last two are null on a key's first row. `gap_sum` and `gap_count` cover all of its gaps.
     """
     in_slice = Window.partitionBy(_SLICE, key).orderBy(time)
     gap = measure(F.col("previous"), F.col(time))
@@ -127,6 +132,8 @@ def with_gaps(
     )
     lagged = materialize(lagged, "gaps")
 
+    # The first row of a key in a slice stands for that part. Only keys in several parts need a
+    # carry: the last time of the part before, and the totals over all parts.
     across = Window.partitionBy(key).orderBy(_SLICE)
     carries = (
         lagged.where(F.col("previous").isNull())
@@ -162,7 +169,9 @@ def _by_range(rows: DataFrame, order: Sequence[Column | str], slices: int | None
 
 
 def _sliced(rows: DataFrame, order: Sequence[Column | str], slices: int | None) -> DataFrame:
-    return _by_range(rows, order, slices).withColumn(_SLICE, F.spark_partition_id())
+    """Number the slices and send each to a task of its own; hashing would pile several up."""
+    numbered = _by_range(rows, order, slices).withColumn(_SLICE, F.spark_partition_id())
+    return numbered.repartitionById(slices or shuffle_partitions(rows.sparkSession), _SLICE)
 
 
 def _numbered(rows: DataFrame, order: Sequence[Column | str], slices: int | None) -> DataFrame:
@@ -187,11 +196,11 @@ def _with_carries(rows: DataFrame, carries: DataFrame, within: Sequence[str] = (
     return rows.join(F.broadcast(carries.withColumnsRenamed(keys)), same_part, "left")
 
 
-def _earlier(window):
+def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _whole(window):
+def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 

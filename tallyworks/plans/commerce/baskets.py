@@ -45,12 +45,11 @@ def product_bundles(shop: Shop, min_orders: int = 5) -> DataFrame:
         F.struct("basket", "rarer").alias("anchor"), "commoner"
     )
     found = Baskets.of(materialize(partners, "partners")).pairs()
-    triples = count_rows(found, "basket.rarer", "left", "right").where(
-        F.col("n_rows") >= min_orders
-    )
+    triples = count_rows(found, "basket.rarer", "left", "right")
 
+    is_frequent = F.col("n_rows") >= min_orders
     sets = pairs.select(F.array("rarer", "commoner").alias("members"), "n_rows").union(
-        triples.select(F.array("rarer", "left", "right"), "n_rows")
+        triples.select(F.array("rarer", "left", "right"), "n_rows").where(is_frequent)
     )
     ids = F.sort_array("members.product_id")
     return sets.withColumn("all_orders", orders.ids().agg(F.count("*")).scalar()).select(

@@ -168,6 +168,6 @@ def quarantine_items(raw: RawShop, output: Warehouse, checked_at: datetime) -> d
 
 def _require_unique_key(name: str, rows: DataFrame) -> None:
     key = rows.columns[0]
-    repeated = repeated_keys(rows, key).first()
+    repeated = repeated_keys(rows, key).orderBy(F.desc("n_rows"), key).first()
     if repeated:
         raise DataQualityError(f"{name}: {key} {repeated[key]!r} is on {repeated.n_rows} rows")

@@ -94,8 +94,8 @@ def period_report_calendar(shop: Shop) -> DataFrame:
         F.struct(F.date_add("start", "days").alias("period_start"), F.lit(False).alias("own")),
     )
     figures = [
-        F.coalesce(F.max(F.when(F.col("own") == own, F.col(metric))), F.lit(0)).alias(name + metric)
-        for name, own in (("", True), ("prev_", False))
+        F.coalesce(F.max(F.when(use, F.col(metric))), F.lit(0)).alias(prefix + metric)
+        for prefix, use in (("", F.col("own")), ("prev_", ~F.col("own")))
         for metric in METRICS
     ]
     period_end = F.date_add("period_start", F.col("days") - 1)

@@ -20,6 +20,9 @@ _SCORE_UNIT = 1_000_000
 # A rule's confidence is damped as if its product had this many further orders without the partner.
 _PRIOR_ORDERS = 10
 
+# Without a base score, weak rules crowd out the best sellers, which hurts in a small catalog.
+_POPULARITY_WEIGHT = 2
+
 # A customer's run of best sellers is generated in pieces of this length, by many tasks.
 _RANKS_PER_ROW = 1024
 
@@ -31,7 +34,8 @@ def product_recommendations(
 
     A rule holds if `min_orders` orders, and `min_percent` of those with A, hold both products.
     A product scores the summed confidence of all rules that lead to it from the customer's
-    purchases. Equal scores, including none at all, go to the product with more buyers.
+    purchases, plus a base score for the share of all customers who bought it. The ranking is
+    exact over all products: one that no rule leads to can only get in as a best seller.
     """
     purchases = materialize(_purchases(shop, as_of), "purchases")
     owned = materialize(purchases.select("customer_id", "product_id").distinct(), "owned")
@@ -47,7 +51,7 @@ def product_recommendations(
         offers.unionByName(owned, allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
         .agg(
-            F.sum("score").alias("score"),
+            (F.coalesce(F.sum("score"), F.lit(0)) + F.min("base_score")).alias("score"),
             F.min("popularity").alias("popularity"),
             F.bool_and(F.col("popularity").isNotNull()).alias("is_new"),
         )
@@ -71,10 +75,14 @@ def _purchases(shop: Shop, as_of: date) -> DataFrame:
 
 
 def _popularity(owned: DataFrame, products: DataFrame) -> DataFrame:
-    """Every listed product with its place by number of buyers, from 1."""
+    """Every listed product with its place by number of buyers, from 1, and its `base_score`."""
     buyers = count_rows(owned, "product_id")
-    listed = products.select("product_id").join(buyers, "product_id", "left")
-    return with_position(listed, [F.desc("n_rows"), "product_id"], "popularity").drop("n_rows")
+    listed = products.select("product_id").join(buyers, "product_id", "left").fillna(0)
+    customers = owned.agg(F.count_distinct("customer_id")).scalar()
+    base_score = F.try_divide(F.col("n_rows") * (_POPULARITY_WEIGHT * _SCORE_UNIT), customers)
+    return with_position(listed, [F.desc("n_rows"), "product_id"], "popularity").select(
+        "product_id", "popularity", F.floor(base_score).alias("base_score")
+    )
 
 
 def _rules(purchases: DataFrame, min_orders: int, min_percent: int) -> DataFrame:

@@ -46,8 +46,8 @@ def unreadable_values(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def require_readable(tables: Mapping[str, DataFrame]) -> None:
-    """Stop with an example if silver would turn any value into null."""
-    found = unreadable_values(tables).first()
+    """Stop, naming the commonest case, if silver would turn any value into null."""
+    found = unreadable_values(tables).orderBy(F.desc("n_rows")).first()
     if found:
         raise DataQualityError(
             f"{found.table_name}.{found.column_name} holds unreadable values, "

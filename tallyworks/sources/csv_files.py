@@ -2,7 +2,8 @@
 
 Spark's defaults differ: they escape with a backslash, trim on writing and end a record at any
 line break. With the options here, every text survives a round trip, except that empty text
-comes back as null.
+comes back as null. Files from elsewhere may end their lines with CRLF. Only `scan_folder` also
+copes with mixed line ends, and keeps a CRLF inside the cells of such a file.
 
 As a cell may hold line breaks, Spark spreads the work by whole files. If the input is a few huge
 files without such cells, set `spark.tallyworks.csv.multiLine` to false, and they are split too.

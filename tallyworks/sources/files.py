@@ -26,13 +26,14 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(target)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that goes away when the application ends."""
+def make_temporary_folder(spark: SparkSession, path: str) -> str:
+    """Create a new folder that goes away when the application ends. Returns its full address."""
     file_system, target = _resolve(spark, path)
     if file_system.exists(target):
         raise FileExistsError(path)
     file_system.mkdirs(target)
     file_system.deleteOnExit(target)
+    return file_system.makeQualified(target).toString()
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -73,6 +73,4 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _new_folder(spark: SparkSession, parent: str, label: str) -> str:
-    path = files.join(parent, f"{label}-{uuid4().hex}")
-    files.make_temporary_folder(spark, path)
-    return path
+    return files.make_temporary_folder(spark, files.join(parent, f"{label}-{uuid4().hex}"))

@@ -55,6 +55,7 @@ class Table:
         return self.spark.read.format(self.file_format).load(self.path)
 
     def replace(self, rows: DataFrame) -> int:
+        """Store `rows`, which must not come from this table, and return their number."""
         return overwrite(rows, self.path, self.file_format)
 
 

@@ -32,8 +32,10 @@ ODD_ORDER_DATES = [
     "2025-12-15 12:00:00",
     "2025-12-15 12:00:01",
     "01-03-2027",
+    "1500-03-01",
+    "9000-01-01 00:00:01",
 ]
-ODD_DAYS = [*BLANKS, "n/a", "2024-02-31", "2024", "17/05/2024", " 2024-05-01 ", "2024-05-01\n"]
+ODD_DAYS = [*BLANKS, "n/a", "2024-02-31", "2024", "17/05/2024", " 1500-05-01 ", "2024-05-01\n"]
 WHOLE_NUMBERS = [*BLANKS, "1", "2", "3", " 2 ", "+1", "-4", "007", "2.0", "45%", "2147483648", " "]
 SCORES = [*BLANKS, "60", "59.995", "59.994", " 71.5 ", "71,5", "7250", "999.995", "1e1", "-0.005"]
 PRICES = [None, 0.0, -0.0, float("nan"), 12.5, 1000.0, 1000.25]

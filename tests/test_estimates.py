@@ -3,7 +3,7 @@
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from functools import partial
-from itertools import islice
+from itertools import islice, permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,14 +42,14 @@ def area_under_curve(labels, scores):
     return (scores.rank()[labels == 1].sum() - ones * (ones + 1) / 2) / ones / (len(labels) - ones)
 
 
-def purchases(shop, as_of):
-    """Each customer's products before `as_of`, and from then on."""
+def purchases(shop, as_of, by="customer_id"):
+    """The products of each customer or order before `as_of`, and from then on."""
     before, after = defaultdict(set), defaultdict(set)
     bought = shop.items.where("quantity > 0").join(shop.products, "product_id")
     dated = bought.join(shop.customer_orders, "order_id")
-    for row in dated.select("customer_id", "product_id", "order_date").toArrow().to_pylist():
+    for row in dated.select(by, "product_id", "order_date").toArrow().to_pylist():
         period = before if row["order_date"].date() < as_of else after
-        period[row["customer_id"]].add(row["product_id"])
+        period[row[by]].add(row["product_id"])
     return before, after
 
 
@@ -172,3 +172,28 @@ def test_every_buyer_gets_five_new_products_or_all_there_are(readers, tables):
     for customer, products in lists.items():
         new = listed - before[customer]
         assert len(new.intersection(products)) == len(products) == min(5, len(new))
+
+
+def test_recommendations_equal_scoring_every_product_for_every_customer(spark, data_root):
+    shop, as_of = RawShop.in_folder(spark, str(data_root / "sf0.001")), date(2025, 9, 1)
+    listed = [product for (product,) in tuples(shop.products, "product_id")]
+    before, _ = purchases(shop, as_of)
+    orders, _ = purchases(shop, as_of, by="order_id")
+    buyers = Counter(product for owned in before.values() for product in owned)
+    alone = Counter(product for basket in orders.values() for product in basket)
+    together = Counter(pair for basket in orders.values() for pair in permutations(basket, 2))
+    rules = {
+        (bought, product): count * 10**6 // (alone[bought] + 10)
+        for (bought, product), count in together.items()
+        if count >= 3 and count * 50 >= alone[bought]
+    }
+
+    def best_five(owned):
+        def place(product):
+            by_rules = sum(rules.get((bought, product), 0) for bought in owned)
+            return -by_rules - 2 * 10**6 * buyers[product] // len(before), -buyers[product], product
+
+        return sorted(set(listed) - owned, key=place)[:5]
+
+    expected = {customer: best_five(owned) for customer, owned in before.items()}
+    assert recommended(shop, as_of) == {key: five for key, five in expected.items() if five}

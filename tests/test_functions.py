@@ -8,7 +8,7 @@ from pyspark.sql.types import DateType, DecimalType, DoubleType, IntegerType, Ti
 
 from tallyworks.functions.arithmetic import money, percentage, ratio
 from tallyworks.functions.parsing import is_day_first_date, parse, parse_mixed_timestamp
-from tallyworks.functions.text import WHITE_SPACE, column_named, strip, title_case
+from tallyworks.functions.text import column_named, strip, title_case
 from tallyworks.sources.literal import literal_table
 from tests.support import tuples
 
@@ -25,8 +25,8 @@ def test_title_case_agrees_with_python(spark):
 
 
 def test_strip_removes_all_outer_white_space_and_no_inner(spark):
-    expected = {f"{WHITE_SPACE}a \tb{WHITE_SPACE}": "a \tb", WHITE_SPACE: "", None: None}
-    assert WHITE_SPACE.isspace()
+    padding = "\t\n\v\f\r" + "".join(filter(str.isspace, map(chr, range(0x20, 0x10000))))
+    expected = {f"{padding}a \tb{padding}": "a \tb", padding: "", None: None}
     assert evaluate(spark, strip, expected) == expected
 
 

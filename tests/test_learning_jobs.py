@@ -1,5 +1,7 @@
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -12,6 +14,7 @@ from tallyworks.plans.learning.silver import SILVER
 from tallyworks.sources.tables import UpdatableTable, Warehouse
 from tests.messy_tables import messy_tables
 from tests.support import (
+    as_if_large,
     assert_matches_sql,
     assert_same_rows,
     raw_frame,
@@ -49,6 +52,14 @@ def test_each_stored_result_is_complete(finished, typed_dir, name):
     assert_matches_sql(rows.columns, rows, sql_definition(name), typed_dir)
 
 
+def test_a_saved_report_keeps_its_order_across_files(spark, finished):
+    jobs.save_reports(Warehouse(as_if_large(spark), finished.root))
+    parts = sorted(Path(finished.path("reports", "course_completion_report")).glob("part-*"))
+    rates = pq.read_table(parts)["completion_rate_pct"].to_pylist()
+    assert len(parts) > 1
+    assert rates == sorted(rates, reverse=True)
+
+
 @pytest.mark.parametrize("name", BRONZE_TABLES)
 def test_bronze_keeps_every_row_and_character(finished, name):
     bronze = finished.table("bronze", name).read()
@@ -103,6 +114,7 @@ def test_a_missing_table_stops_only_its_own_reports(finished, warehouse):
 def test_sql_parameters_are_values_and_never_code(finished):
     statement = f"SELECT count(*) FROM {SILVER} WHERE enrolment_id = :id"
     assert tuples(jobs.run_sql(finished, statement, {"id": "E0"})) == [(1,)]
+    # An injection attempt, made up for the test.
     assert tuples(jobs.run_sql(finished, statement, {"id": "E0' OR 'a' = 'a"})) == [(0,)]
 
 

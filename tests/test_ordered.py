@@ -81,3 +81,11 @@ def test_a_run_of_ties_is_spread_over_all_slices(spark):
     sizes = [size for _, size in tuples(numbered.groupBy(F.spark_partition_id()).count())]
     assert len(sizes) == 8
     assert max(sizes) < 2000
+
+
+def test_a_hot_group_gets_one_task_per_slice(spark):
+    hot = spark.range(8000).withColumns({"shelf": F.lit("hot"), "value": F.lit(1)})
+    ranked = ordered.with_dense_rank(hot, "value", "rank", ["shelf"], slices=8)
+    sizes = [spark.read.parquet(task_output).count() for task_output in ranked.inputFiles()]
+    assert len(sizes) == 8
+    assert max(sizes) < 2000
