@@ -8,6 +8,7 @@ from argparse import Namespace
 from collections.abc import Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.errors import TallyworksError
@@ -257,7 +258,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     log.setLevel(logging.INFO)
     try:
         args.run(spark or build_session(args.master, dict(args.conf)), args)
-    except TallyworksError as error:
+    except (TallyworksError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     return 0

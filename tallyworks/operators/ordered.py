@@ -24,7 +24,8 @@ def with_position(
     rows: DataFrame, order: Sequence[Column | str], name: str, slices: int | None = None
 ) -> DataFrame:
     """Number all rows from 1. The result is sorted, within and across its partitions."""
-    return _numbered(rows, order, slices).select(*rows.columns, F.col("_position").alias(name))
+    numbered = _numbered(checkpoint(_sorted_slices(rows, order, slices)))
+    return numbered.select(*rows.columns, F.col("_position").alias(name))
 
 
 def with_tile(
@@ -36,7 +37,8 @@ def with_tile(
     tile = F.when(index < large_tiles * (small_size + 1), _div(index, small_size + 1)).otherwise(
         _div(index - large_tiles, small_size)
     )
-    return _numbered(rows, order, slices).select(*rows.columns, (tile + 1).cast("int").alias(name))
+    numbered = _numbered(materialize(_sorted_slices(rows, order, slices), "tiles"))
+    return numbered.select(*rows.columns, (tile + 1).cast("int").alias(name))
 
 
 def with_dense_rank(
@@ -174,11 +176,14 @@ def _sliced(rows: DataFrame, order: Sequence[Column | str], slices: int | None)
     return numbered.repartitionById(slices or shuffle_partitions(rows.sparkSession), _SLICE)
 
 
-def _numbered(rows: DataFrame, order: Sequence[Column | str], slices: int | None) -> DataFrame:
-    """Add `_position` and the row count `_total`, shuffling the rows only once."""
-    in_order = _by_range(rows, order, slices).sortWithinPartitions(*order)
+def _sorted_slices(rows: DataFrame, order: Sequence[Column | str], slices: int | None) -> DataFrame:
+    """Sort with a single shuffle. `_id` counts up by one within each slice."""
     places = {_SLICE: F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-    in_order = checkpoint(in_order.withColumns(places))
+    return _by_range(rows, order, slices).sortWithinPartitions(*order).withColumns(places)
+
+
+def _numbered(in_order: DataFrame) -> DataFrame:
+    """Add `_position` and the row count `_total` to stored `_sorted_slices`."""
     parts = in_order.groupBy(_SLICE).agg(F.count("*").alias("_rows"), F.max("_id").alias("_last"))
     across = Window.orderBy(_SLICE)
     carries = parts.select(

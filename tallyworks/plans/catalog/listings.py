@@ -40,6 +40,9 @@ def with_line_total(listings: DataFrame, quantity: int = 1) -> DataFrame:
 
 def expensive_listings(catalog: DataFrame, above: float = 1000) -> DataFrame:
     """Brand, price, rating and seller of the cleaned listings that cost more than `above`."""
+    if above >= 0:
+        # No filled gap can pass, so the scan itself may skip the cheaper rows.
+        catalog = catalog.where(F.col("initial_price") > above)
     return (
         distinct_listings(catalog)
         .where(F.col("initial_price") > above)

@@ -20,8 +20,8 @@ from tallyworks.plans.commerce.shop import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, T
 from tallyworks.session import run_together
 from tallyworks.sources.csv_files import read_csv, write_csv
 from tallyworks.sources.schemas import RAW_SCHEMAS, retyped
-from tallyworks.sources.scratch import cached, materialize
-from tallyworks.sources.tables import Warehouse, register_views
+from tallyworks.sources.scratch import cached
+from tallyworks.sources.tables import Warehouse, is_complete, register_views
 
 CLEANED_SCHEMAS = {
     name: retyped(RAW_SCHEMAS[name], order_date=TimestampNTZType()) for name in TABLES
@@ -73,7 +73,7 @@ def clean_files(raw: RawShop, output: Warehouse) -> dict[str, int]:
             "orphan_items": marked.where(F.col("has_order").isNull()).drop("has_order"),
         }
         writes = {
-            name: partial(write_csv, rows, output.path("cleaned", f"{name}.csv"))
+            name: partial(write_csv, rows, _cleaned_path(output, name))
             for name, rows in cleaned.items()
         }
         for name, rows in findings.items():
@@ -85,10 +85,10 @@ def cleaned_files(output: Warehouse) -> Shop:
     """The shop as `clean_files` wrote it, read under the declared schemas."""
 
     def read(name: str) -> DataFrame:
-        folder = output.table("cleaned", f"{name}.csv")
-        if not folder.exists():
-            raise MissingTableError(f"no complete cleaned files at {folder.path}")
-        return read_csv(output.spark, folder.path, CLEANED_SCHEMAS[name])
+        path = _cleaned_path(output, name)
+        if not is_complete(output.spark, path):
+            raise MissingTableError(f"no complete cleaned files at {path}")
+        return read_csv(output.spark, path, CLEANED_SCHEMAS[name])
 
     return Shop(read)
 
@@ -113,10 +113,7 @@ def loaded_tables(output: Warehouse) -> Shop:
 def save_analyses(output: Warehouse, as_of: date) -> dict[str, int]:
     """Save every analysis of the loaded tables in full; returns the row counts."""
     shop = loaded_tables(output)
-    # Six analyses start from the revenue per order and four from that per product.
-    shared = {"sales": shop.sales.drop("order_id"), "product-sales": shop.product_sales}
-    stores = {label: partial(materialize, rows, label) for label, rows in shared.items()}
-    shop.sales, shop.product_sales = run_together(output.spark, stores).values()
+    shop.store_totals()
 
     def save(name: str, analysis: Callable[[Shop], DataFrame]) -> int:
         return output.table("analyses", name).replace(analysis(shop))
@@ -166,6 +163,10 @@ def quarantine_items(raw: RawShop, output: Warehouse, checked_at: datetime) -> d
         )
 
 
+def _cleaned_path(output: Warehouse, name: str) -> str:
+    return output.path("cleaned", f"{name}.csv")
+
+
 def _require_unique_key(name: str, rows: DataFrame) -> None:
     key = rows.columns[0]
     repeated = repeated_keys(rows, key).orderBy(F.desc("n_rows"), key).first()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyworks.operators.cleaning import drop_orphans, empty_text_to_null
 from tallyworks.plans.commerce.cleaning import UNKNOWN_CUSTOMER, clean_orders, clean_products
 from tallyworks.sources.raw import read_raw
+from tallyworks.sources.scratch import materialize
 
 CUSTOMERS = "shop_customers"
 PRODUCTS = "shop_products"
@@ -117,6 +118,11 @@ class Shop:
         """One of the four cleaned tables, by the name of its raw table."""
         return getattr(self, _ATTRIBUTES[name])
 
+    def store_totals(self) -> None:
+        """Compute `sales` and `product_sales` once, ahead of many analyses that start from them."""
+        self.sales = materialize(self.sales, "sales")
+        self.product_sales = materialize(self.product_sales, "product-sales")
+
 
 class RawShop(Shop):
     """Raw shop tables, cleaned as part of each plan that uses them. `read` gives them uncleaned."""

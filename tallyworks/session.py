@@ -16,6 +16,9 @@ _JOIN_SETTINGS = {
     # Split a hot key over many tasks even where that costs another shuffle. By default it stays
     # in one task if the next step groups by the same key, as it does after most joins here.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is detected by compressed size, and the rows of one key compress unusually well.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     # Hash instead of sorting where every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }

@@ -37,6 +37,11 @@ def overwrite(
     return row_count
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the last `overwrite` of `path` ran to its end."""
+    return files.exists(spark, files.join(path, _SUCCESS_MARKER))
+
+
 @dataclass(frozen=True)
 class Table:
     """A table that is rebuilt from other tables. After a stopped write it counts as missing."""
@@ -46,7 +51,7 @@ class Table:
     file_format: str = "parquet"
 
     def exists(self) -> bool:
-        return files.exists(self.spark, files.join(self.path, _SUCCESS_MARKER))
+        return is_complete(self.spark, self.path)
 
     def read(self) -> DataFrame:
         if not self.exists():

@@ -10,7 +10,7 @@ from tallyworks.plans.commerce.cleaning import clean_orders
 from tallyworks.plans.commerce.gaps import customer_gap_summary
 from tallyworks.plans.commerce.shop import ORDERS, RawShop, sum_revenue
 from tallyworks.sources.tables import Warehouse
-from tallyworks.streaming.sinks import batch_log, keep_current
+from tallyworks.streaming.sinks import batch_log, for_this_batch, keep_current
 
 DAILY_REVENUE = "regional_daily_revenue"
 GAP_RISK = "customer_gap_risk"
@@ -24,13 +24,13 @@ def track_daily_revenue(items: DataFrame, orders: DataFrame, output: Warehouse)
     are scanned but not shuffled. Items without an order are set aside in the log `ORPHAN_ITEMS`.
     The table carries the unrounded sum as `exact_revenue`, so that rounding never adds up.
     """
-    sales_log, orphan_log = batch_log(output, "order_revenue"), batch_log(output, ORPHAN_ITEMS)
+    orphan_log = batch_log(output, ORPHAN_ITEMS)
 
     def update(batch: DataFrame, batch_id: int, present: DataFrame | None) -> DataFrame:
         per_order = batch.groupBy("order_id").agg(
             F.count("*").alias("line_count"), sum_revenue().alias("exact_revenue")
         )
-        sales = sales_log.append(per_order.join(orders, "order_id"), batch_id)
+        sales = for_this_batch(per_order.join(orders, "order_id"), output, "sales")
         orphan_log.append(orphans(batch, sales, "order_id"), batch_id)
 
         days = clean_orders(sales).withColumn("order_day", F.col("order_date").cast("date"))
@@ -55,14 +55,14 @@ def track_gap_risk(orders: DataFrame, output: Warehouse) -> DataStreamWriter:
     A late order splits a gap, and each gap is rounded by itself, so no running figure is enough.
     The order times are logged, and a batch recomputes just the customers that it touches.
     """
-    history, changes = batch_log(output, "order_times"), batch_log(output, "touched_customers")
+    history = batch_log(output, "order_times")
 
     def update(batch: DataFrame, batch_id: int, present: DataFrame | None) -> DataFrame:
         arrived = RawShop({ORDERS: batch}.get).customer_orders
         times = history.append(arrived.drop("order_id"), batch_id)
         if present is None:
             return customer_gap_summary(times)
-        touched = changes.append(times.select("customer_id").distinct(), batch_id)
+        touched = for_this_batch(times.select("customer_id").distinct(), output, "customers")
         earlier = history.read(before=batch_id).join(touched, "customer_id", "left_semi")
         untouched = present.join(touched, "customer_id", "left_anti")
         return untouched.unionByName(customer_gap_summary(times.unionByName(earlier)))

@@ -25,9 +25,7 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of a batch, and return them as stored."""
-        folder = files.join(self.path, f"{BATCH}={batch_id}")
-        overwrite(rows, folder, "parquet")
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        return _stored(self.spark, rows, files.join(self.path, f"{BATCH}={batch_id}"))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before the given one."""
@@ -45,6 +43,11 @@ def live_table(output: Warehouse, name: str) -> UpdatableTable:
     return output.updatable_table("live", name)
 
 
+def for_this_batch(rows: DataFrame, output: Warehouse, name: str) -> DataFrame:
+    """Store rows that a batch reads several times. The next batch overwrites them."""
+    return _stored(output.spark, rows, output.path("work", name))
+
+
 def keep_current(
     stream: DataFrame, output: Warehouse, name: str, update: Update
 ) -> DataStreamWriter:
@@ -68,3 +71,8 @@ def keep_current(
     return stream.writeStream.option(
         "checkpointLocation", output.path("checkpoints", name)
     ).foreachBatch(apply)
+
+
+def _stored(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    overwrite(rows, path, "parquet")
+    return spark.read.schema(rows.schema).parquet(path)

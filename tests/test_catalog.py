@@ -7,10 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyworks.plans.catalog import jobs, queries
-from tallyworks.plans.catalog.listings import CATALOG, LISTING_SCHEMA
+from tallyworks.plans.catalog.listings import CATALOG, LISTING_SCHEMA, expensive_listings
 from tallyworks.sources import files
 from tallyworks.sources.schemas import DOUBLE, TEXT
-from tests.support import assert_same_rows, raw_frame, tuples, write_csv_file
+from tests.support import assert_same_rows, physical_plan, raw_frame, tuples, write_csv_file
 
 
 def listings(*rows):
@@ -71,6 +71,14 @@ def test_filling_comes_before_removing_copies(spark, tmp_path):
     assert jobs.export_clean_catalog(catalog, str(tmp_path)) == jobs.CatalogExport(2, 2)
 
 
+def test_the_price_limit_reaches_the_scan_unless_filled_prices_can_pass(spark, data_root):
+    expensive = queries.expensive_listings(spark, str(data_root / "sf0.001"))
+    assert "GreaterThan(initial_price,1000.0)" in physical_plan(expensive)
+
+    unpriced = raw_frame(spark, CATALOG, listings((1, "free")))
+    assert tuples(expensive_listings(unpriced, above=-1)) == [("free", 0.0, 0.0, "Unknown")]
+
+
 def test_the_last_file_replaces_a_product_despite_a_stop(spark, tmp_path, warehouse, monkeypatch):
     stored = listings((1, "old"), (1, "older"), (2, ""), (2, None), (2, "other"))
     jobs.store_catalog(raw_frame(spark, CATALOG, stored), warehouse)

@@ -88,3 +88,5 @@ def test_help_describes_every_query(run, capsys):
 def test_a_refused_job_explains_itself_and_fails(run, caplog):
     assert run("shop-load --out OUT") == 1
     assert "no complete cleaned files" in caplog.text
+    assert run("shop-sql 'SELECT misspelt' --out OUT") == 1
+    assert "misspelt" in caplog.text

@@ -24,7 +24,8 @@ LOSSES = 3
 )
 def test_sampled_cuts_and_caches_survive_lost_shuffles(spark, data_root, name):
     data_dir = str(data_root / "sf0.01")
-    shuffle_outputs = spark._jsc.sc().env().mapOutputTracker()
+    context = spark._jsc.sc()
+    host = context.env().blockManager().blockManagerId().host()
 
     def run():
         result = QUERIES[name](as_if_large(spark), data_dir)
@@ -34,6 +35,6 @@ def test_sampled_cuts_and_caches_survive_lost_shuffles(spark, data_root, name):
         running = pool.submit(run)
         for _ in range(LOSSES):
             wait([running], timeout=0.35)
-            shuffle_outputs.removeOutputsOnHost(spark.conf.get("spark.driver.host"))
+            context.dagScheduler().workerRemoved("worker", host, "lost for the test")
 
     assert_matches_sql(*running.result(), sql_definition(name), data_dir)

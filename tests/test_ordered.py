@@ -89,3 +89,21 @@ def test_a_hot_group_gets_one_task_per_slice(spark):
     sizes = [spark.read.parquet(task_output).count() for task_output in ranked.inputFiles()]
     assert len(sizes) == 8
     assert max(sizes) < 2000
+
+
+def test_what_is_broadcast_grows_with_the_slices_and_not_with_the_groups(spark, monkeypatch):
+    broadcast, sizes = F.broadcast, []
+
+    def measured(table):
+        sizes.append(table.count())
+        return broadcast(table)
+
+    monkeypatch.setattr(F, "broadcast", measured)
+    rows = spark.range(9000).select((F.col("id") % 3000).alias("shelf"), F.col("id").alias("value"))
+    ordered.with_position(rows, ["value"], "position", slices=6)
+    ordered.with_dense_rank(rows, "value", "rank", ["shelf"], slices=6)
+    ordered.with_cumulative_sum(rows, "value", "so_far", "total", slices=6)
+    ordered.with_gaps(rows, "shelf", "value", lambda earlier, later: later - earlier, slices=6)
+
+    assert len(sizes) == 4
+    assert max(sizes) <= 2 * 6

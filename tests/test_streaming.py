@@ -106,6 +106,12 @@ def test_late_orders_split_the_gaps_they_fall_into(run_with_stops, raw, warehous
     assert_same_rows(live, gaps.customer_gap_summary(RawShop(raw).customer_orders))
 
 
+def test_a_table_ahead_of_the_checkpoint_stops_the_stream(spark, deliver, warehouse):
+    live_table(warehouse, commerce.GAP_RISK).replace(spark.range(1), version=7)
+    with pytest.raises(StreamingQueryException, match="ahead of the stream's checkpoint"):
+        run_stream(commerce.track_gap_risk(deliver(ORDERS, 0), warehouse))
+
+
 def test_copies_of_a_sale_are_recognised_across_batches(run_with_stops, raw, warehouse):
     run_with_stops(TRANSACTIONS, lambda feed: stores.track_store_revenue(feed, warehouse))
     live = live_table(warehouse, stores.STORE_REVENUE).read()
