@@ -91,6 +91,13 @@ def courses_merge(spark: SparkSession, args: Namespace) -> None:
     courses.merge_delivery(delivery, _warehouse(spark, args), strict=args.strict)
 
 
+def courses_audit(spark: SparkSession, args: Namespace) -> None:
+    """Save and show the defects and label counts of the stored course tables."""
+    lake = _warehouse(spark, args)
+    for name in courses.save_audit(lake):
+        _deliver(lake.table("audit", name).read())
+
+
 def courses_sql(spark: SparkSession, args: Namespace) -> None:
     """Run a SQL statement on the silver and gold tables."""
     _deliver(courses.run_sql(_warehouse(spark, args), args.statement, dict(args.param)), args.save)
@@ -214,6 +221,7 @@ _COMMANDS = {
     shop_sql: ("statement", "--out", "--param", "--save"),
     courses_refresh: ("--exports", "--out", "--stages", "--strict"),
     courses_merge: ("--raw", "--out", "--strict"),
+    courses_audit: ("--out",),
     courses_sql: ("statement", "--out", "--param", "--save"),
     catalog_export: ("--raw", "--out"),
     catalog_store: ("--raw", "--out"),

@@ -2,7 +2,7 @@
 
 Each stage reads only what the one before it has stored, and replaces its own output. So any stage
 can be started alone, and a stopped run is simply started again. Under the output folder lie
-`bronze/`, `lookup/`, `silver/`, `gold/` and `reports/`.
+`bronze/`, `lookup/`, `silver/`, `gold/`, `reports/` and `audit/`.
 """
 
 import logging
@@ -24,7 +24,7 @@ from tallyworks.plans.learning.bronze import (
     LEARNERS,
     to_bronze,
 )
-from tallyworks.plans.learning.gold import GOLD_TABLES
+from tallyworks.plans.learning.gold import ENGAGEMENT, GOLD_TABLES, REENROLMENT
 from tallyworks.plans.learning.reports import REPORTS
 from tallyworks.plans.learning.silver import SILVER, Details
 from tallyworks.session import run_together
@@ -161,6 +161,22 @@ def save_reports(lake: Warehouse) -> dict[str, int]:
     return run_together(lake.spark, possible)
 
 
+def save_audit(lake: Warehouse) -> dict[str, int]:
+    """Save the defects of the stored bronze load, and the label counts of silver and gold.
+
+    A sudden change in these from one run to the next usually means that an export is broken.
+    """
+    bronze = {name: lake.table("bronze", name).read() for name in BRONZE_TABLES}
+    instructors = lake.table("lookup", INSTRUCTORS).read()
+    graded = [lake.table("gold", name).read() for name in (ENGAGEMENT, REENROLMENT)]
+    findings = {
+        "counts": audit.load_audit(bronze[ENROLMENTS], bronze[COURSES], instructors),
+        "unreadable_values": audit.unreadable_values(bronze),
+        "labels": audit.label_counts(silver_table(lake).read(), *graded),
+    }
+    return lake.replace_all("audit", findings)
+
+
 def run_sql(
     lake: Warehouse, statement: str, parameters: Mapping[str, object] | Sequence | None = None
 ) -> DataFrame:

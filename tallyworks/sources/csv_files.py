@@ -47,7 +47,7 @@ def reading_options(spark: SparkSession, schema: StructType) -> dict[str, object
     """Options for reading CSV under a declared schema, in batch or as a stream.
 
     A header that does not match the schema stops the job, and so does a value that does not fit
-    its type. Tables of nothing but text accept every record.
+    its type. Tables of nothing but text accept every record, padded or cut to their columns.
     """
     only_text = all(field.dataType == TEXT for field in schema)
     mode = "PERMISSIVE" if only_text else "FAILFAST"
@@ -85,7 +85,9 @@ def scan_folder(spark: SparkSession, folder: str, columns: Sequence[str]) -> Dat
         .options(lineSep="\n", comment="\r", columnNameOfCorruptRecord=MALFORMED)
         .csv(folder)
     )
-    last_field = empty_to_null(F.regexp_replace(records[len(columns) - 1], r"\r\z", ""))
+    as_read = records[len(columns) - 1]
+    at_line_end = empty_to_null(F.regexp_replace(as_read, r"\r\z", ""))
+    last_field = F.when(F.col(MALFORMED).isNull(), at_line_end).otherwise(as_read)
     return records.select(_file_name().alias(FILE_NAME), "*").withColumn(columns[-1], last_field)
 
 

@@ -47,6 +47,8 @@ def test_course_commands(run, tmp_path, capsys):
     statement = "SELECT upper(enrolment_id) FROM silver_enrolments WHERE enrolment_id = :id"
     assert run(f"--table-format orc courses-sql '{statement}' --out OUT --param id=late") == 0
     assert "LATE" in capsys.readouterr().out
+    assert run("--table-format orc courses-audit --out OUT") == 0
+    assert "rows_after_dedup" in capsys.readouterr().out
 
 
 def test_catalog_and_store_commands(run, tmp_path):

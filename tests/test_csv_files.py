@@ -1,5 +1,6 @@
 """The CSV dialect. The broken records here are made up for the tests."""
 
+import random
 from itertools import product
 
 import pytest
@@ -19,6 +20,10 @@ def scan(spark, folder, contents):
     return csv_files.scan_folder(spark, str(folder), ["x", "y"])
 
 
+def quoted_if_needed(cell):
+    return cell if set(cell).isdisjoint('",\n\r') else '"' + cell.replace('"', '""') + '"'
+
+
 def test_every_short_text_of_awkward_characters_survives_a_round_trip(spark, tmp_path):
     awkward = '",\n\r\\ #\t\0é'
     texts = ["".join(text) for size in (1, 2, 3) for text in product(awkward, repeat=size)]
@@ -90,6 +95,18 @@ def test_a_folder_scan_keeps_cells_whatever_the_line_ends(spark, tmp_path):
     )
 
 
+def test_a_folder_scan_splits_random_records_where_they_were_joined(spark, tmp_path):
+    pick = random.Random(5)
+    content, expected = "x,y", []
+    for size in pick.choices([2, 2, 2, 3], k=2000):
+        cells = ["".join(pick.choices('",\n\r\\ #\té', k=pick.randrange(5))) for _ in range(size)]
+        cells[-1] = cells[-1].rstrip("\r")
+        line = ",".join(map(quoted_if_needed, cells))
+        content += pick.choice(["\n", "\r\n", "\r\n\r\n"]) + line
+        expected.append(("a.csv", cells[0] or None, cells[1] or None, line if size == 3 else None))
+    assert tuples(scan(spark, tmp_path, {"a.csv": content})) == expected
+
+
 def test_a_wrong_field_count_is_noticed_whichever_columns_are_read(spark, tmp_path):
     records = scan(spark, tmp_path, {"a.csv": "x,y\n1\n2,b\n3,c,\n"})
     assert tuples(records, "x", MALFORMED) == [("1", "1"), ("2", None), ("3", "3,c,")]

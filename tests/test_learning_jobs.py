@@ -52,6 +52,18 @@ def test_each_stored_result_is_complete(finished, typed_dir, name):
     assert_matches_sql(rows.columns, rows, sql_definition(name), typed_dir)
 
 
+def test_auditing_the_stored_tables_equals_auditing_the_raw_ones(finished, typed_dir):
+    definitions = {
+        "counts": "learning_load_audit",
+        "unreadable_values": "learning_unreadable_values",
+        "labels": "learning_label_counts",
+    }
+    assert jobs.save_audit(finished).keys() == definitions.keys()
+    for name, definition in definitions.items():
+        rows = finished.table("audit", name).read()
+        assert_matches_sql(rows.columns, rows, sql_definition(definition), typed_dir)
+
+
 def test_a_saved_report_keeps_its_order_across_files(spark, finished):
     jobs.save_reports(Warehouse(as_if_large(spark), finished.root))
     parts = sorted(Path(finished.path("reports", "course_completion_report")).glob("part-*"))
