@@ -9,7 +9,7 @@ why that table can be broadcast.
 `slices` fixes the number of slices; by default the session's shuffle settings decide.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -107,6 +107,31 @@ def with_cumulative_sum(
     return _with_carries(summed, carries).select(*rows.columns, cumulative.alias(name), total_name)
 
 
+def with_running_sums(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    sums: Mapping[str, str],
+    slices: int | None = None,
+) -> DataFrame:
+    """Add the sums of columns up to and including each row. `sums` maps new names to the columns.
+
+    Null counts as 0. Rows that tie in `order` are added one after another, in any order.
+    """
+    in_slice = Window.partitionBy(_SLICE).orderBy(*order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = _sliced(rows, order, slices).withColumns(
+        {name: F.sum(value).over(so_far) for name, value in sums.items()}
+    )
+    summed = materialize(summed, "sums")
+
+    before = _earlier(Window.orderBy(_SLICE))
+    carries = summed.groupBy(_SLICE).agg(
+        *[F.sum(F.sum(value)).over(before).alias(f"_before_{name}") for name, value in sums.items()]
+    )
+    totals = [(F.zeroifnull(f"_before_{name}") + F.zeroifnull(name)).alias(name) for name in sums]
+    return _with_carries(summed, carries).select(*rows.columns, *totals)
+
+
 def with_gaps(
     rows: DataFrame,
     key: str,

@@ -1,7 +1,8 @@
 """Spark session settings, and running independent jobs side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -51,6 +52,18 @@ def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like `apply_defaults`, but only for the jobs that run within the block."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    apply_defaults(spark, settings)
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def tune_joins(spark: SparkSession) -> None:
     """Give a session the join settings on which the plans count. Reading a table does this."""
     apply_defaults(spark, _JOIN_SETTINGS)
