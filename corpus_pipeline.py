@@ -20,7 +20,7 @@ from tallyworks.sources.scratch import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not clearly in one of the labelled languages.
+    """Drop texts that are null, have no letter, or are not clearly in one labelled language.
 
     The model learns from the rows that have a `lang`; without any, no row is kept.
     """

@@ -70,8 +70,10 @@ def _grow(
     if best is None:
         return float(residual / (weight + 1))
     goes_low = features[:, best[0]] <= best[1]
-    sides = (goes_low, ~goes_low)
-    return Split(*best, *(_grow(features[at], residuals[at], weights[at], depth - 1) for at in sides))
+    low, high = (
+        _grow(features[at], residuals[at], weights[at], depth - 1) for at in (goes_low, ~goes_low)
+    )
+    return Split(*best, low, high)
 
 
 def _leaves(node: Split | float, features: np.ndarray) -> np.ndarray | float:

@@ -149,7 +149,9 @@ def _compare_leaves(
         tiles.deal_into_tiles(members, tile_rows)
         .join(payload, "node")
         .groupBy(*tiles.TILE)
-        .applyInArrow(lambda tile: _compare(tile, threshold), "node binary, links long, root binary")
+        .applyInArrow(
+            lambda tile: _compare(tile, threshold), "node binary, links long, root binary"
+        )
     )
 
 

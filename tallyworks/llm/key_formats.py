@@ -53,7 +53,7 @@ def private_key_format(data: bytes) -> str | None:
 
 
 def signed_token_format(token: str) -> str | None:
-    """The algorithm of `header.payload.signature`, if the signature has the size that it implies."""
+    """The algorithm of `header.payload.signature`, if it implies the size of the signature."""
     header, _, signature = token.split(".")
     try:
         algorithm = json.loads(_from_base64(header))["alg"]

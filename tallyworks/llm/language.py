@@ -81,7 +81,9 @@ def language_of(text: Column | str, model: LanguageModel) -> Column:
     under a model that has learned nothing are `und` with score 0.
     """
     shared = SparkSession.active().sparkContext.broadcast(model)
-    return map_texts(lambda texts: _identify(texts, shared.value), text, "lang string, score double")
+    return map_texts(
+        lambda texts: _identify(texts, shared.value), text, "lang string, score double"
+    )
 
 
 def keep_identified(

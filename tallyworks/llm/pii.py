@@ -42,10 +42,8 @@ def fit_detector(
     spans above it reach `precision`. Without examples, only strictly valid spans are selected.
     """
     found = F.col("found")
-    annotated = F.exists(
-        "spans",
-        lambda span: (span.kind == found.kind) & (span.start == found.start) & (span.end == found.end),
-    )
+    place = F.struct("found.kind", "found.start", "found.end")
+    annotated = F.exists("spans", lambda span: F.struct(span.kind, span.start, span.end) == place)
     sample = (
         examples.select(text_or_empty("text").alias("text"), "spans")
         .withColumn("draw", F.xxhash64("text"))
@@ -69,7 +67,9 @@ def fit_detector(
     calibration = Calibration.fit(margins[held_out], labels[held_out])
     scores = calibration.probability(margins)
     groups = {kind: held_out & (kinds == kind) for kind in KINDS}
-    thresholds = {kind: _threshold(scores[at], labels[at], precision) for kind, at in groups.items()}
+    thresholds = {
+        kind: _threshold(scores[at], labels[at], precision) for kind, at in groups.items()
+    }
     return Detector(trees, calibration, thresholds)
 
 
@@ -94,7 +94,8 @@ def redact(docs: DataFrame, detector: Detector) -> DataFrame:
 
     redacted = spans.replace(F.col("row.text"), F.col("spans"), label)
     columns = {name: F.col("row").getField(name) for name in docs.columns} | {"text": redacted}
-    return _with_spans(docs, detector).select([value.alias(name) for name, value in columns.items()])
+    named = [value.alias(name) for name, value in columns.items()]
+    return _with_spans(docs, detector).select(named)
 
 
 def _with_spans(docs: DataFrame, detector: Detector) -> DataFrame:
@@ -112,11 +113,11 @@ def _with_spans(docs: DataFrame, detector: Detector) -> DataFrame:
 
     margin, line = detector.trees.sql("c.x"), detector.calibration
     score = f"1 / (1 + exp(-({line.slope:.17e} * ({margin}) + {line.intercept:.17e})))"
-    fields = f"'start', c.start, 'end', c.end, 'kind', c.kind, 'certain', c.certain, 'score', {score}"
-    scored = F.expr(f"transform(candidates, c -> named_struct({fields}))")
+    fields = "'start', c.start, 'end', c.end, 'kind', c.kind, 'certain', c.certain"
+    scored = F.expr(f"transform(candidates, c -> named_struct({fields}, 'score', {score}))")
     proposed = F.transform(spans.let(text_or_empty("text"), candidates), described)
     return docs.select(F.struct("*").alias("row"), proposed.alias("candidates")).select(
-        "row", F.sort_array(F.filter(scored, selected)).alias("spans")
+        "row", F.sort_array(F.array_distinct(F.filter(scored, selected))).alias("spans")
     )
 
 

@@ -13,7 +13,10 @@ KINDS = ("email", "ip", "card", "phone", "national_id", "iban", "birth_date")
 _CONTEXT = 32
 _LARGEST_FEATURE = 64
 
-# Words that announce each kind, and words that announce a number about a thing rather than a person.
+# No email address is longer (RFC 5321), and all other kinds are far shorter.
+_LONGEST_VALUE = 254
+
+# Words that announce each kind, and words that announce a number about a thing.
 _PERSONAL_CUES = {
     "email": "e-?mail|mail|contact|write|reach|correo|courriel",
     "ip": "ip|ipv6|address|host|client|login|logged|connected",
@@ -33,14 +36,16 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]+", "")
 
 
-def _passes_luhn(value: Column) -> Column:
+def passes_luhn(value: Column) -> Column:
+    """Whether the digits have the checksum of a card number."""
     doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
     digits = F.reverse(F.regexp_extract_all(value, F.lit("[0-9]"), 0)).cast("array<int>")
     terms = F.transform(digits, lambda n, at: F.when(at % 2 == 1, doubled[n]).otherwise(n))
     return F.aggregate(terms, F.lit(0), lambda total, term: (total + term) % 10) == 0
 
 
-def _passes_mod_97(value: Column) -> Column:
+def passes_mod_97(value: Column) -> Column:
+    """Whether the capitals and digits have the checksum of an IBAN."""
     rotated = F.concat(F.substr(value, F.lit(5)), F.left(value, F.lit(4)))
     symbols = F.regexp_extract_all(rotated, F.lit("[0-9A-Z]"), 0)
     numbers = F.transform(symbols, lambda symbol: F.conv(symbol, 36, 10).cast("int"))
@@ -55,7 +60,7 @@ def _is_address(value: Column) -> Column:
 
 
 def _is_card(value: Column) -> Column:
-    return F.length(_digits(value)).between(16, 19) & _passes_luhn(value)
+    return F.length(_digits(value)).between(16, 19) & passes_luhn(value)
 
 
 def _is_phone(value: Column) -> Column:
@@ -68,9 +73,12 @@ class _Generator:
 
     kind: str
     pattern: str
-    certain: Callable[[Column], Column] = lambda _: F.lit(False)
+    certain: Callable[[Column], Column] | None = None
+
 
+_SIXTEEN_DIGITS = r"\d{4}(?:[ -]?\d{4}){3}"
 
+# The first four take whole runs, and the next four look into a run that other numbers prolong.
 # Look-behinds and possessive repeats keep the search linear and the stack flat on very long runs.
 _GENERATORS = (
     _Generator(
@@ -81,6 +89,10 @@ _GENERATORS = (
     _Generator("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_address),
     _Generator("card", r"[0-9](?:[ -]?[0-9]){11,}+", _is_card),
     _Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone),
+    _Generator("card", rf"(?<!\d){_SIXTEEN_DIGITS}(?=[ -]\d)"),
+    _Generator("card", rf"(?<=\d[ -]){_SIXTEEN_DIGITS}(?![ -]?\d)"),
+    _Generator("card", r"(?<=\d[ -])\d{13,19}(?=[ -]\d)"),
+    _Generator("phone", r"\+\d{1,3} ?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{4}(?=[ ().-]++\d)"),
     _Generator("phone", r"(?=[(\d])(?<![\w+])(?:\(\d{2,5}\)|\d{2,5})(?:[ .-]?\d{2,4}){2,4}\b"),
     _Generator(
         "email",
@@ -95,25 +107,25 @@ _GENERATORS = (
 # Every match of every generator holds one of these characters.
 _TELLTALE = r"[0-9@:\[(]"
 
-_CANDIDATES = (
-    "array<struct<start: int, end: int, value: string, before: string, after: string, "
-    "kind: string, certain: boolean>>"
-)
-
 
 def candidates(text: Column) -> Column:
     """The proposals of all generators, which may overlap, each with its `kind` and `certain`."""
 
-    def proposals(generator: _Generator) -> Column:
-        return F.transform(
-            find_matches(text, generator.pattern, _CONTEXT),
-            lambda match: match.withField("kind", F.lit(generator.kind)).withField(
-                "certain", generator.certain(match["value"])
-            ),
-        )
-
-    proposed = F.concat(*map(proposals, _GENERATORS))
-    return F.when(text.rlike(_TELLTALE), proposed).otherwise(F.array().cast(_CANDIDATES))
+    def judged(match: Column) -> Column:
+        checks = [
+            F.when(match["pattern"] == index, generator.certain(match["value"]))
+            for index, generator in enumerate(_GENERATORS)
+            if generator.certain
+        ]
+        kind = F.lit([generator.kind for generator in _GENERATORS])[match["pattern"]]
+        return match.withField("kind", kind).withField("certain", F.coalesce(*checks, F.lit(False)))
+
+    matches = find_matches(text, [generator.pattern for generator in _GENERATORS], _CONTEXT)
+    proposed = F.filter(
+        F.transform(matches, judged),
+        lambda found: found["certain"] | (F.length(found["value"]) <= _LONGEST_VALUE),
+    )
+    return F.when(text.rlike(_TELLTALE), proposed).otherwise(F.array())
 
 
 def features(candidate: Column) -> Column:
@@ -133,7 +145,7 @@ def features(candidate: Column) -> Column:
         F.regexp_count(value, F.lit("-")),
         value.startswith("("),
         value.contains("::"),
-        F.when(kind == "card", _passes_luhn(value)).when(kind == "iban", _passes_mod_97(value)),
+        F.when(kind == "card", passes_luhn(value)).when(kind == "iban", passes_mod_97(value)),
     ]
     of_context = [
         F.coalesce(*personal),
@@ -142,4 +154,6 @@ def features(candidate: Column) -> Column:
         after.rlike(r"\A(?:[ .,:/-]?\d| ?[%€])"),
     ]
     numbers = F.array(*[feature.cast("int") for feature in (*of_format, *of_context)])
-    return F.transform(numbers, lambda number: F.least(F.zeroifnull(number), F.lit(_LARGEST_FEATURE)))
+    return F.transform(
+        numbers, lambda number: F.least(F.zeroifnull(number), F.lit(_LARGEST_FEATURE))
+    )

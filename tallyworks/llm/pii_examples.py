@@ -3,20 +3,31 @@
 All values are made up: Spark fills masks with pseudo-random digits and letters.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# What a mask's placeholders stand for. Every other character stands for itself.
+from tallyworks.llm.pii_candidates import passes_luhn, passes_mod_97
+
+# What a mask's placeholders stand for.
 _ALPHABETS = {"#": "0123456789", "%": "123456789", "^": "0123456789abcdef", "*": "aeiklmnorst"}
 
+# Placeholders for check digits, and what the whole value must then satisfy.
+_CHECKS = {"??": passes_mod_97, "?": passes_luhn, "!": lambda value: ~passes_luhn(value)}
+
 _EMAILS = ["*****.**@example.org", "***** [at] example [dot] org", "***.****(at)example.com"]
 _ADDRESSES = ["192.0.2.%#", "2001:db8:^^^^:^^^:^^^^:^^:^^^^:^^^^", "2001:db8::^^^^:^^^"]
-_CARDS = ["4###############", "5### #### #### ####", "37## ###### #####", "4###-####-####-####"]
-_CLEAR_PHONES = ["+1 (%##) 555-01##", "+44 20 7946 0###", "(%##) 555-01##", "%##-555-01##"]
+_LONG_CARDS = ["4##############?", "5### #### #### ###?", "4###-####-####-###?"]
+_CARDS = [*_LONG_CARDS, "37## ###### ####?"]
+_CARD_LIKE = [mask.replace("?", "!") for mask in _CARDS]
+_FULL_PHONES = ["+1 (%##) 555-01##", "+44 20 7946 0###"]
+_LOCAL_PHONES = ["(%##) 555-01##", "%##-555-01##"]
 _BARE_PHONES = ["%##55501##", "0%# ### ####", "0% ## ## ## ##", "%##.555.01##", "0%## #######"]
 _BARE_IDS = ["9########", "9## ## ####"]
-_ACCOUNTS = ["DE## #### #### #### #### ##", "FR#########################", "GB## TEST #### #### #### ##"]
+_ACCOUNTS = ["DE?? #### #### #### #### ##", "FR??" + "#" * 23, "GB?? TEST #### #### #### ##"]
 _DATES = ["19##-0%-1#", "2%.0%.19##", "%/1#/19##", "0%/2%/200#"]
+_LOOK_ALIKES = [*_CARD_LIKE, *_BARE_PHONES, *_BARE_IDS]
 _OTHER_NUMBERS = [
     "1#:3#:0#",
     "%.%.%###.%##",
@@ -28,31 +39,40 @@ _OTHER_NUMBERS = [
     "%#.######",
     "AB##########",
     "%#####",
+    "%" + "#" * 23,
+    "%# %# %# %# %# %# %# %# %# %# %#",
 ]
 
 _NEUTRAL = ["", "It reads ", "and then ", "See also: ", "und dann ", "voici ", "The list has "]
 _ABOUT_THINGS = ["Order ", "invoice no. ", "Serial: ", "tracking number ", "total $", "build #"]
+_ABOUT_CARDS = ["Card number: ", "paid by Visa ", "amex ", "Kreditkarte "]
+_ABOUT_PHONES = ["Phone: ", "call me on ", "Tel. ", "mobile ", "teléfono "]
+_WORDS = ["", ".", ", thanks", " and more", ".\nThe next line", ") as before"]
+_NUMBERS = [" 12/29", " 48151 km", " 1029384756 units"]
 
-# The kind (empty for what is not personal), the masks of its values, and what may precede them.
+# The kind (empty if not personal), the masks of its values, and what comes before and after them.
 _TEMPLATES = [
-    ("email", _EMAILS, ["Email: ", "write to ", *_NEUTRAL]),
-    ("ip", _ADDRESSES, ["client ", "Logged in from ", *_NEUTRAL]),
-    ("card", _CARDS, ["Card number: ", "paid by Visa ", "my amex is ", "Kreditkarte "]),
-    ("phone", _CLEAR_PHONES, ["Phone: ", "call me on ", *_NEUTRAL]),
-    ("phone", _BARE_PHONES, ["Phone: ", "call me on ", "Tel. ", "mobile ", "teléfono "]),
-    ("national_id", ["9##-##-####"], ["SSN: ", *_NEUTRAL]),
-    ("national_id", _BARE_IDS, ["SSN ", "social security number ", "Tax ID: "]),
-    ("iban", _ACCOUNTS, ["IBAN: ", "transfer to ", "Konto ", *_NEUTRAL]),
-    ("birth_date", _DATES, ["born ", "Date of birth: ", "DOB ", "geboren am "]),
-    ("", _DATES, ["Published ", "updated on ", *_NEUTRAL]),
-    ("", [*_CARDS, *_BARE_PHONES, *_BARE_IDS], _NEUTRAL),
-    ("", [*_CARDS, *_BARE_PHONES, *_BARE_IDS, "%##-###-####", "%##-##-####"], _ABOUT_THINGS),
-    ("", _OTHER_NUMBERS, [*_ABOUT_THINGS, *_NEUTRAL]),
+    ("email", _EMAILS, ["Email: ", "write to ", *_NEUTRAL], _WORDS),
+    ("ip", _ADDRESSES, ["client ", "Logged in from ", *_NEUTRAL], _WORDS),
+    ("card", [*_CARDS, *_CARD_LIKE], _ABOUT_CARDS, _WORDS),
+    ("card", _CARDS, _NEUTRAL, _WORDS),
+    ("card", _LONG_CARDS, ["row 7001 ", "since 1999 "], [*_WORDS, *_NUMBERS[1:]]),
+    ("card", _LONG_CARDS, [*_ABOUT_CARDS, *_NEUTRAL], _NUMBERS),
+    ("phone", [*_FULL_PHONES, *_LOCAL_PHONES], [*_ABOUT_PHONES, *_NEUTRAL], _WORDS),
+    ("phone", _FULL_PHONES, [*_ABOUT_PHONES, *_NEUTRAL], _NUMBERS[1:]),
+    ("phone", _BARE_PHONES, _ABOUT_PHONES, _WORDS),
+    ("national_id", ["9##-##-####"], ["SSN: ", *_NEUTRAL], _WORDS),
+    ("national_id", _BARE_IDS, ["SSN ", "social security number ", "Tax ID: "], _WORDS),
+    ("iban", _ACCOUNTS, ["IBAN: ", "transfer to ", "Konto ", *_NEUTRAL], _WORDS),
+    ("birth_date", _DATES, ["born ", "Date of birth: ", "DOB ", "geboren am "], _WORDS),
+    ("", _DATES, ["Published ", "updated on ", *_NEUTRAL], _WORDS),
+    ("", _LOOK_ALIKES, _NEUTRAL, [*_WORDS, *_NUMBERS]),
+    ("", [*_LOOK_ALIKES, "%##-###-####", "%##-##-####"], _ABOUT_THINGS, _WORDS),
+    ("", _OTHER_NUMBERS, [*_ABOUT_THINGS, *_NEUTRAL], _WORDS),
 ]
-_ENDINGS = ["", ".", ", thanks", " and more", ".\nThe next line", ") as before"]
 
 
-def made_up_examples(spark: SparkSession, count: int = 4000) -> DataFrame:
+def made_up_examples(spark: SparkSession, count: int = 6000) -> DataFrame:
     """`count` rows of `text` and its personal `spans`, the same on every run."""
 
     def draw(choices: Column, *salt: Column) -> Column:
@@ -65,17 +85,27 @@ def made_up_examples(spark: SparkSession, count: int = 4000) -> DataFrame:
         ]
         return F.coalesce(*drawn, symbol)
 
-    kind, masks, leads = (draw(F.lit(list(column))) for column in zip(*_TEMPLATES, strict=True))
-    value = F.array_join(F.transform(F.split(draw(masks, F.lit("mask")), ""), filled), "")
+    def one_of(part: int) -> Column:
+        choices = draw(F.lit(["|".join(template[part]) for template in _TEMPLATES]))
+        return draw(F.split(choices, r"\|"), F.lit(part))
+
     parts = spark.range(count).select(
-        kind.alias("kind"),
-        draw(leads, F.lit("lead")).alias("lead"),
-        value.alias("value"),
-        draw(F.lit(_ENDINGS), F.lit("ending")).alias("ending"),
+        draw(F.lit([template[0] for template in _TEMPLATES])).alias("kind"),
+        F.array_join(F.transform(F.split(one_of(1), ""), filled), "").alias("value"),
+        one_of(2).alias("lead"),
+        one_of(3).alias("ending"),
     )
+    for gap, is_right in _CHECKS.items():
+        parts = parts.withColumn("value", _with_check_digits(F.col("value"), gap, is_right))
     start = F.length("lead")
     span = F.struct("kind", start.alias("start"), (start + F.length("value")).alias("end"))
     return parts.select(
         F.concat("lead", "value", "ending").alias("text"),
         F.filter(F.array(span), lambda span: span["kind"] != "").alias("spans"),
     )
+
+
+def _with_check_digits(value: Column, gap: str, is_right: Callable[[Column], Column]) -> Column:
+    numbers = F.sequence(F.lit(0), F.lit(10 ** len(gap) - 1))
+    tries = F.transform(numbers, lambda n: F.replace(value, F.lit(gap), F.lpad(n, len(gap), "0")))
+    return F.when(value.contains(gap), F.filter(tries, is_right)[0]).otherwise(value)

@@ -33,7 +33,7 @@ _LONG_WORD = 8
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A text's margin is `bias` plus the mean of `weights` over its n-grams, scaled by `sqrt(n)`."""
+    """A text's margin is `bias` plus the sum of the `weights` of its n features over sqrt(n)."""
 
     weights: np.ndarray
     bias: float

@@ -4,6 +4,7 @@ The folder holds `NAME.parquet` for `documents`, `labels`, `benchmark`, `embeddi
 """
 
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ from tallyworks.llm.spans import listing
 from tallyworks.llm.tokenizing import Vocabulary
 from tallyworks.sources import files
 
+# Where plain SQL can state a result, this folder holds it for the tests.
+SQL_FOLDER = Path(__file__).parent / "sql"
+
 # Host, path and verdict.
 URL_RULES = [
     ("com", "/", url_rules.ALLOW),

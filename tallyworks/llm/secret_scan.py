@@ -37,7 +37,9 @@ _LINE_BREAKS = re.compile(r"\s|\\[nr]|\\")
 _DEEPEST_ENCODING = 2
 
 # Every finding holds a match of this.
-_TELLTALE = "|".join([f"(?i:{_ASSIGNMENT.pattern})", "AKIA", "[0-9a-f]{16}", r"[\w+/-]{24}", "-BEGIN"])
+_TELLTALE = "|".join(
+    [f"(?i:{_ASSIGNMENT.pattern})", "AKIA", "[0-9a-f]{16}", r"[\w+/-]{24}", "-BEGIN"]
+)
 
 _FINDING = pa.struct(
     {"start": pa.int32(), "end": pa.int32(), "kind": pa.string(), "format": pa.string()}

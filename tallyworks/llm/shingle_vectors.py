@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import Ragged, chunks, ranges, run_starts
+from tallyworks.llm.arrays import Ragged, chunks, run_starts
 from tallyworks.llm.runtime import prepare, text_or_empty
 from tallyworks.llm.words import Words, shingles
 

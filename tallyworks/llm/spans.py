@@ -5,7 +5,7 @@ All of these take about linear time, however long the text is and however many s
 """
 
 import codecs
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,14 +18,22 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def find_matches(text: Column, pattern: str, context: int) -> Column:
-    """The leftmost non-overlapping matches: `start`, `end`, `value`, `before` and `after`.
+def find_matches(text: Column, patterns: Sequence[str], context: int) -> Column:
+    """The leftmost non-overlapping matches of each pattern in turn.
 
-    The last two hold up to `context` characters, and stop at a neighbouring match. Spark gives no
-    positions, so they are summed from the lengths of the matches and of the gaps between them.
+    A match has `start`, `end`, `value`, the index of its `pattern`, and up to `context` characters
+    `before` and `after` it, which stop at the pattern's next match. Spark gives no positions, so
+    they are summed from the lengths of the matches and of the gaps between them.
     """
 
-    def located(parts: Column) -> Column:
+    def cut(pattern: str) -> Column:
+        def with_gaps(values: Column) -> Column:
+            gaps = F.when(F.size(values) > 0, F.split(text, pattern))
+            return F.struct(values.alias("values"), gaps.alias("gaps"))
+
+        return let(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
+
+    def located(parts: Column, pattern: Column) -> Column:
         values, gaps = parts["values"], parts["gaps"]
         steps = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
         return F.transform(
@@ -34,16 +42,13 @@ def find_matches(text: Column, pattern: str, context: int) -> Column:
                 (end - F.length(values[at])).alias("start"),
                 end.alias("end"),
                 values[at].alias("value"),
+                pattern.alias("pattern"),
                 F.right(gaps[at], F.lit(context)).alias("before"),
                 F.left(gaps[at + 1], F.lit(context)).alias("after"),
             ),
         )
 
-    def with_gaps(values: Column) -> Column:
-        gaps = F.when(F.size(values) > 0, F.split(text, pattern))
-        return let(F.struct(values.alias("values"), gaps.alias("gaps")), located)
-
-    return let(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
+    return F.flatten(F.transform(F.array(*map(cut, patterns)), located))
 
 
 def merge(spans: Column) -> Column:

@@ -8,6 +8,7 @@ per block then tells it how many documents came before, and where its first one
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -138,7 +139,7 @@ def _find_separators(
     for batch in batches:
         for index, block in enumerate(batch.to_pylist()):
             tokens = min(block_tokens, block["file_tokens"] - block["first"])
-            file_system, name = FileSystem.from_uri(block["file"])
+            file_system, name = FileSystem.from_uri(quote(block["file"], safe="%/:@"))
             with file_system.open_input_file(name) as file:
                 data = file.read_at(tokens * layout.width, block["first"] * layout.width)
             ids = np.frombuffer(data, layout.id_type, tokens)

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyworks.errors import ConfigurationError
-from tallyworks.llm.arrays import Ragged, chunk_bounds
+from tallyworks.llm.arrays import Ragged, chunk_bounds, run_starts
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
@@ -139,7 +139,7 @@ class _WordEncoder(_Encoder):
         data = np.append(words.values, np.zeros(2, np.uint8))
         starts = words.offsets[:-1]
         spaced = (data[starts] == ord(" ")) & self._starts_word[data[starts + 1]]
-        opens_call = ~spaced | (words.lengths < 2) | (np.diff(starts // _CALL_BYTES, prepend=-1) > 0)
+        opens_call = ~spaced | (words.lengths < 2) | run_starts(starts // _CALL_BYTES)
         calls = Ragged(words.values, np.append(starts[opens_call], len(words.values)))
         ids = np.concatenate([self._ids(call.decode()) for call in calls.to_arrow().to_pylist()])
         return Ragged(ids, np.searchsorted(self._token_bytes[ids].cumsum(), words.offsets, "right"))

@@ -121,7 +121,8 @@ def _classes(
     buckets = F.arrow_udf(_buckets, "array<long>")("shingles", "weights")
     vectors = materialize(vectors.withColumn("buckets", buckets), "vectors")
 
-    components = materialize(connected_components(_links(vectors, limit, tile_entries)), "components")
+    links = _links(vectors, limit, tile_entries)
+    components = materialize(connected_components(links), "components")
     texts = texts.join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )
@@ -148,9 +149,10 @@ def _buckets(shingles: pa.Array, weights: pa.Array) -> pa.Array:
 def _links(vectors: DataFrame, limit: float, tile_entries: int) -> DataFrame:
     """Edges that connect the same texts as all similar pairs within the buckets would."""
     members = vectors.select("node", "own_share", "entries", F.explode("buckets").alias("bucket"))
+    most_typical = F.min(F.struct("own_share", "node"))["node"]
     pivots = (
         members.groupBy("bucket")
-        .agg(F.min(F.struct("own_share", "node"))["node"].alias("pivot"), F.count("*").alias("size"))
+        .agg(most_typical.alias("pivot"), F.count("*").alias("size"))
         .where(F.col("size") > 1)
     )
     members = members.join(materialize(pivots, "pivots"), "bucket")
