@@ -11,20 +11,22 @@ from datetime import date, datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.errors import TallyworksError
+from tallyworks.errors import MissingTableError, TallyworksError
 from tallyworks.operators.quality import profile
 from tallyworks.plans.catalog import jobs as catalog
+from tallyworks.plans.catalog.attributes import save_attributes
+from tallyworks.plans.commerce import deliveries, exports
 from tallyworks.plans.commerce import jobs as shop
 from tallyworks.plans.commerce.periods import Period
-from tallyworks.plans.commerce.shop import RawShop
+from tallyworks.plans.commerce.shop import TABLES, RawShop
 from tallyworks.plans.learning import jobs as courses
-from tallyworks.plans.registry import QUERIES
+from tallyworks.plans.registry import QUERIES, arguments_of, read_arguments
 from tallyworks.plans.stores import jobs as stores
 from tallyworks.session import build_session
-from tallyworks.sources.inference import read_csv_inferred
-from tallyworks.sources.raw import read_raw
+from tallyworks.sources.inference import describe_inferred, load_inferred, read_csv_inferred
+from tallyworks.sources.raw import RawFolder, read_raw
 from tallyworks.sources.tables import Warehouse
-from tallyworks.streaming.commerce import track_daily_revenue, track_gap_risk
+from tallyworks.streaming.commerce import index_orders, track_daily_revenue, track_gap_risk
 from tallyworks.streaming.feeds import read_feed, run_stream
 from tallyworks.streaming.learning import append_bronze_enrolments, track_course_completion
 from tallyworks.streaming.stores import track_store_revenue
@@ -50,6 +52,20 @@ def shop_load(spark: SparkSession, args: Namespace) -> None:
     shop.load_tables(shop.cleaned_files(output), output)
 
 
+def shop_import(spark: SparkSession, args: Namespace) -> None:
+    """Store the raw shop exports uncleaned, and show the records read, stored and rejected."""
+    _show_stored(exports.load_exports(args.raw, _warehouse(spark, args)))
+
+
+def shop_deliver(spark: SparkSession, args: Namespace) -> None:
+    """Add a delivery of any of the raw shop tables to the loaded ones."""
+    folder = RawFolder(spark, args.raw)
+    tables = folder.read_all(filter(folder.has, TABLES))
+    if not tables:
+        raise MissingTableError(f"{args.raw} holds none of {', '.join(TABLES)}")
+    deliveries.apply_delivery(tables, args.number, _warehouse(spark, args))
+
+
 def shop_analyse(spark: SparkSession, args: Namespace) -> None:
     """Save the sixteen analyses of the loaded shop tables."""
     shop.save_analyses(_warehouse(spark, args), args.as_of or date.today())
@@ -59,7 +75,7 @@ def shop_quality(spark: SparkSession, args: Namespace) -> None:
     """Save and show the quality report of the raw shop files."""
     output = _warehouse(spark, args)
     shop.save_quality_report(RawShop.in_folder(spark, args.raw), output)
-    _deliver(output.table("quality", "summary").read())
+    _show_stored(output.table("quality", "summary").read())
 
 
 def shop_quarantine(spark: SparkSession, args: Namespace) -> None:
@@ -72,7 +88,7 @@ def shop_period(spark: SparkSession, args: Namespace) -> None:
     """Save and show a period's figures and top products, from the loaded shop tables."""
     output = _warehouse(spark, args)
     for name in shop.save_period_report(output, Period(args.start, args.end)):
-        _deliver(output.table("period", name).read())
+        _show_stored(output.table("period", name).read())
 
 
 def shop_sql(spark: SparkSession, args: Namespace) -> None:
@@ -95,7 +111,7 @@ def courses_audit(spark: SparkSession, args: Namespace) -> None:
     """Save and show the defects and label counts of the stored course tables."""
     lake = _warehouse(spark, args)
     for name in courses.save_audit(lake):
-        _deliver(lake.table("audit", name).read())
+        _show_stored(lake.table("audit", name).read())
 
 
 def courses_sql(spark: SparkSession, args: Namespace) -> None:
@@ -119,6 +135,11 @@ def catalog_upsert(spark: SparkSession, args: Namespace) -> None:
     catalog.apply_delivery(args.landing, _warehouse(spark, args))
 
 
+def catalog_attributes(spark: SparkSession, args: Namespace) -> None:
+    """Unpack the catalog's JSON cells into a table of product attributes."""
+    save_attributes(read_raw(spark, args.raw, "product_catalog"), _warehouse(spark, args))
+
+
 def stores_export(spark: SparkSession, args: Namespace) -> None:
     """Export the till records that have a user as CSV."""
     path = _warehouse(spark, args).path("exports", "transactions.csv")
@@ -146,6 +167,8 @@ def stream_completion(spark: SparkSession, args: Namespace) -> None:
 def stream_daily_revenue(spark: SparkSession, args: Namespace) -> None:
     """Keep revenue per region and day current from arriving order item files."""
     feed, orders = _feed(spark, args, "shop_order_items"), read_raw(spark, args.raw, "shop_orders")
+    if args.new_orders:
+        index_orders(orders, _warehouse(spark, args))
     run_stream(track_daily_revenue(feed, orders, _warehouse(spark, args)), args.every)
 
 
@@ -166,9 +189,16 @@ def csv_profile(spark: SparkSession, args: Namespace) -> None:
     _deliver(profile(read_csv_inferred(spark, args.landing)), args.save)
 
 
+def csv_load(spark: SparkSession, args: Namespace) -> None:
+    """Store any CSV file or folder as a table of inferred types, and show its columns."""
+    output = _warehouse(spark, args)
+    load_inferred(args.landing, output, args.table)
+    _show_stored(describe_inferred(output.table("inferred", args.table).read()))
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Run one query straight from raw tables. `query --help` lists them all."""
-    _deliver(QUERIES[args.name](spark, args.raw), args.save)
+    """Run one query straight from raw tables. `query --help` lists them and their arguments."""
+    _deliver(QUERIES[args.name](spark, args.raw, **read_arguments(args.name, args.arg)), args.save)
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -202,6 +232,10 @@ _ARGUMENTS = {
     "--stages": {"nargs": "+", "choices": courses.STAGES, "default": courses.STAGES},
     "--strict": {"action": "store_true", "help": "stop if a value cannot take its silver type"},
     "--param": {"type": _parameter, "action": "append", "default": [], "metavar": "NAME=VALUE"},
+    "--arg": {"type": _setting, "action": "append", "default": [], "metavar": "NAME=VALUE"},
+    "--number": {"type": int, "required": True, "help": "number of the delivery, counting up"},
+    "--table": {"required": True, "help": "name under which the rows are stored"},
+    "--new-orders": {"action": "store_true", "help": "the orders changed since the last start"},
     "--conf": {"type": _setting, "action": "append", "default": [], "metavar": "SPARK_KEY=VALUE"},
     "--feed-format": {"choices": ("csv", "parquet"), "default": "csv"},
     "--files-per-batch": {"type": int, "help": "most files in one batch (default: all new ones)"},
@@ -214,6 +248,8 @@ _COMMANDS = {
     shop_run: ("--raw", "--out", "--as-of"),
     shop_clean: ("--raw", "--out"),
     shop_load: ("--out",),
+    shop_import: ("--raw", "--out"),
+    shop_deliver: ("--raw", "--out", "--number"),
     shop_analyse: ("--out", "--as-of"),
     shop_quality: ("--raw", "--out"),
     shop_quarantine: ("--raw", "--out", "--checked-at"),
@@ -226,15 +262,17 @@ _COMMANDS = {
     catalog_export: ("--raw", "--out"),
     catalog_store: ("--raw", "--out"),
     catalog_upsert: ("--landing", "--out"),
+    catalog_attributes: ("--raw", "--out"),
     stores_export: ("--raw", "--out"),
     stores_export_sorted: ("--raw", "--out"),
     stream_bronze: _FEED,
     stream_completion: ("--raw", *_FEED),
-    stream_daily_revenue: ("--raw", *_FEED),
+    stream_daily_revenue: ("--raw", "--new-orders", *_FEED),
     stream_gap_risk: _FEED,
     stream_store_revenue: _FEED,
     csv_profile: ("--landing", "--save"),
-    query: ("name", "--raw", "--save"),
+    csv_load: ("--landing", "--out", "--table"),
+    query: ("name", "--raw", "--arg", "--save"),
 }
 
 
@@ -280,13 +318,21 @@ def _feed(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
     return read_feed(spark, args.landing, table, args.feed_format, args.files_per_batch)
 
 
-def _deliver(result: DataFrame, path: str | None = None) -> None:
+def _deliver(result: DataFrame, path: str | None) -> None:
     if path:
         result.write.parquet(path)
     else:
         result.show(SHOWN_ROWS, truncate=False)
+        print(f"At most {SHOWN_ROWS} rows are shown; --save PATH writes the whole result.")
+
+
+def _show_stored(rows: DataFrame) -> None:
+    rows.show(SHOWN_ROWS, truncate=False)
 
 
 def _query_list() -> str:
-    summaries = {name: inspect.getdoc(run).splitlines()[0] for name, run in QUERIES.items()}
-    return "queries:\n" + "\n".join(f"  {name:33}{text}" for name, text in summaries.items())
+    lines = ["queries:"]
+    for name, run in QUERIES.items():
+        lines.append(f"  {name:33}{inspect.getdoc(run).splitlines()[0]}")
+        lines += [f"{'':37}--arg {key}={form.usage}" for key, form in arguments_of(name).items()]
+    return "\n".join(lines)

@@ -7,12 +7,14 @@ therefore checks the shape of the text first. None depends on the session's time
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
     DoubleType,
     IntegerType,
     LongType,
+    StringType,
     TimestampNTZType,
 )
 
@@ -20,6 +22,7 @@ WHOLE_NUMBER = r"[+-]?\d+"
 PLAIN_NUMBER = r"[+-]?(?:\d++\.?\d*|\.\d+)"
 ANY_NUMBER = PLAIN_NUMBER + r"(?:[eE][+-]?\d+)?"
 
+_FLOATING_POINT = ANY_NUMBER + "|NaN|[+-]?Infinity"
 _YEAR = r"(?!0000)\d\d\d\d"
 _DAY = _YEAR + r"-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d"
@@ -29,6 +32,7 @@ _YEAR_FIRST = rf"\A{_PADDING}({_DAY}(?: {_CLOCK})?){_PADDING}\z"
 _DAY_FIRST = rf"\A{_PADDING}(\d\d)-(\d\d)-({_YEAR}){_PADDING}\z"
 
 _SHAPES = {
+    BooleanType: "(?i:true|false)",
     IntegerType: WHOLE_NUMBER,
     LongType: WHOLE_NUMBER,
     DecimalType: PLAIN_NUMBER,
@@ -53,6 +57,13 @@ def parse(text: Column, data_type: DataType, shape: str | None = None) -> Column
     return F.when(readable, text.try_cast(data_type.simpleString()))
 
 
+def parse_field(text: Column, data_type: DataType) -> Column:
+    """Like `parse`, for any field of a file: text stays, and a double may be NaN or infinite."""
+    if isinstance(data_type, StringType):
+        return text
+    return parse(text, data_type, _FLOATING_POINT if isinstance(data_type, DoubleType) else None)
+
+
 def parse_mixed_timestamp(text: Column) -> Column:
     """Read `yyyy-MM-dd HH:mm:ss`, `yyyy-MM-dd` or `dd-MM-yyyy`, ignoring outer white space.
 

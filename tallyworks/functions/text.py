@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 # The look-behind keeps long runs of inner white space from being scanned again and again.
 _OUTER_WHITE_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
 _CASED_LETTER = r"[\p{Lu}\p{Ll}\p{Lt}]"
+_BEYOND_SIMPLE_LATIN = r"[^\x00-\xDE\xE0-\u012F]"
 
 
 def column_named(name: str) -> Column:
@@ -26,7 +27,19 @@ def strip(text: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Capitalise every run of cased letters, so that `v-NECK 4k` becomes `V-Neck 4K`.
 
-    `initcap` starts a word only after a space, so each run borrows a space for that step.
+    Each letter stays one letter, so doing it twice changes nothing: `İ` becomes `i` within a run,
+    and a letter without a capital of its own, such as `ß`, is left as it is at the start of one.
     """
+    # `initcap` is much faster, but starts a word only after a space, which each run borrows.
     spaced = F.regexp_replace(text, f"{_CASED_LETTER}+", " $0")
-    return F.regexp_replace(F.initcap(spaced), f" (?={_CASED_LETTER})", "")
+    simply = F.regexp_replace(F.initcap(spaced), f" (?={_CASED_LETTER})", "")
+    runs = F.regexp_extract_all(text, F.lit(f"{_CASED_LETTER}+|[^{_CASED_LETTER}]+"), 0)
+    by_run = F.array_join(F.transform(runs, _capitalised), "")
+    return F.when(text.rlike(_BEYOND_SIMPLE_LATIN), by_run).otherwise(simply)
+
+
+def _capitalised(run: Column) -> Column:
+    first, upper = F.left(run, F.lit(1)), F.upper(F.left(run, F.lit(1)))
+    capital = F.when(upper.rlike(rf"\A{_CASED_LETTER}\z"), upper).otherwise(first)
+    rest = F.substr(F.lower(F.translate(run, "İ", "i")), F.lit(2))
+    return F.when(first.rlike(_CASED_LETTER), F.concat(capital, rest)).otherwise(run)

@@ -10,9 +10,10 @@ from tallyworks.functions.parsing import parse
 from tallyworks.functions.text import column_named
 
 
-def empty_text_to_null(rows: DataFrame) -> DataFrame:
-    """Turn empty text into null in every text column."""
-    return rows.replace("", None)
+def empty_text_to_null(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Turn empty text into null in every text column but those to `keep`."""
+    others = [name for name in rows.columns if name not in keep]
+    return rows.replace("", None, subset=others if keep else None)
 
 
 def fill_by_type(rows: DataFrame, text: str = "Unknown", number: int = 0) -> DataFrame:

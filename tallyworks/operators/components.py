@@ -8,7 +8,7 @@ every step. Each step is stored, which keeps plans short and survives the loss o
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.sources.scratch import materialize, materialize_if_any
+from tallyworks.sources.scratch import materialize, materialize_if_any, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,7 +22,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while graph is not None:
         leaders = materialize(_leaders(graph, seed=len(steps)), "leaders")
         steps.append(leaders)
-        graph = _stored_edges(_relabel(_relabel(graph, "a", leaders), "b", leaders))
+        contracted = _stored_edges(_relabel(_relabel(graph, "a", leaders), "b", leaders))
+        release(graph)
+        graph = contracted
 
     labels = edges.limit(0).toDF("node", "component")
     for leaders in reversed(steps):

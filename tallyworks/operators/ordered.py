@@ -71,6 +71,20 @@ def with_dense_rank(
     )
 
 
+def with_rank_of_rate(
+    rows: DataFrame, rate: str, name: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """Like `with_dense_rank`, for a value such as a rounded percentage, which has few levels.
+
+    Only the distinct values are sorted, so no group is large.
+    """
+    rows = materialize(rows, "rates")
+    level = F.struct(*within, rate).alias("_level")
+    rank = F.dense_rank().over(Window.partitionBy(*within).orderBy(F.desc(rate)))
+    ranks = rows.select(*within, rate).distinct().select(level, rank.alias(name))
+    return rows.select("*", level).join(ranks, "_level").drop("_level")
+
+
 def with_cumulative_sum(
     rows: DataFrame, value: str, name: str, total_name: str, slices: int | None = None
 ) -> DataFrame:

@@ -10,10 +10,12 @@ from pyspark.sql.types import StructType
 from tallyworks.operators.cleaning import empty_text_to_null
 from tallyworks.plans.catalog import listings
 from tallyworks.plans.catalog.listings import CATALOG, LISTING_SCHEMA
-from tallyworks.sources.csv_files import read_csv, scan_folder, write_csv
+from tallyworks.sources.csv_files import read_csv, write_csv
+from tallyworks.sources.csv_records import read_records, split_fields
+from tallyworks.sources.partitioned import KeyedTable
 from tallyworks.sources.schemas import DOUBLE, INT, schema_of
 from tallyworks.sources.scratch import cached
-from tallyworks.sources.tables import UpdatableTable, Warehouse
+from tallyworks.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -42,8 +44,12 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_delivery(folder: str, output: Warehouse) -> DataFrame:
-    """Store and return the listings in a folder of CSV files. Malformed records are set aside."""
-    with cached(scan_folder(output.spark, folder, LISTING_SCHEMA.names)) as records:
+    """Store and return the listings in the `.csv` files of a folder, taking fields by position.
+
+    Malformed records are set aside.
+    """
+    texts = read_records(output.spark, folder, LISTING_SCHEMA.names, "*.csv", verify=False)
+    with cached(split_fields(texts, LISTING_SCHEMA.names)) as records:
         output.replace_all(
             "delivery",
             {
@@ -62,24 +68,26 @@ def store_catalog(catalog: DataFrame, output: Warehouse) -> int:
 def apply_delivery(folder: str, output: Warehouse) -> DataFrame:
     """Let the latest listings in a folder replace all stored rows of their products.
 
-    Applying a folder twice changes nothing, so a stopped job is simply run again. Returns the
-    updated catalog, with each row's `merge_action`.
+    Only the parts of the catalog that hold delivered products are read and rewritten. Applying a
+    folder twice changes nothing, so a stopped job is simply run again. Returns the updated catalog,
+    with each row's `merge_action`.
     """
-    stored = catalog_table(output).read()
-    incoming = listings.latest_listings(load_delivery(folder, output))
+    table = catalog_table(output)
+    delivered = load_delivery(folder, output)
+    ids = delivered.select("product_id").dropna().distinct()
 
+    stored = table.read_around(ids).join(ids, "product_id", "left_semi")
     known = stored.select("product_id", F.lit("updated").alias("merge_action")).distinct()
-    delivered = incoming.select("product_id").distinct().join(known, "product_id", "left")
     products = output.table("delivery", "products")
-    products.replace(delivered.fillna({"merge_action": "inserted"}))
+    products.replace(ids.join(known, "product_id", "left").fillna({"merge_action": "inserted"}))
 
-    actions = products.read()
-    untouched = stored.join(actions, "product_id", "left_anti")
-    catalog_table(output).replace(untouched.unionByName(incoming.distinct()))
-    updated = catalog_table(output).read()
-    return updated.join(actions, "product_id", "left").fillna({"merge_action": "kept"})
+    actions, incoming = products.read(), listings.latest_listings(delivered).distinct()
+    table.update_around(
+        actions, lambda rows: rows.join(actions, "product_id", "left_anti").unionByName(incoming)
+    )
+    return table.read().join(actions, "product_id", "left").fillna({"merge_action": "kept"})
 
 
-def catalog_table(output: Warehouse) -> UpdatableTable:
+def catalog_table(output: Warehouse) -> KeyedTable:
     """The stored catalog."""
-    return output.updatable_table("catalog", CATALOG)
+    return KeyedTable(output, "catalog", CATALOG, key="product_id")

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.cleaning import convert_columns, fill_by_type
+from tallyworks.operators.cleaning import convert_columns, empty_text_to_null, fill_by_type
 from tallyworks.operators.quality import count_rows
-from tallyworks.sources.csv_files import FILE_NAME, MALFORMED, well_formed
+from tallyworks.sources.csv_records import FILE_NAME, rejected, well_formed
 from tallyworks.sources.schemas import RAW_SCHEMAS, TEXT
 from tallyworks.sources.scratch import materialize
 
@@ -16,14 +16,12 @@ LISTING_SCHEMA = RAW_SCHEMAS[CATALOG]
 def typed_listings(records: DataFrame) -> DataFrame:
     """The well-formed records of a scanned folder as typed listings, with their file name."""
     numbers = {field.name: field.dataType for field in LISTING_SCHEMA if field.dataType != TEXT}
-    return convert_columns(well_formed(records), numbers)
+    return convert_columns(empty_text_to_null(well_formed(records)), numbers)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The records with a wrong number of fields: their file, first field and whole text."""
-    return records.where(F.col(MALFORMED).isNotNull()).select(
-        FILE_NAME, F.col("product_id").alias("first_field"), F.col(MALFORMED).alias("record")
-    )
+    return empty_text_to_null(rejected(records).drop("field_count"))
 
 
 def distinct_listings(catalog: DataFrame) -> DataFrame:

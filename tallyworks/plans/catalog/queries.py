@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators import quality
-from tallyworks.plans.catalog import jobs, listings
+from tallyworks.plans.catalog import attributes, jobs, listings
 from tallyworks.plans.catalog.listings import CATALOG
 from tallyworks.sources import inference
 from tallyworks.sources.raw import read_raw
@@ -33,6 +33,13 @@ def expensive_listings(spark: SparkSession, data_dir: str, above: float = 1000)
     return listings.expensive_listings(read_raw(spark, data_dir, CATALOG), above)
 
 
+def catalog_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The specifications, sizes, offers and other JSON cells, as one row per attribute."""
+    output = Warehouse.temporary(spark, "catalog")
+    attributes.save_attributes(read_raw(spark, data_dir, CATALOG), output)
+    return output.table("catalog", "attributes").read()
+
+
 def catalog_folder_scan(spark: SparkSession, delivery_dir: str) -> DataFrame:
     """The listings in a folder of CSV files as one typed table."""
     return jobs.load_delivery(delivery_dir, Warehouse.temporary(spark, "catalog"))

@@ -1,4 +1,7 @@
-"""Repairs to the raw shop tables. Cleaning twice equals cleaning once."""
+"""Repairs to the raw shop tables. Cleaning twice equals cleaning once.
+
+Empty text becomes null, except in the ids that tie the tables together: these match exactly.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +19,7 @@ def clean_orders(orders: DataFrame) -> DataFrame:
     No order is dropped: one whose date cannot be read keeps a null date.
     """
     return (
-        empty_text_to_null(orders)
+        empty_text_to_null(orders, keep=["order_id"])
         .fillna({"customer_id": UNKNOWN_CUSTOMER})
         .withColumn("order_date", parse_mixed_timestamp(F.col("order_date")))
     )
@@ -24,7 +27,8 @@ def clean_orders(orders: DataFrame) -> DataFrame:
 
 def clean_products(products: DataFrame) -> DataFrame:
     """Give product names one spelling, whatever their case and padding."""
-    return empty_text_to_null(products).withColumn("product_name", tidy_name(F.col("product_name")))
+    products = empty_text_to_null(products, keep=["product_id"])
+    return products.withColumn("product_name", tidy_name(F.col("product_name")))
 
 
 def tidy_name(name: Column) -> Column:

@@ -1,9 +1,12 @@
 """What customers are worth and how they behave, to decide whom to reward and whom to win back.
 
 A customer is known if an order names them, and listed if the customer table has them too. Orders
-booked to `UNKNOWN` belong to nobody. Cancelled orders count unless a function says otherwise.
+booked to `UNKNOWN` belong to nobody; in results about listed customers, one who really has that id
+keeps the raw orders that name them. Cancelled orders count unless a function says otherwise.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +15,8 @@ from tallyworks.functions.times import month_label, month_number, month_start
 from tallyworks.operators.ordered import with_cumulative_sum, with_tile
 from tallyworks.plans.commerce.gaps import customer_gap_summary
 from tallyworks.plans.commerce.quality import email_fault
-from tallyworks.plans.commerce.shop import Shop, has_known_customer, is_not_cancelled
+from tallyworks.plans.commerce.shop import Shop, has_known_customer, is_not_cancelled, sum_revenue
+from tallyworks.sources.scratch import materialize
 
 # The value tiers, from the best quarter of the customers to the last.
 TIERS = ("Platinum", "Gold", "Silver", "Bronze")
@@ -20,17 +24,13 @@ TIERS = ("Platinum", "Gold", "Silver", "Bronze")
 
 def lifetime_revenue(shop: Shop) -> DataFrame:
     """The unrounded `revenue` of each known customer whose orders have items."""
-    return (
-        shop.sales.where(has_known_customer())
-        .groupBy("customer_id")
-        .agg(F.sum("revenue").alias("revenue"))
-    )
+    return _revenue_per_customer(shop.sales.where(has_known_customer()))
 
 
 def top_customers(shop: Shop, count: int = 10) -> DataFrame:
     """The listed customers with the most revenue; ties go to the smaller id."""
     return (
-        lifetime_revenue(shop)
+        _revenue_per_customer(shop.named_sales)
         .join(shop.customers, "customer_id")
         .select("customer_id", "customer_name", money("revenue").alias("total_order_value"))
         .orderBy(F.desc("total_order_value"), "customer_id")
@@ -40,7 +40,8 @@ def top_customers(shop: Shop, count: int = 10) -> DataFrame:
 
 def customers_never_delivered(shop: Shop) -> DataFrame:
     """The listed customers who have ordered but never had an order delivered."""
-    waiting = _order_counts(shop).where(F.col("deliveries") == 0)
+    counts = shop.orders.where(has_known_customer()).groupBy("customer_id").agg(*_order_counts())
+    waiting = counts.where(F.col("deliveries") == 0)
     return shop.customers.join(waiting, "customer_id", "left_semi").select(
         "customer_id", "customer_name"
     )
@@ -72,13 +73,7 @@ def customer_value_quartiles(shop: Shop) -> DataFrame:
     The tiers differ in size by at most one, so equal customers can fall on both sides of a
     boundary. The smaller id then gets the better tier.
     """
-    best_first = [F.desc("revenue"), "customer_id"]
-    return with_tile(lifetime_revenue(shop), best_first, len(TIERS), "quartile").select(
-        "customer_id",
-        money("revenue").alias("total_value"),
-        "quartile",
-        F.element_at(F.lit(list(TIERS)), F.col("quartile")).alias("quartile_label"),
-    )
+    return _quartiles(lifetime_revenue(shop))
 
 
 def approx_customer_value_cutoffs(shop: Shop, accuracy: int = 10000) -> DataFrame:
@@ -120,7 +115,6 @@ def category_shift(shop: Shop) -> DataFrame:
     Purchases at the same time follow their item id. A missing category counts as a shift.
     """
     purchase = F.struct("order_date", "item_id", "category")
-    same = F.col("first_category") == F.col("last_category")
     return (
         shop.lines.join(shop.products, "product_id")
         .join(shop.customer_orders, "order_id")
@@ -129,7 +123,7 @@ def category_shift(shop: Shop) -> DataFrame:
             F.min(purchase)["category"].alias("first_category"),
             F.max(purchase)["category"].alias("last_category"),
         )
-        .withColumn("category_shift", F.when(same, "No").otherwise("Yes"))
+        .withColumn("category_shift", _shift(F.col("first_category"), F.col("last_category")))
     )
 
 
@@ -140,9 +134,10 @@ def cohort_retention(shop: Shop, months: int = 3) -> DataFrame:
     join, a customer's orders shrink to their distinct months, which the calendar bounds.
     """
     active = (
-        shop.dated_orders.where(has_known_customer() & is_not_cancelled())
+        shop.named_orders.where(is_not_cancelled())
         .groupBy("customer_id")
         .agg(F.collect_set(month_number("order_date")).alias("active_months"))
+        .where(F.size("active_months") > 0)
     )
     members = shop.customers.where(F.col("registration_date").isNotNull()).select(
         "customer_id", month_start("registration_date").alias("cohort")
@@ -165,11 +160,35 @@ def cohort_retention(shop: Shop, months: int = 3) -> DataFrame:
 def customer_scorecard(shop: Shop) -> DataFrame:
     """Everything about a listed customer in one row, for account managers and campaigns.
 
-    Tier, risk and shift are null for a customer who has too few orders to have them.
+    Tier, risk and shift are null for a customer who has too few orders to have them. Items and
+    orders are read once, into one row per order from which all the figures follow.
     """
-    risk = customer_gap_summary(shop.customer_orders)
+    purchase = F.when(F.col("listed"), F.struct("item_id", "category"))
+    per_order = (
+        shop.lines.join(shop.products.withColumn("listed", F.lit(True)), "product_id", "left")
+        .groupBy("order_id")
+        .agg(
+            F.count("*").alias("lines"),
+            sum_revenue().alias("revenue"),
+            F.min(purchase).alias("first"),
+            F.max(purchase).alias("last"),
+        )
+    )
+    orders = materialize(shop.named_orders.join(per_order, "order_id", "left"), "orders")
+
+    def category(extreme: Callable[[Column], Column], side: str) -> Column:
+        counts = has_known_customer() & F.col("order_date").isNotNull() & F.col(side).isNotNull()
+        return extreme(F.when(counts, F.struct("order_date", side)))[side]
+
+    first, last = category(F.min, "first"), category(F.max, "last")
+    shift = F.when(first.isNotNull(), _shift(first["category"], last["category"]))
+    known = orders.where(has_known_customer())
     card = shop.customers
-    for facts in (_order_counts(shop), customer_value_quartiles(shop), risk, category_shift(shop)):
+    for facts in (
+        orders.groupBy("customer_id").agg(*_order_counts(), shift.alias("category_shift")),
+        _quartiles(_revenue_per_customer(known.where(F.col("lines") > 0))),
+        customer_gap_summary(known.where(F.col("order_date").isNotNull())),
+    ):
         card = card.join(facts, "customer_id", "left")
     return card.select(
         "customer_id",
@@ -178,21 +197,34 @@ def customer_scorecard(shop: Shop) -> DataFrame:
         "quartile_label",
         "status_flag",
         "category_shift",
-        F.col("deliveries").eqNullSafe(0).alias("never_delivered"),
+        (has_known_customer() & F.col("deliveries").eqNullSafe(0)).alias("never_delivered"),
         email_fault().isNotNull().alias("invalid_email"),
     )
 
 
-def _order_counts(shop: Shop) -> DataFrame:
-    return (
-        shop.orders.where(has_known_customer())
-        .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("total_orders"),
-            F.count_if(F.col("status") == "DELIVERED").alias("deliveries"),
-        )
+def _revenue_per_customer(sales: DataFrame) -> DataFrame:
+    return sales.groupBy("customer_id").agg(F.sum("revenue").alias("revenue"))
+
+
+def _quartiles(revenue: DataFrame) -> DataFrame:
+    return with_tile(revenue, [F.desc("revenue"), "customer_id"], len(TIERS), "quartile").select(
+        "customer_id",
+        money("revenue").alias("total_value"),
+        "quartile",
+        F.element_at(F.lit(list(TIERS)), F.col("quartile")).alias("quartile_label"),
     )
 
 
+def _shift(first: Column, last: Column) -> Column:
+    return F.when(first == last, "No").otherwise("Yes")
+
+
+def _order_counts() -> list[Column]:
+    return [
+        F.count("*").alias("total_orders"),
+        F.count_if(F.col("status") == "DELIVERED").alias("deliveries"),
+    ]
+
+
 def _active_after(offset: int) -> Column:
     return F.count_if(F.array_contains("active_months", month_number("cohort") + offset))

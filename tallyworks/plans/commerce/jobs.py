@@ -10,23 +10,32 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
 
-from tallyworks.errors import DataQualityError, MissingTableError
+from tallyworks.errors import MissingTableError
 from tallyworks.operators.cleaning import orphans
-from tallyworks.operators.quality import repeated_keys
-from tallyworks.plans.commerce import baskets, customers, gaps, periods, products, quality, trends
+from tallyworks.plans.commerce import (
+    baskets,
+    customers,
+    deliveries,
+    gaps,
+    periods,
+    products,
+    quality,
+    trends,
+)
 from tallyworks.plans.commerce.shop import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, TABLES, RawShop, Shop
+from tallyworks.plans.commerce.storage import (
+    CLEANED_SCHEMAS,
+    loaded_tables,
+    require_unique_key,
+    store_tables,
+    stored_table,
+)
 from tallyworks.session import run_together
 from tallyworks.sources.csv_files import read_csv, write_csv
-from tallyworks.sources.schemas import RAW_SCHEMAS, retyped
-from tallyworks.sources.scratch import cached
+from tallyworks.sources.scratch import cached, materialize, release
 from tallyworks.sources.tables import Warehouse, is_complete, register_views
 
-CLEANED_SCHEMAS = {
-    name: retyped(RAW_SCHEMAS[name], order_date=TimestampNTZType()) for name in TABLES
-}
-
 
 def analyses(as_of: date) -> dict[str, Callable[[Shop], DataFrame]]:
     """The sixteen analyses of a full run, in the order in which they are numbered."""
@@ -58,27 +67,14 @@ def full_run(raw_dir: str, output: Warehouse, as_of: date) -> dict[str, int]:
 
 
 def clean_files(raw: RawShop, output: Warehouse) -> dict[str, int]:
-    """Write the cleaned tables as CSV, and list the invalid emails and the dropped orphan items."""
-    existing = raw.orders.select("order_id", F.lit(True).alias("has_order"))
-    marked = raw.lines.join(existing, "order_id", "left").select(*raw.lines.columns, "has_order")
-    with cached(marked):
-        cleaned = {
-            CUSTOMERS: raw.customers,
-            PRODUCTS: raw.products,
-            ORDERS: raw.orders,
-            ITEMS: marked.where("has_order").drop("has_order"),
-        }
-        findings = {
-            "invalid_emails": quality.invalid_emails(raw.customers),
-            "orphan_items": marked.where(F.col("has_order").isNull()).drop("has_order"),
-        }
-        writes = {
-            name: partial(write_csv, rows, _cleaned_path(output, name))
-            for name, rows in cleaned.items()
-        }
-        for name, rows in findings.items():
-            writes[name] = partial(output.table("quality", name).replace, rows)
-        return run_together(output.spark, writes)
+    """Write the cleaned tables as CSV, and list all that was found wrong or left out."""
+    findings = {**raw.faults(TABLES), **_findings(raw)}
+    writes = {
+        name: partial(write_csv, raw.table(name), _cleaned_path(output, name)) for name in TABLES
+    }
+    for name, rows in findings.items():
+        writes[name] = partial(output.table("quality", name).replace, rows)
+    return run_together(output.spark, writes)
 
 
 def cleaned_files(output: Warehouse) -> Shop:
@@ -88,26 +84,28 @@ def cleaned_files(output: Warehouse) -> Shop:
         path = _cleaned_path(output, name)
         if not is_complete(output.spark, path):
             raise MissingTableError(f"no complete cleaned files at {path}")
-        return read_csv(output.spark, path, CLEANED_SCHEMAS[name])
+        return read_csv(output.spark, path, CLEANED_SCHEMAS[name], keep_empty=True)
 
     return Shop(read)
 
 
 def load_tables(shop: Shop, output: Warehouse) -> dict[str, int]:
-    """Replace the typed tables. If a primary key repeats in any of them, none is touched."""
-    checks = {name: partial(_require_unique_key, name, shop.table(name)) for name in TABLES}
-    run_together(output.spark, checks)
-    return store_tables(shop, output, TABLES)
+    """Replace the typed tables. If a primary key repeats in any of them, none is touched.
 
+    Each table is read once, into a work table on which its key is checked.
+    """
 
-def store_tables(shop: Shop, output: Warehouse, names: Sequence[str]) -> dict[str, int]:
-    """Replace some of the typed tables, taking their keys on trust."""
-    return output.replace_all("tables", {name: shop.table(name) for name in names})
+    def checked(name: str) -> DataFrame:
+        rows = materialize(shop.table(name), "cleaned")
+        require_unique_key(name, rows)
+        return rows
 
-
-def loaded_tables(output: Warehouse) -> Shop:
-    """The shop as `load_tables` stored it."""
-    return Shop(lambda name: output.table("tables", name).read())
+    tables = run_together(output.spark, {name: partial(checked, name) for name in TABLES})
+    if deliveries.waiting_items(output).exists():
+        deliveries.start_afresh(output)
+    row_counts = store_tables(Shop(tables.get), output, TABLES)
+    release(*tables.values())
+    return row_counts
 
 
 def save_analyses(output: Warehouse, as_of: date) -> dict[str, int]:
@@ -125,11 +123,14 @@ def save_analyses(output: Warehouse, as_of: date) -> dict[str, int]:
 
 
 def save_period_report(output: Warehouse, period: periods.Period) -> dict[str, int]:
-    """Save a period's comparison with the one before, and its top products."""
-    shop = loaded_tables(output)
+    """Save a period's comparison with the one before, and its top products.
+
+    Only the stored months that hold these periods are read.
+    """
+    both = periods.Period(period.previous().start, period.end)
     results = {
-        "comparison": periods.period_report(shop, period),
-        "top_products": periods.period_top_products(shop, period),
+        "comparison": periods.period_report(loaded_tables(output, both.months()), period),
+        "top_products": periods.period_top_products(loaded_tables(output, period.months()), period),
     }
     return output.replace_all("period", results)
 
@@ -138,23 +139,23 @@ def run_sql(
     output: Warehouse, statement: str, parameters: Mapping[str, object] | Sequence | None = None
 ) -> DataFrame:
     """Run Spark SQL on the loaded tables, binding `:name` or `?` markers to values."""
-    register_views(output.spark, {name: output.table("tables", name) for name in TABLES})
+    register_views(output.spark, {name: stored_table(output, name) for name in TABLES})
     return output.spark.sql(statement, args=parameters)
 
 
 def save_quality_report(raw: RawShop, output: Warehouse) -> dict[str, int]:
-    """Save the five quality counts, with the invalid emails and orphan items behind them."""
-    findings = {
-        "invalid_emails": quality.invalid_emails(raw.read(CUSTOMERS)),
-        "orphan_items": orphans(raw.read(ITEMS), raw.read(ORDERS), "order_id"),
-    }
-    row_counts = output.replace_all("quality", findings)
+    """Save the five quality counts, with the lists of all that was found wrong."""
+    row_counts = output.replace_all("quality", {**raw.faults(TABLES), **_findings(raw)})
     summary = quality.quality_summary(raw, output.table("quality", "orphan_items").read())
     return {**row_counts, "summary": output.table("quality", "summary").replace(summary)}
 
 
 def quarantine_items(raw: RawShop, output: Warehouse, checked_at: datetime) -> dict[str, int]:
-    """Split the raw items into accepted ones and quarantined ones with their reasons."""
+    """Split the raw items into accepted ones and quarantined ones with their reasons.
+
+    An unreadable number counts as missing. It is listed beside them, as are malformed records.
+    """
+    output.replace_all("validated", raw.faults([PRODUCTS, ORDERS, ITEMS]))
     with cached(quality.items_with_faults(raw, checked_at)) as items:
         sound = F.col("reasons").isNull()
         return output.replace_all(
@@ -167,8 +168,8 @@ def _cleaned_path(output: Warehouse, name: str) -> str:
     return output.path("cleaned", f"{name}.csv")
 
 
-def _require_unique_key(name: str, rows: DataFrame) -> None:
-    key = rows.columns[0]
-    repeated = repeated_keys(rows, key).orderBy(F.desc("n_rows"), key).first()
-    if repeated:
-        raise DataQualityError(f"{name}: {key} {repeated[key]!r} is on {repeated.n_rows} rows")
+def _findings(raw: RawShop) -> dict[str, DataFrame]:
+    return {
+        "invalid_emails": quality.invalid_emails(raw.read(CUSTOMERS)),
+        "orphan_items": orphans(raw.read(ITEMS), raw.read(ORDERS), "order_id"),
+    }

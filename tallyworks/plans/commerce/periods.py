@@ -1,6 +1,6 @@
 """Reports on date ranges. Cancelled orders never count; all unknown customers count as one."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from tallyworks.errors import ConfigurationError
 from tallyworks.functions.arithmetic import money, percentage
 from tallyworks.functions.times import local_time
-from tallyworks.plans.commerce.shop import Shop, is_not_cancelled, product_totals
+from tallyworks.plans.commerce.shop import Shop, is_not_cancelled, order_totals, product_totals
 from tallyworks.sources.literal import literal_table
 
 METRICS = ("total_orders", "unique_customers", "total_revenue")
 
 _ONE_DAY = timedelta(days=1)
+_MOST_DAYS_TO_BROADCAST = 100_000
 
 
 @dataclass(frozen=True)
@@ -34,6 +35,15 @@ class Period:
         """A period from two days written `yyyy-MM-dd`."""
         return cls(date.fromisoformat(start), date.fromisoformat(end))
 
+    @property
+    def days(self) -> int:
+        return (self.end - self.start).days + 1
+
+    def months(self) -> range:
+        """The `month_number` of every month that has a day of the period."""
+        first, last = (day.year * 12 + day.month for day in (self.start, self.end))
+        return range(first, last + 1)
+
     def previous(self) -> "Period":
         """The equally many days just before this period."""
         end = self.start - _ONE_DAY
@@ -118,14 +128,14 @@ def _period_totals(shop: Shop, periods: Mapping[str, Period]) -> DataFrame:
         [(name, period.start, period.end) for name, period in periods.items()],
         "period_name string, start date, end date",
     )
-    # One row per day of each period: its size depends on the caller's list, not on the data.
     days = named.select("period_name", F.explode(F.sequence("start", "end")).alias("day"))
-    extent = Period(
-        min(period.start for period in periods.values()),
-        max(period.end for period in periods.values()),
-    )
-    in_extent = shop.dated_orders.where(extent.holds(F.col("order_date")))
-    orders = _with_revenue(shop, in_extent).join(F.broadcast(days), "day")
+    few = sum(period.days for period in periods.values()) <= _MOST_DAYS_TO_BROADCAST
+    days = days.hint("broadcast" if few else "merge")
+
+    wanted = _in_any(_disjoint(periods.values()), F.col("order_date"))
+    orders = shop.dated_orders.where(is_not_cancelled() & wanted)
+    revenue = order_totals(shop.lines.join(orders, "order_id", "left_semi"))
+    orders = _with_revenue(orders, revenue).join(days, "day")
     # A row without an order keeps each period in the result, even if nothing falls into it.
     padded = orders.unionByName(named.select("period_name"), allowMissingColumns=True)
     return padded.groupBy("period_name").agg(
@@ -135,12 +145,29 @@ def _period_totals(shop: Shop, periods: Mapping[str, Period]) -> DataFrame:
     )
 
 
-def _with_revenue(shop: Shop, orders: DataFrame) -> DataFrame:
-    """Those of the orders that count, with or without items: `customer_id`, `day`, `revenue`."""
-    return (
-        orders.where(is_not_cancelled())
-        .join(shop.revenue_per_order, "order_id", "left")
-        .select("customer_id", F.col("order_date").cast("date").alias("day"), "revenue")
+def _disjoint(periods: Iterable[Period]) -> list[Period]:
+    """The same days as the fewest periods, in order."""
+    merged: list[Period] = []
+    for period in sorted(periods, key=lambda period: period.start):
+        if merged and period.start - _ONE_DAY <= merged[-1].end:
+            merged[-1] = Period(merged[-1].start, max(merged[-1].end, period.end))
+        else:
+            merged.append(period)
+    return merged
+
+
+def _in_any(periods: list[Period], time: Column) -> Column:
+    """Halving keeps the condition shallow, however many periods there are."""
+    half = len(periods) // 2
+    if not half:
+        return periods[0].holds(time)
+    return _in_any(periods[:half], time) | _in_any(periods[half:], time)
+
+
+def _with_revenue(orders: DataFrame, revenue: DataFrame) -> DataFrame:
+    """The orders, with or without items, as `customer_id`, `day` and `revenue`."""
+    return orders.join(revenue, "order_id", "left").select(
+        "customer_id", F.col("order_date").cast("date").alias("day"), "revenue"
     )
 
 
@@ -151,8 +178,9 @@ def _span_totals(shop: Shop) -> DataFrame:
     days, which the calendar bounds, are brought together once and only then fanned out to spans.
     """
     spans = F.inline(_spans_holding(F.col("day")))
+    orders = shop.dated_orders.where(is_not_cancelled())
     sums = (
-        _with_revenue(shop, shop.dated_orders)
+        _with_revenue(orders, shop.revenue_per_order)
         .groupBy("day")
         .agg(F.count("*").alias("orders"), F.sum("revenue").alias("revenue"))
         .select("*", spans)
@@ -160,8 +188,7 @@ def _span_totals(shop: Shop) -> DataFrame:
         .agg(F.sum("orders").alias("total_orders"), F.sum("revenue").alias("total_revenue"))
     )
     customers = (
-        shop.dated_orders.where(is_not_cancelled())
-        .groupBy("customer_id")
+        orders.groupBy("customer_id")
         .agg(F.collect_set(F.col("order_date").cast("date")).alias("order_days"))
         .select("customer_id", F.explode("order_days").alias("day"))
         .select("customer_id", spans)

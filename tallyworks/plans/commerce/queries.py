@@ -10,11 +10,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.cleaning import orphans
+from tallyworks.operators.cleaning import empty_text_to_null, orphans
 from tallyworks.operators.quality import profile, union_all
 from tallyworks.plans.commerce import (
     baskets,
     customers,
+    exports,
     gaps,
     jobs,
     lapse,
@@ -22,6 +23,7 @@ from tallyworks.plans.commerce import (
     products,
     quality,
     recommendations,
+    storage,
     trends,
 )
 from tallyworks.plans.commerce.periods import Period
@@ -42,6 +44,25 @@ SUMMARY_PERIODS = {
     "before_launch": Period.parse("2020-01-01", "2020-01-31"),
 }
 
+# Orders, items and revenue per type of customer and product category, under a label of the caller.
+SEGMENT_SALES = """
+    SELECT customer_type, category, :label AS label,
+           count(DISTINCT order_id) AS order_count, count(*) AS line_count,
+           double(round(sum(quantity * unit_price * (100 - discount_percent)) * 0.01, 2)) AS revenue
+    FROM shop_order_items
+    JOIN shop_orders USING (order_id)
+    LEFT JOIN shop_customers USING (customer_id)
+    LEFT JOIN shop_products USING (product_id)
+    WHERE order_date >= :start AND order_date < date_add(:end, 1) AND status <> :excluded
+    GROUP BY customer_type, category
+"""
+SEGMENT_SALES_PARAMETERS = {
+    "start": REPORTING_PERIOD.start,
+    "end": REPORTING_PERIOD.end,
+    "excluded": "CANCELLED",
+    "label": "Q1's :end ?; --",
+}
+
 
 def commerce_full_run(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
     """Go from raw files to all sixteen saved analyses, and list how many rows each has."""
@@ -57,12 +78,26 @@ def clean_commerce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned files, and read back each item with its customer, date and product name."""
     output = Warehouse.temporary(spark, "shop")
     jobs.clean_files(RawShop.in_folder(spark, data_dir), output)
-    shop = jobs.cleaned_files(output)
-    return (
-        shop.items.join(shop.orders, "order_id")
-        .join(shop.products, "product_id", "left")
-        .select(*shop.items.columns, "customer_id", "order_date", "product_name")
-    )
+    return jobs.cleaned_files(output).described_items()
+
+
+def shop_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the exports as they are, and tell for each item record how it fared."""
+    output = Warehouse.temporary(spark, "shop")
+    exports.load_exports(data_dir, output)
+    return exports.item_outcomes(output)
+
+
+def sql_over_shop_tables(
+    spark: SparkSession,
+    data_dir: str,
+    statement: str = SEGMENT_SALES,
+    parameters: Mapping[str, object] = SEGMENT_SALES_PARAMETERS,
+) -> DataFrame:
+    """Load the tables and run a SQL statement on them, by default on sales per segment."""
+    output = Warehouse.temporary(spark, "shop")
+    storage.store_tables(RawShop.in_folder(spark, data_dir), output, TABLES)
+    return jobs.run_sql(output, statement, parameters)
 
 
 def commerce_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +105,7 @@ def commerce_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     output = Warehouse.temporary(spark, "shop")
     jobs.clean_files(RawShop.in_folder(spark, data_dir), output)
     jobs.load_tables(jobs.cleaned_files(output), output)
-    shop = jobs.loaded_tables(output)
+    shop = storage.loaded_tables(output)
     return union_all(
         profile(shop.table(name)).select(F.lit(name).alias("table_name"), "*") for name in TABLES
     ).drop("column_count", "null_count")
@@ -103,7 +138,7 @@ def period_report(
 ) -> DataFrame:
     """Load the tables, save a period's report, and return its comparison with the days before."""
     output = Warehouse.temporary(spark, "shop")
-    jobs.store_tables(RawShop.in_folder(spark, data_dir), output, (PRODUCTS, ORDERS, ITEMS))
+    storage.store_tables(RawShop.in_folder(spark, data_dir), output, (PRODUCTS, ORDERS, ITEMS))
     jobs.save_period_report(output, period)
     return output.table("period", "comparison").read()
 
@@ -115,7 +150,7 @@ def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products with stripped, title-cased names."""
-    return RawShop.in_folder(spark, data_dir).products
+    return empty_text_to_null(RawShop.in_folder(spark, data_dir).products)
 
 
 def invalid_emails(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,14 +105,22 @@ def _rules(purchases: DataFrame, min_orders: int, min_percent: int) -> DataFrame
 
 
 def _best_sellers(owned: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
-    """For a customer with n products the n + `count` most popular, of which `count` must be new."""
+    """For a customer with n products the n + `count` most popular, of which `count` must be new.
+
+    Everybody needs the leading ranks, so these are broadcast: `_RANKS_PER_ROW` rows. Only the few
+    customers who need deeper ranks are joined by a shuffle, which those ranks spread evenly.
+    """
     last = F.col("n_rows") + count
-    starts = F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW))
     places = F.sequence("start", F.least(F.col("start") + (_RANKS_PER_ROW - 1), last))
-    return (
-        count_rows(owned, "customer_id")
-        .withColumn("start", F.explode(starts))
-        .repartition("customer_id", "start")
-        .select("customer_id", F.explode(places).alias("popularity"))
-        .join(popularity, "popularity")
+    customers = materialize(count_rows(owned, "customer_id"), "customers")
+
+    def offers(pieces: DataFrame, ranks: DataFrame) -> DataFrame:
+        wanted = pieces.select("customer_id", F.explode(places).alias("popularity"))
+        return wanted.join(ranks, "popularity")
+
+    starts = F.sequence(F.lit(_RANKS_PER_ROW + 1), last, F.lit(_RANKS_PER_ROW))
+    deeper = customers.where(last > _RANKS_PER_ROW).withColumn("start", F.explode(starts))
+    leading = F.broadcast(popularity.where(F.col("popularity") <= _RANKS_PER_ROW))
+    return offers(customers.withColumn("start", F.lit(1)), leading).union(
+        offers(deeper.repartition("customer_id", "start"), popularity)
     )

@@ -1,15 +1,15 @@
 """The cleaned shop tables, and the business terms that all analyses share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from decimal import Decimal
-from functools import cached_property, partial
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.cleaning import drop_orphans, empty_text_to_null
 from tallyworks.plans.commerce.cleaning import UNKNOWN_CUSTOMER, clean_orders, clean_products
-from tallyworks.sources.raw import read_raw
+from tallyworks.sources.raw import RawFolder
 from tallyworks.sources.scratch import materialize
 
 CUSTOMERS = "shop_customers"
@@ -30,6 +30,11 @@ def sum_revenue() -> Column:
     return F.sum(hundredths) * Decimal("0.01")
 
 
+def order_totals(items: DataFrame) -> DataFrame:
+    """`order_id` and `revenue`. Summing before any join leaves no order to skew it."""
+    return items.groupBy("order_id").agg(sum_revenue().alias("revenue"))
+
+
 def product_totals(items: DataFrame, products: DataFrame) -> DataFrame:
     """Each listed product that has items, with its revenue and units.
 
@@ -59,7 +64,7 @@ class Shop:
     """Shop tables that are already clean. `read` gives a table by name when it is first needed."""
 
     def __init__(self, read: Callable[[str], DataFrame]):
-        self.read = read
+        self.read = cache(read)
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -85,14 +90,24 @@ class Shop:
 
     @cached_property
     def revenue_per_order(self) -> DataFrame:
-        """`order_id` and `revenue`. Summing before any join leaves no order to skew it."""
-        return self.lines.groupBy("order_id").agg(sum_revenue().alias("revenue"))
+        """The `order_totals` of all items."""
+        return order_totals(self.lines)
 
     @cached_property
     def sales(self) -> DataFrame:
         """The orders that have items, with their `revenue`."""
         return self.orders.join(self.revenue_per_order, "order_id")
 
+    @cached_property
+    def named_orders(self) -> DataFrame:
+        """The orders that name a customer. Only raw ones can name a customer called `UNKNOWN`."""
+        return self.orders.where(has_known_customer())
+
+    @cached_property
+    def named_sales(self) -> DataFrame:
+        """The sales among the `named_orders`."""
+        return self.sales.where(has_known_customer())
+
     @cached_property
     def dated_orders(self) -> DataFrame:
         """The orders whose date could be read."""
@@ -118,6 +133,14 @@ class Shop:
         """One of the four cleaned tables, by the name of its raw table."""
         return getattr(self, _ATTRIBUTES[name])
 
+    def described_items(self) -> DataFrame:
+        """The items with their order's customer and date, and their listed product's name."""
+        return (
+            self.lines.join(self.orders, "order_id")
+            .join(self.products, "product_id", "left")
+            .select(*self.lines.columns, "customer_id", "order_date", "product_name")
+        )
+
     def store_totals(self) -> None:
         """Compute `sales` and `product_sales` once, ahead of many analyses that start from them."""
         self.sales = materialize(self.sales, "sales")
@@ -127,13 +150,28 @@ class Shop:
 class RawShop(Shop):
     """Raw shop tables, cleaned as part of each plan that uses them. `read` gives them uncleaned."""
 
+    def __init__(self, read: Callable[[str], DataFrame], folder: RawFolder | None = None):
+        super().__init__(read)
+        self._folder = folder
+
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> "RawShop":
-        return cls(partial(read_raw, spark, data_dir))
+        folder = RawFolder(spark, data_dir)
+        return cls(folder.read, folder)
+
+    def faults(self, names: Sequence[str]) -> dict[str, DataFrame]:
+        """Parse some tables, and list their `rejected_records` and `unreadable_values`."""
+        if self._folder is None:
+            return {}
+        self._folder.read_all(names)
+        return {
+            "rejected_records": self._folder.rejected_records(),
+            "unreadable_values": self._folder.unreadable_values(),
+        }
 
     @cached_property
     def customers(self) -> DataFrame:
-        return empty_text_to_null(self.read(CUSTOMERS))
+        return empty_text_to_null(self.read(CUSTOMERS), keep=["customer_id"])
 
     @cached_property
     def products(self) -> DataFrame:
@@ -144,8 +182,12 @@ class RawShop(Shop):
         return clean_orders(self.read(ORDERS))
 
     @cached_property
-    def lines(self) -> DataFrame:
-        return empty_text_to_null(self.read(ITEMS))
+    def named_orders(self) -> DataFrame:
+        return clean_orders(self.read(ORDERS).where(F.col("customer_id") != ""))
+
+    @cached_property
+    def named_sales(self) -> DataFrame:
+        return self.named_orders.join(self.revenue_per_order, "order_id")
 
     @cached_property
     def items(self) -> DataFrame:

@@ -1,4 +1,4 @@
--- uses: clean_orders
+-- uses: named_orders
 SELECT strftime(registration_date, '%Y-%m') AS cohort_month,
        count(DISTINCT customer_id) AS cohort_size,
        count(DISTINCT customer_id) FILTER (later = 0) AS month_0,
@@ -12,6 +12,6 @@ FROM (
     SELECT customer_id, registration_date,
            date_diff('month', registration_date, order_date::DATE) AS later
     FROM shop_customers
-    LEFT JOIN (FROM clean_orders WHERE status <> 'CANCELLED') USING (customer_id)
+    LEFT JOIN (FROM named_orders WHERE status <> 'CANCELLED') USING (customer_id)
 )
 GROUP BY cohort_month HAVING count(later) > 0

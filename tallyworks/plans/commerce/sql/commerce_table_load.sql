@@ -1,4 +1,4 @@
--- uses: clean_orders clean_product_names order_lines
+-- uses: clean_orders clean_products order_lines
 WITH filled AS (
     SELECT 'shop_customers' AS table_name, count(*) AS row_count, [
         ('customer_id', 'string', count(nullif(customer_id, ''))),
@@ -9,24 +9,24 @@ WITH filled AS (
     FROM shop_customers
     UNION ALL
     SELECT 'shop_products', count(*), [
-        ('product_id', 'string', count(product_id)),
+        ('product_id', 'string', count(nullif(product_id, ''))),
         ('product_name', 'string', count(product_name)),
         ('category', 'string', count(category)),
         ('subcategory', 'string', count(subcategory)),
         ('cost_price', 'decimal(12,2)', count(cost_price))]
-    FROM clean_product_names
+    FROM clean_products
     UNION ALL
     SELECT 'shop_orders', count(*), [
-        ('order_id', 'string', count(order_id)),
-        ('customer_id', 'string', count(customer_id)),
+        ('order_id', 'string', count(nullif(order_id, ''))),
+        ('customer_id', 'string', count(nullif(customer_id, ''))),
         ('order_date', 'timestamp_ntz', count(order_date)),
         ('status', 'string', count(status)),
         ('region_code', 'string', count(region_code))]
     FROM clean_orders
     UNION ALL
     SELECT 'shop_order_items', count(*), [
-        ('item_id', 'string', count(item_id)),
-        ('order_id', 'string', count(order_id)),
+        ('item_id', 'string', count(nullif(item_id, ''))),
+        ('order_id', 'string', count(nullif(order_id, ''))),
         ('product_id', 'string', count(nullif(product_id, ''))),
         ('quantity', 'int', count(quantity)),
         ('unit_price', 'decimal(12,2)', count(unit_price)),

@@ -1,3 +1,3 @@
 -- Each item that has an order and a listed product, with both.
--- uses: order_lines clean_product_names
-SELECT * FROM order_lines JOIN clean_product_names USING (product_id)
+-- uses: order_lines clean_products
+SELECT * FROM order_lines JOIN clean_products USING (product_id)

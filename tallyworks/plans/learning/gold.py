@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.arithmetic import mean, percentage, ratio
 from tallyworks.operators.cleaning import keep_last
-from tallyworks.operators.ordered import with_dense_rank
+from tallyworks.operators.ordered import with_rank_of_rate
 
 COMPLETION = "gold_course_completion"
 ENGAGEMENT = "gold_learner_engagement"
@@ -129,7 +129,7 @@ def instructor_effectiveness(
             mean("feedback").cast("double").alias("avg_feedback_rating"),
         )
     )
-    ranked = with_dense_rank(instructors, "avg_completion_rate_pct", "rank_by_completion")
+    ranked = with_rank_of_rate(instructors, "avg_completion_rate_pct", "rank_by_completion")
     return ranked.withColumn("performance_tier", tier.otherwise("Needs Review"))
 
 

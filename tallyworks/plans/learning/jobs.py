@@ -2,7 +2,7 @@
 
 Each stage reads only what the one before it has stored, and replaces its own output. So any stage
 can be started alone, and a stopped run is simply started again. Under the output folder lie
-`bronze/`, `lookup/`, `silver/`, `gold/`, `reports/` and `audit/`.
+`bronze/`, `lookup/`, `rejected/`, `silver/`, `gold/`, `reports/` and `audit/`.
 """
 
 import logging
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.errors import ConfigurationError
+from tallyworks.operators.cleaning import empty_text_to_null
 from tallyworks.plans.learning import audit, silver
 from tallyworks.plans.learning.bronze import (
     BRONZE_TABLES,
@@ -28,8 +29,9 @@ from tallyworks.plans.learning.gold import ENGAGEMENT, GOLD_TABLES, REENROLMENT
 from tallyworks.plans.learning.reports import REPORTS
 from tallyworks.plans.learning.silver import SILVER, Details
 from tallyworks.session import run_together
-from tallyworks.sources.raw import read_as_delivered
-from tallyworks.sources.tables import UpdatableTable, Warehouse, register_views
+from tallyworks.sources.partitioned import KeyedTable
+from tallyworks.sources.raw import RawFolder
+from tallyworks.sources.tables import Warehouse, register_views
 
 log = logging.getLogger(__name__)
 
@@ -68,25 +70,18 @@ def refresh(
 
 def load_raw(raw_dir: str, lake: Warehouse) -> dict[str, int]:
     """Store all that later stages need: the bronze tables and the lookup of instructor names."""
-
-    def store_lookup() -> int:
-        lookup = read_as_delivered(lake.spark, raw_dir, INSTRUCTORS)
-        return lake.table("lookup", INSTRUCTORS).replace(lookup)
-
-    loads = {"bronze": partial(ingest_bronze, raw_dir, lake), "lookup": store_lookup}
-    return run_together(lake.spark, loads)["bronze"]
+    return _ingest(raw_dir, lake, [*BRONZE_TABLES, INSTRUCTORS])
 
 
 def ingest_bronze(
     raw_dir: str, lake: Warehouse, ingested_at: datetime | None = None
 ) -> dict[str, int]:
-    """Replace the three bronze tables with the raw exports. Returns their row counts."""
-
-    def ingest(name: str) -> int:
-        rows = to_bronze(read_as_delivered(lake.spark, raw_dir, name), ingested_at)
-        return lake.table("bronze", name).replace(rows)
+    """Replace the three bronze tables with the raw exports. Returns their row counts.
 
-    return run_together(lake.spark, {name: partial(ingest, name) for name in BRONZE_TABLES})
+    A record with a wrong number of fields keeps its row, with any surplus in the last column. It
+    is also counted in the log and stored, with its whole text, in the table `rejected/NAME`.
+    """
+    return _ingest(raw_dir, lake, BRONZE_TABLES, ingested_at)
 
 
 def build_silver(lake: Warehouse, strict: bool = False) -> SilverLoad:
@@ -113,21 +108,26 @@ def merge_delivery(
 ) -> DataFrame:
     """Merge raw enrolment rows into the silver table, to the same effect as a full rebuild.
 
-    Earlier deliveries are not read again, and only new and replaced rows are joined to `details`,
-    by default the stored ones. Merging a delivery twice changes nothing, so a stopped merge is
-    simply run again. Returns the merged table, with each row's `merge_action`.
+    Only the parts of silver that hold delivered ids are read, and only those that change are
+    rewritten. New and replaced rows are joined to `details`, by default the stored ones. Merging a
+    delivery twice changes nothing, so a stopped merge is simply run again. Returns the merged
+    table, with each row's `merge_action`.
 
     Bronze stays as it is, so the exports of the next full refresh must include the delivery.
     """
     if strict:
         audit.require_readable({ENROLMENTS: delivery})
     table, last_merge = silver_table(lake), lake.table("silver", "last_merge")
-    stored = table.read()
-    change_count = last_merge.replace(silver.new_winners(delivery, stored))
+    ids = empty_text_to_null(delivery.select("enrolment_id"))
+    change_count = last_merge.replace(silver.new_winners(delivery, table.read_around(ids)))
     changes = last_merge.read()
     if change_count:
         incoming = silver.with_details(changes.drop("replaced"), details or stored_details(lake))
-        table.replace(silver.join_on_id(stored, changes, "left_anti").unionByName(incoming))
+        table.update_around(
+            changes, lambda rows: silver.join_on_id(rows, changes, "left_anti").unionByName(
+                incoming
+            )
+        )
 
     action = F.when(F.col("replaced").isNull(), "inserted").otherwise("updated")
     actions = changes.select("enrolment_id", action.alias("merge_action"))
@@ -191,9 +191,9 @@ def register_tables(lake: Warehouse) -> dict[str, DataFrame]:
     return register_views(lake.spark, {SILVER: silver_table(lake), **gold_tables})
 
 
-def silver_table(lake: Warehouse) -> UpdatableTable:
+def silver_table(lake: Warehouse) -> KeyedTable:
     """The stored silver table."""
-    return lake.updatable_table("silver", SILVER)
+    return KeyedTable(lake, "silver", SILVER, key="enrolment_id")
 
 
 def stored_details(lake: Warehouse) -> Details:
@@ -201,3 +201,20 @@ def stored_details(lake: Warehouse) -> Details:
     return Details.read(
         lambda name: lake.table("bronze" if name in BRONZE_TABLES else "lookup", name).read()
     )
+
+
+def _ingest(
+    raw_dir: str, lake: Warehouse, names: Sequence[str], ingested_at: datetime | None = None
+) -> dict[str, int]:
+    folder = RawFolder(lake.spark, raw_dir)
+
+    def store(name: str, rows: DataFrame) -> int:
+        if name in BRONZE_TABLES:
+            return lake.table("bronze", name).replace(to_bronze(rows, ingested_at))
+        return lake.table("lookup", name).replace(rows)
+
+    def ingest(name: str) -> int:
+        return folder.store_as_delivered(name, partial(store, name), lake.table("rejected", name))
+
+    row_counts = run_together(lake.spark, {name: partial(ingest, name) for name in names})
+    return {name: row_counts[name] for name in BRONZE_TABLES}

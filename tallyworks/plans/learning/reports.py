@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.arithmetic import mean, percentage
-from tallyworks.operators.ordered import with_dense_rank
+from tallyworks.operators.ordered import with_rank_of_rate
 from tallyworks.plans.learning import gold
 from tallyworks.plans.learning.silver import SILVER
 
@@ -42,7 +42,7 @@ def course_rank_in_category(silver: DataFrame) -> DataFrame:
         F.count("*").alias("total_enrolled"),
         percentage(F.count_if(gold.is_completed()), F.count("*")).alias("course_completion_rate"),
     )
-    ranked = with_dense_rank(titles, "course_completion_rate", "rank_in_category", ["category"])
+    ranked = with_rank_of_rate(titles, "course_completion_rate", "rank_in_category", ["category"])
     return ranked.orderBy("category", "rank_in_category", "course_title", "instructor_name")
 
 

@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame
 
 from tallyworks.plans.stores.transactions import in_export_order
+from tallyworks.session import shuffle_partitions
 from tallyworks.sources.csv_files import write_csv
 from tallyworks.sources.tables import overwrite
 
+# Spark pads file numbers to five digits, so more files would no longer sort by name.
+MAX_SORTED_FILES = 100_000
+
 
 def export_csv(transactions: DataFrame, path: str, required: str = "user_id") -> int:
     """Write the records that have a value in the `required` column as CSV."""
@@ -13,8 +17,7 @@ def export_csv(transactions: DataFrame, path: str, required: str = "user_id") ->
 
 
 def export_sorted(transactions: DataFrame, path: str) -> int:
-    """Write the numbered records as Parquet files that, read in name order, are sorted.
-
-    Spark numbers files with five digits, so this holds for up to 100,000 shuffle partitions.
-    """
-    return overwrite(in_export_order(transactions), path, "parquet")
+    """Write the numbered records as Parquet files that, read in name order, are sorted."""
+    too_many = shuffle_partitions(transactions.sparkSession) > MAX_SORTED_FILES
+    rows = in_export_order(transactions, slices=MAX_SORTED_FILES if too_many else None)
+    return overwrite(rows, path, "parquet", {"maxRecordsPerFile": 0})

@@ -30,11 +30,12 @@ def first_per_user_day(transactions: DataFrame) -> DataFrame:
     return keep_first(transactions, ["user_id", "transaction_date"], ["arrival_no"])
 
 
-def distinct_sales(transactions: DataFrame) -> DataFrame:
-    """Each transaction, store and price once, however often it was sent. Works on streams too."""
+def distinct_sales(transactions: DataFrame, *others: str) -> DataFrame:
+    """Each transaction, store, price and `others` once, however often sent. Suits streams too."""
     # Streaming state compares bytes, so there must be only one way to write zero and NaN.
     price = F.nanvl(F.col("price") + 0.0, F.lit(float("nan")))
-    return transactions.select("transaction_id", "store_id", price.alias("price")).distinct()
+    sales = transactions.select("transaction_id", "store_id", price.alias("price"), *others)
+    return sales.distinct()
 
 
 def price_or_zero() -> Column:
@@ -85,11 +86,11 @@ def busy_cities(transactions: DataFrame, above: int) -> DataFrame:
     return counts.where(F.col("total_count") > above)
 
 
-def in_export_order(transactions: DataFrame) -> DataFrame:
+def in_export_order(transactions: DataFrame, slices: int | None = None) -> DataFrame:
     """The records sorted and numbered: newest day first, then by store, then largest sale first."""
     columns = ["arrival_no", "transaction_id", "transaction_date", "store_id", "amount"]
     order = [F.desc("transaction_date"), "store_id", F.desc("amount"), "arrival_no"]
-    numbered = with_position(transactions.select(columns), order, "sort_position")
+    numbered = with_position(transactions.select(columns), order, "sort_position", slices)
     return numbered.select("sort_position", *columns)
 
 

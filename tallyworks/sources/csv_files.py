@@ -1,29 +1,17 @@
-"""CSV in the RFC 4180 dialect: inner quotes are doubled and a backslash is plain text.
+"""Writing CSV in the RFC 4180 dialect, and reading such output back.
 
-Spark's defaults differ: they escape with a backslash, trim on writing and end a record at any
-line break. With the options here, every text survives a round trip, except that empty text
-comes back as null. Files from elsewhere may end their lines with CRLF. Only `scan_folder` also
-copes with mixed line ends, and keeps a CRLF inside the cells of such a file.
-
-As a cell may hold line breaks, Spark spreads the work by whole files. If the input is a few huge
-files without such cells, set `spark.tallyworks.csv.multiLine` to false, and they are split too.
+Inner quotes are doubled and a backslash is plain text. Spark's defaults differ: they escape with a
+backslash, trim on writing and end a record at any line break. With the options here, every text
+survives a round trip. Files from elsewhere are read by `csv_records`.
 """
 
-import csv
-from collections.abc import Sequence
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyworks.functions.text import empty_to_null
-from tallyworks.sources.schemas import TEXT, text_schema
 from tallyworks.sources.tables import overwrite
 
-FILE_NAME = "file_name"
-MALFORMED = "malformed_record"
-MULTI_LINE_SETTING = "spark.tallyworks.csv.multiLine"
-
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -32,74 +20,27 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
-_CSV_FILES_ONLY = {"pathGlobFilter": "*.csv"}
 
 
 def write_csv(rows: DataFrame, path: str, rows_per_file: int = 1_000_000) -> int:
     """Replace `path` with CSV files, each with a header and small enough for one task to read.
 
-    Returns the row count.
+    Null is an empty field, and empty text is `""`. Returns the row count.
     """
     return overwrite(rows, path, "csv", {**_DIALECT, "maxRecordsPerFile": rows_per_file})
 
 
-def reading_options(spark: SparkSession, schema: StructType) -> dict[str, object]:
-    """Options for reading CSV under a declared schema, in batch or as a stream.
-
-    A header that does not match the schema stops the job, and so does a value that does not fit
-    its type. Tables of nothing but text accept every record, padded or cut to their columns.
-    """
-    only_text = all(field.dataType == TEXT for field in schema)
-    mode = "PERMISSIVE" if only_text else "FAILFAST"
-    return {**_reading(spark), "enforceSchema": False, "mode": mode}
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV file or folder under a declared schema."""
-    return spark.read.schema(schema).options(**reading_options(spark, schema)).csv(path)
-
-
-def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file or folder with the columns that its header names, all as text."""
-    return spark.read.options(**_reading(spark), enforceSchema=False).csv(path)
-
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, keep_empty: bool = False
+) -> DataFrame:
+    """Read what `write_csv` wrote. A wrong header, field count or value stops the job.
 
-def folder_header(spark: SparkSession, folder: str) -> list[str]:
-    """The column names shared by the `.csv` files of a folder; none if it has no such file."""
-    lines = spark.read.options(**_CSV_FILES_ONLY).text(folder).where(F.col("value") != "")
-    return next(csv.reader(line.value for line in lines.take(1)), [])
-
-
-def scan_folder(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
-    """Read the records of all `.csv` files in a folder as text, taking fields by position.
-
-    Each row names its file in `FILE_NAME`. A record with too few or too many fields has its text
-    in `MALFORMED`, which is null on all other rows. As everywhere in Spark, a file whose name
-    starts with a dot or an underscore is hidden, which suits files that are still being uploaded.
+    Empty text comes back as null, unless `keep_empty`.
     """
-    # Left to detect line ends, the reader would rewrite CRLF inside quoted cells. So records end
-    # at LF, the CR of a blank CRLF line is read as a comment, and the last field loses its CR.
-    records = (
-        spark.read.schema(text_schema(*columns, MALFORMED))
-        .options(**_DIALECT, **_CSV_FILES_ONLY, multiLine=True)
-        .options(lineSep="\n", comment="\r", columnNameOfCorruptRecord=MALFORMED)
-        .csv(folder)
+    # Spark reads `""` as null unless some other text, here one that no file has, stands for null.
+    null_value = uuid4().hex if keep_empty else ""
+    return (
+        spark.read.schema(schema)
+        .options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+        .csv(path, nullValue=null_value)
     )
-    as_read = records[len(columns) - 1]
-    at_line_end = empty_to_null(F.regexp_replace(as_read, r"\r\z", ""))
-    last_field = F.when(F.col(MALFORMED).isNull(), at_line_end).otherwise(as_read)
-    return records.select(_file_name().alias(FILE_NAME), "*").withColumn(columns[-1], last_field)
-
-
-def well_formed(records: DataFrame) -> DataFrame:
-    """The rows of `scan_folder` that have the right number of fields."""
-    return records.where(F.col(MALFORMED).isNull()).drop(MALFORMED)
-
-
-def _reading(spark: SparkSession) -> dict[str, object]:
-    return {**_DIALECT, "multiLine": spark.conf.get(MULTI_LINE_SETTING, "true")}
-
-
-def _file_name() -> Column:
-    """Spark reports file names percent-encoded, but leaves a plus sign as it is."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))

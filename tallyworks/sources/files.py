@@ -1,5 +1,7 @@
 """File system calls that work on every storage Spark can reach (local, HDFS, object stores)."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -26,14 +28,38 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(target)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Replace a small file."""
+    file_system, target = _resolve(spark, path)
+    with closing(file_system.create(target)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file, which is empty if the file is missing."""
+    file_system, target = _resolve(spark, path)
+    if not file_system.exists(target):
+        return ""
+    with closing(file_system.open(target)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> str:
     """Create a new folder that goes away when the application ends. Returns its full address."""
     file_system, target = _resolve(spark, path)
+    target = file_system.makeQualified(target)
     if file_system.exists(target):
         raise FileExistsError(path)
     file_system.mkdirs(target)
     file_system.deleteOnExit(target)
-    return file_system.makeQualified(target).toString()
+    return target.toString()
+
+
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove early a folder from `make_temporary_folder`. Any other path is left alone."""
+    file_system, target = _resolve(spark, path)
+    if file_system.cancelDeleteOnExit(target):
+        file_system.delete(target, True)
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -1,69 +1,124 @@
-"""Reading a folder of CSV files without a declared schema.
+"""Reading CSV without a declared schema: a `.csv` file, or a folder of them with one header.
 
 Names come from the header, and types from every well-formed record of every file. Spark's own
 inference would let one malformed record, whose fields have slipped, turn numbers into text.
 """
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, TimestampNTZType
 
 from tallyworks.errors import MissingTableError
-from tallyworks.functions.parsing import ANY_NUMBER, WHOLE_NUMBER, has_shape
-from tallyworks.sources.csv_files import FILE_NAME, folder_header, scan_folder, well_formed
+from tallyworks.functions.parsing import ANY_NUMBER, WHOLE_NUMBER, has_shape, parse_field
+from tallyworks.functions.text import column_named
+from tallyworks.operators.cleaning import empty_text_to_null
+from tallyworks.sources import csv_records
 from tallyworks.sources.literal import literal_table
+from tallyworks.sources.schemas import BIGINT, DATE, DOUBLE, TEXT
+from tallyworks.sources.scratch import materialize
+from tallyworks.sources.tables import Warehouse
 
-# The grades of a value, narrowest first: what kind it is, and the type that holds it unchanged.
-# The second is a whole number too long for 64 bits.
-_KINDS = ["integer", "integer", "fractional", "text"]
-_TYPES = ["bigint", "string", "double", "string"]
-_TEXT_GRADE = _KINDS.index("text")
+# A column gets the first of these kinds that fits all its values, and else is text.
+TYPES = {
+    "boolean": BooleanType(),
+    "integer": BIGINT,
+    "fractional": DOUBLE,
+    "date": DATE,
+    "timestamp": TimestampNTZType(),
+}
 
+_CSV_FILES = "*.csv"
 _REPORT = "column_name string, column_position int, inferred_kind string, non_null_count bigint"
 
 
-def infer_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Each column's name, position, kind and number of values. One without values is text."""
-    header = folder_header(spark, folder)
+def infer_columns(spark: SparkSession, path: str) -> DataFrame:
+    """Each column's name, position and number of values, and whether these look like numbers.
+
+    The kind is `integer`, however long the numbers are, `fractional` or `text`.
+    """
+    header = csv_records.read_header(spark, path, _CSV_FILES)
     if not header:
         return literal_table(spark, [], _REPORT)
-    return _grades(_fields(spark, folder, len(header))).select(
+    shapes = {"integer": WHOLE_NUMBER, "fractional": ANY_NUMBER}
+    return _kinds(_values(_records(spark, path, header)), shapes, has_shape).select(
         F.get(F.lit(header), "index").alias("column_name"),
         (F.col("index") + 1).alias("column_position"),
-        F.get(F.lit(_KINDS), "grade").alias("inferred_kind"),
+        F.col("kind").alias("inferred_kind"),
         "non_null_count",
     )
 
 
-def read_csv_inferred(spark: SparkSession, folder: str) -> DataFrame:
-    """The well-formed records of a folder, in the types that their values imply."""
-    header = folder_header(spark, folder)
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """The well-formed records, in the `TYPES` that their values imply. Empty text is null."""
+    return _read(spark, path)[0]
+
+
+def load_inferred(path: str, output: Warehouse, name: str) -> dict[str, int]:
+    """Replace `inferred/NAME` by `read_csv_inferred`, and `rejected/NAME` by the other records."""
+    tables = zip(("inferred", "rejected"), _read(output.spark, path), strict=True)
+    return {layer: output.table(layer, name).replace(rows) for layer, rows in tables}
+
+
+def describe_inferred(rows: DataFrame) -> DataFrame:
+    """Each column's kind and number of values, with its true values or its first and last time."""
+    kinds = {data_type: kind for kind, data_type in TYPES.items()}
+
+    def summary(name: str, kind: str) -> Column:
+        value = column_named(name)
+        time = (value if kind in ("date", "timestamp") else F.lit(None)).cast("timestamp_ntz")
+        trues = F.count_if(value) if kind == "boolean" else F.lit(None).cast("bigint")
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(kind).alias("inferred_kind"),
+            F.count(value).alias("non_null_count"),
+            trues.alias("true_count"),
+            F.min(time).alias("earliest"),
+            F.max(time).alias("latest"),
+        )
+
+    summaries = [summary(field.name, kinds.get(field.dataType, "text")) for field in rows.schema]
+    return rows.agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
+
+
+def _read(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    header = csv_records.read_header(spark, path, _CSV_FILES)
     if not header:
-        raise MissingTableError(f"{folder} holds no CSV file with a header")
-    fields = _fields(spark, folder, len(header))
-    types = dict(_grades(fields).select("index", F.get(F.lit(_TYPES), "grade")).take(len(header)))
-    return fields.select([fields[at].cast(types[at]).alias(name) for at, name in enumerate(header)])
+        raise MissingTableError(f"{path} holds no CSV file with a header")
+    records = materialize(_records(spark, path, header), "records")
+    values = _values(records)
+    kinds = _kinds(values, TYPES, lambda text, data_type: parse_field(text, data_type).isNotNull())
+    types = {row["index"]: TYPES.get(row["kind"], TEXT) for row in kinds.take(len(header))}
+    typed = [parse_field(values[at], types[at]).alias(name) for at, name in enumerate(header)]
+    return values.select(typed), csv_records.rejected(records)
+
+
+def _records(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
+    records = csv_records.read_records(spark, path, header, _CSV_FILES)
+    return csv_records.split_fields(records, [f"field_{index}" for index in range(len(header))])
+
 
+def _values(records: DataFrame) -> DataFrame:
+    return empty_text_to_null(csv_records.well_formed(records).drop(csv_records.FILE_NAME))
 
-def _fields(spark: SparkSession, folder: str, count: int) -> DataFrame:
-    records = scan_folder(spark, folder, [f"field_{index}" for index in range(count)])
-    return well_formed(records).drop(FILE_NAME)
 
+def _kinds(
+    values: DataFrame, kinds: Mapping, fits: Callable[[Column, object], Column]
+) -> DataFrame:
+    """Per column: its `index`, the first `kind` that all its values fit, and `non_null_count`."""
+
+    def summary(text: Column) -> Column:
+        bits = [fits(text, kind).cast("int") * 2**bit for bit, kind in enumerate(kinds.values())]
+        fitting = F.bit_and(F.when(text.isNotNull(), sum(bits)))
+        names = [
+            F.when(F.bit_get(fitting, F.lit(bit)) == 1, name) for bit, name in enumerate(kinds)
+        ]
+        kind = F.coalesce(*names, F.lit("text"))
+        return F.struct(kind.alias("kind"), F.count(text).alias("non_null_count"))
 
-def _grades(fields: DataFrame) -> DataFrame:
-    """One row per column: its `index`, the widest `grade` of its values, and `non_null_count`."""
-    summaries = F.array(*[_summary(F.col(name)) for name in fields.columns])
     return (
-        fields.agg(summaries.alias("summaries"))
+        values.agg(F.array(*[summary(F.col(name)) for name in values.columns]).alias("summaries"))
         .select(F.posexplode("summaries").alias("index", "summary"))
         .select("index", "summary.*")
     )
-
-
-def _summary(text: Column) -> Column:
-    grade = (
-        F.when(has_shape(text, WHOLE_NUMBER), text.try_cast("bigint").isNull().cast("int"))
-        .when(has_shape(text, ANY_NUMBER), _KINDS.index("fractional"))
-        .when(text.isNotNull(), _TEXT_GRADE)
-    )
-    widest = F.coalesce(F.max(grade), F.lit(_TEXT_GRADE))
-    return F.struct(widest.alias("grade"), F.count(text).alias("non_null_count"))

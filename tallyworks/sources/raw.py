@@ -1,33 +1,147 @@
-"""Raw tables in a data folder, each as `NAME.parquet` or `NAME.csv` (a file or a folder)."""
+"""Raw tables in a data folder, each as `NAME.parquet` or `NAME.csv` (a file or a folder).
 
-from pyspark.sql import DataFrame, SparkSession
+Dirt in a CSV table never stops a job. A record with a wrong number of fields is set aside, and a
+value that cannot take its type becomes null. Both are counted in the log, and can be listed.
+"""
+
+import logging
+from collections.abc import Callable, Iterable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyworks.errors import MissingTableError
-from tallyworks.session import tune_joins
-from tallyworks.sources import csv_files, files
-from tallyworks.sources.schemas import RAW_SCHEMAS
+from tallyworks.functions.parsing import parse_field
+from tallyworks.operators.quality import union_all
+from tallyworks.session import run_together, tune_joins
+from tallyworks.sources import csv_records, files
+from tallyworks.sources.csv_records import FILE_NAME, MALFORMED
+from tallyworks.sources.literal import literal_table
+from tallyworks.sources.schemas import RAW_SCHEMAS, TEXT
+from tallyworks.sources.scratch import materialize
+from tallyworks.sources.tables import Table
+
+log = logging.getLogger(__name__)
+
+# Texts that merely say that a number or a date is missing.
+MISSING_VALUES = ("", "n/a")
+
+_UNREADABLE = "unreadable_values"
+_REJECTED_RECORDS = (
+    "table_name string, file_name string, first_field string, field_count int, record string"
+)
+_UNREADABLE_VALUES = "table_name string, record_id string, column_name string, raw_value string"
+
+
+class RawFolder:
+    """The raw tables of a folder. A CSV table is parsed once, however often it is used."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        tune_joins(spark)
+        self.spark, self.path = spark, path
+        self._parsed: dict[str, DataFrame] = {}
+
+    def has(self, name: str) -> bool:
+        return self._find(name) is not None
+
+    def read(self, name: str) -> DataFrame:
+        """A table under its declared schema. A CSV header that differs is refused."""
+        path, schema = self._locate(name), RAW_SCHEMAS[name]
+        if not path.endswith(".csv"):
+            return self.spark.read.schema(schema).parquet(path)
+        if name not in self._parsed:
+            self._parsed[name] = _parse(self.spark, path, schema)
+        return csv_records.well_formed(self._parsed[name]).select(schema.names)
+
+    def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Several tables, parsed at the same time."""
+        return run_together(self.spark, {name: partial(self.read, name) for name in names})
+
+    def store_as_delivered(
+        self, name: str, store: Callable[[DataFrame], int], rejects: Table
+    ) -> int:
+        """Hand a table to `store` with whatever columns it has, and return what that returns.
+
+        The columns of a CSV table are text. A malformed record keeps its row, and goes to `rejects`
+        as well; only if there is one are the files read again for that.
+        """
+        path, malformed = self._locate(name), {}
+        if path.endswith(".csv"):
+            header = csv_records.read_header(self.spark, path) or RAW_SCHEMAS[name].names
+            places = [f"field_{index}" for index in range(len(header))]
+            records = csv_records.read_records(self.spark, path, header)
+            rows, counted = csv_records.split_fields(records, places), Observation()
+            observed = rows.observe(counted, F.count(MALFORMED).alias("count"))
+            row_count = store(observed.select(places).toDF(*header))
+            if count := counted.get["count"]:
+                log.warning("%s: %d records have a wrong number of fields", path, count)
+                malformed[name] = csv_records.rejected(rows)
+        else:
+            row_count = store(self.spark.read.parquet(path))
+        rejects.replace(self._listed(malformed, _REJECTED_RECORDS))
+        return row_count
+
+    def rejected_records(self) -> DataFrame:
+        """The records that `read` has left out so far, with their table, file and whole text."""
+        found = {name: csv_records.rejected(rows) for name, rows in self._parsed.items()}
+        return self._listed(found, _REJECTED_RECORDS)
+
+    def unreadable_values(self) -> DataFrame:
+        """The texts that `read` has turned into null so far, with their table, row and column."""
+        found = {name: rows.select(F.inline(_UNREADABLE)) for name, rows in self._parsed.items()}
+        return self._listed(found, _UNREADABLE_VALUES).where(F.col("raw_value").isNotNull())
+
+    def _listed(self, tables: dict[str, DataFrame], schema: str) -> DataFrame:
+        named = [rows.select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()]
+        return union_all(named) if named else literal_table(self.spark, [], schema)
+
+    def _find(self, name: str) -> str | None:
+        paths = (files.join(self.path, f"{name}.{suffix}") for suffix in ("parquet", "csv"))
+        return next((path for path in paths if files.exists(self.spark, path)), None)
+
+    def _locate(self, name: str) -> str:
+        path = self._find(name)
+        if path is None:
+            raise MissingTableError(f"{self.path} holds neither {name}.parquet nor {name}.csv")
+        return path
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a raw table under its declared schema."""
-    tune_joins(spark)
-    path = _locate(spark, data_dir, name)
-    if path.endswith(".csv"):
-        return csv_files.read_csv(spark, path, RAW_SCHEMAS[name])
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
-
-
-def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a raw table with whatever columns it has. Those of a CSV input are all text."""
-    path = _locate(spark, data_dir, name)
-    if path.endswith(".csv"):
-        return csv_files.read_csv_as_text(spark, path)
-    return spark.read.parquet(path)
-
-
-def _locate(spark: SparkSession, data_dir: str, name: str) -> str:
-    for suffix in ("parquet", "csv"):
-        path = files.join(data_dir, f"{name}.{suffix}")
-        if files.exists(spark, path):
-            return path
-    raise MissingTableError(f"{data_dir} holds neither {name}.parquet nor {name}.csv")
+    return RawFolder(spark, data_dir).read(name)
+
+
+def typed_columns(schema: StructType) -> list[Column]:
+    """The columns of `split_fields` in their types. Only a malformed record keeps its file name."""
+    file_name = F.when(F.col(MALFORMED).isNotNull(), F.col(FILE_NAME))
+    values = [parse_field(F.col(field.name), field.dataType).alias(field.name) for field in schema]
+    return [*values, file_name.alias(FILE_NAME), F.col(MALFORMED)]
+
+
+def _parse(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    records = csv_records.read_records(spark, path, schema.names)
+    rows = csv_records.split_fields(records, schema.names).select(
+        *typed_columns(schema), F.struct(*schema.names).alias("texts")
+    )
+    counted = Observation()
+    rows = rows.withColumn(_UNREADABLE, _lost_values(schema)).drop("texts")
+    rows = rows.observe(counted, F.count(MALFORMED), F.count(_UNREADABLE))
+    stored = materialize(rows, "parsed")
+    if any(counted.get.values()):
+        message = "%s: %d records have a wrong number of fields, and %d have unreadable values"
+        log.warning(message, path, *counted.get.values())
+    return stored
+
+
+def _lost_values(schema: StructType) -> Column:
+    """Null, unless a typed column has lost its text: then an entry for each, with what it lost."""
+    entries, any_lost = [], F.lit(False)
+    for name in (field.name for field in schema if field.dataType != TEXT):
+        text = F.col("texts")[name]
+        lost = F.col(name).isNull() & ~text.isin(*MISSING_VALUES)
+        entries.append(F.struct(F.col("texts")[schema.names[0]], F.lit(name), F.when(lost, text)))
+        any_lost |= lost
+    listed = F.when(any_lost & F.col(MALFORMED).isNull(), F.array(*entries))
+    return listed.cast("array<struct<record_id: string, column_name: string, raw_value: string>>")

@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tallyworks.errors import ConfigurationError
 from tallyworks.sources import files
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,14 +48,25 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     path = new_workspace(spark, label)
     rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
 
 
 def materialize_if_any(rows: DataFrame, label: str) -> DataFrame | None:
     """Like `materialize`, but None if there are no rows."""
     written = Observation()
     table = materialize(rows.observe(written, F.count("*").alias("rows")), label)
-    return table if written.get["rows"] else None
+    if written.get["rows"]:
+        return table
+    release(table)
+    return None
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables from `materialize` that no plan will read again."""
+    for table in tables:
+        files.remove_temporary_folder(table.sparkSession, _FOLDERS.pop(table))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
+from typing import Protocol
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,11 @@ _VERSION_MARKER = "_VERSION_"
 
 
 def overwrite(
-    rows: DataFrame, path: str, file_format: str, options: Mapping[str, object] | None = None
+    rows: DataFrame,
+    path: str,
+    file_format: str,
+    options: Mapping[str, object] | None = None,
+    partition_by: list[str] | None = None,
 ) -> int:
     """Replace the data and schema at `path`. Returns the row count, taken during the write."""
     written = Observation()
@@ -30,7 +35,7 @@ def overwrite(
         .options(**(options or {}))
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         .mode("overwrite")
-        .save(path)
+        .save(path, partitionBy=partition_by)
     )
     row_count = written.get["rows"]
     log.info("wrote %d rows to %s", row_count, path)
@@ -139,9 +144,15 @@ class Warehouse:
         return run_together(self.spark, writes)
 
 
-def register_views(
-    spark: SparkSession, tables: Mapping[str, Table | UpdatableTable]
-) -> dict[str, DataFrame]:
+class Readable(Protocol):
+    """Any kind of stored table."""
+
+    def exists(self) -> bool: ...
+
+    def read(self) -> DataFrame: ...
+
+
+def register_views(spark: SparkSession, tables: Mapping[str, Readable]) -> dict[str, DataFrame]:
     """Give each table that exists a temporary view, and return those tables by name.
 
     The view of a missing table is dropped, so that SQL cannot read what an earlier call left.

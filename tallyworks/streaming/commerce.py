@@ -9,31 +9,40 @@ from tallyworks.operators.cleaning import orphans
 from tallyworks.plans.commerce.cleaning import clean_orders
 from tallyworks.plans.commerce.gaps import customer_gap_summary
 from tallyworks.plans.commerce.shop import ORDERS, RawShop, sum_revenue
+from tallyworks.sources.partitioned import KeyedTable
 from tallyworks.sources.tables import Warehouse
-from tallyworks.streaming.sinks import batch_log, for_this_batch, keep_current
+from tallyworks.streaming.sinks import History, batch_log, for_this_batch, keep_current
 
 DAILY_REVENUE = "regional_daily_revenue"
 GAP_RISK = "customer_gap_risk"
 ORPHAN_ITEMS = "orphan_items"
 
 
+def index_orders(orders: DataFrame, output: Warehouse) -> int:
+    """Store the region and day of the raw orders by range of ids, for `track_daily_revenue`."""
+    day = F.col("order_date").cast("date").alias("order_day")
+    return _order_index(output).replace(clean_orders(orders).select("order_id", "region_code", day))
+
+
 def track_daily_revenue(items: DataFrame, orders: DataFrame, output: Warehouse) -> DataStreamWriter:
     """Keep revenue per region and day current as items arrive. `orders` is a static raw table.
 
-    A batch is summed per order and then joined, so that a small one is broadcast and the orders
-    are scanned but not shuffled. Items without an order are set aside in the log `ORPHAN_ITEMS`.
-    The table carries the unrounded sum as `exact_revenue`, so that rounding never adds up.
+    The first start indexes the orders; call `index_orders` again if they change. A batch is summed
+    per order and reads only the ranges of the index that it touches. Items without an order are
+    set aside in the log `ORPHAN_ITEMS`. The table carries the unrounded sum as `exact_revenue`, so
+    that rounding never adds up.
     """
-    orphan_log = batch_log(output, ORPHAN_ITEMS)
+    orphan_log, index = batch_log(output, ORPHAN_ITEMS), _order_index(output)
+    if not index.exists():
+        index_orders(orders, output)
 
     def update(batch: DataFrame, batch_id: int, present: DataFrame | None) -> DataFrame:
         per_order = batch.groupBy("order_id").agg(
             F.count("*").alias("line_count"), sum_revenue().alias("exact_revenue")
         )
-        sales = for_this_batch(per_order.join(orders, "order_id"), output, "sales")
-        orphan_log.append(orphans(batch, sales, "order_id"), batch_id)
+        days = for_this_batch(per_order.join(index.read_around(batch), "order_id"), output, "sales")
+        orphan_log.append(orphans(batch, days, "order_id"), batch_id)
 
-        days = clean_orders(sales).withColumn("order_day", F.col("order_date").cast("date"))
         if present is not None:
             days = days.unionByName(present, allowMissingColumns=True)
         return (
@@ -53,18 +62,24 @@ def track_gap_risk(orders: DataFrame, output: Warehouse) -> DataStreamWriter:
     """Keep each customer's mean gap between orders current, in whatever order the orders arrive.
 
     A late order splits a gap, and each gap is rounded by itself, so no running figure is enough.
-    The order times are logged, and a batch recomputes just the customers that it touches.
+    The order times are kept, and a batch recomputes just the customers that it touches.
     """
-    history = batch_log(output, "order_times")
+    history = History(output, "order_times", key="customer_id")
 
     def update(batch: DataFrame, batch_id: int, present: DataFrame | None) -> DataFrame:
         arrived = RawShop({ORDERS: batch}.get).customer_orders
-        times = history.append(arrived.drop("order_id"), batch_id)
+        times = for_this_batch(arrived.drop("order_id"), output, "order_times")
+        history.append(times, batch_id)
         if present is None:
             return customer_gap_summary(times)
         touched = for_this_batch(times.select("customer_id").distinct(), output, "customers")
-        earlier = history.read(before=batch_id).join(touched, "customer_id", "left_semi")
+        nearby = history.read(batch_id + 1, around=touched)
+        theirs = nearby.join(touched, "customer_id", "left_semi")
         untouched = present.join(touched, "customer_id", "left_anti")
-        return untouched.unionByName(customer_gap_summary(times.unionByName(earlier)))
+        return untouched.unionByName(customer_gap_summary(theirs))
 
     return keep_current(orders, output, GAP_RISK, update)
+
+
+def _order_index(output: Warehouse) -> KeyedTable:
+    return KeyedTable(output, "history", "order_days", key="order_id")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyworks.session import tune_joins
-from tallyworks.sources.csv_files import reading_options
+from tallyworks.sources.csv_records import split_fields, stream_records
+from tallyworks.sources.raw import typed_columns
 from tallyworks.sources.schemas import RAW_SCHEMAS
 
 
@@ -15,15 +16,20 @@ def read_feed(
     file_format: str = "csv",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The files that appear in a folder, as a stream under the declared schema of `table`."""
+    """The files that appear in a folder, as a stream under the declared schema of `table`.
+
+    A CSV feed also has the columns `FILE_NAME` and `MALFORMED`, which are null except on a record
+    with a wrong number of fields. Unreadable numbers are null. A task holds a whole CSV file in
+    memory, so deliver files of some tens of megabytes rather than one huge one.
+    """
     tune_joins(spark)
-    schema = RAW_SCHEMAS[table]
-    reader = spark.readStream.format(file_format).schema(schema)
-    if file_format == "csv":
-        reader = reader.options(**reading_options(spark, schema))
+    schema, reader = RAW_SCHEMAS[table], spark.readStream
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(folder)
+    if file_format != "csv":
+        return reader.load(folder, file_format, schema)
+    records = stream_records(reader.text(folder, wholetext=True), schema.names)
+    return split_fields(records, schema.names).select(typed_columns(schema))
 
 
 def run_stream(writer: DataStreamWriter, every: str | None = None) -> None:

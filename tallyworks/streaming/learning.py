@@ -8,13 +8,13 @@ from tallyworks.functions.arithmetic import percentage
 from tallyworks.operators.cleaning import empty_text_to_null
 from tallyworks.plans.learning import gold, silver
 from tallyworks.plans.learning.bronze import to_bronze
+from tallyworks.sources.csv_records import FILE_NAME, MALFORMED, rejected
 from tallyworks.sources.tables import Warehouse
-from tallyworks.streaming.sinks import batch_log, keep_current
+from tallyworks.streaming.sinks import History, for_this_batch, keep_current, live_table
 
 BRONZE_ENROLMENTS = "bronze_enrolments"
 COURSE_COMPLETION = "course_completion"
 
-_WINNERS = "winning_enrolments"
 _COUNTS = ("total_enrolled", "total_completed", "total_dropped")
 
 
@@ -29,8 +29,13 @@ def append_bronze_enrolments(enrolments: DataFrame, output: Warehouse) -> DataSt
 
 
 def bronze_enrolments(output: Warehouse) -> DataFrame:
-    """The rows that `append_bronze_enrolments` has committed."""
-    return output.spark.read.format(output.file_format).load(output.path("logs", BRONZE_ENROLMENTS))
+    """The rows that `append_bronze_enrolments` has committed, malformed ones included."""
+    return _bronze_log(output).drop(FILE_NAME, MALFORMED)
+
+
+def rejected_enrolments(output: Warehouse) -> DataFrame:
+    """The file and whole text of those bronze rows of a CSV feed that had a wrong field count."""
+    return rejected(_bronze_log(output))
 
 
 def track_course_completion(
@@ -38,16 +43,19 @@ def track_course_completion(
 ) -> DataStreamWriter:
     """Keep the winning row of each enrolment, and the completion figures of each course, current.
 
-    A batch logs only the rows that become winners. Each adds one to the counts of its course,
+    A batch keeps only the rows that become winners. Each adds one to the counts of its course,
     and takes one from those of the row that it replaces.
     """
-    winners = batch_log(output, _WINNERS)
+    winners = _winners(output)
     titles = empty_text_to_null(courses.select("course_id", "course_title"))
     rate = percentage(F.col("total_completed"), F.col("total_enrolled"))
 
     def update(batch: DataFrame, batch_id: int, present: DataFrame | None) -> DataFrame:
-        held = None if present is None else winners.read(before=batch_id)
-        counts = _count_changes(winners.append(silver.new_winners(batch, held), batch_id))
+        ids = empty_text_to_null(batch.select("enrolment_id"))
+        held = None if present is None else winners.read(batch_id, around=ids)
+        changes = for_this_batch(silver.new_winners(batch, held), output, "winners")
+        winners.append(changes.drop("replaced"), batch_id)
+        counts = _count_changes(changes)
         if present is not None:
             counts = counts.unionByName(present.select(counts.columns))
         return (
@@ -64,7 +72,16 @@ def track_course_completion(
 
 def winning_enrolments(output: Warehouse) -> DataFrame:
     """The typed row that counts for each enrolment id, as `track_course_completion` has it."""
-    return silver.best_per_id(batch_log(output, _WINNERS).read().drop("replaced"))
+    batches = live_table(output, COURSE_COMPLETION).version() + 1
+    return silver.best_per_id(_winners(output).read(batches))
+
+
+def _winners(output: Warehouse) -> History:
+    return History(output, "winning_enrolments", key="enrolment_id")
+
+
+def _bronze_log(output: Warehouse) -> DataFrame:
+    return output.spark.read.format(output.file_format).load(output.path("logs", BRONZE_ENROLMENTS))
 
 
 def _count_changes(new_winners: DataFrame) -> DataFrame:

@@ -1,16 +1,23 @@
 """Writes that take effect once, although Spark repeats a batch that a stop has interrupted."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyworks.errors import ConfigurationError
+from tallyworks.operators.quality import union_all
 from tallyworks.sources import files
+from tallyworks.sources.csv_records import FILE_NAME, MALFORMED, rejected, well_formed
+from tallyworks.sources.partitioned import KeyedTable
+from tallyworks.sources.scratch import cached
 from tallyworks.sources.tables import UpdatableTable, Warehouse, overwrite
 
+log = logging.getLogger(__name__)
+
 BATCH = "batch"
 
 Update = Callable[[DataFrame, int, DataFrame | None], DataFrame]
@@ -23,14 +30,42 @@ class BatchLog:
     spark: SparkSession
     path: str
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the rows of a batch, and return them as stored."""
-        return _stored(self.spark, rows, files.join(self.path, f"{BATCH}={batch_id}"))
+    def append(self, rows: DataFrame, batch_id: int) -> int:
+        """Store the rows of a batch, and return their number."""
+        return overwrite(rows, files.join(self.path, f"{BATCH}={batch_id}"), "parquet")
+
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return self.spark.read.parquet(self.path).drop(BATCH)
+
+
+@dataclass(frozen=True)
+class History:
+    """The rows of all batches so far, for a stream that looks up earlier rows of a key.
+
+    They lie in tiers of 1, 2, 4 and so on batches, like the bits of the number of batches. A new
+    batch merges the full tiers below the first free one into that. So n batches leave at most
+    log2(n) + 1 tables, each in parts by key range, and a row is rewritten at most as often. No
+    tier that is in use is ever written, which makes a repeated batch harmless.
+    """
+
+    output: Warehouse
+    name: str
+    key: str
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        free = next(level for level in count() if not batch_id >> level & 1)
+        self._tier(free).replace(union_all([rows, *[self._tier(at).read() for at in range(free)]]))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before the given one."""
-        rows = self.spark.read.parquet(self.path)
-        return (rows if before is None else rows.where(F.col(BATCH) < before)).drop(BATCH)
+    def read(self, batches: int, around: DataFrame | None = None) -> DataFrame:
+        """The rows after that many batches; given `around`, only the parts with its keys."""
+        tiers = [self._tier(level) for level in range(batches.bit_length()) if batches >> level & 1]
+        return union_all(
+            tier.read() if around is None else tier.read_around(around) for tier in tiers
+        )
+
+    def _tier(self, level: int) -> KeyedTable:
+        return KeyedTable(self.output, "history", f"{self.name}/tier_{level}", self.key)
 
 
 def batch_log(output: Warehouse, name: str) -> BatchLog:
@@ -38,6 +73,11 @@ def batch_log(output: Warehouse, name: str) -> BatchLog:
     return BatchLog(output.spark, output.path("logs", name))
 
 
+def rejected_log(output: Warehouse, name: str) -> BatchLog:
+    """The malformed CSV records that the streaming job of that name has set aside."""
+    return batch_log(output, f"{name}_rejected")
+
+
 def live_table(output: Warehouse, name: str) -> UpdatableTable:
     """The table that the streaming job of that name keeps current."""
     return output.updatable_table("live", name)
@@ -45,7 +85,9 @@ def live_table(output: Warehouse, name: str) -> UpdatableTable:
 
 def for_this_batch(rows: DataFrame, output: Warehouse, name: str) -> DataFrame:
     """Store rows that a batch reads several times. The next batch overwrites them."""
-    return _stored(output.spark, rows, output.path("work", name))
+    path = output.path("work", name)
+    overwrite(rows, path, "parquet")
+    return output.spark.read.schema(rows.schema).parquet(path)
 
 
 def keep_current(
@@ -54,7 +96,8 @@ def keep_current(
     """Replace a live table after each batch by `update(batch, batch_id, present_rows)`.
 
     `present_rows` is None in the first batch. The table's version is the id of the last batch in
-    it. It is written last, so a batch that finds its own version has nothing left to do.
+    it. It is written last, so a batch that finds its own version has nothing left to do. Malformed
+    records of a CSV feed go to the `rejected_log` instead.
     """
     table = live_table(output, name)
 
@@ -66,13 +109,17 @@ def keep_current(
             # Stateful steps commit their state only if the batch is read to its end.
             batch.write.format("noop").mode("overwrite").save()
             return
-        table.replace(update(batch, batch_id, table.read() if version >= 0 else None), batch_id)
+        present = table.read() if version >= 0 else None
+        if MALFORMED not in batch.columns:
+            table.replace(update(batch, batch_id, present), batch_id)
+            return
+        with cached(batch):
+            if set_aside := rejected_log(output, name).append(rejected(batch), batch_id):
+                log.warning(
+                    "batch %d: %d records have a wrong number of fields", batch_id, set_aside
+                )
+            table.replace(update(well_formed(batch).drop(FILE_NAME), batch_id, present), batch_id)
 
     return stream.writeStream.option(
         "checkpointLocation", output.path("checkpoints", name)
     ).foreachBatch(apply)
-
-
-def _stored(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    overwrite(rows, path, "parquet")
-    return spark.read.schema(rows.schema).parquet(path)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyworks.plans.stores.transactions import distinct_sales, price_or_zero
 from tallyworks.session import apply_defaults
+from tallyworks.sources.csv_records import FILE_NAME, MALFORMED
 from tallyworks.sources.tables import Warehouse
 from tallyworks.streaming.sinks import keep_current
 
@@ -37,4 +38,5 @@ def track_store_revenue(transactions: DataFrame, output: Warehouse) -> DataStrea
             *[F.sum(name).alias(name) for name in ("record_count", "total_revenue")]
         )
 
-    return keep_current(distinct_sales(transactions), output, STORE_REVENUE, update)
+    faults = [name for name in (FILE_NAME, MALFORMED) if name in transactions.columns]
+    return keep_current(distinct_sales(transactions, *faults), output, STORE_REVENUE, update)

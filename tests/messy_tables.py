@@ -42,9 +42,18 @@ PRICES = [None, 0.0, -0.0, float("nan"), 12.5, 1000.0, 1000.25]
 
 
 def messy_tables(seed: int = 0) -> dict[str, list[dict]]:
-    """Rows for every raw table. A third of each fact table belongs to one key."""
+    """Rows for every raw table. A third of each fact table belongs to one key.
+
+    Each shop table has a row whose id is empty text, and one customer has the id `UNKNOWN`.
+    """
     maker = _Maker(seed)
-    return {**maker.shop(), **maker.learning(), **maker.catalog(), **maker.stores()}
+    tables = {**maker.shop(), **maker.learning(), **maker.catalog(), **maker.stores()}
+    for name in ("shop_customers", "shop_products", "shop_orders", "shop_order_items"):
+        tables[name][2][RAW_SCHEMAS[name].names[0]] = ""
+    tables["shop_orders"][2]["order_date"] = "2025-03-14"
+    tables["shop_customers"][3].update(customer_id="UNKNOWN", registration_date=date(2025, 3, 9))
+    tables["shop_orders"][0].update(customer_id="UNKNOWN", order_date="2025-03-20", status="PLACED")
+    return tables
 
 
 class _Maker(random.Random):

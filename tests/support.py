@@ -1,6 +1,5 @@
 """Building small tables, and comparing results."""
 
-import csv
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
@@ -12,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tallyworks.sources.partitioned import PARTS_SETTING, WIDTH_SETTING
 from tallyworks.sources.schemas import RAW_SCHEMAS
 
 Rows = Sequence[Mapping[str, object]]
@@ -26,6 +26,14 @@ def as_if_large(spark: SparkSession) -> SparkSession:
     return session
 
 
+def with_narrow_ranges(spark: SparkSession) -> SparkSession:
+    """A session whose keyed tables have eight parts, and ten consecutive ids to a range."""
+    session = spark.newSession()
+    session.conf.set(PARTS_SETTING, 8)
+    session.conf.set(WIDTH_SETTING, 10)
+    return session
+
+
 def arrow_table(table: str, rows: Rows) -> pa.Table:
     """Rows of a raw table. Columns that a row leaves out are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(RAW_SCHEMAS[table]))
@@ -43,12 +51,21 @@ def write_parquet_tables(folder: Path, tables: Mapping[str, Rows]) -> str:
     return str(folder)
 
 
+def csv_record(values: Iterable[object]) -> str:
+    """Null is an empty field. Empty text is quoted, as is any text that needs it."""
+
+    def field(text: str) -> str:
+        is_plain = text and set(text).isdisjoint('",\n\r')
+        return text if is_plain else '"' + text.replace('"', '""') + '"'
+
+    return ",".join("" if value is None else field(str(value)) for value in values)
+
+
 def write_csv_file(path: Path, table: str, rows: Rows, line_end: str = "\n") -> None:
+    names = RAW_SCHEMAS[table].names
+    records = [names, *[map(row.get, names) for row in rows]]
     path.parent.mkdir(parents=True, exist_ok=True)
-    with path.open("w", newline="", encoding="utf-8") as file:
-        writer = csv.DictWriter(file, RAW_SCHEMAS[table].names, lineterminator=line_end)
-        writer.writeheader()
-        writer.writerows(rows)
+    path.write_bytes("".join(csv_record(record) + line_end for record in records).encode())
 
 
 def write_csv_tables(folder: Path, tables: Mapping[str, Rows]) -> str:
@@ -83,6 +100,11 @@ def assert_matches_sql(columns: Sequence[str], rows: Iterable, sql: str, data_di
         assert_same_rows(rows, cursor.fetchall())
 
 
+def data_files(folder: Path | str) -> set[Path]:
+    """The Parquet files below a folder. A rewritten file has a new name."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

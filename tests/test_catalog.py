@@ -2,15 +2,25 @@
 
 import csv
 import io
+import json
 
 import pyarrow.parquet as pq
 import pytest
 
-from tallyworks.plans.catalog import jobs, queries
+from tallyworks.plans.catalog import attributes, jobs, queries
 from tallyworks.plans.catalog.listings import CATALOG, LISTING_SCHEMA, expensive_listings
 from tallyworks.sources import files
 from tallyworks.sources.schemas import DOUBLE, TEXT
-from tests.support import assert_same_rows, physical_plan, raw_frame, tuples, write_csv_file
+from tallyworks.sources.tables import Warehouse
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    physical_plan,
+    raw_frame,
+    tuples,
+    with_narrow_ranges,
+    write_csv_file,
+)
 
 
 def listings(*rows):
@@ -99,3 +109,73 @@ def test_the_last_file_replaces_a_product_despite_a_stop(spark, tmp_path, wareho
         assert_same_rows(
             merged.select("product_id", "title", "merge_action"), [*expected, (3, "new", action)]
         )
+
+
+def test_a_delivery_of_one_product_rewrites_one_part(spark, tmp_path):
+    output = Warehouse(with_narrow_ranges(spark), str(tmp_path / "out"))
+    stored = [(number, "old") for number in range(80)]
+    jobs.store_catalog(raw_frame(output.spark, CATALOG, listings(*stored)), output)
+    folder = tmp_path / "out" / "catalog" / CATALOG / "rows"
+    before = data_files(folder)
+
+    write_csv_file(tmp_path / "landing" / "1.csv", CATALOG, listings((79, "new")))
+    merged = jobs.apply_delivery(str(tmp_path / "landing"), output)
+
+    assert {file.parent.name for file in before ^ data_files(folder)} == {"part=7"}
+    assert_same_rows(merged.select("product_id", "title"), [*stored[:-1], (79, "new")])
+
+
+def test_json_cells_become_attributes_and_broken_ones_are_set_aside(spark, warehouse):
+    broken = ['{"a": 1} x', '{"a": 1}]', "[1],[2]", '"text"', "7", "null", "{'a': 1}", "[1,", " "]
+    sizes = ' [{"a": 1, "a": " \\u00e9\\"", "b": null, "c": {"d": [10]}}, {}, "", null, true]'
+    specifications = '[{"specification_name": "Fit", "specification_value": 5}, {"x": 1}, {}]'
+    rows = [
+        *[{"product_id": 1, "sizes": sizes, "product_specifications": specifications}] * 2,
+        {"product_id": 1, "best_offer": '{"off": 100}', "videos": "[]", "sizes": ""},
+        *[{"product_id": 2, "sizes": cell} for cell in broken],
+    ]
+    attributes.save_attributes(raw_frame(spark, CATALOG, rows), warehouse)
+    assert_same_rows(
+        warehouse.table("catalog", "attributes").read().drop("product_id"),
+        [
+            ("sizes", 1, "a", ' é"'),
+            ("sizes", 1, "b", None),
+            ("sizes", 1, "c", '{"d":[10]}'),
+            ("sizes", 3, None, ""),
+            ("sizes", 4, None, None),
+            ("sizes", 5, None, "true"),
+            ("product_specifications", 1, "Fit", "5"),
+            ("product_specifications", 2, None, None),
+            ("best_offer", 1, "off", "100"),
+        ],
+    )
+    malformed = warehouse.table("catalog", "malformed_cells").read()
+    assert_same_rows(malformed, [(2, "sizes", cell) for cell in broken])
+
+
+def test_the_sample_attributes_equal_those_of_pythons_json_module(spark, data_root):
+    def members(column, element):
+        if not isinstance(element, dict):
+            return [(None, element)]
+        if element and column == attributes.SPECIFICATIONS:
+            return [(element.get("specification_name"), element.get("specification_value"))]
+        return element.items()
+
+    def loaded(text):
+        try:
+            return json.loads(text, parse_int=float)
+        except (TypeError, ValueError):
+            return text
+
+    expected = set()
+    for row in pq.read_table(data_root / "sf0.01" / f"{CATALOG}.parquet").to_pylist():
+        for column in attributes.JSON_COLUMNS:
+            cell = loaded(row[column])
+            for at, element in enumerate({dict: [cell], list: cell}.get(type(cell), []), 1):
+                for name, value in members(column, element):
+                    text = json.dumps(loaded(value), sort_keys=True)
+                    expected.add((row["product_id"], column, at, name, text))
+
+    found = tuples(queries.catalog_attributes(spark, str(data_root / "sf0.01")))
+    found = [(*place, json.dumps(loaded(value), sort_keys=True)) for *place, value in found]
+    assert_same_rows(found, expected)

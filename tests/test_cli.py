@@ -29,6 +29,8 @@ def test_shop_commands(run, tmp_path, capsys):
     assert run("shop-run --raw RAW --out OUT --as-of 2025-12-15") == 0
     assert len(list((tmp_path / "out" / "analyses").iterdir())) == 16
 
+    assert run("shop-import --raw RAW --out OUT") == 0
+    assert run("shop-deliver --raw RAW --out OUT --number 2") == 0
     assert run("shop-quality --raw RAW --out OUT") == 0
     assert run("shop-quarantine --raw RAW --out OUT --checked-at 2025-12-15T12:00") == 0
     assert run("shop-period --out OUT --start 2025-03-01 --end 2025-03-31") == 0
@@ -57,6 +59,8 @@ def test_catalog_and_store_commands(run, tmp_path):
         assert run(f"{command} --raw RAW --out OUT") == 0
     assert run("catalog-upsert --landing LANDING --out OUT") == 0
     assert run("csv-profile --landing LANDING") == 0
+    assert run("csv-load --landing LANDING --out OUT --table listings") == 0
+    assert run("catalog-attributes --raw RAW --out OUT") == 0
     assert len(list((tmp_path / "out" / "exports").glob("*/_SUCCESS"))) == 3
 
 
@@ -81,6 +85,17 @@ def test_a_query_is_saved_in_full(run, spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == len(ROWS["shop_orders"])
 
 
+def test_a_query_takes_arguments_and_says_that_it_shows_only_some_rows(run, capsys, caplog):
+    spring = "spring:2025-03-01..2025-05-31"
+    assert run(f"query period_summary --raw RAW --arg named_periods={spring}") == 0
+    shown = capsys.readouterr().out
+    assert "spring" in shown and "--save PATH writes the whole result" in shown
+    assert run("query monthly_order_counts --raw RAW --arg as_of=today") == 0
+    assert run("query monthly_order_counts --raw RAW --arg as_of=soon") == 1
+    assert run("query monthly_order_counts --raw RAW --arg day=today") == 1
+    assert "write as_of as YYYY-MM-DD" in caplog.text and "takes as_of, not day" in caplog.text
+
+
 def test_help_describes_every_query(run, capsys):
     with pytest.raises(SystemExit):
         run("query --help")

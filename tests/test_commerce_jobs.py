@@ -1,3 +1,4 @@
+import re
 from datetime import date, datetime
 
 import pytest
@@ -10,6 +11,7 @@ from tallyworks.sources.schemas import RAW_SCHEMAS
 from tallyworks.sources.tables import Warehouse
 from tests.messy_tables import messy_tables
 from tests.support import (
+    as_if_large,
     assert_matches_sql,
     assert_same_rows,
     physical_plan,
@@ -20,6 +22,8 @@ from tests.support import (
 )
 
 ROWS = {name: rows for name, rows in messy_tables(seed=2).items() if name in TABLES}
+# Once they are cleaned, the orders of a customer called UNKNOWN look like those without a customer.
+ROWS[CUSTOMERS] = [row for row in ROWS[CUSTOMERS] if row["customer_id"] != "UNKNOWN"]
 AS_OF = date(2025, 12, 15)
 MARCH = periods.Period.parse("2025-03-01", "2025-03-31")
 
@@ -86,6 +90,19 @@ def test_a_period_reaches_the_scan_of_the_loaded_orders(spark, finished):
     assert "LessThan(order_date,2025-04-01" in plan
 
 
+def test_a_period_reads_only_its_months_and_sums_only_its_items(spark, finished):
+    shop = jobs.loaded_tables(Warehouse(as_if_large(spark), finished.root), MARCH.months())
+    plan = physical_plan(periods.period_summary(shop, {"march": MARCH}))
+    assert plan.count("FileScan") == len(re.findall(r"PartitionFilters: \[[^]]*= 24303", plan)) == 3
+    assert re.search(r"(?s)keys=\[order_id#\d+\], functions=\[partial_sum.*LeftSemi", plan)
+    assert 0 < shop.items.count() < jobs.loaded_tables(finished).items.count()
+
+
+def test_the_cleaned_files_keep_empty_and_null_ids_apart(finished):
+    ids = {product_id for (product_id,) in tuples(jobs.cleaned_files(finished).items, "product_id")}
+    assert {"", None} <= ids
+
+
 def test_sql_runs_on_the_loaded_tables(finished):
     statement = "SELECT count(*) FROM shop_orders WHERE status = ?"
     counted = jobs.run_sql(finished, statement, ["PLACED"])

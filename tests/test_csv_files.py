@@ -1,27 +1,35 @@
 """The CSV dialect. The broken records here are made up for the tests."""
 
 import random
+from datetime import datetime
 from itertools import product
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tallyworks.sources import csv_files
-from tallyworks.sources.csv_files import FILE_NAME, MALFORMED
-from tallyworks.sources.inference import read_csv_inferred
+from tallyworks.errors import DataQualityError
+from tallyworks.sources import csv_files, csv_records, inference
+from tallyworks.sources.csv_records import FILE_NAME, MALFORMED
 from tallyworks.sources.literal import literal_table
 from tallyworks.sources.schemas import INT, TEXT, schema_of
-from tests.support import assert_same_rows, tuples
+from tests.support import as_if_large, assert_same_rows, csv_record, physical_plan, tuples
+
+
+def read(spark, folder, columns=("x", "y")):
+    records = csv_records.read_records(spark, str(folder), columns, "*.csv")
+    return csv_records.split_fields(records, columns)
 
 
 def scan(spark, folder, contents):
     for name, content in contents.items():
         (folder / name).write_bytes(content.encode())
-    return csv_files.scan_folder(spark, str(folder), ["x", "y"])
+    return read(spark, folder)
 
 
-def quoted_if_needed(cell):
-    return cell if set(cell).isdisjoint('",\n\r') else '"' + cell.replace('"', '""') + '"'
+def in_blocks_of(spark, size):
+    session = as_if_large(spark)
+    session.conf.set("spark.sql.files.maxPartitionBytes", size)
+    return session
 
 
 def test_every_short_text_of_awkward_characters_survives_a_round_trip(spark, tmp_path):
@@ -31,7 +39,7 @@ def test_every_short_text_of_awkward_characters_survives_a_round_trip(spark, tmp
 
     assert csv_files.write_csv(rows, str(tmp_path)) == len(texts)
     assert_same_rows(csv_files.read_csv(spark, str(tmp_path), rows.schema), rows)
-    assert_same_rows(csv_files.read_csv_as_text(spark, str(tmp_path)), rows)
+    assert_same_rows(read(spark, tmp_path, rows.columns).select(rows.columns), rows)
 
 
 def test_writing_again_replaces_and_empty_text_comes_back_as_null(spark, tmp_path):
@@ -50,24 +58,67 @@ def test_a_wrong_value_or_header_stops_a_typed_read(spark, tmp_path, content):
         rows.collect()
 
 
-def test_a_file_without_line_breaks_in_cells_can_be_split(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set(csv_files.MULTI_LINE_SETTING, False)
-    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
-    (tmp_path / "table.csv").write_text("id,text\n" + "".join(f'{n},"a,b"\n' for n in range(500)))
+def test_a_file_without_line_breaks_in_cells_is_split_and_not_shuffled(spark, tmp_path):
+    content = "x,y\n" + "".join(f'{number},"a,b"\n' for number in range(500))
+    rows = scan(in_blocks_of(spark, 1000), tmp_path, {"a.csv": content})
+    assert rows.rdd.getNumPartitions() > 1 and "Exchange" not in physical_plan(rows)
+    assert_same_rows(rows.select("x", "y"), [(str(number), "a,b") for number in range(500)])
+
+
+def test_a_cell_may_span_many_blocks(spark, tmp_path):
+    rows = [("1", 'x,y\n\n"z",\r\n' * 20), ("x", "y"), ("\n" * 100, "3")]
+    content = "\r\n" * 30 + "\n".join(map(csv_record, [("x", "y"), *rows]))
+    records = scan(in_blocks_of(spark, 37), tmp_path, {"a.csv": content})
+    assert_same_rows(records, [("a.csv", *row, None) for row in rows])
+
+
+def test_no_record_is_cut_or_dropped(spark, tmp_path):
+    expected = {
+        '1,"cat\r"': ("1", "cat\r", False),
+        '2,"\r"': ("2", "\r", False),
+        "\r3,starts with a return": ("\r3", "starts with a return", False),
+        '#4,a 5" disk': ("#4", 'a 5" disk', False),
+        '"5"x,""': ('"5"x', "", False),
+        "," * 20_999: (None, "," * 20_998, True),
+        " ": (" ", None, True),
+        '6,"never closed\n7,a': ("6", '"never closed\n7,a', True),
+    }
+    records = scan(spark, tmp_path, {"a.csv": "\ufeffx,y\r\n" + "\r\n".join(expected)})
+    assert_same_rows(
+        records.drop(FILE_NAME),
+        [(x, y, text if malformed else None) for text, (x, y, malformed) in expected.items()],
+    )
+
+
+def test_a_file_with_another_header_is_refused(spark, tmp_path):
+    with pytest.raises(DataQualityError, match="b.csv has the header y,x"):
+        scan(spark, tmp_path, {"a.csv": '"X",y\n1,2\n', "b.csv": "y,x\n1,2\n"})
 
-    rows = csv_files.read_csv(session, str(tmp_path), schema_of(id=INT, text=TEXT))
 
-    assert rows.rdd.getNumPartitions() > 1
-    assert_same_rows(rows, [(number, "a,b") for number in range(500)])
+def test_booleans_days_and_times_are_inferred(spark, tmp_path, warehouse):
+    (tmp_path / "a.csv").write_text(
+        "flag,day,time,no_day,number\n"
+        " TRUE,2024-02-29,2025-03-09T02:30:00,2024-02-29,NaN\n"
+        "false,,2025-03-10,2025-02-29,1e3\n"
+        "slipped,record\n"
+    )
+    counts = inference.load_inferred(str(tmp_path / "a.csv"), warehouse, "a")
+    assert counts == {"inferred": 2, "rejected": 1}
+    assert tuples(inference.describe_inferred(warehouse.table("inferred", "a").read())) == [
+        ("flag", "boolean", 2, 1, None, None),
+        ("day", "date", 1, None, datetime(2024, 2, 29), datetime(2024, 2, 29)),
+        ("time", "timestamp", 2, None, datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 10)),
+        ("no_day", "text", 2, None, None, None),
+        ("number", "fractional", 2, None, None, None),
+    ]
 
 
 def test_inferred_types_lose_no_value(spark, tmp_path):
     huge = 2**63
     (tmp_path / "a.csv").write_text(f"file_name,count,huge,price\nNA,7,{huge},1\n3,,1,2.5\nx,y\n")
-    rows = read_csv_inferred(spark, str(tmp_path))
-    assert [kind for _, kind in rows.dtypes] == ["string", "bigint", "string", "double"]
-    assert tuples(rows) == [("NA", 7, str(huge), 1.0), ("3", None, "1", 2.5)]
+    rows = inference.read_csv_inferred(spark, str(tmp_path))
+    assert [kind for _, kind in rows.dtypes] == ["string", "bigint", "double", "double"]
+    assert tuples(rows) == [("NA", 7, huge, 1.0), ("3", None, 1, 2.5)]
 
 
 def test_a_folder_scan_keeps_cells_whatever_the_line_ends(spark, tmp_path):
@@ -100,14 +151,17 @@ def test_a_folder_scan_splits_random_records_where_they_were_joined(spark, tmp_p
     content, expected = "x,y", []
     for size in pick.choices([2, 2, 2, 3], k=2000):
         cells = ["".join(pick.choices('",\n\r\\ #\té', k=pick.randrange(5))) for _ in range(size)]
-        cells[-1] = cells[-1].rstrip("\r")
-        line = ",".join(map(quoted_if_needed, cells))
+        line = csv_record(cells)
         content += pick.choice(["\n", "\r\n", "\r\n\r\n"]) + line
-        expected.append(("a.csv", cells[0] or None, cells[1] or None, line if size == 3 else None))
-    assert tuples(scan(spark, tmp_path, {"a.csv": content})) == expected
+        rest = (cells[1], None) if size == 2 else (csv_record(cells[1:]), line)
+        expected.append(("a.csv", cells[0], *rest))
+    assert_same_rows(scan(in_blocks_of(spark, 1000), tmp_path, {"a.csv": content}), expected)
+
+    whole = csv_records.stream_records(spark.read.text(str(tmp_path), wholetext=True), ["x", "y"])
+    assert tuples(csv_records.split_fields(whole, ["x", "y"])) == expected
 
 
 def test_a_wrong_field_count_is_noticed_whichever_columns_are_read(spark, tmp_path):
     records = scan(spark, tmp_path, {"a.csv": "x,y\n1\n2,b\n3,c,\n"})
     assert tuples(records, "x", MALFORMED) == [("1", "1"), ("2", None), ("3", "3,c,")]
-    assert tuples(csv_files.well_formed(records), FILE_NAME, "x") == [("a.csv", "2")]
+    assert tuples(csv_records.well_formed(records), FILE_NAME, "x") == [("a.csv", "2")]

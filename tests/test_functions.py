@@ -1,4 +1,5 @@
 import random
+import unicodedata
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
@@ -24,6 +25,15 @@ def test_title_case_agrees_with_python(spark):
     assert evaluate(spark, title_case, names) == {name: name.title() for name in names}
 
 
+def test_title_case_maps_every_letter_to_one_and_needs_no_second_pass(spark):
+    letters = [c for c in map(chr, range(0x1F000)) if unicodedata.category(c) in ("Lu", "Ll", "Lt")]
+    names = [f"{letter}{letter} {letter}a-A{letter}b" for letter in letters]
+    once = evaluate(spark, title_case, [*names, "DİŞ", "ŉa", "ΟΔΟΣ ßx"])
+    assert all(len(name) == len(cased) for name, cased in once.items())
+    assert evaluate(spark, title_case, once.values()) == {name: name for name in once.values()}
+    assert [once[name] for name in ("DİŞ", "ŉa", "ΟΔΟΣ ßx")] == ["Diş", "ŉa", "Οδος ßx"]
+
+
 def test_strip_removes_all_outer_white_space_and_no_inner(spark):
     padding = "\t\n\v\f\r" + "".join(filter(str.isspace, map(chr, range(0x20, 0x10000))))
     expected = {f"{padding}a \tb{padding}": "a \tb", padding: "", None: None}

@@ -10,15 +10,19 @@ from tallyworks.plans.definitions import sql_definition
 from tallyworks.plans.learning import gold, jobs
 from tallyworks.plans.learning.bronze import BRONZE_TABLES, ENROLMENTS, INSTRUCTORS, LEARNERS
 from tallyworks.plans.learning.reports import REPORTS
-from tallyworks.plans.learning.silver import SILVER
-from tallyworks.sources.tables import UpdatableTable, Warehouse
+from tallyworks.plans.learning.silver import SILVER, silver_enrolments
+from tallyworks.sources import files
+from tallyworks.sources.schemas import RAW_SCHEMAS
+from tallyworks.sources.tables import Warehouse
 from tests.messy_tables import messy_tables
 from tests.support import (
     as_if_large,
     assert_matches_sql,
     assert_same_rows,
+    data_files,
     raw_frame,
     tuples,
+    with_narrow_ranges,
     write_csv_tables,
     write_parquet_tables,
 )
@@ -142,7 +146,7 @@ def test_merging_equals_rebuilding_even_after_a_stop(spark, finished, tmp_path,
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(UpdatableTable, "replace", stop)
+        patch.setattr(files, "touch", stop)
         jobs.merge_delivery(second, lake)
 
     def action(row):
@@ -153,3 +157,49 @@ def test_merging_equals_rebuilding_even_after_a_stop(spark, finished, tmp_path,
     assert {action(row) for row in rebuilt} == {"inserted", "unchanged", "updated"}
     assert_same_rows(jobs.merge_delivery(second, lake), [(*row, action(row)) for row in rebuilt])
     assert_same_rows(jobs.merge_delivery(second, lake), [(*row, "unchanged") for row in rebuilt])
+
+
+def test_a_delivery_of_one_row_rewrites_one_part(spark, finished, tmp_path):
+    lake = Warehouse(with_narrow_ranges(spark), str(tmp_path))
+    source = Warehouse(lake.spark, finished.root)
+    jobs.silver_table(lake).replace(jobs.silver_table(source).read())
+    folder = Path(lake.path("silver", SILVER), "rows")
+    before = data_files(folder)
+
+    row, details = {"enrolment_id": "E1234", "course_id": "K1"}, jobs.stored_details(source)
+    merged = jobs.merge_delivery(raw_frame(lake.spark, ENROLMENTS, [row]), lake, details)
+
+    assert len({file.parent for file in before}) == 8
+    assert {file.parent.name for file in before ^ data_files(folder)} == {"part=3"}
+    everything = raw_frame(lake.spark, ENROLMENTS, [*ROWS[ENROLMENTS], row])
+    assert_same_rows(merged.drop("merge_action"), silver_enrolments(everything, details))
+
+
+def test_one_refresh_splits_a_large_file_and_keeps_a_title_of_many_lines(spark, tmp_path):
+    lake = Warehouse(spark.newSession(), str(tmp_path / "lake"))
+    lake.spark.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
+    title = 'first line\r\n\n"second", line'
+    tables = {
+        ENROLMENTS: [{"enrolment_id": f"E{number}", "course_id": "K"} for number in range(5000)],
+        "courses": [{"course_id": "K", "course_title": title}],
+        LEARNERS: [],
+        INSTRUCTORS: [],
+    }
+    jobs.refresh(write_csv_tables(tmp_path / "raw", tables), lake, ["bronze", "silver"])
+    assert len(data_files(lake.path("bronze", ENROLMENTS))) > 3
+    assert tuples(jobs.silver_table(lake).read().groupBy("course_title").count()) == [(title, 5000)]
+
+
+def test_bronze_keeps_and_lists_records_of_the_wrong_width(tmp_path, warehouse, caplog):
+    raw_dir = write_csv_tables(tmp_path / "raw", dict.fromkeys(BRONZE_TABLES, []))
+    # Broken records, made up for the test.
+    long, short = "K1,Title,Music,T1,Ash,3,Beginner,1,250", "K2,Title"
+    header = ",".join(RAW_SCHEMAS["courses"].names)
+    (tmp_path / "raw" / "courses.csv").write_bytes(f"{header}\n{long}\r\n{short}\n".encode())
+
+    assert jobs.ingest_bronze(raw_dir, warehouse)["courses"] == 2
+    bronze = warehouse.table("bronze", "courses").read()
+    assert tuples(bronze, "course_id", "price_inr") == [("K1", "1,250"), ("K2", None)]
+    rejected = warehouse.table("rejected", "courses").read()
+    assert tuples(rejected, "field_count", "record") == [(9, long), (2, short)]
+    assert "2 records have a wrong number of fields" in caplog.text

@@ -107,3 +107,21 @@ def test_what_is_broadcast_grows_with_the_slices_and_not_with_the_groups(spark,
 
     assert len(sizes) == 4
     assert max(sizes) <= 2 * 6
+
+
+@sliced
+def test_running_sums_equal_the_window(rows, slices):
+    so_far = F.zeroifnull(F.sum("value").over(Window.orderBy("value", "id")))
+    assert_same_rows(
+        ordered.with_running_sums(rows, ["value", "id"], {"sum": "value"}, slices),
+        rows.withColumn("sum", so_far),
+    )
+
+
+@pytest.mark.parametrize("within", [[], ["shelf"]])
+def test_ranking_the_distinct_values_equals_the_window(rows, within):
+    window = Window.partitionBy(*within).orderBy(F.desc("value"))
+    assert_same_rows(
+        ordered.with_rank_of_rate(rows, "value", "rank", within),
+        rows.withColumn("rank", F.dense_rank().over(window)),
+    )

@@ -2,6 +2,7 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -21,15 +22,21 @@ TESTED_ELSEWHERE = {
     "approx_customer_value_cutoffs",
     "approx_monthly_unique_customers",
     "bronze_ingest",
+    "catalog_attributes",
     "catalog_folder_scan",
     "catalog_rejected_records",
     "csv_schema_inference",
     "customer_lapse_prediction",
     "dropout_prediction",
     "product_recommendations",
+    "shop_export_load",
 }
 DEFINITIONS = {name: name for name in QUERIES if name not in TESTED_ELSEWHERE}
 DEFINITIONS["sql_over_layers"] = "struggling_courses"
+DEFINITIONS["sql_over_shop_tables"] = "segment_sales"
+
+# One line per query: its name, and the types of its columns.
+TYPES = dict(map(str.split, Path(__file__).with_name("result_types.txt").read_text().splitlines()))
 
 # The columns by which a result is listed. A minus sign means descending.
 LISTED_BY = {
@@ -87,6 +94,12 @@ def test_query_equals_its_definition(runs, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
 
 
+@pytest.mark.parametrize("name", QUERIES)
+def test_column_types_stay_as_they_are(runs, name):
+    result, _ = runs[1][name].result()
+    assert "/".join(data_type for _, data_type in result.dtypes) == TYPES[name]
+
+
 def _sorted(rows, columns, listed_by):
     for column in reversed(listed_by):
         at = columns.index(column.removeprefix("-"))

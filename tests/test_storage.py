@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tallyworks.errors import ConfigurationError, MissingTableError
 from tallyworks.session import apply_defaults, run_together
-from tallyworks.sources import scratch
+from tallyworks.sources import files, scratch
+from tallyworks.sources.partitioned import WIDTH_SETTING, KeyedTable
 from tallyworks.sources.raw import read_raw
 from tallyworks.sources.tables import Warehouse
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, tuples, with_narrow_ranges
 
 
 def failing(rows):
@@ -62,6 +63,45 @@ def test_an_updatable_table_can_be_rewritten_from_itself_and_survives_a_stop(spa
         table.replace(spark.range(1), version=2)
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_a_keyed_table_survives_a_stop_while_parts_are_swapped(
+    spark, tmp_path, monkeypatch, file_format
+):
+    session = with_narrow_ranges(spark)
+    table = KeyedTable(Warehouse(session, str(tmp_path), file_format), "layer", "name", key="id")
+    table.replace(session.range(0))
+    assert tuples(table.read()) == []
+
+    def add(rows):
+        table.update_around(rows, lambda stored: stored.union(rows))
+
+    def stop(*_):
+        raise InterruptedError
+
+    add(session.range(25))
+    with pytest.raises(PySparkException):
+        table.update_around(session.range(3), failing)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "write_text", stop)
+        add(session.range(25, 35))
+    for file in (tmp_path / "layer" / "name" / "rows").glob("part=2/part-*"):
+        file.unlink()
+    assert_same_rows(table.read(), spark.range(35))
+
+    session.conf.set(WIDTH_SETTING, 3)
+    add(session.range(35, 45))
+    assert_same_rows(table.read(), spark.range(45))
+    assert_same_rows(table.read_around(session.range(21, 22)), spark.range(20, 30))
+
+
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    stored = scratch.materialize(spark.range(2), "numbers")
+    folder = Path(urlparse(stored.inputFiles()[0]).path).parent
+    scratch.release(stored)
+    files.remove_temporary_folder(spark, str(tmp_path))
+    assert not folder.exists() and tmp_path.exists()
+
+
 def test_a_missing_raw_table_is_named(spark, tmp_path):
     with pytest.raises(MissingTableError, match="courses.csv"):
         read_raw(spark, str(tmp_path), "courses")

@@ -11,19 +11,26 @@ from tallyworks.plans.learning.bronze import COURSES, ENROLMENTS
 from tallyworks.plans.stores import transactions
 from tallyworks.plans.stores.queries import TRANSACTIONS
 from tallyworks.sources import files
+from tallyworks.sources.tables import Warehouse
 from tallyworks.streaming import commerce, learning, stores
 from tallyworks.streaming.feeds import read_feed, run_stream
-from tallyworks.streaming.sinks import batch_log, live_table
+from tallyworks.streaming.sinks import History, batch_log, live_table, rejected_log
 from tests.messy_tables import messy_tables
-from tests.support import assert_same_rows, raw_frame, write_csv_file
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    raw_frame,
+    tuples,
+    with_narrow_ranges,
+    write_csv_file,
+)
 
 ROWS = messy_tables(seed=4)
 
 
 @pytest.fixture
 def raw(spark):
-    """A whole table, as it is after a trip through CSV."""
-    return lambda name: empty_text_to_null(raw_frame(spark, name, ROWS[name]))
+    return lambda name: raw_frame(spark, name, ROWS[name])
 
 
 @pytest.fixture
@@ -46,15 +53,21 @@ def run_with_stops(deliver, monkeypatch):
     """Runs a job on three batches, stopping two before their commit and one just after it."""
     commit = files.touch
 
-    def stop_before(*_):
-        raise InterruptedError
+    def stop_before(spark, marker):
+        if "/live/" in marker:
+            raise InterruptedError
+        commit(spark, marker)
+
+    def stop_after(spark, marker):
+        commit(spark, marker)
+        if "/live/" in marker:
+            raise InterruptedError
 
-    def stop_after(*arguments):
-        commit(*arguments)
+    def stop_at_once(*_):
         raise InterruptedError
 
     def run(table, job):
-        for third, stop in enumerate([stop_before, stop_after, stop_before]):
+        for third, stop in enumerate([stop_before, stop_at_once, stop_after]):
             feed = deliver(table, third)
             with monkeypatch.context() as patch:
                 patch.setattr(files, "touch", stop)
@@ -73,7 +86,7 @@ def test_bronze_gets_every_row_once(deliver, raw, warehouse, tmp_path):
             record.unlink()
 
     bronze = learning.bronze_enrolments(warehouse)
-    assert_same_rows(bronze.drop("ingested_at"), raw(ENROLMENTS))
+    assert_same_rows(bronze.drop("ingested_at"), empty_text_to_null(raw(ENROLMENTS)))
     assert bronze.select("ingested_at").dropna().distinct().count() == 3
 
 
@@ -92,6 +105,9 @@ def test_daily_revenue_is_rounded_only_at_the_end(run_with_stops, raw, warehouse
     expected = trends.regional_running_revenue(RawShop(raw)).drop("running_total")
     live = live_table(warehouse, commerce.DAILY_REVENUE).read()
     assert_same_rows(live.select(expected.columns), expected)
+    lines = raw(ITEMS).join(RawShop(raw).dated_orders, "order_id")
+    line_counts = lines.groupBy("region_code", lines.order_date.cast("date")).count()
+    assert_same_rows(live.select("region_code", "order_day", "line_count"), line_counts)
     assert_same_rows(
         batch_log(warehouse, commerce.ORPHAN_ITEMS).read(),
         orphans(raw(ITEMS), raw(ORDERS), "order_id"),
@@ -118,3 +134,79 @@ def test_copies_of_a_sale_are_recognised_across_batches(run_with_stops, raw, war
     sales = transactions.distinct_sales(raw(TRANSACTIONS))
     assert_same_rows(live.drop("record_count"), transactions.store_revenue(raw(TRANSACTIONS)))
     assert_same_rows(live.drop("total_revenue"), sales.groupBy("store_id").count())
+
+
+def test_after_thirty_batches_a_lookup_reads_four_files(spark, tmp_path):
+    output = Warehouse(with_narrow_ranges(spark), str(tmp_path))
+    history = History(output, "numbers", key="id")
+    for batch in range(30):
+        history.append(output.spark.range(batch % 10, 80, 10, numPartitions=1), batch)
+
+    # Whatever lies outside the touched range is ruined, so reading it would fail.
+    for file in data_files(tmp_path):
+        if file.parent.name != "part=4":
+            file.write_bytes(b"ruined for the test")
+    found = history.read(30, around=output.spark.range(41, 43))
+    assert_same_rows(found, [(number,) for number in range(40, 50)] * 3)
+    assert sum("part=4" in file for file in found.inputFiles()) == 4
+
+
+@pytest.mark.parametrize(
+    ("table", "key", "job"),
+    [
+        (ORDERS, "customer_id", lambda feed, raw, output: commerce.track_gap_risk(feed, output)),
+        (
+            ITEMS,
+            "order_id",
+            lambda feed, raw, out: commerce.track_daily_revenue(feed, raw(ORDERS), out),
+        ),
+        (
+            ENROLMENTS,
+            "enrolment_id",
+            lambda feed, raw, output: learning.track_course_completion(feed, raw(COURSES), output),
+        ),
+    ],
+)
+def test_a_batch_reads_only_the_key_ranges_that_it_touches(spark, tmp_path, table, key, job):
+    output = Warehouse(with_narrow_ranges(spark), str(tmp_path / "out"))
+
+    def run(file_name, rows):
+        write_csv_file(tmp_path / "landing" / file_name, table, rows)
+        feed = read_feed(output.spark, str(tmp_path / "landing"), table)
+        run_stream(job(feed, lambda name: raw_frame(output.spark, name, ROWS[name]), output))
+
+    run("1.csv", ROWS[table])
+    run("2.csv", [])
+    untouched = [f for f in data_files(tmp_path / "out" / "history") if f.parent.name != "part=1"]
+    assert untouched
+    for file in untouched:
+        file.write_bytes(b"ruined for the test")
+    run("3.csv", [{**ROWS[table][0], key: "X11"}])
+
+
+def test_malformed_records_of_a_feed_are_set_aside_whole(spark, tmp_path, warehouse):
+    # Broken records, made up for the test.
+    slipped = "O3,Smith, J,2025-01-09,PLACED,US-E"
+    (tmp_path / "orders").mkdir()
+    (tmp_path / "orders" / "a.csv").write_bytes(
+        b"\xef\xbb\xbforder_id,customer_id,order_date,status,region_code\r\n"
+        b'O1,"a\r\nb",2025-01-01,,\r\n\nO2,"a\r\nb",2025-01-03,,\n' + slipped.encode()
+    )
+    run_stream(
+        commerce.track_gap_risk(read_feed(spark, str(tmp_path / "orders"), ORDERS), warehouse)
+    )
+    live = live_table(warehouse, commerce.GAP_RISK).read()
+    assert tuples(live, "customer_id", "order_count") == [("a\r\nb", 2)]
+    assert tuples(rejected_log(warehouse, commerce.GAP_RISK).read()) == [
+        ("a.csv", "O3", 6, slipped)
+    ]
+
+    write_csv_file(tmp_path / "enrolments" / "b.csv", ENROLMENTS, [])
+    with (tmp_path / "enrolments" / "b.csv").open("a") as file:
+        file.write("E1" + "," * 12 + "Yes,surplus")
+    feed = read_feed(spark, str(tmp_path / "enrolments"), ENROLMENTS)
+    run_stream(learning.append_bronze_enrolments(feed, warehouse))
+    assert tuples(learning.bronze_enrolments(warehouse), "certificate_issued") == [("Yes,surplus",)]
+    assert tuples(learning.rejected_enrolments(warehouse), "file_name", "field_count") == [
+        ("b.csv", 14)
+    ]
