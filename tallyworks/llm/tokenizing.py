@@ -6,6 +6,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -14,9 +15,10 @@ from tallyworks.llm.arrays import Ragged, chunk_bounds, run_starts
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# The more text is encoded in one go, the more of its words are repeats.
-ENCODING_BYTES = 1 << 24
+# How much text to encode in one go, so that looking up its distinct words costs little.
+ENCODING_BYTES = 1 << 23
 
+_REMEMBERED_BYTES = 24 << 20
 _CALL_BYTES = 1 << 14
 _WORDS_AT_ONCE = 1 << 16
 
@@ -94,11 +96,13 @@ class _WordEncoder(_Encoder):
     """Hands each distinct word to the tokenizer once, which gives the same ids in far less time.
 
     A byte-level tokenizer always starts a new token at a space that no white space follows. Texts
-    can therefore be cut there into words, and the words encoded in any order.
+    can therefore be cut there into words, and the words encoded in any order. A worker remembers
+    the ids of about `_REMEMBERED_BYTES` of words, and then starts afresh.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__(tokenizer)
+        self._forget()
         tokens = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(tokens.values()) + 1, np.int32)
         self._token_bytes[list(tokens.values())] = [len(token) for token in tokens]
@@ -110,7 +114,8 @@ class _WordEncoder(_Encoder):
 
     def encode(self, texts: pa.Array) -> Ragged:
         words, distinct = self._cut(Ragged.from_arrow(texts))
-        known = self._encode_words(distinct)
+        words = words.with_values(self._learn(distinct)[words.values])
+        known = self._known_ids
         ids = [
             known.take(words.values[at : at + _WORDS_AT_ONCE]).values
             for at in range(0, len(words.values), _WORDS_AT_ONCE)
@@ -118,7 +123,27 @@ class _WordEncoder(_Encoder):
         lengths = words.with_values(known.lengths.astype(np.int32)[words.values]).sums(np.int32)
         return Ragged.of_lengths(np.concatenate(ids), lengths)
 
-    def _cut(self, texts: Ragged) -> tuple[Ragged, Ragged]:
+    def _forget(self) -> None:
+        self._known_words = pa.array([], pa.binary())
+        self._known_ids = Ragged.of_lengths(np.zeros(0, self.id_type), [])
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """The place of each of these distinct words among the known ones, to which new ones go."""
+        if self._known_words.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        matches = pc.index_in(self._known_words, words)
+        places = np.full(len(words), -1, np.int32)
+        places[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
+        new = np.flatnonzero(places < 0)
+        if len(new):
+            places[new] = len(self._known_words) + np.arange(len(new))
+            old, added = self._known_ids, self._encode_words(Ragged.from_arrow(words.take(new)))
+            offsets = np.append(old.offsets, added.offsets[1:] + len(old.values))
+            self._known_ids = Ragged(np.append(old.values, added.values), offsets)
+            self._known_words = pa.concat_arrays([self._known_words, words.take(new)])
+        return places
+
+    def _cut(self, texts: Ragged) -> tuple[Ragged, pa.Array]:
         """The words of each text as numbers, and the bytes of the word that each number means."""
         cuts = []
         for start, stop in chunk_bounds(texts.offsets, 1 << 20):
@@ -132,7 +157,7 @@ class _WordEncoder(_Encoder):
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(texts.values)]
         words = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers).dictionary_encode()
         numbers = Ragged(words.indices.to_numpy(), cuts_before + np.arange(len(texts) + 1))
-        return numbers, Ragged.from_arrow(words.dictionary)
+        return numbers, words.dictionary
 
     def _encode_words(self, words: Ragged) -> Ragged:
         """Encode many words per call. One that opens a text has no space, and starts a call."""

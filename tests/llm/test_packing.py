@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tallyworks.llm import queries
+from tallyworks.llm import queries, tokenizing
 from tallyworks.llm.packing import assemble, pack
 from tallyworks.llm.tokenizing import Vocabulary
 from tests.llm.support import ODD_TEXTS, documents, prose, random_words, sample_rows
@@ -32,6 +32,13 @@ def test_encoding_each_word_once_changes_no_id(vocabulary, plain_ids, texts, as_
     assert [ids[row].tolist() for row in range(len(ids))] == [plain_ids(t, as_text) for t in texts]
 
 
+def test_forgetting_words_changes_no_id(vocabulary, plain_ids, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 2000)
+    pick = random.Random(3)
+    for text in (prose(pick, 100, "ab") for _ in range(20)):
+        assert vocabulary.encode(pa.array([text]))[0].tolist() == plain_ids(text)
+
+
 def test_other_kinds_of_tokenizer_get_whole_texts(vocabulary):
     path, text = str(Path(vocabulary.path).with_name("word_bpe_49k.json")), "Two  WORDS"
     expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
