@@ -16,7 +16,7 @@ from tallyworks.llm.pii_examples import made_up_examples
 from tallyworks.llm.queries import read_table, with_checksum
 from tallyworks.llm.tokenizing import Vocabulary
 from tallyworks.session import build_session
-from tallyworks.sources.scratch import materialize
+from tallyworks.sources.scratch import materialize, release
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,8 +60,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` of a data folder. An empty table gives no pieces."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    for number, (name, stage) in enumerate(STAGES):
+        given, docs = docs, materialize(stage(spark, docs, sf_dir), name)
+        if number:
+            release(given)
     return docs
 
 

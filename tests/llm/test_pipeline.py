@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tallyworks.llm import queries
+from tallyworks.llm.__main__ import main
 from tallyworks.sources.literal import literal_table
 from tallyworks.sources.scratch import materialize
 from tests.llm.support import ODD_TEXTS, prose, with_clashing_columns
@@ -66,6 +67,12 @@ def test_each_stage_takes_odd_rows_and_keeps_the_columns(spark, data_dir, stage,
     assert result.where("n_chars <> length(text)").isEmpty()
 
 
+def test_the_command_line_stores_a_whole_report(spark, sample_dir, tmp_path):
+    main(["document_secrets", sample_dir, str(tmp_path / "report")], spark)
+    ids = queries.read_table(spark, sample_dir, "documents").select("doc_id")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "report")).select("doc_id"), ids)
+
+
 @pytest.mark.parametrize("query", [queries.packed_pieces, queries.document_duplicates])
 def test_results_survive_lost_shuffle_output(large, data_root, query):
     data_dir = str(data_root / "sf0.001")
