@@ -70,7 +70,7 @@ def copurchase_groups(shop: Shop, min_orders: int = 3, min_percent: int = 5) ->
     )
     for side in ("left", "right"):
         links = links.join(shop.products, F.col(side) == F.col("product_id"), "left_semi")
-    linked = materialize(connected_components(links.select("left", "right")), "components")
+    linked = connected_components(links.select("left", "right"))
     groups = linked.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )

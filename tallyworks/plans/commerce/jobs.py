@@ -116,10 +116,10 @@ def save_analyses(output: Warehouse, as_of: date) -> dict[str, int]:
     def save(name: str, analysis: Callable[[Shop], DataFrame]) -> int:
         return output.table("analyses", name).replace(analysis(shop))
 
-    return run_together(
-        output.spark,
-        {name: partial(save, name, analysis) for name, analysis in analyses(as_of).items()},
-    )
+    # The later analyses take the most steps, so they start first.
+    saves = {name: partial(save, name, analysis) for name, analysis in analyses(as_of).items()}
+    row_counts = run_together(output.spark, dict(reversed(saves.items())))
+    return {name: row_counts[name] for name in saves}
 
 
 def save_period_report(output: Warehouse, period: periods.Period) -> dict[str, int]:

@@ -12,7 +12,7 @@ from tallyworks.operators.pairs import Baskets
 from tallyworks.operators.quality import count_rows
 from tallyworks.plans.commerce.baskets import frequent_pairs
 from tallyworks.plans.commerce.shop import Shop
-from tallyworks.sources.scratch import materialize
+from tallyworks.sources.scratch import materialize, release
 
 # Scores are whole millionths, so that their sums do not depend on the order of the rows.
 _SCORE_UNIT = 1_000_000
@@ -43,6 +43,7 @@ def product_recommendations(
     rules = materialize(
         _rules(purchases, min_orders, min_percent).join(popularity, "product_id"), "rules"
     )
+    release(purchases)
 
     by_rule = owned.toDF("customer_id", "bought").join(rules, "bought").drop("bought")
     offers = by_rule.unionByName(_best_sellers(owned, popularity, count), allowMissingColumns=True)

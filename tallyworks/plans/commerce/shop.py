@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Sequence
 from decimal import Decimal
-from functools import cache, cached_property
+from functools import cache, cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.cleaning import drop_orphans, empty_text_to_null
 from tallyworks.plans.commerce.cleaning import UNKNOWN_CUSTOMER, clean_orders, clean_products
+from tallyworks.session import run_together
 from tallyworks.sources.raw import RawFolder
 from tallyworks.sources.scratch import materialize
 
@@ -143,8 +144,9 @@ class Shop:
 
     def store_totals(self) -> None:
         """Compute `sales` and `product_sales` once, ahead of many analyses that start from them."""
-        self.sales = materialize(self.sales, "sales")
-        self.product_sales = materialize(self.product_sales, "product-sales")
+        totals = {"sales": self.sales, "product-sales": self.product_sales}
+        writes = {label: partial(materialize, rows, label) for label, rows in totals.items()}
+        self.sales, self.product_sales = run_together(self.sales.sparkSession, writes).values()
 
 
 class RawShop(Shop):

@@ -149,6 +149,12 @@ class KeyedTable(PartitionedTable):
             parts_of(keys, part), lambda rows: change(rows.drop(PART)).withColumn(PART, part)
         )
 
+    def upsert(self, rows: DataFrame) -> None:
+        """Let `rows`, which are read repeatedly, replace all rows of their keys. Null is a key."""
+        keys = rows.select(F.col(self.key).alias("_key")).distinct()
+        same = F.col(self.key).eqNullSafe(F.col("_key"))
+        self.update_around(rows, lambda old: old.join(keys, same, "left_anti").unionByName(rows))
+
     def _part(self) -> Column:
         return KeyRanges(**self._layout()["ranges"]).part_of(self.key)
 

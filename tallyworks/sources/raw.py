@@ -7,6 +7,7 @@ value that cannot take its type becomes null. Both are counted in the log, and c
 import logging
 from collections.abc import Callable, Iterable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -35,13 +36,21 @@ _REJECTED_RECORDS = (
 _UNREADABLE_VALUES = "table_name string, record_id string, column_name string, raw_value string"
 
 
+class _Parsed(NamedTuple):
+    """The typed rows of a CSV table, and the lists of its faults where it has any."""
+
+    rows: DataFrame
+    rejected: DataFrame | None
+    unreadable: DataFrame | None
+
+
 class RawFolder:
     """The raw tables of a folder. A CSV table is parsed once, however often it is used."""
 
     def __init__(self, spark: SparkSession, path: str):
         tune_joins(spark)
         self.spark, self.path = spark, path
-        self._parsed: dict[str, DataFrame] = {}
+        self._parsed: dict[str, _Parsed] = {}
 
     def has(self, name: str) -> bool:
         return self._find(name) is not None
@@ -53,7 +62,7 @@ class RawFolder:
             return self.spark.read.schema(schema).parquet(path)
         if name not in self._parsed:
             self._parsed[name] = _parse(self.spark, path, schema)
-        return csv_records.well_formed(self._parsed[name]).select(schema.names)
+        return self._parsed[name].rows
 
     def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Several tables, parsed at the same time."""
@@ -85,16 +94,20 @@ class RawFolder:
 
     def rejected_records(self) -> DataFrame:
         """The records that `read` has left out so far, with their table, file and whole text."""
-        found = {name: csv_records.rejected(rows) for name, rows in self._parsed.items()}
+        found = {name: table.rejected for name, table in self._parsed.items()}
         return self._listed(found, _REJECTED_RECORDS)
 
     def unreadable_values(self) -> DataFrame:
         """The texts that `read` has turned into null so far, with their table, row and column."""
-        found = {name: rows.select(F.inline(_UNREADABLE)) for name, rows in self._parsed.items()}
-        return self._listed(found, _UNREADABLE_VALUES).where(F.col("raw_value").isNotNull())
-
-    def _listed(self, tables: dict[str, DataFrame], schema: str) -> DataFrame:
-        named = [rows.select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()]
+        found = {name: table.unreadable for name, table in self._parsed.items()}
+        return self._listed(found, _UNREADABLE_VALUES)
+
+    def _listed(self, tables: dict[str, DataFrame | None], schema: str) -> DataFrame:
+        named = [
+            rows.select(F.lit(name).alias("table_name"), "*")
+            for name, rows in tables.items()
+            if rows is not None
+        ]
         return union_all(named) if named else literal_table(self.spark, [], schema)
 
     def _find(self, name: str) -> str | None:
@@ -120,19 +133,24 @@ def typed_columns(schema: StructType) -> list[Column]:
     return [*values, file_name.alias(FILE_NAME), F.col(MALFORMED)]
 
 
-def _parse(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def _parse(spark: SparkSession, path: str, schema: StructType) -> _Parsed:
     records = csv_records.read_records(spark, path, schema.names)
     rows = csv_records.split_fields(records, schema.names).select(
         *typed_columns(schema), F.struct(*schema.names).alias("texts")
     )
     counted = Observation()
     rows = rows.withColumn(_UNREADABLE, _lost_values(schema)).drop("texts")
-    rows = rows.observe(counted, F.count(MALFORMED), F.count(_UNREADABLE))
-    stored = materialize(rows, "parsed")
-    if any(counted.get.values()):
+    counts = [F.count(name).alias(name) for name in (MALFORMED, _UNREADABLE)]
+    stored = materialize(rows.observe(counted, *counts), "parsed")
+    malformed, flagged = counted.get[MALFORMED], counted.get[_UNREADABLE]
+    if malformed or flagged:
         message = "%s: %d records have a wrong number of fields, and %d have unreadable values"
-        log.warning(message, path, *counted.get.values())
-    return stored
+        log.warning(message, path, malformed, flagged)
+    return _Parsed(
+        csv_records.well_formed(stored).select(schema.names),
+        csv_records.rejected(stored) if malformed else None,
+        stored.select(F.inline(_UNREADABLE)).dropna(subset="raw_value") if flagged else None,
+    )
 
 
 def _lost_values(schema: StructType) -> Column:

@@ -14,7 +14,7 @@ from tallyworks.sources.tables import Warehouse
 from tallyworks.streaming.sinks import History, batch_log, for_this_batch, keep_current
 
 DAILY_REVENUE = "regional_daily_revenue"
-GAP_RISK = "customer_gap_risk"
+GAP_CHANGES = "customer_gap_changes"
 ORPHAN_ITEMS = "orphan_items"
 
 
@@ -62,23 +62,31 @@ def track_gap_risk(orders: DataFrame, output: Warehouse) -> DataStreamWriter:
     """Keep each customer's mean gap between orders current, in whatever order the orders arrive.
 
     A late order splits a gap, and each gap is rounded by itself, so no running figure is enough.
-    The order times are kept, and a batch recomputes just the customers that it touches.
+    The order times are kept, and a batch recomputes just the customers that it touches. It merges
+    them into their parts of `gap_risk_table`, and leaves them in the live table `GAP_CHANGES`.
     """
-    history = History(output, "order_times", key="customer_id")
+    history, table = History(output, "order_times", key="customer_id"), gap_risk_table(output)
 
-    def update(batch: DataFrame, batch_id: int, present: DataFrame | None) -> DataFrame:
+    def update(batch: DataFrame, batch_id: int, last_changes: DataFrame | None) -> DataFrame:
         arrived = RawShop({ORDERS: batch}.get).customer_orders
         times = for_this_batch(arrived.drop("order_id"), output, "order_times")
         history.append(times, batch_id)
-        if present is None:
-            return customer_gap_summary(times)
-        touched = for_this_batch(times.select("customer_id").distinct(), output, "customers")
-        nearby = history.read(batch_id + 1, around=touched)
-        theirs = nearby.join(touched, "customer_id", "left_semi")
-        untouched = present.join(touched, "customer_id", "left_anti")
-        return untouched.unionByName(customer_gap_summary(theirs))
-
-    return keep_current(orders, output, GAP_RISK, update)
+
+        touched = times.select("customer_id").distinct()
+        theirs = history.read(batch_id + 1, around=times).join(touched, "customer_id", "left_semi")
+        changes = for_this_batch(customer_gap_summary(theirs), output, "gaps")
+        if last_changes is None:
+            table.replace(changes)
+        else:
+            table.upsert(changes)
+        return changes
+
+    return keep_current(orders, output, GAP_CHANGES, update)
+
+
+def gap_risk_table(output: Warehouse) -> KeyedTable:
+    """One row per customer with two or more orders, as `track_gap_risk` keeps it."""
+    return KeyedTable(output, "live", "customer_gap_risk", key="customer_id")
 
 
 def _order_index(output: Warehouse) -> KeyedTable:

@@ -174,7 +174,9 @@ def test_every_buyer_gets_five_new_products_or_all_there_are(readers, tables):
         assert len(new.intersection(products)) == len(products) == min(5, len(new))
 
 
-def test_recommendations_equal_scoring_every_product_for_every_customer(spark, data_root):
+def test_recommendations_equal_scoring_all_products_for_everyone(spark, data_root, monkeypatch):
+    # So few ranks are broadcast that most customers need the deeper ones as well.
+    monkeypatch.setattr("tallyworks.plans.commerce.recommendations._RANKS_PER_ROW", 8)
     shop, as_of = RawShop.in_folder(spark, str(data_root / "sf0.001")), date(2025, 9, 1)
     listed = [product for (product,) in tuples(shop.products, "product_id")]
     before, _ = purchases(shop, as_of)

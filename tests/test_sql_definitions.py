@@ -2,12 +2,14 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from tallyworks.plans.definitions import sql_definition
 from tallyworks.plans.registry import QUERIES
+from tallyworks.session import run_together
 from tests.messy_tables import messy_tables
 from tests.support import (
     as_if_large,
@@ -78,7 +80,7 @@ def runs(request, spark, data_root, tmp_path_factory):
         return result, tuples(result)
 
     tests = [item for item in request.session.items if item.module is request.module]
-    selected = [test.callspec.params["name"] for test in tests]
+    selected = [test.callspec.params["name"] for test in tests if "runs" in test.fixturenames]
     pool = ThreadPoolExecutor(4)
     yield data_dir, {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
     pool.shutdown(cancel_futures=True)
@@ -90,14 +92,20 @@ def test_query_equals_its_definition(runs, name):
     result, rows = pending[name].result()
 
     assert_matches_sql(result.columns, rows, sql_definition(DEFINITIONS[name]), data_dir)
+    assert _types(result) == TYPES[name]
     assert rows == _sorted(rows, result.columns, LISTED_BY.get(name, []))
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_column_types_stay_as_they_are(runs, name):
-    result, _ = runs[1][name].result()
-    assert "/".join(data_type for _, data_type in result.dtypes) == TYPES[name]
+def test_the_other_queries_keep_their_column_types(spark, tmp_path):
+    data_dir = write_parquet_tables(tmp_path, {})
+    queries = {name: partial(QUERIES[name], spark, data_dir) for name in TESTED_ELSEWHERE}
+    types = {name: _types(result) for name, result in run_together(spark, queries).items()}
+    assert types == {name: TYPES[name] for name in TESTED_ELSEWHERE}
+
+
+def _types(result):
+    return "/".join(data_type for _, data_type in result.dtypes)
 
 
 def _sorted(rows, columns, listed_by):

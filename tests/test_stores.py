@@ -15,7 +15,9 @@ def test_a_sale_counts_once_per_price(spark):
     assert tuples(transactions.store_revenue(records)) == [(None, 12.0)]
 
 
-def test_exported_files_are_sorted_in_name_order(spark, tmp_path):
+@pytest.mark.parametrize("most_files", [3, 100])
+def test_exported_files_are_sorted_in_name_order(spark, tmp_path, monkeypatch, most_files):
+    monkeypatch.setattr(jobs, "MAX_SORTED_FILES", most_files)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = messy_tables()[TRANSACTIONS]
@@ -24,7 +26,7 @@ def test_exported_files_are_sorted_in_name_order(spark, tmp_path):
 
     parts = sorted(tmp_path.glob("part-*"))
     positions = [at for part in parts for at in pq.read_table(part)["sort_position"].to_pylist()]
-    assert len(parts) > 1
+    assert 1 < len(parts) <= most_files
     assert positions == list(range(1, len(rows) + 1))
 
 

@@ -116,14 +116,14 @@ def test_daily_revenue_is_rounded_only_at_the_end(run_with_stops, raw, warehouse
 
 def test_late_orders_split_the_gaps_they_fall_into(run_with_stops, raw, warehouse):
     run_with_stops(ORDERS, lambda feed: commerce.track_gap_risk(feed, warehouse))
-    live = live_table(warehouse, commerce.GAP_RISK).read()
+    live = commerce.gap_risk_table(warehouse).read()
     flags = gaps.order_gap_risk(RawShop(raw)).groupBy("customer_id", "status_flag").avg("days_gap")
     assert_same_rows(live.select("customer_id", "status_flag", "avg_gap_days"), flags)
     assert_same_rows(live, gaps.customer_gap_summary(RawShop(raw).customer_orders))
 
 
 def test_a_table_ahead_of_the_checkpoint_stops_the_stream(spark, deliver, warehouse):
-    live_table(warehouse, commerce.GAP_RISK).replace(spark.range(1), version=7)
+    live_table(warehouse, commerce.GAP_CHANGES).replace(spark.range(1), version=7)
     with pytest.raises(StreamingQueryException, match="ahead of the stream's checkpoint"):
         run_stream(commerce.track_gap_risk(deliver(ORDERS, 0), warehouse))
 
@@ -195,9 +195,9 @@ def test_malformed_records_of_a_feed_are_set_aside_whole(spark, tmp_path, wareho
     run_stream(
         commerce.track_gap_risk(read_feed(spark, str(tmp_path / "orders"), ORDERS), warehouse)
     )
-    live = live_table(warehouse, commerce.GAP_RISK).read()
+    live = commerce.gap_risk_table(warehouse).read()
     assert tuples(live, "customer_id", "order_count") == [("a\r\nb", 2)]
-    assert tuples(rejected_log(warehouse, commerce.GAP_RISK).read()) == [
+    assert tuples(rejected_log(warehouse, commerce.GAP_CHANGES).read()) == [
         ("a.csv", "O3", 6, slipped)
     ]
 
