@@ -15,33 +15,40 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of undirected `edges`, given as two columns: `node` and `component`.
 
     The label is some node of the component, the same on every run. Nodes without an edge to
-    another node get no row.
+    another node get no row. It takes fewer steps if well-linked nodes are in the second column.
     """
     steps: list[DataFrame] = []
-    graph = _stored_edges(edges.toDF("a", "b"))
+    graph = _stored_edges(edges)
     while graph is not None:
         leaders = materialize(_leaders(graph, seed=len(steps)), "leaders")
         steps.append(leaders)
-        contracted = _stored_edges(_relabel(_relabel(graph, "a", leaders), "b", leaders))
+        merged = _relabel(_relabel(graph, "a", leaders), "b", leaders)
+        contracted = _stored_edges(merged.select(F.least("a", "b"), F.greatest("a", "b")))
         release(graph)
         graph = contracted
 
     labels = edges.limit(0).toDF("node", "component")
     for leaders in reversed(steps):
         labels = _relabel(leaders, "component", labels)
+    labels = materialize(labels, "components")
+    release(*steps)
     return labels
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node follows whichever of itself and its neighbours has the smallest hash."""
+    """Each node follows whichever of itself and its neighbours has the smallest hash.
+
+    In the first step only the second end of an edge can lead, which shrinks a star at once.
+    """
 
     def ticket(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id"))
 
+    offer = F.least(ticket("a"), ticket("b")) if seed else ticket("b")
     return (
         edges.withColumn("node", F.explode(F.array("a", "b")))
         .groupBy("node")
-        .agg(F.min(F.least(ticket("a"), ticket("b")))["id"].alias("component"))
+        .agg(F.min(offer)["id"].alias("component"))
     )
 
 
@@ -52,6 +59,5 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 
 def _stored_edges(edges: DataFrame) -> DataFrame | None:
-    proper = edges.where(F.col("a") != F.col("b"))
-    ordered = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize_if_any(ordered.distinct(), "edges")
+    proper = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
+    return materialize_if_any(proper.distinct(), "edges")
