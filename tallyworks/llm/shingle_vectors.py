@@ -63,6 +63,7 @@ def shingle_vectors(
     frequencies = (
         words.groupBy("block")
         .applyInArrow(lambda block: _count_block(block, size, blocks), _COUNTS)
+        .repartitionById(blocks, "range")
         .groupBy("range")
         .applyInArrow(_sum_range, _COUNTS)
         .repartitionById(blocks, "block")
