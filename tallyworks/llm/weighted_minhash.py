@@ -117,12 +117,9 @@ def _classes(
     )
     count, size = texts.agg(F.count("*"), F.zeroifnull(F.sum("bytes"))).first()
     limit = threshold - _ROUNDING
-    vectors = shingle_vectors(docs, count, size, shingle_words, limit)
-    buckets = F.arrow_udf(_buckets, "array<long>")("shingles", "weights")
-    vectors = materialize(vectors.withColumn("buckets", buckets), "vectors")
+    vectors = materialize(shingle_vectors(docs, count, size, shingle_words, limit), "vectors")
+    components = connected_components(_links(vectors, limit, tile_entries))
 
-    links = _links(vectors, limit, tile_entries)
-    components = materialize(connected_components(links), "components")
     texts = texts.join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )
@@ -148,7 +145,9 @@ def _buckets(shingles: pa.Array, weights: pa.Array) -> pa.Array:
 
 def _links(vectors: DataFrame, limit: float, tile_entries: int) -> DataFrame:
     """Edges that connect the same texts as all similar pairs within the buckets would."""
-    members = vectors.select("node", "own_share", "entries", F.explode("buckets").alias("bucket"))
+    buckets = F.arrow_udf(_buckets, "array<long>")("shingles", "weights")
+    bands = vectors.select("node", "own_share", "entries", buckets.alias("bucket"))
+    members = materialize(bands, "bands").withColumn("bucket", F.explode("bucket"))
     most_typical = F.min(F.struct("own_share", "node"))["node"]
     pivots = (
         members.groupBy("bucket")
