@@ -1,4 +1,8 @@
 """Preparing a text corpus for training language models.
 
 This package builds on the rest of the library, and nothing there depends on it.
+
+Unless its docstring says otherwise, every operator works on whole texts of any length, takes a null
+text as empty, handles repeated rows and null ids like any others, gives no rows for an empty table,
+and ignores columns that it does not name, whatever they are called. A filter passes them through.
 """

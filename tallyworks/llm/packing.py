@@ -35,7 +35,7 @@ _PIECES = (
 
 
 def pack(docs: DataFrame, vocabulary: Vocabulary, length: int = 1024, end_id: int = 0) -> DataFrame:
-    """Cut the tokens of `doc_id` and `text` into pieces that fill sequences of `length` tokens.
+    """Cut each `text`, named by an integer `doc_id`, into pieces that fill sequences of `length`.
 
     A piece holds the `length` tokens of its document from `start` on, in `ids` as little-endian
     32-bit integers, and lies at `offset` in sequence `sequence_id`. Sequences count from 0 without

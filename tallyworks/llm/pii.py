@@ -37,9 +37,9 @@ def fit_detector(
 ) -> Detector:
     """Learn from `text` and its annotated `spans` (`kind`, `start`, `end`; null is none).
 
-    At most `max_candidates`, chosen by hash, come to the driver. Those of one text in three are
-    kept from the trees: they calibrate the margins, and raise each threshold from 0.5 until the
-    spans above it reach `precision`. Without examples, only strictly valid spans are selected.
+    At most `max_candidates`, chosen by hash, are collected. Those of one text in three are kept
+    from the trees: they calibrate the margins, and raise each threshold from 0.5 until the spans
+    above it reach `precision`. Without examples, only strictly valid spans are selected.
     """
     found = F.col("found")
     place = F.struct("found.kind", "found.start", "found.end")
@@ -77,7 +77,8 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
     """For each row, its `doc_id` and the selected `spans` of its whole `text`, ordered by start.
 
     A span has `start`, `end` (code points, exclusive), `kind`, its probability `score`, and
-    whether its form alone makes it `certain`. Spans may overlap. A null or empty text has none.
+    whether its form alone makes it `certain`. Spans may overlap. A null or empty text has none,
+    and repeated rows each get their own result.
     """
     return _with_spans(docs.select("doc_id", "text"), detector).select("row.doc_id", "spans")
 

@@ -58,7 +58,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     A span has `start`, `end` (code points, exclusive), `kind`, and the `format` that confirmed it,
     if any. An assignment's span begins with its keyword. Spans of different kinds may overlap, and
-    come by start, then in the order of `KINDS`. A null or empty text has none.
+    come by start, then in the order of `KINDS`. A null or empty text has none, and repeated rows
+    each get their own result.
     """
     result_type = "array<struct<start: int, end: int, kind: string, format: string>>"
     return docs.select("doc_id", map_texts(_scan, "text", result_type, 1 << 23).alias("spans"))

@@ -147,9 +147,12 @@ class _WordEncoder(_Encoder):
         """The words of each text as numbers, and the bytes of the word that each number means."""
         cuts = []
         for start, stop in chunk_bounds(texts.offsets, 1 << 20):
-            data = texts.values[texts.offsets[start] : texts.offsets[stop]]
-            spaces = np.flatnonzero(data[:-1] == ord(" "))
-            spaces = spaces[self._starts_word[data[spaces + 1]]] + texts.offsets[start]
+            offsets = texts.offsets[start : stop + 1]
+            data = texts.values[offsets[0] : offsets[-1]]
+            follows_space = np.append(False, data == ord(" "))
+            follows_space[offsets - offsets[0]] = False
+            firsts = np.flatnonzero(follows_space)
+            spaces = firsts[self._starts_word[data[firsts]]] - 1 + offsets[0]
             cuts.append(spaces.astype(np.int32))
         cuts = np.concatenate(cuts)
         cuts_before = np.searchsorted(cuts, texts.offsets.astype(np.int32))

@@ -82,7 +82,7 @@ def _sweep(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     `prefixes` has a distinct `key` and a `tag` of few values. Prefixes of one key differ in size,
     so the stack is a set of bits, with a slot for each size and tag. A push adds a bit and a pop
     subtracts it, which makes the sweep a running sum that can be cut anywhere. Only the list of
-    slots comes to the driver, and the longest rule bounds it.
+    slots is collected, and the longest rule bounds it.
     """
     slot = F.struct(F.length("key").alias("size"), "tag")
     slots = sorted(row[0] for row in prefixes.select(slot).distinct().collect())

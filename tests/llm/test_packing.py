@@ -12,6 +12,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyworks.llm import queries, tokenizing
 from tallyworks.llm.packing import assemble, pack
@@ -32,6 +34,14 @@ def test_encoding_each_word_once_changes_no_id(vocabulary, plain_ids, texts, as_
     assert [ids[row].tolist() for row in range(len(ids))] == [plain_ids(t, as_text) for t in texts]
 
 
+def test_a_text_is_not_cut_at_its_last_space_whatever_text_follows(tmp_path):
+    tokenizer = Tokenizer(BPE({"a": 0, "Ġ": 1, "ĠĠ": 2}, [("Ġ", "Ġ")]))
+    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False)
+    tokenizer.save(str(tmp_path / "spaces.json"))
+    ids = Vocabulary(str(tmp_path / "spaces.json")).encode(pa.array(["", "a  ", "a   a"]))
+    assert ids.values.tolist() == [0, 2, 0, 2, 1, 0]
+
+
 def test_forgetting_words_changes_no_id(vocabulary, plain_ids, monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 2000)
     pick = random.Random(3)
