@@ -24,7 +24,7 @@ from tallyworks.plans.registry import QUERIES, arguments_of, read_arguments
 from tallyworks.plans.stores import jobs as stores
 from tallyworks.session import build_session
 from tallyworks.sources.inference import describe_inferred, load_inferred, read_csv_inferred
-from tallyworks.sources.raw import RawFolder, read_raw
+from tallyworks.sources.raw import RawFolder
 from tallyworks.sources.tables import Warehouse
 from tallyworks.streaming.commerce import index_orders, track_daily_revenue, track_gap_risk
 from tallyworks.streaming.feeds import read_feed, run_stream
@@ -59,11 +59,12 @@ def shop_import(spark: SparkSession, args: Namespace) -> None:
 
 def shop_deliver(spark: SparkSession, args: Namespace) -> None:
     """Add a delivery of any of the raw shop tables to the loaded ones."""
-    folder = RawFolder(spark, args.raw)
+    folder, output = RawFolder(spark, args.raw), _warehouse(spark, args)
     tables = folder.read_all(filter(folder.has, TABLES))
     if not tables:
         raise MissingTableError(f"{args.raw} holds none of {', '.join(TABLES)}")
-    deliveries.apply_delivery(tables, args.number, _warehouse(spark, args))
+    output.replace_all(f"faults/delivery_{args.number}", folder.faults())
+    deliveries.apply_delivery(tables, args.number, output)
 
 
 def shop_analyse(spark: SparkSession, args: Namespace) -> None:
@@ -103,7 +104,7 @@ def courses_refresh(spark: SparkSession, args: Namespace) -> None:
 
 def courses_merge(spark: SparkSession, args: Namespace) -> None:
     """Merge a later delivery of enrolment_activity into the silver table."""
-    delivery = read_raw(spark, args.raw, "enrolment_activity")
+    delivery = _raw_table(spark, args, "enrolment_activity")
     courses.merge_delivery(delivery, _warehouse(spark, args), strict=args.strict)
 
 
@@ -122,12 +123,12 @@ def courses_sql(spark: SparkSession, args: Namespace) -> None:
 def catalog_export(spark: SparkSession, args: Namespace) -> None:
     """Export the cleaned catalog as CSV."""
     path = _warehouse(spark, args).path("exports", "catalog.csv")
-    catalog.export_clean_catalog(read_raw(spark, args.raw, "product_catalog"), path)
+    catalog.export_clean_catalog(_raw_table(spark, args, "product_catalog"), path)
 
 
 def catalog_store(spark: SparkSession, args: Namespace) -> None:
     """Start the stored catalog from the raw one."""
-    catalog.store_catalog(read_raw(spark, args.raw, "product_catalog"), _warehouse(spark, args))
+    catalog.store_catalog(_raw_table(spark, args, "product_catalog"), _warehouse(spark, args))
 
 
 def catalog_upsert(spark: SparkSession, args: Namespace) -> None:
@@ -137,19 +138,19 @@ def catalog_upsert(spark: SparkSession, args: Namespace) -> None:
 
 def catalog_attributes(spark: SparkSession, args: Namespace) -> None:
     """Unpack the catalog's JSON cells into a table of product attributes."""
-    save_attributes(read_raw(spark, args.raw, "product_catalog"), _warehouse(spark, args))
+    save_attributes(_raw_table(spark, args, "product_catalog"), _warehouse(spark, args))
 
 
 def stores_export(spark: SparkSession, args: Namespace) -> None:
     """Export the till records that have a user as CSV."""
     path = _warehouse(spark, args).path("exports", "transactions.csv")
-    stores.export_csv(read_raw(spark, args.raw, "store_transactions"), path)
+    stores.export_csv(_raw_table(spark, args, "store_transactions"), path)
 
 
 def stores_export_sorted(spark: SparkSession, args: Namespace) -> None:
     """Export the till records sorted by day, store and amount."""
     path = _warehouse(spark, args).path("exports", "sorted_transactions.parquet")
-    stores.export_sorted(read_raw(spark, args.raw, "store_transactions"), path)
+    stores.export_sorted(_raw_table(spark, args, "store_transactions"), path)
 
 
 def stream_bronze(spark: SparkSession, args: Namespace) -> None:
@@ -160,13 +161,13 @@ def stream_bronze(spark: SparkSession, args: Namespace) -> None:
 
 def stream_completion(spark: SparkSession, args: Namespace) -> None:
     """Keep completion per course current from arriving enrolment files."""
-    feed, titles = _feed(spark, args, "enrolment_activity"), read_raw(spark, args.raw, "courses")
+    feed, titles = _feed(spark, args, "enrolment_activity"), _raw_table(spark, args, "courses")
     run_stream(track_course_completion(feed, titles, _warehouse(spark, args)), args.every)
 
 
 def stream_daily_revenue(spark: SparkSession, args: Namespace) -> None:
     """Keep revenue per region and day current from arriving order item files."""
-    feed, orders = _feed(spark, args, "shop_order_items"), read_raw(spark, args.raw, "shop_orders")
+    feed, orders = _feed(spark, args, "shop_order_items"), _raw_table(spark, args, "shop_orders")
     if args.new_orders:
         index_orders(orders, _warehouse(spark, args))
     run_stream(track_daily_revenue(feed, orders, _warehouse(spark, args)), args.every)
@@ -314,6 +315,14 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.out, args.table_format)
 
 
+def _raw_table(spark: SparkSession, args: Namespace, name: str) -> DataFrame:
+    """Read a raw table, and store what was wrong with it under `faults/NAME`."""
+    folder = RawFolder(spark, args.raw)
+    rows = folder.read(name)
+    _warehouse(spark, args).replace_all(f"faults/{name}", folder.faults())
+    return rows
+
+
 def _feed(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
     return read_feed(spark, args.landing, table, args.feed_format, args.files_per_batch)
 

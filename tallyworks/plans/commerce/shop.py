@@ -166,10 +166,7 @@ class RawShop(Shop):
         if self._folder is None:
             return {}
         self._folder.read_all(names)
-        return {
-            "rejected_records": self._folder.rejected_records(),
-            "unreadable_values": self._folder.unreadable_values(),
-        }
+        return self._folder.faults()
 
     @cached_property
     def customers(self) -> DataFrame:

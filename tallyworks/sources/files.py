@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a single file."""
+    file_system, target = _resolve(spark, path)
+    return file_system.exists(target) and file_system.getFileStatus(target).isFile()
+
+
 def names_matching(spark: SparkSession, pattern: str) -> list[str]:
     """The last path element of everything that matches a glob pattern."""
     file_system, target = _resolve(spark, pattern)

@@ -1,4 +1,4 @@
-"""Reading CSV without a declared schema: a `.csv` file, or a folder of them with one header.
+"""Reading CSV without a declared schema: a file, or the `.csv` files of a folder with one header.
 
 Names come from the header, and types from every well-formed record of every file. Spark's own
 inference would let one malformed record, whose fields have slipped, turn numbers into text.
@@ -14,7 +14,7 @@ from tallyworks.errors import MissingTableError
 from tallyworks.functions.parsing import ANY_NUMBER, WHOLE_NUMBER, has_shape, parse_field
 from tallyworks.functions.text import column_named
 from tallyworks.operators.cleaning import empty_text_to_null
-from tallyworks.sources import csv_records
+from tallyworks.sources import csv_records, files
 from tallyworks.sources.literal import literal_table
 from tallyworks.sources.schemas import BIGINT, DATE, DOUBLE, TEXT
 from tallyworks.sources.scratch import materialize
@@ -29,7 +29,6 @@ TYPES = {
     "timestamp": TimestampNTZType(),
 }
 
-_CSV_FILES = "*.csv"
 _REPORT = "column_name string, column_position int, inferred_kind string, non_null_count bigint"
 
 
@@ -38,7 +37,7 @@ def infer_columns(spark: SparkSession, path: str) -> DataFrame:
 
     The kind is `integer`, however long the numbers are, `fractional` or `text`.
     """
-    header = csv_records.read_header(spark, path, _CSV_FILES)
+    header = csv_records.read_header(spark, path, _pattern(spark, path))
     if not header:
         return literal_table(spark, [], _REPORT)
     shapes = {"integer": WHOLE_NUMBER, "fractional": ANY_NUMBER}
@@ -83,7 +82,7 @@ def describe_inferred(rows: DataFrame) -> DataFrame:
 
 
 def _read(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    header = csv_records.read_header(spark, path, _CSV_FILES)
+    header = csv_records.read_header(spark, path, _pattern(spark, path))
     if not header:
         raise MissingTableError(f"{path} holds no CSV file with a header")
     records = materialize(_records(spark, path, header), "records")
@@ -94,8 +93,12 @@ def _read(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     return values.select(typed), csv_records.rejected(records)
 
 
+def _pattern(spark: SparkSession, path: str) -> str:
+    return "*" if files.is_file(spark, path) else "*.csv"
+
+
 def _records(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
-    records = csv_records.read_records(spark, path, header, _CSV_FILES)
+    records = csv_records.read_records(spark, path, header, _pattern(spark, path))
     return csv_records.split_fields(records, [f"field_{index}" for index in range(len(header))])
 
 

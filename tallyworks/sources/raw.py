@@ -92,15 +92,14 @@ class RawFolder:
         rejects.replace(self._listed(malformed, _REJECTED_RECORDS))
         return row_count
 
-    def rejected_records(self) -> DataFrame:
-        """The records that `read` has left out so far, with their table, file and whole text."""
-        found = {name: table.rejected for name, table in self._parsed.items()}
-        return self._listed(found, _REJECTED_RECORDS)
-
-    def unreadable_values(self) -> DataFrame:
-        """The texts that `read` has turned into null so far, with their table, row and column."""
-        found = {name: table.unreadable for name, table in self._parsed.items()}
-        return self._listed(found, _UNREADABLE_VALUES)
+    def faults(self) -> dict[str, DataFrame]:
+        """What `read` has met so far: `rejected_records` in full, and `unreadable_values`."""
+        rejected = {name: table.rejected for name, table in self._parsed.items()}
+        unreadable = {name: table.unreadable for name, table in self._parsed.items()}
+        return {
+            "rejected_records": self._listed(rejected, _REJECTED_RECORDS),
+            "unreadable_values": self._listed(unreadable, _UNREADABLE_VALUES),
+        }
 
     def _listed(self, tables: dict[str, DataFrame | None], schema: str) -> DataFrame:
         named = [

@@ -80,6 +80,14 @@ def test_stream_commands(run, tmp_path, command, table, output):
     assert list((tmp_path / "out" / output).rglob("*.parquet"))
 
 
+def test_an_export_stores_the_record_that_it_leaves_out(run, spark, tmp_path):
+    with (tmp_path / "raw" / "store_transactions.csv").open("a") as file:
+        file.write("a short record, made up for the test")
+    assert run("stores-export --raw RAW --out OUT") == 0
+    rejected = spark.read.parquet(str(tmp_path / "out/faults/store_transactions/rejected_records"))
+    assert [row.field_count for row in rejected.collect()] == [2]
+
+
 def test_a_query_is_saved_in_full(run, spark, tmp_path):
     assert run("query clean_orders --raw RAW --save OUT") == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == len(ROWS["shop_orders"])
