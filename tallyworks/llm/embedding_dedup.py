@@ -131,18 +131,20 @@ def _compare_leaves(
     leaves: DataFrame, vectors: DataFrame, cores: DataFrame, threshold: float, tile_rows: int
 ) -> DataFrame:
     """`node`, a number of its `links` outside its core, and a `root` that it is connected with."""
-    placed = leaves.join(cores.select("node", "core"), "node", "left")
-    main_cores = leaves.join(cores, "node").groupBy("leaf").agg(F.mode("core").alias("main"))
-    members = placed.join(materialize(main_cores, "cores"), "leaf", "left").select(
+    in_cores = leaves.join(cores, "node")
+    main_cores = materialize(in_cores.groupBy("leaf").agg(F.mode("core").alias("core")), "cores")
+    settled = in_cores.join(main_cores, ["leaf", "core"]).select("leaf", "node", "core")
+    members = leaves.join(settled, ["leaf", "node"], "left").select(
         F.col("leaf").alias("bucket"),
         "node",
-        F.coalesce(F.col("core") == F.col("main"), F.lit(False)).alias("settled"),
+        F.col("core").isNotNull().alias("settled"),
         F.lit(1).alias("load"),
     )
     payload = (
-        placed.groupBy("node")
-        .agg(F.collect_list("leaf").alias("leaves"), F.first("core").alias("core"))
+        leaves.groupBy("node")
+        .agg(F.collect_list("leaf").alias("leaves"))
         .join(vectors, "node")
+        .join(cores.select("node", "core"), "node", "left")
         .select("node", "vector", "copies", "leaves", "core")
     )
     return (
