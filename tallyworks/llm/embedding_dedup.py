@@ -1,13 +1,16 @@
 """Near-duplicate embeddings: compare within the leaves of a random forest, verify, and unite.
 
-Equal vectors are handled once. Links are counted where they are found and never listed: a pair
-counts only in the first leaf that it shares, which each task can tell from the two lists of leaves.
+Equal vectors are handled once. The trees are searched one after another, so the disks hold the
+shuffle of only one at a time. Links are counted where they are found and never listed: a vector
+remembers the leaves in which it gained a link, and a pair that met in one does not count again.
 
 A tight cluster cannot be split by any tree. But vectors within half the linking angle of one
 centre are all linked to each other, so such a core is counted without comparing its pairs.
 """
 
 import math
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +20,18 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm import tiles
 from tallyworks.llm.arrays import Ragged
-from tallyworks.llm.projection_forest import CROWDING, as_matrix, plant_forest
-from tallyworks.llm.runtime import prepare
+from tallyworks.llm.projection_forest import Forest, as_matrix, leaves, plant_forest
+from tallyworks.llm.runtime import freeing_shuffles, prepare
 from tallyworks.operators.components import connected_components
-from tallyworks.sources.scratch import materialize
+from tallyworks.sources.literal import literal_table
+from tallyworks.sources.scratch import materialize, release
 
 _ROUNDING = 1e-9
+_ROWS_AT_ONCE = 256
+
+# The links that a node gained in a leaf, its spills there, and a node that it is connected with.
+_FOUND = "node binary, links long, leaf long, spills long, root binary"
+_PARTS = "cell long, core long, loose_parts long, settled_parts long"
 
 
 def near_duplicate_vectors(
@@ -54,14 +63,16 @@ def near_duplicate_vectors(
         )
         .where(F.col("node").isNotNull())
     )
-    vectors = materialize(vectors, "vectors")
-    leaves = plant_forest(vectors, vectors.count(), threshold, recall, leaf_size)
-    leaves = materialize(leaves, "leaves")
-
-    tile_rows = CROWDING * leaf_size
-    cores = _cores(leaves.where(F.col("size") > tile_rows), vectors, threshold)
-    found = _compare_leaves(leaves, vectors, cores, threshold, tile_rows)
-    found = materialize(found.unionByName(_links_within(cores)), "links")
+    with freeing_shuffles(embeddings.sparkSession):
+        vectors = materialize(vectors, "vectors")
+        forest = plant_forest(vectors, threshold, recall, leaf_size)
+        in_cores, parts = _settle_clusters(vectors, forest, threshold)
+        searches = [materialize(in_cores, "links")]
+        for tree in forest.trees:
+            known = _with_meetings(vectors, reduce(DataFrame.union, searches))
+            links = _search(forest.branches(known, [tree]), parts, threshold, leaf_size)
+            searches.append(materialize(links, "links"))
+    found = reduce(DataFrame.union, searches)
     components = connected_components(found.select("node", "root"))
 
     nodes = (
@@ -75,6 +86,7 @@ def near_duplicate_vectors(
         )
     )
     nodes = materialize(nodes, "nodes")
+    release(vectors, components, *searches)
     names = nodes.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = nodes.join(materialize(names, "components"), "component")
 
@@ -100,95 +112,142 @@ def _node(vector: Column) -> Column:
     return F.when(finite & F.exists(vector, lambda value: value != 0), F.unhex(digest))
 
 
-def _cores(crowded: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """The `core` of each vector that is close to the centre of a crowded leaf, and its `copies`.
+def _settle_clusters(
+    vectors: DataFrame, forest: Forest, threshold: float
+) -> tuple[DataFrame, DataFrame]:
+    """The links within cores, which count as leaves, and how to cut the clusters into parts."""
+    if forest.clusters is None:
+        spark = vectors.sparkSession
+        return literal_table(spark, [], _FOUND), literal_table(spark, [], _PARTS)
+    branches = forest.branches(vectors.select("node", "vector", "copies"), forest.trees)
+    members = branches.drop("size").join(forest.clusters, "cell")
+    cores = _cores(members, threshold)
+    totals = cores.groupBy("core").agg(F.sum("copies").alias("total"), F.min("node").alias("root"))
+    links = cores.join(materialize(totals, "totals"), "core").select(
+        "node",
+        (F.col("total") - F.col("copies")).alias("links"),
+        F.col("core").alias("leaf"),
+        F.lit(0).cast("long").alias("spills"),
+        "root",
+    )
 
-    The centre is a random member. A vector near several centres joins that of the largest leaf.
+    main = F.max(F.when(F.col("core").isNotNull(), F.struct("count", "core")))
+    settled = F.zeroifnull(main["count"])
+    parts = (
+        members.join(cores, "node", "left")
+        .groupBy("cell", "core")
+        .count()
+        .groupBy("cell")
+        .agg(
+            main["core"].alias("core"),
+            F.ceil((F.sum("count") - settled) / forest.branch_size).alias("loose_parts"),
+            F.ceil(settled / forest.branch_size).alias("settled_parts"),
+        )
+    )
+    return links, materialize(parts, "parts")
+
+
+def _cores(members: DataFrame, threshold: float) -> DataFrame:
+    """The `core` of each vector that is close to the centre of a cluster, and its `copies`.
+
+    The centre is a random member. A vector near several centres joins that of the largest cluster.
     """
-    centres = crowded.groupBy("leaf").agg(
-        F.min_by("node", F.xxhash64("leaf", "node")).alias("core")
+    centres = members.groupBy("cell").agg(
+        F.min_by("vector", F.xxhash64("cell", "node")).alias("centre")
     )
-    centre_vectors = vectors.select(F.col("node").alias("core"), F.col("vector").alias("centre"))
     half_angle = math.sqrt((1 + threshold) / 2) + _ROUNDING
     cores = (
-        crowded.join(vectors, "node")
-        .join(materialize(centres.join(centre_vectors, "core"), "centres"), "leaf")
+        members.join(materialize(centres, "centres"), "cell")
         .where(F.arrow_udf(_cosines, "double")("vector", "centre") >= half_angle)
         .groupBy("node", "copies")
-        .agg(F.max_by("core", F.struct("size", "leaf")).alias("core"))
+        .agg(F.xxhash64(F.max(F.struct("size", "cell"))).alias("core"))
     )
     return materialize(cores, "cores")
 
 
-def _links_within(cores: DataFrame) -> DataFrame:
-    totals = materialize(cores.groupBy("core").agg(F.sum("copies").alias("total")), "totals")
-    return cores.join(totals, "core").select(
-        "node", (F.col("total") - F.col("copies")).alias("links"), F.col("core").alias("root")
-    )
+def _with_meetings(vectors: DataFrame, found: DataFrame) -> DataFrame:
+    """Each vector with the leaves in which it has `met` another, or null."""
+    meetings = found.groupBy("node").agg(F.collect_set(F.struct("leaf", "spills")).alias("met"))
+    return vectors.select("node", "vector", "copies").join(meetings, "node", "left")
 
 
-def _compare_leaves(
-    leaves: DataFrame, vectors: DataFrame, cores: DataFrame, threshold: float, tile_rows: int
-) -> DataFrame:
-    """`node`, a number of its `links` outside its core, and a `root` that it is connected with."""
-    in_cores = leaves.join(cores, "node")
-    main_cores = materialize(in_cores.groupBy("leaf").agg(F.mode("core").alias("core")), "cores")
-    settled = in_cores.join(main_cores, ["leaf", "core"]).select("leaf", "node", "core")
-    members = leaves.join(settled, ["leaf", "node"], "left").select(
-        F.col("leaf").alias("bucket"),
-        "node",
-        F.col("core").isNotNull().alias("settled"),
-        F.lit(1).alias("load"),
-    )
-    payload = (
-        leaves.groupBy("node")
-        .agg(F.collect_list("leaf").alias("leaves"))
-        .join(vectors, "node")
-        .join(cores.select("node", "core"), "node", "left")
-        .select("node", "vector", "copies", "leaves", "core")
+def _search(branches: DataFrame, parts: DataFrame, threshold: float, leaf_size: int) -> DataFrame:
+    """The new links of one tree. A branch is a single tile, unless it is a cluster."""
+    members = branches.join(parts, "cell", "left").withColumns(
+        {
+            "bucket": F.col("cell"),
+            "clustered": F.col("loose_parts").isNotNull(),
+            "settled": F.coalesce(F.array_contains("met.leaf", F.col("core")), F.lit(False)),
+            "loose_parts": F.coalesce("loose_parts", F.lit(1)),
+            "settled_parts": F.zeroifnull("settled_parts"),
+        }
     )
     return (
-        tiles.deal_into_tiles(members, tile_rows)
-        .join(payload, "node")
+        tiles.repeat_for_tiles(members, [*branches.drop("size").columns, "bucket", "clustered"])
         .groupBy(*tiles.TILE)
-        .applyInArrow(
-            lambda tile: _compare(tile, threshold), "node binary, links long, root binary"
-        )
+        .applyInArrow(lambda tile: _search_tile(tile, threshold, leaf_size), _FOUND)
     )
 
 
-def _compare(tile: pa.Table, threshold: float) -> pa.Table:
-    left, right, pairs = tiles.sides(tile)
-    matrix = as_matrix(tile["vector"])
-    norms = np.linalg.norm(matrix, axis=1)
-    cosines = matrix[left] @ matrix[right].T / np.outer(norms[left], norms[right])
-    first, second = np.nonzero(pairs & (cosines >= threshold))
-    first, second = left[first], right[second]
-    if len(first):
-        core = tile["core"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
-        in_one_core = (core[first] == core[second]) & (core[first] >= 0)
-        new = ~in_one_core & ~_met_before(tile, first, second)
-        first, second = first[new], second[new]
-
+def _search_tile(tile: pa.Table, threshold: float, leaf_size: int) -> pa.Table:
+    matrix, every = as_matrix(tile["vector"]), np.arange(len(tile))
     copies = tile["copies"].to_numpy()
-    links = np.bincount(np.append(first, second), copies[np.append(second, first)], len(tile))
-    roots = tile["node"].take(tiles.roots(len(tile), first, second))
-    found = pa.table({"node": tile["node"], "links": links.astype(np.int64), "root": roots})
-    return found.filter(links > 0)
-
-
-def _met_before(tile: pa.Table, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Whether each pair of rows also shares a leaf with a lower id than that of the tile."""
-    lists = tile["leaves"].combine_chunks()
-    leaves = Ragged.of_lengths(lists.flatten().to_numpy(), lists.value_lengths().to_numpy())
-    involved = np.zeros(len(tile), bool)
-    involved[first] = involved[second] = True
-    earlier = leaves.keep(leaves.values < tile["bucket"][0].as_py()).take(np.flatnonzero(involved))
-    distinct, numbers = np.unique(earlier.values, return_inverse=True)
-    is_in = np.zeros((len(earlier), len(distinct)), np.float32)
-    is_in[earlier.owners, numbers] = 1
-    places = involved.cumsum() - 1
-    return (is_in @ is_in.T)[places[first], places[second]] > 0
+    ranks = every if tile["low_part"][0] == tile["high_part"][0] else tile["part"].to_numpy()
+    met = pc.list_flatten(tile["met"].combine_chunks())
+    meetings = Ragged.of_lengths(
+        np.column_stack([met.field("leaf"), met.field("spills")]),
+        pc.list_value_length(tile["met"]).fill_null(0).to_numpy(),
+    )
+    if tile["clustered"][0].as_py():
+        cells = [(tile["cell"][0].as_py(), every, tile["spills"].to_numpy())]
+    else:
+        cells = leaves(tile, matrix, leaf_size)
+
+    found = [np.zeros((5, 0), np.int64)]
+    for leaf, rows, spills in cells:
+        links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
+        for first, second in _close_pairs(matrix[rows], ranks[rows], spills, threshold):
+            first, second = _not_met(first, second, meetings.take(rows))
+            np.add.at(links, np.append(first, second), copies[rows][np.append(second, first)])
+            roots = tiles.roots(len(rows), roots[first], roots[second])[roots]
+        if links.any():
+            columns = [rows, links, np.full(len(rows), leaf), spills, rows[roots]]
+            found.append(np.array(columns)[:, links > 0])
+    rows, links, leaf, spills, roots = np.hstack(found)
+    node, root = tile["node"].take(rows), tile["node"].take(roots)
+    return pa.table({"node": node, "links": links, "leaf": leaf, "spills": spills, "root": root})
+
+
+def _close_pairs(
+    matrix: np.ndarray, ranks: np.ndarray, spills: np.ndarray, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In portions, the linked pairs of a leaf that have rising ranks and no common spill."""
+    norms, lower = np.linalg.norm(matrix, axis=1), np.flatnonzero(ranks < ranks.max())
+    for at in range(0, len(lower), _ROWS_AT_ONCE):
+        left = lower[at : at + _ROWS_AT_ONCE]
+        close = matrix[left] @ matrix.T / np.outer(norms[left], norms) >= threshold
+        first, second = np.divmod(np.flatnonzero(close), len(matrix))
+        first = left[first]
+        owned = (ranks[first] < ranks[second]) & ((spills[first] & spills[second]) == 0)
+        if owned.any():
+            yield first[owned], second[owned]
+
+
+def _not_met(
+    first: np.ndarray, second: np.ndarray, meetings: Ragged
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows that no earlier leaf has counted. The fullest leaves are tried first."""
+    (leaf, spills), owners = meetings.values.T, meetings.owners
+    distinct, sizes = np.unique(leaf, return_counts=True)
+    for at in np.argsort(-sizes):
+        if sizes[at] < 2 or not len(first):
+            break
+        there = leaf == distinct[at]
+        inside, bits = np.zeros(len(meetings), bool), np.zeros(len(meetings), np.int64)
+        inside[owners[there]], bits[owners[there]] = True, spills[there]
+        counted = inside[first] & inside[second] & ((bits[first] & bits[second]) == 0)
+        first, second = first[~counted], second[~counted]
+    return first, second
 
 
 def _cosines(vectors: pa.Array, others: pa.Array) -> pa.Array:

@@ -1,14 +1,22 @@
 """A forest of random-projection trees with spill (Dasgupta and Sinha, 2013).
 
-Each node splits its vectors by a random hyperplane through the origin, and a vector close to the
-plane goes to both sides. The plane is derived from the node's id, so no tree is ever stored or
+Each cell splits its vectors by a random hyperplane through the origin, and a vector close to the
+plane goes to both sides. The plane is derived from the cell's id, so no tree is ever stored or
 broadcast. Whether a split parts two vectors depends only on their angle, whatever the other data
 look like, and the number of trees for a given recall follows from that.
+
+Vectors cross the network as a branch, a cell of some `BRANCH_LEAVES` leaves, and the task that gets
+a branch splits it further. Two vectors that spill at the same split belong together on its lower
+side. Bit `d` of `spills` marks the upper copy of depth `d`, so a pair has no common bit in at most
+one leaf of a tree.
 """
 
 import math
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,53 +24,119 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import mix, uniforms
-from tallyworks.session import shuffle_partitions
-from tallyworks.sources.scratch import materialize, materialize_if_any
+from tallyworks.llm.arrays import mix, run_starts, uniforms
+from tallyworks.sources.scratch import materialize_if_any
 
 MIN_TREES = 8
+BRANCH_LEAVES = 8
 
 # A unit vector's projection is standard normal. Within this distance of 0 it goes to both sides.
 SPILL = 0.1
 
-# A cell that is this many times too large for a leaf is split further.
+# A cell that is this many times larger than intended is split further.
 CROWDING = 4
 
+_MAX_DEPTH = 63
 _SHRINKAGE = 1 / NormalDist().cdf(SPILL)
 _VALUES_AT_ONCE = 1 << 17
 
 
-def plant_forest(
-    vectors: DataFrame, count: int, threshold: float, recall: float, leaf_size: int
-) -> DataFrame:
-    """Sort the `count` rows of `node` and `vector` into leaves: `node`, `leaf` and its `size`.
+class _Places(NamedTuple):
+    """Where rows of a matrix lie in a tree. A row that has spilled has several places."""
+
+    row: np.ndarray
+    cell: np.ndarray
+    depth: np.ndarray
+    spills: np.ndarray
+
+    def take(self, wanted: np.ndarray) -> "_Places":
+        return _Places(*(column[wanted] for column in self))
+
+    @classmethod
+    def of(cls, rows: pa.Table | pa.RecordBatch) -> "_Places":
+        return cls(np.arange(len(rows)), *(rows[name].to_numpy() for name in cls._fields[1:]))
+
+
+@dataclass(frozen=True)
+class Forest:
+    """The shape of the trees over `count` vectors.
+
+    Each of `splits` has the `cell` and `size` of branches that were crowded and are split again.
+    `clusters` has those that stay crowded, if there are any: their vectors are too close to part.
+    """
+
+    trees: range
+    count: int
+    branch_size: int
+    splits: tuple[DataFrame, ...] = ()
+    clusters: DataFrame | None = None
+
+    def branches(self, vectors: DataFrame, trees: Sequence[int]) -> DataFrame:
+        """Repeat each row with a `vector` for its branches: `cell`, `depth` and `spills`.
+
+        `size` is that of the cell which the last step split to get there, and 0 if there was none.
+        """
+        roots = F.array(*[F.xxhash64(F.lit(tree), F.size("vector")) for tree in trees])
+        rows = vectors.select(
+            "*",
+            F.explode(roots).alias("cell"),
+            *[F.lit(0).cast("long").alias(name) for name in ("depth", "spills")],
+            F.lit(self.count).cast("long").alias("size"),
+        )
+        place, schema = partial(_place, size=self.branch_size), rows.schema
+        rows = rows.mapInArrow(place, schema)
+        for crowded in self.splits:
+            sized = rows.drop("size").join(crowded, "cell", "left").fillna(0, "size")
+            rows = sized.select(schema.names).mapInArrow(place, schema)
+        return rows
+
+
+def plant_forest(vectors: DataFrame, threshold: float, recall: float, leaf_size: int) -> Forest:
+    """Shape the trees for a stored table of distinct `vector`s, by counting what each branch gets.
 
     There are enough trees for a pair with cosine `threshold` to share a leaf with probability
     `recall`, where the vectors spread evenly. Crowded cells are split deeper for as long as that
-    halves them. A leaf that stays large is a tight cluster.
+    halves them.
     """
-    trees = _trees_needed(int(_levels(np.array(count), leaf_size)), threshold, recall)
-    roots = F.transform(F.lit(list(range(trees))), lambda tree: F.xxhash64(tree, F.size("vector")))
-    pending = vectors.repartition(shuffle_partitions(vectors.sparkSession), "node").select(
-        "node", "vector", F.explode(roots).alias("leaf"), F.lit(count).cast("long").alias("size")
-    )
-    finished = []
+    count = vectors.count()
+    trees = _trees_needed(int(_levels(count, leaf_size)), threshold, recall)
+    forest, clusters = Forest(range(trees), count, BRANCH_LEAVES * leaf_size), []
     while True:
-        placed = pending.mapInArrow(
-            lambda batches: (part for batch in batches for part in _place(batch, leaf_size)),
-            "node binary, leaf long, parent_size long",
+        crowded = materialize_if_any(
+            forest.branches(vectors.select("vector"), forest.trees)
+            .where(F.col("size") > 0)
+            .groupBy("cell", F.col("size").alias("parent_size"))
+            .agg(F.count("*").alias("size"))
+            .where(F.col("size") > CROWDING * forest.branch_size),
+            "crowded",
         )
-        placed = materialize(placed, "cells")
-        sizes = placed.groupBy("leaf", "parent_size").agg(F.count("*").alias("size"))
-        size = F.col("size")
-        crowded = (size > CROWDING * leaf_size) & (2 * size <= F.col("parent_size"))
-        sizes = materialize(sizes.select("leaf", "size", crowded.alias("crowded")), "sizes")
-        finished.append(placed.join(sizes.where(~F.col("crowded") & (size > 1)), "leaf"))
-        crowded_cells = materialize_if_any(sizes.where("crowded"), "crowded")
-        if crowded_cells is None:
-            return reduce(DataFrame.union, finished).select("node", "leaf", "size")
-        pending = placed.join(crowded_cells, "leaf").join(vectors, "node")
-        pending = pending.select("node", "vector", "leaf", "size")
+        if crowded is None:
+            break
+        halved = 2 * F.col("size") <= F.col("parent_size")
+        stuck, shrinking = (crowded.where(it).select("cell", "size") for it in (~halved, halved))
+        if not stuck.isEmpty():
+            clusters.append(stuck)
+        if shrinking.isEmpty():
+            break
+        forest = replace(forest, splits=(*forest.splits, shrinking))
+    return replace(forest, clusters=reduce(DataFrame.union, clusters) if clusters else None)
+
+
+def leaves(
+    branch: pa.Table, matrix: np.ndarray, leaf_size: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Split a branch to the end: the id, the rows and their spills for each leaf with a pair."""
+    units, pending = _units(matrix), [_Places.of(branch)]
+    while pending:
+        parent = pending.pop()
+        placed = _descend(units, parent, _levels(len(parent.row), leaf_size))
+        order = placed.cell.argsort(kind="stable")
+        for members in np.split(order, np.flatnonzero(run_starts(placed.cell[order]))[1:]):
+            cell = placed.take(members)
+            if CROWDING * leaf_size < len(members) <= len(parent.row) / 2:
+                pending.append(cell)
+            elif len(members) > 1:
+                yield cell.cell[0], cell.row, cell.spills
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -74,8 +148,12 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _levels(sizes: np.ndarray, leaf_size: int) -> np.ndarray:
-    return np.ceil(np.log(np.maximum(sizes / leaf_size, 1)) / math.log(_SHRINKAGE))
+def _units(matrix: np.ndarray) -> np.ndarray:
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _levels(sizes: np.ndarray | int, wanted: int) -> np.ndarray:
+    return np.ceil(np.log(np.maximum(sizes / wanted, 1)) / math.log(_SHRINKAGE))
 
 
 def _trees_needed(depth: int, threshold: float, recall: float) -> int:
@@ -87,32 +165,34 @@ def _trees_needed(depth: int, threshold: float, recall: float) -> int:
     return max(MIN_TREES, math.ceil(math.log(1 - recall) / math.log(missed_by_tree)))
 
 
-def _place(batch: pa.RecordBatch, leaf_size: int):
-    """Send each vector down from its cell, as many levels as the size of that cell calls for."""
-    lengths = pc.list_value_length(batch["vector"])
-    for length in lengths.unique().to_pylist():
-        alike, step = batch.filter(pc.equal(lengths, length)), max(_VALUES_AT_ONCE // length, 1)
-        for part in (alike[at : at + step] for at in range(0, len(alike), step)):
-            levels = _levels(part["size"].to_numpy(), leaf_size)
-            rows, cells = _descend(as_matrix(part["vector"]), part["leaf"].to_numpy(), levels)
-            yield pa.record_batch(
-                [part["node"].take(rows), cells.view(np.int64), part["size"].take(rows)],
-                ["node", "leaf", "parent_size"],
-            )
-
-
-def _descend(
-    matrix: np.ndarray, cells: np.ndarray, levels: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    units = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)
-    rows, cells = np.arange(len(units)), cells.view(np.uint64)
-    for level in range(int(levels.max())):
-        distinct, numbers = np.unique(cells, return_inverse=True)
+def _place(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Send each vector down from its cell, as many levels as it takes to get cells of `size`."""
+    for batch in batches:
+        lengths = pc.list_value_length(batch["vector"])
+        for length in lengths.unique().to_pylist():
+            alike, step = batch.filter(pc.equal(lengths, length)), max(_VALUES_AT_ONCE // length, 1)
+            for part in (alike[at : at + step] for at in range(0, len(alike), step)):
+                levels = _levels(part["size"].to_numpy(), size)
+                placed = _descend(_units(as_matrix(part["vector"])), _Places.of(part), levels)
+                moved, new = part.take(placed.row), placed._asdict()
+                yield pa.record_batch({it: new.get(it, moved[it]) for it in part.column_names})
+
+
+def _descend(units: np.ndarray, places: _Places, levels: np.ndarray) -> _Places:
+    goals = np.minimum(places.depth + levels, _MAX_DEPTH)
+    while (moving := places.depth < goals).any():
+        distinct, numbers = np.unique(places.cell, return_inverse=True)
         radius, turn = np.hsplit(uniforms(distinct, 2 * units.shape[1]), 2)
         normals = np.sqrt(-2 * np.log(radius)) * np.cos(2 * math.pi * turn)
-        heights = np.einsum("ij,ij->i", units[rows], normals[numbers])
-        moving = levels[rows] > level
+        heights = np.einsum("ij,ij->i", units[places.row], normals[numbers])
         below, above = moving & (heights <= SPILL), moving & (heights > -SPILL)
-        rows = np.concatenate([rows[~moving], rows[below], rows[above]])
-        cells = np.concatenate([cells[~moving], mix(cells[below]), mix(~cells[above])])
-    return rows, cells
+        side, source = np.nonzero([~moving, below, above])
+        (row, cell, depth, spills), goals = places.take(source), goals[source]
+        moved, upper = side > 0, side == 2
+        places = _Places(
+            row,
+            np.where(moved, mix(np.where(upper, ~cell, cell)).view(np.int64), cell),
+            depth + moved,
+            spills | (upper & below[source]).astype(np.int64) << depth,
+        )
+    return places

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import CHUNK_BYTES, chunks
-from tallyworks.session import tune_joins
+from tallyworks.session import settings_applied, tune_joins
 
 _IMPORT_ROOT = str(Path(__file__).parents[2])
 
@@ -27,6 +28,12 @@ def prepare(spark: SparkSession) -> None:
         environment["PYTHONPATH"] = os.pathsep.join([*paths, _IMPORT_ROOT])
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a query's shuffle files go when it ends, not at some garbage collection."""
+    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    return settings_applied(spark, cleanup)
+
+
 def text_or_empty(text: Column | str) -> Column:
     """Null becomes empty text, and bytes that are not UTF-8 become replacement characters."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))

@@ -26,25 +26,30 @@ def deal_into_tiles(members: DataFrame, capacity: int) -> DataFrame:
     def parts(wanted: Column) -> Column:
         return F.ceil(F.sum(F.when(wanted, F.col("load")).otherwise(0)) / capacity)
 
-    is_settled, loose, settled = F.col("settled"), F.col("loose_parts"), F.col("settled_parts")
     sizes = (
         members.groupBy("bucket")
         .agg(
-            parts(~is_settled).alias("loose_parts"),
-            parts(is_settled).alias("settled_parts"),
+            parts(~F.col("settled")).alias("loose_parts"),
+            parts(F.col("settled")).alias("settled_parts"),
             F.count("*").alias("members"),
         )
-        .where((loose > 0) & (F.col("members") > 1))
+        .where((F.col("loose_parts") > 0) & (F.col("members") > 1))
     )
+    return repeat_for_tiles(members.join(materialize(sizes, "buckets"), "bucket"), members.columns)
+
+
+def repeat_for_tiles(members: DataFrame, columns: list[str]) -> DataFrame:
+    """Deal the `columns` of members that know their bucket's `loose_parts` and `settled_parts`."""
+    is_settled, loose, settled = F.col("settled"), F.col("loose_parts"), F.col("settled_parts")
     draw = F.xxhash64("node")
     part = F.when(is_settled, loose + F.pmod(draw, settled)).otherwise(F.pmod(draw, loose))
     others = F.when(is_settled, loose).otherwise(loose + settled)
     return (
-        members.join(materialize(sizes, "buckets"), "bucket")
+        members.where(loose > 0)
         .withColumn("part", part)
         .withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
         .select(
-            *members.columns,
+            *columns,
             "part",
             F.least("part", "other").alias("low_part"),
             F.greatest("part", "other").alias("high_part"),

@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm import tiles
 from tallyworks.llm.arrays import Ragged, mix, uniforms
-from tallyworks.llm.runtime import text_or_empty
+from tallyworks.llm.runtime import freeing_shuffles, text_or_empty
 from tallyworks.llm.shingle_vectors import fingerprint, shingle_vectors
 from tallyworks.operators.components import connected_components
-from tallyworks.session import settings_applied
 from tallyworks.sources.scratch import materialize, release
 
 # Two texts with a similarity of 0.8 share a band with a probability of 0.9996.
@@ -30,9 +29,6 @@ _ENTRIES_AT_ONCE = 128
 _TILE_TEXTS = 512
 _ROUNDING = 1e-12
 
-# Otherwise the largest shuffles stay on disk until the JVM happens to collect its garbage.
-_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 def near_duplicate_classes(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, tile_entries: int = 1 << 18
@@ -121,7 +117,7 @@ def _classes(
     )
     count, size = texts.agg(F.count("*"), F.zeroifnull(F.sum("bytes"))).first()
     limit = threshold - _ROUNDING
-    with settings_applied(docs.sparkSession, _PROMPT_CLEANUP):
+    with freeing_shuffles(docs.sparkSession):
         vectors = materialize(shingle_vectors(docs, count, size, shingle_words, limit), "vectors")
     components = connected_components(_links(vectors, limit, tile_entries))
     release(vectors)

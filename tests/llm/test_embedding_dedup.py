@@ -3,9 +3,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyworks.llm.embedding_dedup import near_duplicate_vectors
+from tallyworks.llm.projection_forest import leaves
 from tallyworks.llm.tiles import roots
 from tallyworks.sources.literal import literal_table
 from tests.llm.support import with_clashing_columns
@@ -23,7 +25,8 @@ def turned(random, vector, cosine):
     return cosine * unit + math.sqrt(1 - cosine**2) * other / np.linalg.norm(other)
 
 
-def test_links_and_components_equal_those_of_all_pairs(large):
+@pytest.mark.parametrize("leaf_size", [4, 16], ids=["clusters in tiles", "clusters in one task"])
+def test_links_and_components_equal_those_of_all_pairs(large, leaf_size):
     random = np.random.default_rng(3)
     vectors = list(random.normal(size=(500, 24)))
     vectors += [turned(random, vectors[n], 0.9501) * 7 for n in range(100)]
@@ -40,7 +43,19 @@ def test_links_and_components_equal_those_of_all_pairs(large):
     components = roots(len(units), *linked.nonzero())
     expected = [(n, linked[n].sum() - 1, root, root == n) for n, root in enumerate(components)]
     rows = embeddings(large, enumerate(vector.tolist() for vector in vectors))
-    assert_same_rows(near_duplicate_vectors(rows, recall=0.99999, leaf_size=16), expected)
+    assert_same_rows(near_duplicate_vectors(rows, recall=0.99999, leaf_size=leaf_size), expected)
+
+
+@pytest.mark.parametrize("depth", [0, 60])
+def test_a_pair_belongs_to_at_most_one_leaf_of_a_tree(depth):
+    matrix = np.random.default_rng(5).normal(size=(600, 4))
+    branch = pa.table({"cell": [7] * 600, "depth": [depth] * 600, "spills": [0] * 600})
+    shared, owned = np.zeros((2, 600, 600), int)
+    for _, rows, spills in leaves(branch, matrix, 16):
+        shared[np.ix_(rows, rows)] += 1
+        owned[np.ix_(rows, rows)] += (spills[:, None] & spills) == 0
+    assert np.triu(shared, 1).max() > 1
+    assert owned.max() == 1
 
 
 def test_odd_vectors_and_ids(spark):
