@@ -40,13 +40,16 @@ def shingle_vectors(
     text_bytes: int,
     size: int,
     min_shared: float,
+    smoothing: float,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The vector of each distinct `text` that has at least `min_shared` of its weight in others.
 
     No other text can be that similar to any. `texts` and `text_bytes` are the number and the total
     size of the distinct texts. A shingle is `size` lower-cased words, or the whole of a shorter
-    text, and weighs its count times `1 + ln((1 + texts) / (1 + texts that hold it))`.
+    text, and weighs `1 + ln(its count)` times `1 + ln((k + texts) / (k + texts that hold it))`,
+    where `k` is `1 + smoothing * texts`. The first logarithm keeps a line that is repeated over and
+    over from outweighing the rest of its text.
 
     Returns the `fingerprint` as `node`, the `own_share` of weight that no other text has, and the
     number of `entries` in `shingles` (64-bit hashes) and `weights` (doubles).
@@ -71,7 +74,9 @@ def shingle_vectors(
     return (
         words.groupBy("block")
         .cogroup(frequencies.groupBy("block"))
-        .applyInArrow(lambda block, known: _weigh(block, known, size, texts, min_shared), _VECTORS)
+        .applyInArrow(
+            lambda block, known: _weigh(block, known, size, texts, min_shared, smoothing), _VECTORS
+        )
     )
 
 
@@ -136,12 +141,16 @@ def _sum_range(reports: pa.Table) -> pa.Table:
     )
 
 
-def _weigh(block: pa.Table, known: pa.Table, size: int, texts: int, min_shared: float) -> pa.Table:
+def _weigh(
+    block: pa.Table, known: pa.Table, size: int, texts: int, min_shared: float, smoothing: float
+) -> pa.Table:
     nodes, terms, counts = _term_counts(block, size)
     common = Ragged.from_arrow(known["shingles"], np.uint64).values
     frequencies = np.append(Ragged.from_arrow(known["counts"], np.float64).values, 1)
     places = pc.index_in(terms.values, pa.array(common)).fill_null(len(common)).to_numpy()
-    weights = terms.with_values(counts * (1 + np.log((1 + texts) / (1 + frequencies)))[places])
+    added = 1 + smoothing * texts
+    rarities = 1 + np.log((added + texts) / (added + frequencies))
+    weights = terms.with_values((1 + np.log(counts)) * rarities[places])
 
     shared = places < len(common)
     own, total = weights.keep(~shared).sums(), weights.sums()

@@ -25,13 +25,21 @@ from tallyworks.sources.scratch import materialize, release
 # Two texts with a similarity of 0.8 share a band with a probability of 0.9996.
 BANDS, BAND_SAMPLES = 20, 5
 
+# The share of the corpus that is added to every document frequency. Without it, each further copy
+# of a text would lower the weight of what the copies share, and large groups would fall apart.
+SMOOTHING = 0.01
+
 _ENTRIES_AT_ONCE = 128
 _TILE_TEXTS = 512
 _ROUNDING = 1e-12
 
 
 def near_duplicate_classes(
-    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, tile_entries: int = 1 << 18
+    docs: DataFrame,
+    threshold: float = 0.8,
+    shingle_words: int = 5,
+    tile_entries: int = 1 << 18,
+    smoothing: float = SMOOTHING,
 ) -> DataFrame:
     """For each row of `doc_id` and `text`: its `class_id`, `class_size` and whether it is `kept`.
 
@@ -41,9 +49,10 @@ def near_duplicate_classes(
     result. A row without an id is `kept` only where no member of its class has one.
 
     `tile_entries` bounds the shingles on one side of a tile, and never changes the result.
+    All wording in less than a share `smoothing` of the texts weighs much alike; 0 is the plain IDF.
     """
     members = _members(docs)
-    classes = _classes(docs, members, threshold, shingle_words, tile_entries)
+    classes = _classes(docs, members, threshold, shingle_words, tile_entries, smoothing)
     kept = F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("node") == F.col("kept_node"))
     return members.join(classes, "node").select(
         "doc_id", "class_id", "class_size", kept.alias("kept")
@@ -51,10 +60,14 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, tile_entries: int = 1 << 18
+    docs: DataFrame,
+    threshold: float = 0.8,
+    shingle_words: int = 5,
+    tile_entries: int = 1 << 18,
+    smoothing: float = SMOOTHING,
 ) -> DataFrame:
     """Exactly one row, unchanged, of each class of `near_duplicate_classes`: one that is `kept`."""
-    classes = _classes(docs, _members(docs), threshold, shingle_words, tile_entries)
+    classes = _classes(docs, _members(docs), threshold, shingle_words, tile_entries, smoothing)
     keepers = classes.where(F.col("node") == F.col("kept_node")).select(
         F.struct(F.col("class_id").alias("doc_id"), "node").alias("key")
     )
@@ -107,18 +120,26 @@ def _members(docs: DataFrame) -> DataFrame:
 
 
 def _classes(
-    docs: DataFrame, members: DataFrame, threshold: float, shingle_words: int, tile_entries: int
+    docs: DataFrame,
+    members: DataFrame,
+    threshold: float,
+    shingle_words: int,
+    tile_entries: int,
+    smoothing: float,
 ) -> DataFrame:
     """For each distinct text (`node`): `class_id`, `class_size`, and the text that is kept."""
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be above 0 and at most 1, and shingle_words positive")
+    if smoothing < 0:
+        raise ValueError("smoothing must not be negative")
     texts = members.groupBy("node", "bytes").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
     )
     count, size = texts.agg(F.count("*"), F.zeroifnull(F.sum("bytes"))).first()
     limit = threshold - _ROUNDING
     with freeing_shuffles(docs.sparkSession):
-        vectors = materialize(shingle_vectors(docs, count, size, shingle_words, limit), "vectors")
+        vectors = shingle_vectors(docs, count, size, shingle_words, limit, smoothing)
+        vectors = materialize(vectors, "vectors")
     components = connected_components(_links(vectors, limit, tile_entries))
     release(vectors)
 

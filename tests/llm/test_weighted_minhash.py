@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm import tiles
 from tallyworks.llm.arrays import mix
 from tallyworks.llm.weighted_minhash import (
+    SMOOTHING,
     drop_near_duplicates,
     near_duplicate_classes,
     weighted_samples,
@@ -22,7 +23,7 @@ from tests.llm.support import ODD_TEXTS, documents, prose, random_words, sample_
 from tests.support import assert_same_rows, tuples
 
 
-def plain_classes(texts):
+def plain_classes(texts, smoothing):
     """The class of each text: the position of its first member."""
 
     def shingles(text):
@@ -31,14 +32,17 @@ def plain_classes(texts):
 
     counts = {text: shingles(text) for text in texts}
     frequency = Counter(shingle for own in counts.values() for shingle in own)
-    rarity = {
-        shingle: 1 + math.log((1 + len(counts)) / (1 + n)) for shingle, n in frequency.items()
+    added = 1 + smoothing * len(counts)
+    rarity = {s: 1 + math.log((added + len(counts)) / (added + n)) for s, n in frequency.items()}
+    weights = {
+        text: {s: (1 + math.log(n)) * rarity[s] for s, n in own.items()}
+        for text, own in counts.items()
     }
-    totals = {text: sum(n * rarity[s] for s, n in own.items()) for text, own in counts.items()}
+    totals = {text: sum(own.values()) for text, own in weights.items()}
     links = [(number, texts.index(text)) for number, text in enumerate(texts)]
     for a, b in combinations(counts, 2):
         both = counts[a].keys() & counts[b].keys()
-        shared = sum(min(counts[a][s], counts[b][s]) * rarity[s] for s in both)
+        shared = sum(min(weights[a][s], weights[b][s]) for s in both)
         if both and shared / (totals[a] + totals[b] - shared) >= 0.8:
             links.append((texts.index(a), texts.index(b)))
     return tiles.roots(len(texts), *np.array(links).T).tolist()
@@ -51,7 +55,8 @@ def edited(pick, words, edits):
     return words
 
 
-def test_classes_equal_those_of_all_pairs(large, data_root):
+@pytest.mark.parametrize("smoothing", [0, SMOOTHING])
+def test_classes_equal_those_of_all_pairs(large, data_root, smoothing):
     pick = random.Random(15)
     texts = [row["text"] for row in sample_rows(data_root / "sf0.001", "documents")]
     for size in (2, 3, 5, 20, 120):
@@ -64,12 +69,31 @@ def test_classes_equal_those_of_all_pairs(large, data_root):
     licence = prose(pick, 150)
     texts += [f"{licence} {prose(pick, 15)}" for _ in range(60)]
     texts += [texts[0]] * 200 + ["Short one", "short, ONE!", "short two"]
-    texts += ["go " * repeats for repeats in (50, 55, 99)]
+    texts += ["go " * repeats for repeats in (8, 50, 55, 99, 999)]
 
-    classes = plain_classes(texts)
+    classes = plain_classes(texts, smoothing)
     expected = [(n, own, classes.count(own), n == own) for n, own in enumerate(classes)]
-    found = near_duplicate_classes(documents(large, enumerate(texts)), tile_entries=2048)
-    assert_same_rows(found, expected)
+    docs = documents(large, enumerate(texts))
+    assert_same_rows(near_duplicate_classes(docs, tile_entries=2048, smoothing=smoothing), expected)
+
+
+def test_a_text_with_many_near_copies_is_still_one_class(spark):
+    """Each copy shares 92 of 112 shingles with the original: 0.82, but 0.785 by the plain IDF."""
+    original = [f"word{at}" for at in range(106)]
+    copies = [
+        [f"copy{n}at{at}" if at in (10 + n, 60 + n) else word for at, word in enumerate(original)]
+        for n in range(40)
+    ]
+    texts = [*map(" ".join, [original, *copies]), *[f"other text {n}" for n in range(4000)]]
+    found = near_duplicate_classes(documents(spark, enumerate(texts)))
+    assert_same_rows(found.where("class_size > 1"), [(n, 0, 41, n == 0) for n in range(41)])
+
+
+def test_different_texts_that_repeat_the_same_line_stay_apart(spark):
+    pick = random.Random(18)
+    texts = [prose(pick, 60) + " Buy now." * 2000 for _ in range(5)]
+    found = near_duplicate_classes(documents(spark, enumerate(texts)))
+    assert_same_rows(found, [(n, n, 1, True) for n in range(5)])
 
 
 def test_one_whole_row_of_each_class_stays_whatever_the_ids(large):
