@@ -25,7 +25,7 @@ from tallyworks.llm.words import Words, shingles
 BLOCK_BYTES = 1 << 23
 
 _COUNTS = "block int, range int, shingles binary, counts binary"
-_VECTORS = "node binary, own_share double, entries int, shingles binary, weights binary"
+_VECTORS = "node binary, weight double, own double, entries int, shingles binary, weights binary"
 _TEXTS_REMEMBERED = 1 << 18
 
 
@@ -51,8 +51,8 @@ def shingle_vectors(
     where `k` is `1 + smoothing * texts`. The first logarithm keeps a line that is repeated over and
     over from outweighing the rest of its text.
 
-    Returns the `fingerprint` as `node`, the `own_share` of weight that no other text has, and the
-    number of `entries` in `shingles` (64-bit hashes) and `weights` (doubles).
+    Returns the `fingerprint` as `node`, the total `weight`, its `own` part that no other text has,
+    and the number of `entries` in `shingles` (64-bit hashes) and `weights` (doubles).
     """
     spark = docs.sparkSession
     prepare(spark)
@@ -166,7 +166,8 @@ def _weigh(
     return pa.table(
         {
             "node": nodes.take(rows),
-            "own_share": own[rows] / total[rows],
+            "weight": total[rows],
+            "own": own[rows],
             "entries": entries.astype(np.int32),
             "shingles": with_own(terms, Ragged.from_arrow(nodes.take(rows), np.uint64).values[::2]),
             "weights": with_own(weights, own[rows]),

@@ -3,8 +3,8 @@
 A bucket is cut into parts of bounded load, and a tile is one part against another. A task compares
 a tile in memory and passes on at most one edge per member.
 
-Members are `settled` if they are already known to be linked to one another. They meet the others
-but not each other, so a huge group of copies costs about as much as it has members.
+Members are `settled` if comparing them with one another could show nothing new. They meet the
+others but not each other, so a huge group of copies costs about as much as it has members.
 """
 
 import numpy as np

@@ -5,9 +5,11 @@ probability equal to their weighted Jaccard similarity. Texts that agree on a wh
 share a bucket, and are linked if their exact similarity reaches the threshold. The weights let
 boilerplate count for little, so texts are not merged for sharing a header or a licence.
 
-Every member is first compared with its bucket's pivot, the text with the least wording of its own.
-That settles most groups in linear time. The other members are compared with the whole bucket in
-tiles, so the classes are those that comparing all pairs of every bucket would give.
+The classes are those that comparing all pairs of every bucket would give, but two steps of linear
+cost settle most members first. A bucket's pivot is its text with the least wording of its own.
+Members that links to pivots, from any band, connect with it need not meet each other. And a member
+whose shared weight is too small for the pivot cannot match any heavier text either. Only what is
+left is compared with the whole bucket, in tiles.
 """
 
 import numpy as np
@@ -20,7 +22,7 @@ from tallyworks.llm.arrays import Ragged, mix, uniforms
 from tallyworks.llm.runtime import freeing_shuffles, text_or_empty
 from tallyworks.llm.shingle_vectors import fingerprint, shingle_vectors
 from tallyworks.operators.components import connected_components
-from tallyworks.sources.scratch import materialize, release
+from tallyworks.sources.scratch import materialize, materialize_if_any, release
 
 # Two texts with a similarity of 0.8 share a band with a probability of 0.9996.
 BANDS, BAND_SAMPLES = 20, 5
@@ -32,6 +34,7 @@ SMOOTHING = 0.01
 _ENTRIES_AT_ONCE = 128
 _TILE_TEXTS = 512
 _ROUNDING = 1e-12
+_WEIGHT_ROUNDING = 1e-9
 
 
 def near_duplicate_classes(
@@ -140,13 +143,14 @@ def _classes(
     with freeing_shuffles(docs.sparkSession):
         vectors = shingle_vectors(docs, count, size, shingle_words, limit, smoothing)
         vectors = materialize(vectors, "vectors")
-    components = connected_components(_links(vectors, limit, tile_entries))
+    components = _components(vectors, limit, tile_entries)
     release(vectors)
 
     texts = texts.join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )
     texts = materialize(texts, "texts")
+    release(components)
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node"))
     classes = texts.groupBy("component").agg(
         first["doc_id"].alias("class_id"),
@@ -166,49 +170,104 @@ def _buckets(shingles: pa.Array, weights: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(samples) + 1) * BANDS, bands)
 
 
-def _links(vectors: DataFrame, limit: float, tile_entries: int) -> DataFrame:
-    """Edges that connect the same texts as all similar pairs within the buckets would."""
+def _components(vectors: DataFrame, limit: float, tile_entries: int) -> DataFrame:
+    """The `component` of each `node` that is similar to another in one of its buckets."""
+    members = _bucket_members(vectors, limit)
+    payload = vectors.select("node", "shingles", "weights")
+    by_pivots = connected_components(_pivot_links(members, payload, limit))
+
+    load = F.greatest("entries", F.lit(tile_entries // _TILE_TEXTS))
+    rest = _settle(members.where(F.col("size") > 2), by_pivots)
+    in_tiles = (
+        tiles.deal_into_tiles(rest.withColumn("load", load).drop("entries"), tile_entries)
+        .join(payload, "node")
+        .groupBy(*tiles.TILE)
+        .applyInArrow(lambda tile: _link_tile(tile, limit), "node binary, component binary")
+    )
+    further = materialize_if_any(in_tiles, "links")
+    release(members, rest)
+    if further is None:
+        return by_pivots
+    components = connected_components(by_pivots.union(further))
+    release(by_pivots, further)
+    return components
+
+
+def _bucket_members(vectors: DataFrame, limit: float) -> DataFrame:
+    """Each `node` beside the `pivot` and `size` of each `bucket` in which it is not the pivot.
+
+    It is `heavy` if it weighs at least as much as the pivot, and `distant` if it would stay below
+    the limit against any heavy text even if that held all the shingles that it shares with others.
+    """
     buckets = F.arrow_udf(_buckets, "array<long>")("shingles", "weights")
-    bands = vectors.select("node", "own_share", "entries", buckets.alias("bucket"))
-    members = materialize(bands, "bands").withColumn("bucket", F.explode("bucket"))
-    most_typical = F.min(F.struct("own_share", "node"))["node"]
-    pivots = (
-        members.groupBy("bucket")
-        .agg(most_typical.alias("pivot"), F.count("*").alias("size"))
-        .where(F.col("size") > 1)
+    bands = vectors.select("node", "weight", "own", "entries", buckets.alias("bucket"))
+    bands = materialize(bands, "bands")
+    members = bands.withColumn("bucket", F.explode("bucket"))
+    weight, own = F.col("weight"), F.col("own")
+    most_typical = F.min(F.struct((own / weight).alias("own_share"), "weight", "node"))
+    pivots = members.groupBy("bucket").agg(most_typical.alias("pivot"), F.count("*").alias("size"))
+    pivots = materialize(pivots.where(F.col("size") > 1), "pivots")
+
+    pivot_weight = F.col("pivot.weight") * (1 - _WEIGHT_ROUNDING)
+    members = (
+        members.join(pivots, "bucket")
+        .where(F.col("node") != F.col("pivot.node"))
+        .select(
+            "bucket",
+            "size",
+            "node",
+            "entries",
+            F.col("pivot.node").alias("pivot"),
+            (weight >= pivot_weight).alias("heavy"),
+            ((weight - own) / (pivot_weight + own) < limit).alias("distant"),
+        )
     )
-    members = members.join(materialize(pivots, "pivots"), "bucket")
-    members = materialize(members.where(F.col("node") != F.col("pivot")), "members")
+    members = materialize(members, "members")
+    release(bands, pivots)
+    return members
 
-    payload = vectors.select("node", "shingles", "weights")
+
+def _pivot_links(members: DataFrame, payload: DataFrame, limit: float) -> DataFrame:
     similarity = F.arrow_udf(_pair_similarities, "double")
-    to_pivots = (
-        members.select("node", "pivot")
+    return (
+        members.where(~F.col("distant"))
+        .select("node", "pivot")
         .distinct()
         .join(payload, "node")
         .join(payload.toDF("pivot", "pivot_shingles", "pivot_weights"), "pivot")
         .where(similarity("shingles", "weights", "pivot_shingles", "pivot_weights") >= limit)
         .select("node", "pivot")
     )
-    to_pivots = materialize(to_pivots, "links")
 
-    rest = (
-        members.where(F.col("size") > 2)
-        .join(to_pivots.withColumn("linked", F.lit(True)), ["node", "pivot"], "left")
+
+def _settle(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Mark as `settled` as many members as possible of which no two need to be compared.
+
+    These are either all that are connected with the pivot, or all heavy ones that are connected or
+    distant. Each bucket takes the larger set.
+    """
+    connected = (F.col("component") == F.col("pivot_component")).eqNullSafe(True)
+    marked = (
+        members.join(components, "node", "left")
+        .join(components.toDF("pivot", "pivot_component"), "pivot", "left")
         .select(
             "bucket",
             "node",
-            F.col("linked").isNotNull().alias("settled"),
-            F.greatest("entries", F.lit(tile_entries // _TILE_TEXTS)).alias("load"),
+            "entries",
+            connected.alias("by_links"),
+            (F.col("heavy") & (connected | F.col("distant"))).alias("by_weight"),
         )
     )
-    in_tiles = (
-        tiles.deal_into_tiles(rest, tile_entries)
-        .join(payload, "node")
-        .groupBy(*tiles.TILE)
-        .applyInArrow(lambda tile: _link_tile(tile, limit), "node binary, pivot binary")
+    marked = materialize(marked, "marked")
+    choices = marked.groupBy("bucket").agg(
+        (F.count_if("by_weight") > F.count_if("by_links")).alias("weigh")
     )
-    return to_pivots.union(in_tiles)
+    settled = F.when(F.col("weigh"), F.col("by_weight")).otherwise(F.col("by_links"))
+    choices = materialize(choices, "choices")
+    chosen = marked.join(choices, "bucket").withColumn("settled", settled)
+    chosen = materialize(chosen.select("bucket", "node", "entries", "settled"), "settled")
+    release(marked, choices)
+    return chosen
 
 
 def _vectors(shingles: pa.Array, weights: pa.Array) -> tuple[Ragged, Ragged]:
@@ -232,5 +291,5 @@ def _link_tile(tile: pa.Table, limit: float) -> pa.Table:
     similarities = weighted_jaccard(*_vectors(tile["shingles"], tile["weights"]), left, right)
     first, second = np.nonzero(pairs & (similarities >= limit))
     roots = tiles.roots(len(tile), left[first], right[second])
-    edges = pa.table({"node": tile["node"], "pivot": tile["node"].take(roots)})
+    edges = pa.table({"node": tile["node"], "component": tile["node"].take(roots)})
     return edges.filter(roots != np.arange(len(tile)))

@@ -89,6 +89,65 @@ def test_a_text_with_many_near_copies_is_still_one_class(spark):
     assert_same_rows(found.where("class_size > 1"), [(n, 0, 41, n == 0) for n in range(41)])
 
 
+@pytest.fixture
+def unsettled(monkeypatch):
+    """For each run, how many members had to be compared with their whole bucket."""
+    counts, deal = [], tiles.deal_into_tiles
+
+    def counting(members, capacity):
+        counts.append(members.where("NOT settled").count())
+        return deal(members, capacity)
+
+    monkeypatch.setattr(tiles, "deal_into_tiles", counting)
+    return counts
+
+
+def test_texts_that_only_share_a_template_are_never_paired_out(spark, unsettled):
+    pick = random.Random(19)
+    template = prose(pick, 300)
+    texts = [f"{template} own{n} {prose(pick, 10)}" for n in range(150)]
+    found = near_duplicate_classes(documents(spark, enumerate(texts)))
+    assert_same_rows(found, [(n, n, 1, True) for n in range(150)])
+    assert unsettled == [0]
+
+
+def test_copies_just_below_the_threshold_are_never_paired_out(spark, unsettled):
+    original = [f"word{at}" for at in range(200)]
+    copies = [
+        [f"copy{n}at{at}" if at in places else word for at, word in enumerate(original)]
+        for n, places in enumerate([(0,), (50, 150)] * 60)
+    ]
+    texts = list(map(" ".join, [original, *copies]))
+    found = near_duplicate_classes(documents(spark, enumerate(texts)))
+    classes = [0, *[0 if n % 2 else n for n in range(1, len(texts))]]
+    assert_same_rows(found.select("doc_id", "class_id"), enumerate(classes))
+    assert unsettled == [0]
+
+
+def test_texts_too_far_from_the_pivot_still_meet_lighter_ones(spark):
+    """The retold texts match only the excerpt, which weighs less than the pivot."""
+    words = [f"word{at}" for at in range(360)]
+    retold = [[*words[:330], *[f"new{n}at{at}" for at in range(30)]] for n in range(3)]
+    texts = list(map(" ".join, [words, [*words, "more"], [*words[:330], "cut"], *retold]))
+    assert plain_classes(texts, SMOOTHING) == [0] * 6
+    assert plain_classes([*texts[:2], *texts[3:]], SMOOTHING) == [0, 0, 2, 3, 4]
+    found = near_duplicate_classes(documents(spark, enumerate(texts)))
+    assert_same_rows(found, [(n, 0, 6, n == 0) for n in range(6)])
+
+
+def test_copies_that_other_bands_connect_are_never_paired_out(spark, unsettled):
+    """All are close to the original, many are far from each other, and no edit is private."""
+    original = [f"word{at}" for at in range(200)]
+    copies = [
+        [f"edit{at}" if at in places else word for at, word in enumerate(original)] + [f"own{n}"]
+        for n, places in enumerate(combinations(range(10, 190, 10), 2))
+    ]
+    texts = list(map(" ".join, [original, *copies]))
+    found = near_duplicate_classes(documents(spark, enumerate(texts)))
+    assert_same_rows(found, [(n, 0, len(texts), n == 0) for n in range(len(texts))])
+    assert unsettled == [0]
+
+
 def test_different_texts_that_repeat_the_same_line_stay_apart(spark):
     pick = random.Random(18)
     texts = [prose(pick, 60) + " Buy now." * 2000 for _ in range(5)]
