@@ -15,7 +15,13 @@ from tallyworks.functions.times import month_label, month_number, month_start
 from tallyworks.operators.ordered import with_cumulative_sum, with_tile
 from tallyworks.plans.commerce.gaps import customer_gap_summary
 from tallyworks.plans.commerce.quality import email_fault
-from tallyworks.plans.commerce.shop import Shop, has_known_customer, is_not_cancelled, sum_revenue
+from tallyworks.plans.commerce.shop import (
+    Shop,
+    customer_totals,
+    has_known_customer,
+    is_not_cancelled,
+    sum_revenue,
+)
 from tallyworks.sources.scratch import materialize
 
 # The value tiers, from the best quarter of the customers to the last.
@@ -24,14 +30,13 @@ TIERS = ("Platinum", "Gold", "Silver", "Bronze")
 
 def lifetime_revenue(shop: Shop) -> DataFrame:
     """The unrounded `revenue` of each known customer whose orders have items."""
-    return _revenue_per_customer(shop.sales.where(has_known_customer()))
+    return shop.known_revenue
 
 
 def top_customers(shop: Shop, count: int = 10) -> DataFrame:
     """The listed customers with the most revenue; ties go to the smaller id."""
     return (
-        _revenue_per_customer(shop.named_sales)
-        .join(shop.customers, "customer_id")
+        shop.named_revenue.join(shop.customers, "customer_id")
         .select("customer_id", "customer_name", money("revenue").alias("total_order_value"))
         .orderBy(F.desc("total_order_value"), "customer_id")
         .limit(count)
@@ -186,7 +191,7 @@ def customer_scorecard(shop: Shop) -> DataFrame:
     card = shop.customers
     for facts in (
         orders.groupBy("customer_id").agg(*_order_counts(), shift.alias("category_shift")),
-        _quartiles(_revenue_per_customer(known.where(F.col("lines") > 0))),
+        _quartiles(customer_totals(known.where(F.col("lines") > 0))),
         customer_gap_summary(known.where(F.col("order_date").isNotNull())),
     ):
         card = card.join(facts, "customer_id", "left")
@@ -202,10 +207,6 @@ def customer_scorecard(shop: Shop) -> DataFrame:
     )
 
 
-def _revenue_per_customer(sales: DataFrame) -> DataFrame:
-    return sales.groupBy("customer_id").agg(F.sum("revenue").alias("revenue"))
-
-
 def _quartiles(revenue: DataFrame) -> DataFrame:
     return with_tile(revenue, [F.desc("revenue"), "customer_id"], len(TIERS), "quartile").select(
         "customer_id",

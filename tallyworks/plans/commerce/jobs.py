@@ -36,6 +36,8 @@ from tallyworks.sources.csv_files import read_csv, write_csv
 from tallyworks.sources.scratch import cached, materialize, release
 from tallyworks.sources.tables import Warehouse, is_complete, register_views
 
+CSV_COMPRESSION_SETTING = "spark.tallyworks.cleanedFiles.compression"
+
 
 def analyses(as_of: date) -> dict[str, Callable[[Shop], DataFrame]]:
     """The sixteen analyses of a full run, in the order in which they are numbered."""
@@ -67,11 +69,13 @@ def full_run(raw_dir: str, output: Warehouse, as_of: date) -> dict[str, int]:
 
 
 def clean_files(raw: RawShop, output: Warehouse) -> dict[str, int]:
-    """Write the cleaned tables as CSV, and list all that was found wrong or left out."""
+    """Write the cleaned tables as CSV, and list all that was found wrong or left out.
+
+    The files are gzipped, unless `CSV_COMPRESSION_SETTING` names another codec or `none`.
+    """
+    write = partial(write_csv, compression=output.spark.conf.get(CSV_COMPRESSION_SETTING, "gzip"))
     findings = {**raw.faults(TABLES), **_findings(raw)}
-    writes = {
-        name: partial(write_csv, raw.table(name), _cleaned_path(output, name)) for name in TABLES
-    }
+    writes = {name: partial(write, raw.table(name), _cleaned_path(output, name)) for name in TABLES}
     for name, rows in findings.items():
         writes[name] = partial(output.table("quality", name).replace, rows)
     return run_together(output.spark, writes)

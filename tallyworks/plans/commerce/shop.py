@@ -36,6 +36,11 @@ def order_totals(items: DataFrame) -> DataFrame:
     return items.groupBy("order_id").agg(sum_revenue().alias("revenue"))
 
 
+def customer_totals(sales: DataFrame) -> DataFrame:
+    """`customer_id` and the `revenue` of all their sales."""
+    return sales.groupBy("customer_id").agg(F.sum("revenue").alias("revenue"))
+
+
 def product_totals(items: DataFrame, products: DataFrame) -> DataFrame:
     """Each listed product that has items, with its revenue and units.
 
@@ -109,6 +114,16 @@ class Shop:
         """The sales among the `named_orders`."""
         return self.sales.where(has_known_customer())
 
+    @cached_property
+    def known_revenue(self) -> DataFrame:
+        """The `customer_totals` of all customers but `UNKNOWN`."""
+        return customer_totals(self.sales.where(has_known_customer()))
+
+    @property
+    def named_revenue(self) -> DataFrame:
+        """The `customer_totals` of the `named_sales`."""
+        return self.known_revenue
+
     @cached_property
     def dated_orders(self) -> DataFrame:
         """The orders whose date could be read."""
@@ -143,10 +158,12 @@ class Shop:
         )
 
     def store_totals(self) -> None:
-        """Compute `sales` and `product_sales` once, ahead of many analyses that start from them."""
+        """Compute the totals per order, product and customer once, ahead of many analyses."""
         totals = {"sales": self.sales, "product-sales": self.product_sales}
         writes = {label: partial(materialize, rows, label) for label, rows in totals.items()}
         self.sales, self.product_sales = run_together(self.sales.sparkSession, writes).values()
+        known_sales = self.sales.where(has_known_customer())
+        self.known_revenue = materialize(customer_totals(known_sales), "customer-sales")
 
 
 class RawShop(Shop):
@@ -188,6 +205,10 @@ class RawShop(Shop):
     def named_sales(self) -> DataFrame:
         return self.named_orders.join(self.revenue_per_order, "order_id")
 
+    @property
+    def named_revenue(self) -> DataFrame:
+        return customer_totals(self.named_sales)
+
     @cached_property
     def items(self) -> DataFrame:
         return drop_orphans(self.lines, self.orders, "order_id")

@@ -22,12 +22,15 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str, rows_per_file: int = 1_000_000) -> int:
+def write_csv(
+    rows: DataFrame, path: str, rows_per_file: int = 1_000_000, compression: str = "none"
+) -> int:
     """Replace `path` with CSV files, each with a header and small enough for one task to read.
 
     Null is an empty field, and empty text is `""`. Returns the row count.
     """
-    return overwrite(rows, path, "csv", {**_DIALECT, "maxRecordsPerFile": rows_per_file})
+    options = {**_DIALECT, "maxRecordsPerFile": rows_per_file, "compression": compression}
+    return overwrite(rows, path, "csv", options)
 
 
 def read_csv(

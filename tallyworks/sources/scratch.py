@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from tallyworks.errors import ConfigurationError
 from tallyworks.sources import files
 
+# Ids and other text take far less room in Zstandard than in Snappy, the default for Parquet.
+COMPRESSION = "zstd"
+
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -47,7 +50,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_workspace(spark, label)
-    rows.write.mode("append").parquet(path)
+    rows.write.mode("append").parquet(path, compression=COMPRESSION)
     table = spark.read.schema(rows.schema).parquet(path)
     _FOLDERS[table] = path
     return table

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyworks.errors import MissingTableError
 from tallyworks.session import run_together, tune_joins
 from tallyworks.sources import files
-from tallyworks.sources.scratch import new_workspace
+from tallyworks.sources.scratch import COMPRESSION, new_workspace
 
 log = logging.getLogger(__name__)
 
@@ -29,10 +29,11 @@ def overwrite(
 ) -> int:
     """Replace the data and schema at `path`. Returns the row count, taken during the write."""
     written = Observation()
+    defaults = {"compression": COMPRESSION} if file_format == "parquet" else {}
     (
         rows.observe(written, F.count("*").alias("rows"))
         .write.format(file_format)
-        .options(**(options or {}))
+        .options(**{**defaults, **(options or {})})
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         .mode("overwrite")
         .save(path, partitionBy=partition_by)
