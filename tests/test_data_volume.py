@@ -1,11 +1,14 @@
 """The large jobs compress what they write, and do not shuffle whole rows without need."""
 
+import re
 from pathlib import Path
 
 import pytest
 
-from tallyworks.plans.commerce import customers, jobs
-from tallyworks.plans.commerce.shop import RawShop
+from tallyworks.operators import keys
+from tallyworks.plans.commerce import customers, deliveries, jobs
+from tallyworks.plans.commerce.shop import ITEMS, ORDERS, RawShop
+from tallyworks.sources import files, partitioned, tables
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.tables import Warehouse
 from tests.messy_tables import messy_tables
@@ -27,6 +30,23 @@ def raw(output, data_dir):
     return RawShop.in_folder(output.spark, data_dir)
 
 
+@pytest.fixture
+def plans(monkeypatch):
+    """The plan of the last write to each folder, by the last two names of its path."""
+    found = {}
+
+    def overwrite(rows, path, *arguments):
+        found[Path(path).parts[-2:]] = physical_plan(rows)
+        return tables.overwrite(rows, path, *arguments)
+
+    monkeypatch.setattr(partitioned, "overwrite", overwrite)
+    return found
+
+
+def shuffles_by(column, plan):
+    return len(re.findall(rf"Exchange hashpartitioning\((?:coalesce\()?{column}#", plan))
+
+
 @pytest.mark.parametrize("setting, suffix", [(None, ".gz"), ("none", ".csv")])
 def test_cleaned_files_are_gzipped_unless_plain_ones_are_wanted(raw, output, setting, suffix):
     if setting:
@@ -48,3 +68,37 @@ def test_stored_totals_spare_summing_per_customer_again(raw):
     raw.store_totals()
     assert "Exchange" not in physical_plan(customers.lifetime_revenue(raw))
     assert_same_rows(customers.lifetime_revenue(raw), expected)
+
+
+@pytest.mark.parametrize("words", [1, 2**19])
+def test_splitting_by_keys_is_exact_however_full_the_bit_set(output, monkeypatch, words):
+    monkeypatch.setattr(keys, "_WORDS", words)
+    ids = [(None,), ("",), *[(f"K{number}",) for number in range(200)]]
+    rows, wanted = (output.spark.createDataFrame(part * 2, "id string") for part in (ids, ids[:50]))
+    picked, others = keys.split_by_keys(rows, wanted)
+    assert_same_rows(picked, ids[:50] * 2)
+    assert_same_rows(others, ids[50:] * 2)
+
+
+def test_delivered_items_carry_their_history_unseen(raw, output, plans):
+    deliveries.apply_delivery({name: raw.read(name) for name in (ORDERS, ITEMS)}, 1, output)
+    assert shuffles_by("item_id", physical_plan(deliveries.item_history(output))) == 0
+    assert shuffles_by("part", plans[ITEMS, "rows"]) == 0
+    assert_same_rows(jobs.loaded_tables(output).items, raw.items)
+
+
+def test_a_first_delivery_is_written_once_and_survives_a_stop(raw, output, plans, monkeypatch):
+    delivery, mark = {name: raw.read(name) for name in (ORDERS, ITEMS)}, files.touch
+    deliveries.apply_delivery({ORDERS: delivery[ORDERS]}, 1, output)
+
+    def stop(spark, marker):
+        if ITEMS in marker:
+            raise InterruptedError
+        mark(spark, marker)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "touch", stop)
+        deliveries.apply_delivery(delivery, 1, output)
+    deliveries.apply_delivery(delivery, 1, output)
+    assert (ITEMS, "staged") not in plans
+    assert_same_rows(jobs.loaded_tables(output).items, raw.items)
