@@ -7,15 +7,17 @@ can be started alone, and a stopped run is simply started again. Under the outpu
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.errors import ConfigurationError
 from tallyworks.operators.cleaning import empty_text_to_null
+from tallyworks.operators.keys import split_by_keys
 from tallyworks.plans.learning import audit, silver
 from tallyworks.plans.learning.bronze import (
     BRONZE_TABLES,
@@ -29,14 +31,18 @@ from tallyworks.plans.learning.gold import ENGAGEMENT, GOLD_TABLES, REENROLMENT
 from tallyworks.plans.learning.reports import REPORTS
 from tallyworks.plans.learning.silver import SILVER, Details
 from tallyworks.session import run_together
-from tallyworks.sources.partitioned import KeyedTable
+from tallyworks.sources.partitioned import FEW_PARTS, KeyedTable
 from tallyworks.sources.raw import RawFolder
+from tallyworks.sources.schemas import text_schema
 from tallyworks.sources.tables import Warehouse, register_views
 
 log = logging.getLogger(__name__)
 
 STAGES = ("bronze", "silver", "gold", "reports")
 
+# Stored with each merged row, so that telling what a merge did needs no join of the whole table.
+_MERGE_NOTES = text_schema("merge_id", "merge_action")
+
 
 @dataclass(frozen=True)
 class SilverLoad:
@@ -120,18 +126,12 @@ def merge_delivery(
     table, last_merge = silver_table(lake), lake.table("silver", "last_merge")
     ids = empty_text_to_null(delivery.select("enrolment_id"))
     change_count = last_merge.replace(silver.new_winners(delivery, table.read_around(ids)))
-    changes = last_merge.read()
+    noted, merge_id = replace(table, notes=_MERGE_NOTES), uuid4().hex
     if change_count:
-        incoming = silver.with_details(changes.drop("replaced"), details or stored_details(lake))
-        table.update_around(
-            changes, lambda rows: silver.join_on_id(rows, changes, "left_anti").unionByName(
-                incoming
-            )
-        )
+        _store_changes(noted, last_merge.read(), details or stored_details(lake), merge_id)
 
-    action = F.when(F.col("replaced").isNull(), "inserted").otherwise("updated")
-    actions = changes.select("enrolment_id", action.alias("merge_action"))
-    return silver.join_on_id(table.read(), actions, "left").fillna({"merge_action": "unchanged"})
+    action = F.when(F.col("merge_id") == merge_id, F.col("merge_action")).otherwise("unchanged")
+    return noted.read().withColumn("merge_action", action).drop("merge_id")
 
 
 def build_gold(lake: Warehouse, names: Iterable[str] = GOLD_TABLES) -> dict[str, int]:
@@ -193,7 +193,7 @@ def register_tables(lake: Warehouse) -> dict[str, DataFrame]:
 
 def silver_table(lake: Warehouse) -> KeyedTable:
     """The stored silver table."""
-    return KeyedTable(lake, "silver", SILVER, key="enrolment_id")
+    return KeyedTable(lake, "silver", SILVER, key="enrolment_id", direct_parts=FEW_PARTS)
 
 
 def stored_details(lake: Warehouse) -> Details:
@@ -203,6 +203,20 @@ def stored_details(lake: Warehouse) -> Details:
     )
 
 
+def _store_changes(table: KeyedTable, changes: DataFrame, details: Details, merge_id: str) -> None:
+    is_new = F.col("replaced").isNull()
+    outdated = changes.where(~is_new).select("enrolment_id")
+    action = F.when(is_new, "inserted").otherwise("updated")
+    noted = changes.withColumns({"merge_id": F.lit(merge_id), "merge_action": action})
+    incoming = silver.with_details(noted.drop("replaced"), details)
+
+    def merged(stored: DataFrame) -> DataFrame:
+        _, kept = split_by_keys(stored, outdated)
+        return kept.unionByName(incoming)
+
+    table.update_around(changes, merged)
+
+
 def _ingest(
     raw_dir: str, lake: Warehouse, names: Sequence[str], ingested_at: datetime | None = None
 ) -> dict[str, int]:

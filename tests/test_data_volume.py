@@ -8,6 +8,9 @@ import pytest
 from tallyworks.operators import keys
 from tallyworks.plans.commerce import customers, deliveries, jobs
 from tallyworks.plans.commerce.shop import ITEMS, ORDERS, RawShop
+from tallyworks.plans.learning import jobs as learning
+from tallyworks.plans.learning.bronze import ENROLMENTS
+from tallyworks.plans.learning.silver import SILVER, Details, silver_enrolments
 from tallyworks.sources import files, partitioned, tables
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.tables import Warehouse
@@ -102,3 +105,13 @@ def test_a_first_delivery_is_written_once_and_survives_a_stop(raw, output, plans
     deliveries.apply_delivery(delivery, 1, output)
     assert (ITEMS, "staged") not in plans
     assert_same_rows(jobs.loaded_tables(output).items, raw.items)
+
+
+def test_a_merge_tells_what_it_did_without_shuffling_the_table(raw, output, plans):
+    rows, details = raw.read(ENROLMENTS), Details.read(raw.read)
+    early = rows.status.eqNullSafe("Completed")
+    learning.silver_table(output).replace(silver_enrolments(rows.where(early), details))
+    merged = learning.merge_delivery(rows.where(~early), output, details)
+    assert "Exchange" not in physical_plan(merged)
+    assert shuffles_by("part", plans[SILVER, "staged"]) == 0
+    assert_same_rows(learning.silver_table(output).read(), silver_enrolments(rows, details))
