@@ -8,6 +8,8 @@ from pyspark.sql.types import DataType
 
 from tallyworks.functions.parsing import parse
 from tallyworks.functions.text import column_named
+from tallyworks.operators.keys import split_by_keys
+from tallyworks.sources.scratch import materialize
 
 
 def empty_text_to_null(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -76,6 +78,12 @@ def drop_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame
     return children.join(parents.select(key), key, "left_semi").select(children.columns)
 
 
+def split_orphans(children: DataFrame, parents: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """What `orphans` and `drop_orphans` give, from one join of the distinct keys alone."""
+    missing = materialize(orphans(children.select(key).distinct(), parents, key), "missing-keys")
+    return split_by_keys(children, missing)
+
+
 def _keep(
     extreme: Callable[[Column], Column], rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:

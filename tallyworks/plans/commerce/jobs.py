@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.errors import MissingTableError
-from tallyworks.operators.cleaning import orphans
+from tallyworks.operators.cleaning import orphans, split_orphans
 from tallyworks.plans.commerce import (
     baskets,
     customers,
@@ -74,8 +74,11 @@ def clean_files(raw: RawShop, output: Warehouse) -> dict[str, int]:
     The files are gzipped, unless `CSV_COMPRESSION_SETTING` names another codec or `none`.
     """
     write = partial(write_csv, compression=output.spark.conf.get(CSV_COMPRESSION_SETTING, "gzip"))
-    findings = {**raw.faults(TABLES), **_findings(raw)}
-    writes = {name: partial(write, raw.table(name), _cleaned_path(output, name)) for name in TABLES}
+    faults = raw.faults(TABLES)
+    orphan_items, items = split_orphans(raw.lines, raw.orders, "order_id")
+    findings = {**faults, **_findings(raw, orphan_items)}
+    cleaned = {name: items if name == ITEMS else raw.table(name) for name in TABLES}
+    writes = {name: partial(write, cleaned[name], _cleaned_path(output, name)) for name in TABLES}
     for name, rows in findings.items():
         writes[name] = partial(output.table("quality", name).replace, rows)
     return run_together(output.spark, writes)
@@ -149,7 +152,9 @@ def run_sql(
 
 def save_quality_report(raw: RawShop, output: Warehouse) -> dict[str, int]:
     """Save the five quality counts, with the lists of all that was found wrong."""
-    row_counts = output.replace_all("quality", {**raw.faults(TABLES), **_findings(raw)})
+    faults = raw.faults(TABLES)
+    orphan_items = orphans(raw.read(ITEMS), raw.read(ORDERS), "order_id")
+    row_counts = output.replace_all("quality", {**faults, **_findings(raw, orphan_items)})
     summary = quality.quality_summary(raw, output.table("quality", "orphan_items").read())
     return {**row_counts, "summary": output.table("quality", "summary").replace(summary)}
 
@@ -172,8 +177,8 @@ def _cleaned_path(output: Warehouse, name: str) -> str:
     return output.path("cleaned", f"{name}.csv")
 
 
-def _findings(raw: RawShop) -> dict[str, DataFrame]:
+def _findings(raw: RawShop, orphan_items: DataFrame) -> dict[str, DataFrame]:
     return {
         "invalid_emails": quality.invalid_emails(raw.read(CUSTOMERS)),
-        "orphan_items": orphans(raw.read(ITEMS), raw.read(ORDERS), "order_id"),
+        "orphan_items": orphan_items,
     }

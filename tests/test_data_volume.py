@@ -11,7 +11,7 @@ from tallyworks.plans.commerce.shop import ITEMS, ORDERS, RawShop
 from tallyworks.plans.learning import jobs as learning
 from tallyworks.plans.learning.bronze import ENROLMENTS
 from tallyworks.plans.learning.silver import SILVER, Details, silver_enrolments
-from tallyworks.sources import files, partitioned, tables
+from tallyworks.sources import csv_files, files, partitioned, tables
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.tables import Warehouse
 from tests.messy_tables import messy_tables
@@ -42,7 +42,8 @@ def plans(monkeypatch):
         found[Path(path).parts[-2:]] = physical_plan(rows)
         return tables.overwrite(rows, path, *arguments)
 
-    monkeypatch.setattr(partitioned, "overwrite", overwrite)
+    for module in (csv_files, partitioned):
+        monkeypatch.setattr(module, "overwrite", overwrite)
     return found
 
 
@@ -115,3 +116,12 @@ def test_a_merge_tells_what_it_did_without_shuffling_the_table(raw, output, plan
     assert "Exchange" not in physical_plan(merged)
     assert shuffles_by("part", plans[SILVER, "staged"]) == 0
     assert_same_rows(learning.silver_table(output).read(), silver_enrolments(rows, details))
+
+
+def test_cleaning_joins_whole_items_only_if_they_may_be_orphans(raw, output, plans):
+    output.spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    jobs.clean_files(raw, output)
+    plan = plans["cleaned", f"{ITEMS}.csv"]
+    assert f"{ORDERS}.parquet" not in plan and "BroadcastHashJoin" in plan
+    orphan_items = output.table("quality", "orphan_items").read()
+    assert_same_rows(orphan_items, raw.lines.exceptAll(raw.items))
