@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tallyworks.operators import keys
-from tallyworks.plans.commerce import customers, deliveries, jobs
+from tallyworks.plans.commerce import customers, deliveries, jobs, storage
 from tallyworks.plans.commerce.shop import ITEMS, ORDERS, RawShop
 from tallyworks.plans.learning import jobs as learning
 from tallyworks.plans.learning.bronze import ENROLMENTS
@@ -125,3 +125,12 @@ def test_cleaning_joins_whole_items_only_if_they_may_be_orphans(raw, output, pla
     assert f"{ORDERS}.parquet" not in plan and "BroadcastHashJoin" in plan
     orphan_items = output.table("quality", "orphan_items").read()
     assert_same_rows(orphan_items, raw.lines.exceptAll(raw.items))
+
+
+@pytest.mark.parametrize("few, shuffles", [(64, 0), (2, 1)])
+def test_a_load_shuffles_by_month_only_for_many(raw, output, plans, monkeypatch, few, shuffles):
+    monkeypatch.setattr(storage, "FEW_PARTS", few)
+    storage.store_tables(raw, output, [ORDERS, ITEMS])
+    for name in (ORDERS, ITEMS):
+        assert shuffles_by("part", plans[name, "rows"]) == shuffles
+        assert_same_rows(storage.stored_table(output, name).read(), raw.table(name))
