@@ -154,7 +154,7 @@ class KeyedTable(PartitionedTable):
     def replace(self, rows: DataFrame) -> int:
         ranges = KeyRanges.configured(self._spark)
         placed = rows.withColumn(PART, ranges.part_of(self.key))
-        return super().replace(placed, ranges=asdict(ranges))
+        return super().replace(placed, range(ranges.parts), ranges=asdict(ranges))
 
     def read_around(self, keys: DataFrame) -> DataFrame:
         """The parts in which the `key` values of these rows lie."""

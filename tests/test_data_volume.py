@@ -134,3 +134,12 @@ def test_a_load_shuffles_by_month_only_for_many(raw, output, plans, monkeypatch,
     for name in (ORDERS, ITEMS):
         assert shuffles_by("part", plans[name, "rows"]) == shuffles
         assert_same_rows(storage.stored_table(output, name).read(), raw.table(name))
+
+
+@pytest.mark.parametrize("parts, shuffles", [(4, 0), (500, 1)])
+def test_silver_is_shuffled_into_its_parts_only_if_many(raw, output, plans, parts, shuffles):
+    output.spark.conf.set(partitioned.PARTS_SETTING, parts)
+    rows = silver_enrolments(raw.read(ENROLMENTS), Details.read(raw.read))
+    learning.silver_table(output).replace(rows)
+    assert shuffles_by("part", plans[SILVER, "rows"]) == shuffles
+    assert_same_rows(learning.silver_table(output).read(), rows)
