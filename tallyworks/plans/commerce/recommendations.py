@@ -46,11 +46,13 @@ def product_recommendations(
     release(purchases)
 
     by_rule = owned.toDF("customer_id", "bought").join(rules, "bought").drop("bought")
-    offers = by_rule.unionByName(_best_sellers(owned, popularity, count), allowMissingColumns=True)
+    customers = materialize(count_rows(owned, "customer_id"), "customers")
+    best_sellers = _best_sellers(customers, popularity, count)
+    offers = by_rule.unionByName(best_sellers, allowMissingColumns=True)
     # Purchases join the offers as rows without a popularity, and so rule out their own product.
     scored = (
-        offers.unionByName(owned, allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
+        _by_customer(offers.unionByName(owned, allowMissingColumns=True), customers)
+        .groupBy("customer_id", "piece", "product_id")
         .agg(
             (F.coalesce(F.sum("score"), F.lit(0)) + F.min("base_score")).alias("score"),
             F.min("popularity").alias("popularity"),
@@ -105,7 +107,21 @@ def _rules(purchases: DataFrame, min_orders: int, min_percent: int) -> DataFrame
     )
 
 
-def _best_sellers(owned: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
+def _by_customer(offers: DataFrame, customers: DataFrame) -> DataFrame:
+    """Bring each customer's offers to one task, which then passes on only the best few.
+
+    A customer with very many products is spread by product, one `piece` per `_RANKS_PER_ROW`.
+    """
+    large = materialize(customers.where(F.col("n_rows") > _RANKS_PER_ROW), "large-customers")
+    piece = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("n_rows") / _RANKS_PER_ROW))
+    return (
+        offers.join(large, "customer_id", "left")
+        .select(*offers.columns, piece.alias("piece"))
+        .repartition("customer_id", "piece")
+    )
+
+
+def _best_sellers(customers: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
     """For a customer with n products the n + `count` most popular, of which `count` must be new.
 
     Everybody needs the leading ranks, so these are broadcast: `_RANKS_PER_ROW` rows. Only the few
@@ -113,7 +129,6 @@ def _best_sellers(owned: DataFrame, popularity: DataFrame, count: int) -> DataFr
     """
     last = F.col("n_rows") + count
     places = F.sequence("start", F.least(F.col("start") + (_RANKS_PER_ROW - 1), last))
-    customers = materialize(count_rows(owned, "customer_id"), "customers")
 
     def offers(pieces: DataFrame, ranks: DataFrame) -> DataFrame:
         wanted = pieces.select("customer_id", F.explode(places).alias("popularity"))

@@ -1,12 +1,13 @@
 """The large jobs compress what they write, and do not shuffle whole rows without need."""
 
 import re
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from tallyworks.operators import keys
-from tallyworks.plans.commerce import customers, deliveries, jobs, storage
+from tallyworks.plans.commerce import customers, deliveries, jobs, recommendations, storage
 from tallyworks.plans.commerce.shop import ITEMS, ORDERS, RawShop
 from tallyworks.plans.learning import jobs as learning
 from tallyworks.plans.learning.bronze import ENROLMENTS
@@ -143,3 +144,9 @@ def test_silver_is_shuffled_into_its_parts_only_if_many(raw, output, plans, part
     learning.silver_table(output).replace(rows)
     assert shuffles_by("part", plans[SILVER, "rows"]) == shuffles
     assert_same_rows(learning.silver_table(output).read(), rows)
+
+
+def test_offers_are_not_scattered_by_product_before_they_are_ranked(raw):
+    plan = physical_plan(recommendations.product_recommendations(raw, date(2025, 3, 1)))
+    assert not re.search(r"hashpartitioning\(customer_id#\d+, product_id#", plan)
+    assert re.search(r"WindowGroupLimit .* Partial", plan)
